@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from gridmart.functions.dates import is_date_column, standardize_date
 from gridmart.operators.dedup import first_per_key
 from gridmart.plans.feeds import CUSTOMER_RULES, PLACE_RULES
-from gridmart.plans.landing.inspection import landed_csv_files
 from gridmart.schema import CLEANED_SUFFIX, CUSTOMERS, FILE_ID, INCIDENTS, LOSSES
-from gridmart.sources.csv_scan import CsvScan, cells, feed_name, file_stem
+from gridmart.sources.csv_scan import CsvScan, cells, feed_name, file_stem, landed_csv_files
 from gridmart.sources.folders import write_csv_outputs
 from gridmart.workspace import checkpoint, job_folder
 

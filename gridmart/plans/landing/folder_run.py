@@ -14,7 +14,6 @@ from gridmart.functions.numbers import parse_integer
 from gridmart.functions.text import null_to_empty
 from gridmart.operators.joins import lookup
 from gridmart.plans.landing.file_cleaning import CleanedFiles, outputs_root
-from gridmart.plans.landing.inspection import landed_csv_files
 from gridmart.plans.locations.dimension import LocationStore
 from gridmart.schema import (
     CLEANED_SUFFIX,
@@ -26,7 +25,14 @@ from gridmart.schema import (
     PLACE,
 )
 from gridmart.sources.committed import BatchedTable
-from gridmart.sources.csv_scan import CsvFormat, CsvScan, csv_files, feed_name, field
+from gridmart.sources.csv_scan import (
+    CsvFormat,
+    CsvScan,
+    csv_files,
+    feed_name,
+    field,
+    landed_csv_files,
+)
 from gridmart.sources.folders import read_csv_outputs, read_folders
 from gridmart.workspace import job_folder
 

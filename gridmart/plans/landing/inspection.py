@@ -9,18 +9,13 @@ from gridmart.functions import csv_text, dates
 from gridmart.functions.numbers import is_numeral, parse_integer
 from gridmart.schema import CUSTOMERS, FILE_ID
 from gridmart.sources.committed import store_version
-from gridmart.sources.csv_scan import CsvScan, cells, csv_files, feed_name, field, spread
+from gridmart.sources.csv_scan import CsvScan, cells, csv_files, feed_name, field, landed_csv_files
 from gridmart.sources.tables import read_landed_files
 from gridmart.workspace import job_folder
 
 REMARKS_HEADER = "observação"
 
 
-def landed_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV files of the landing folders, ready to be parsed in parallel."""
-    return csv_files(spread(read_landed_files(spark, data_dir)))
-
-
 def dialects(files: DataFrame) -> DataFrame:
     """The encoding, byte-order mark, delimiter, header width and size of each file."""
     content, header, mark = F.col("conteudo"), F.col("header"), F.col("mark")
@@ -132,7 +127,7 @@ def scan_files(files: DataFrame, output_dir: str) -> DataFrame:
 
 def scan_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the landed CSV files, whatever their dialects, into one table of cells."""
-    return scan_files(spread(read_landed_files(spark, data_dir)), job_folder(spark, output_dir))
+    return scan_files(landed_csv_files(spark, data_dir), job_folder(spark, output_dir))
 
 
 def detect_csv_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
