@@ -68,14 +68,24 @@ def title_case(plain: Column) -> Column:
     return F.replace(F.initcap(spaced), F.lit(_WORD_BREAK))
 
 
-def clean_person_name(name: Column) -> Column:
-    """A name without titles, accents and punctuation: 'DRA.Inês' becomes 'Ines'.
+# Titles go before punctuation, or they would fuse with the next word; accents go before special
+# characters, or their letters would be lost.
+NAME_STEPS = {
+    "null_to_empty": null_to_empty,
+    "lower_case": F.lower,
+    "strip_honorifics": strip_honorifics,
+    "strip_accents": strip_accents,
+    "strip_special_characters": strip_special_characters,
+    "trim": trim,
+    "title_case": title_case,
+}
 
-    Titles go before punctuation, or they would fuse with the next word; accents go before special
-    characters, or their letters would be lost.
-    """
-    untitled = strip_honorifics(F.lower(null_to_empty(name)))
-    return title_case(trim(strip_special_characters(strip_accents(untitled))))
+
+def clean_person_name(name: Column) -> Column:
+    """A name without titles, accents and punctuation: 'DRA.Inês' becomes 'Ines'."""
+    for step in NAME_STEPS.values():
+        name = step(name)
+    return name
 
 
 def normalize_city(city: Column) -> Column:

@@ -10,7 +10,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmart.operators.columns import Rules, apply_rules, standardize_date_columns
+from gridmart.operators.columns import (
+    Rules,
+    apply_rules,
+    normalize_headers,
+    standardize_date_columns,
+)
 from gridmart.operators.dedup import first_per_key
 from gridmart.operators.joins import lookup
 from gridmart.plans.feeds import CUSTOMER_RULES, PLACE_RULES
@@ -21,7 +26,6 @@ from gridmart.schema import (
     DELIVERED,
     INCIDENTS,
     LOSSES,
-    PLACE,
     POSITION,
     READINGS,
 )
@@ -33,11 +37,11 @@ log = logging.getLogger(__name__)
 
 
 def clean_feed(raw: DataFrame, rules: Rules = PLACE_RULES) -> DataFrame:
-    """Keep the first of equal rows, then apply the rules and write dates as dd/MM/yyyy.
+    """Standardize the header, keep the first of equal rows, then apply rules and rewrite dates.
 
     Rows are compared as delivered, so two that differ only in case or spacing both stay.
     """
-    rows = raw.drop(DELIVERED)
+    rows = normalize_headers(raw).drop(DELIVERED)
     distinct = first_per_key(rows, rows.drop(POSITION).columns, POSITION)
     return standardize_date_columns(apply_rules(distinct, rules))
 

@@ -4,18 +4,24 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridmart.functions.dates import is_date_column, standardize_date
 from gridmart.operators.dedup import first_per_key
 from gridmart.plans.feeds import CUSTOMER_RULES, PLACE_RULES
 from gridmart.schema import CLEANED_SUFFIX, CUSTOMERS, FILE_ID, INCIDENTS, LOSSES
+from gridmart.sources.csv_outputs import write_csv_outputs
 from gridmart.sources.csv_scan import CsvScan, cells, feed_name, file_stem, landed_csv_files
-from gridmart.sources.folders import write_csv_outputs
-from gridmart.workspace import checkpoint, job_folder
+from gridmart.workspace import job_folder, materialize
 
 KEYED_FEEDS = (CUSTOMERS.name, INCIDENTS.name, LOSSES.name)
+STEPS = (CUSTOMERS.name, INCIDENTS.name, "others")
+
+
+def step_of(feed: Column) -> Column:
+    """Which of the ``STEPS`` handles a feed: those that change the dimension come first."""
+    return F.when(feed.isin(*STEPS[:-1]), feed).otherwise(STEPS[-1])
 
 
 def outputs_root(output_dir: str) -> str:
@@ -50,6 +56,14 @@ def _clean_records(records: DataFrame) -> DataFrame:
     )
 
 
+def _output_names(files: DataFrame) -> DataFrame:
+    """Add ``<stem>_tratado.csv``. Where a folder has a stem twice, the later one carries its id."""
+    files = files.withColumn("stem", file_stem())
+    is_first = F.col(FILE_ID) == F.min(FILE_ID).over(Window.partitionBy("pasta", "stem"))
+    stem = F.concat_ws("_", "stem", F.when(~is_first, F.col(FILE_ID)))
+    return files.withColumn("output", F.concat(stem, F.lit(f"{CLEANED_SUFFIX}.csv"))).drop("stem")
+
+
 @dataclass(frozen=True)
 class CleanedFiles:
     """The ``files`` of a scan, failed ones included, and the readable ones' cleaned ``records``."""
@@ -59,24 +73,25 @@ class CleanedFiles:
 
     @classmethod
     def of(cls, scan: CsvScan) -> CleanedFiles:
-        """Drop each file's repeated records and clean the others. Both frames are checkpointed."""
-        files = scan.files().withColumn("feed", feed_name())
-        return cls(checkpoint(files), checkpoint(_clean_records(distinct_records(scan))))
-
-    def readable(self) -> DataFrame:
-        """The files without an error."""
-        return self.files.where(F.col("error").isNull())
+        """Drop each file's repeated records, clean the others, and store both frames."""
+        feed = F.col("feed")
+        cleaned = _clean_records(distinct_records(scan)).withColumn("step", step_of(feed))
+        records = materialize(cleaned, "step")
+        counts = records.groupBy(FILE_ID).agg(
+            F.count("*").alias("rows_written"), F.sum("dates_blanked").alias("dates_blanked")
+        )
+        files = _output_names(scan.files()).withColumn("feed", feed_name())
+        files = files.withColumn("step", step_of(feed)).join(counts, FILE_ID, "left")
+        return cls(materialize(files), records)
+
+    def of_step(self, step: str) -> CleanedFiles:
+        """The part that belongs to one of the ``STEPS``."""
+        belongs = F.col("step") == step
+        return CleanedFiles(self.files.where(belongs), self.records.where(belongs))
 
     def write(self, output_dir: str) -> None:
-        """Replace the output ``<stem>_tratado.csv`` of each readable file.
-
-        Where two files of a folder share a stem, the later one's output also carries its id.
-        """
-        files = self.readable().withColumn("stem", file_stem())
-        firsts = files.groupBy("pasta", "stem").agg(F.min(FILE_ID).alias("first_id"))
-        repeat_mark = F.when(F.col(FILE_ID) != F.col("first_id"), F.col(FILE_ID))
-        name = F.concat(F.concat_ws("_", "stem", repeat_mark), F.lit(f"{CLEANED_SUFFIX}.csv"))
-        outputs = files.join(firsts, ["pasta", "stem"]).withColumn("nome", name)
+        """Replace the output of each readable file."""
+        outputs = self.files.where(F.col("error").isNull()).withColumn("nome", F.col("output"))
         write_csv_outputs(outputs, self.records, outputs_root(output_dir))
 
 

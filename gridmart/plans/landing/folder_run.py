@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from gridmart.functions.numbers import parse_integer
 from gridmart.functions.text import null_to_empty
-from gridmart.operators.joins import lookup
-from gridmart.plans.landing.file_cleaning import CleanedFiles, outputs_root
+from gridmart.operators.joins import lookup, union_all
+from gridmart.plans.landing.file_cleaning import STEPS, CleanedFiles, outputs_root, step_of
 from gridmart.plans.locations.dimension import LocationStore
 from gridmart.schema import (
     CLEANED_SUFFIX,
@@ -21,19 +21,16 @@ from gridmart.schema import (
     FILE_ID,
     INCIDENTS,
     LOCATION_KEYS,
+    LOCATION_TABLE,
     LOSSES,
     PLACE,
+    Feed,
 )
 from gridmart.sources.committed import BatchedTable
-from gridmart.sources.csv_scan import (
-    CsvFormat,
-    CsvScan,
-    csv_files,
-    feed_name,
-    field,
-    landed_csv_files,
-)
-from gridmart.sources.folders import read_csv_outputs, read_folders
+from gridmart.sources.csv_format import CLEANED_FORMAT
+from gridmart.sources.csv_outputs import read_csv_outputs
+from gridmart.sources.csv_scan import CsvScan, csv_files, feed_name, field, landed_csv_files
+from gridmart.sources.folders import read_files, read_folders
 from gridmart.workspace import job_folder
 
 log = logging.getLogger(__name__)
@@ -44,17 +41,15 @@ RUN_LOG_SCHEMA = (
     "pasta string, nome string, keyed boolean, run_id string, started_at timestamp, seconds double"
 )
 RUN_DETAILS = ("pasta", "nome", "keyed", "run_id", "started_at", "seconds")
-OUTPUT_FORMAT = CsvFormat(delimiter=",", latin1_fallback=False, null_tokens=("",))
 
 
 def _has_columns(*names: str) -> Column:
     return F.size(F.array_intersect("names", F.lit(list(names)))) == len(names)
 
 
-def _stamped(
-    batch: CleanedFiles, takes_keys: Column, keys: DataFrame, on: Sequence[str]
-) -> CleanedFiles:
-    """Append the other columns of ``keys`` to the files that take them, replacing any they have."""
+def _stamped(batch: CleanedFiles, feed: Feed, keys: DataFrame, on: Sequence[str]) -> CleanedFiles:
+    """Append ``keys`` to the feed's files that have the columns ``on``, replacing keys they have."""
+    takes_keys = (F.col("feed") == feed.name) & _has_columns(*on)
     added = [name for name in keys.columns if name not in on]
     records = batch.records.withColumns({name: field(name) for name in on})
     records = lookup(records, keys, on, spread_by=[FILE_ID, "record_no"])
@@ -78,8 +73,6 @@ class FolderRun:
     log is finished, and any other can safely be done again.
     """
 
-    STEPS = ("customers", "incidents", "others")
-
     def __init__(
         self,
         files: DataFrame,
@@ -98,59 +91,55 @@ class FolderRun:
         """Do the unfinished files of the steps up to ``through``, and return the ``report``."""
         started_at = time.time()
         log.info("Starting folder run %s", self.run_id)
-        pending = self.files.join(self.report().select(FILE_ID), FILE_ID, "left_anti")
-        steps = (self._customers, self._incidents, self._others)
-        for step in steps[: self.STEPS.index(through) + 1]:
-            batch = step(pending.withColumn("keyed", F.lit(False)))
-            if not batch.files.isEmpty():
+        steps = STEPS[: STEPS.index(through) + 1]
+        due = self.files.where(step_of(feed_name()).isin(*steps))
+        scan = CsvScan(due.join(self.report().select(FILE_ID), FILE_ID, "left_anti"))
+        located = _has_columns(*PLACE)
+        scan.fail_where((feed_name() == INCIDENTS.name) & ~located, "no cidade or no estado column")
+        cleaned = CleanedFiles.of(scan)
+        any_located = F.bool_or(F.col("error").isNull() & located)
+        brings_places = dict(cleaned.files.groupBy("step").agg(any_located).collect())
+        for step in steps:
+            if step in brings_places:
+                batch = cleaned.of_step(step)
+                if brings_places[step]:
+                    self._merge_places(step, batch.records.where(located))
+                batch = self._keyed(step, batch)
                 batch.write(self.output_dir)
-                self._log_outcomes(batch, started_at)
+                self._log_outcomes(batch.files, started_at)
+        if steps == STEPS and self.store.exists():
+            self.store.export()
         return self.report()
 
     def report(self) -> DataFrame:
         """The run log's entries for this run: one per finished file."""
         return self.run_log.read().where(F.col("run_id") == self.run_id)
 
-    def _customers(self, pending: DataFrame) -> CleanedFiles:
-        batch = CleanedFiles.of(CsvScan(pending.where(feed_name() == CUSTOMERS.name)))
-        located = _has_columns(*PLACE)
-        if batch.readable().where(located).isEmpty():
-            return batch
-        self.store.rebuild(self._places(batch.records.where(located)))
-        return _stamped(batch, located, self.store.with_padded_keys(self.store.place_keys()), PLACE)
+    def _merge_places(self, step: str, records: DataFrame) -> None:
+        first = F.min(F.struct(FILE_ID, "record_no"))
+        places = records.groupBy(*(field(name).alias(name) for name in PLACE)).agg(
+            first.alias("first_seen"), self._source(first[FILE_ID])
+        )
+        if step == CUSTOMERS.name:
+            self.store.rebuild(places)
+        elif step == INCIDENTS.name and self.store.exists():
+            self.store.extend(places)
 
-    def _incidents(self, pending: DataFrame) -> CleanedFiles:
-        scan = CsvScan(pending.where(feed_name() == INCIDENTS.name))
-        located = _has_columns(*PLACE)
-        batch = CleanedFiles.of(scan.fail_where(~located, "no cidade or no estado column"))
+    def _keyed(self, step: str, batch: CleanedFiles) -> CleanedFiles:
         if not self.store.exists():
-            log.warning("There is no location dimension: facts are written without keys")
-            return batch
-        self.store.extend(self._places(batch.records))
-        self.store.export()
-        return _stamped(batch, located, self.store.place_keys(), PLACE)
-
-    def _others(self, pending: DataFrame) -> CleanedFiles:
-        others = pending.where(~feed_name().isin(CUSTOMERS.name, INCIDENTS.name))
-        batch = CleanedFiles.of(CsvScan(others))
-        if not self.store.exists():
-            return batch
-        losses = (F.col("feed") == LOSSES.name) & _has_columns("estado")
-        return _stamped(batch, losses, self.store.state_keys(), ["estado"])
+            log.warning("There is no location dimension: %s files are written without keys", step)
+            return CleanedFiles(batch.files.withColumn("keyed", F.lit(False)), batch.records)
+        if step == CUSTOMERS.name:
+            padded = self.store.with_padded_keys(self.store.place_keys())
+            return _stamped(batch, CUSTOMERS, padded, PLACE)
+        if step == INCIDENTS.name:
+            return _stamped(batch, INCIDENTS, self.store.place_keys(), PLACE)
+        return _stamped(batch, LOSSES, self.store.state_keys(), ["estado"])
 
     def _source(self, file_id: Column) -> Column:
         return F.concat_ws("/", F.lit(self.run_id), file_id).alias("source")
 
-    def _places(self, records: DataFrame) -> DataFrame:
-        first = F.min(F.struct(FILE_ID, "record_no"))
-        return records.groupBy(*(field(name).alias(name) for name in PLACE)).agg(
-            first.alias("first_seen"), self._source(first[FILE_ID])
-        )
-
-    def _log_outcomes(self, batch: CleanedFiles, started_at: float) -> None:
-        written = batch.records.groupBy(FILE_ID).agg(
-            F.count("*").alias("rows_written"), F.sum("dates_blanked").alias("dates_blanked")
-        )
+    def _log_outcomes(self, files: DataFrame, started_at: float) -> None:
         added = self.store.members().groupBy("source").agg(F.count("*").alias("places_added"))
         ok = F.col("error").isNull()
         counts = ("rows_read", "rows_written", "dates_blanked", "places_added")
@@ -163,9 +152,8 @@ class FolderRun:
             "seconds": F.lit(time.time() - started_at),
         }
         self.run_log.append(
-            batch.files.withColumnRenamed("n_records", "rows_read")
+            files.withColumnRenamed("n_records", "rows_read")
             .select("*", self._source(F.col(FILE_ID)))
-            .join(written, FILE_ID, "left")
             .join(added, "source", "left")
             .withColumns(outcome)
         )
@@ -183,7 +171,7 @@ def written_rows_per_place(spark: SparkSession, output_dir: str) -> DataFrame:
     # A file cannot tell a null state from an empty one, but their keys differ.
     as_written = F.struct(*(null_to_empty(F.col(n)).alias(n) for n in PLACE), *LOCATION_KEYS)
     counts = (
-        CsvScan(outputs, OUTPUT_FORMAT)
+        CsvScan(outputs, CLEANED_FORMAT)
         .records()
         .withColumns({name: field(name) for name in PLACE})
         .withColumns({name: parse_integer(field(name)) for name in LOCATION_KEYS})
@@ -198,6 +186,15 @@ def written_rows_per_place(spark: SparkSession, output_dir: str) -> DataFrame:
     return counted.fillna(0, ["customer_rows", "incident_rows"])
 
 
+def files_to_load(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The parts of a run's outputs and of its dimension export, named for the bulk load."""
+    export = LocationStore(spark, output_dir).export_path
+    dimension = read_files(spark, [export], lambda *_: ("", LOCATION_TABLE.file_name))
+    outputs = read_csv_outputs(spark, outputs_root(output_dir))
+    renamed = {FILE_ID: F.col(FILE_ID) + dimension.count(), "nome": F.lower("nome")}
+    return union_all([dimension, outputs.withColumns(renamed)])
+
+
 def transform_folders(
     spark: SparkSession,
     input_dirs: Sequence[str],
@@ -224,6 +221,6 @@ def resume_folder_run(
     """A recovery drill: stop a run after the customers, restart it, and reconcile its outputs."""
     files, folder = landed_csv_files(spark, data_dir), job_folder(spark, output_dir)
     stopped = FolderRun(files, folder)
-    stopped.run(through="customers")
+    stopped.run(through=CUSTOMERS.name)
     FolderRun(files, folder, stopped.run_id).run()
     return written_rows_per_place(spark, folder)

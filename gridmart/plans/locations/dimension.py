@@ -8,8 +8,9 @@ state key nor a composite key.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.functions import keys
@@ -29,6 +30,7 @@ STORED_SCHEMA = (
     "cidade string, estado string, id_cidade bigint, id_estado bigint, id_cidade_estado bigint, "
     "since_version int, source string, retired boolean"
 )
+MAX_STATES = 10_000
 
 
 class StateKeyOverflow(ValueError):
@@ -63,19 +65,24 @@ def legacy_members(legacy: DataFrame) -> DataFrame:
     return first_per_key(legacy_rows(legacy), PLACE, POSITION).drop(POSITION)
 
 
-def issue_state_keys(
-    rows: DataFrame, order: str, start: int = 1, state_digits: int = keys.STATE_DIGITS
-) -> dict[str, int]:
-    """Number the non-null states of ``rows`` from ``start``, each by its lowest ``order``.
-
-    The composite key bounds the number of states, and no more than one beyond that is fetched.
-    """
-    room = max(10**state_digits - start, 0)
-    states = rows.dropna(subset="estado").groupBy("estado").agg(F.min(order).alias("_first"))
-    found = states.orderBy("_first").take(room + 1)
-    if len(found) > room:
+def _numbered(states: Sequence[str], start: int, state_digits: int) -> dict[str, int]:
+    if states and start + len(states) > 10**state_digits:
         raise StateKeyOverflow(f"A state key does not fit {state_digits} digits")
-    return {row.estado: key for key, row in enumerate(found, start)}
+    return {state: key for key, state in enumerate(states, start)}
+
+
+def _per_state(rows: DataFrame, *figures: Column) -> list[Row]:
+    """Fetch aggregates per state, which is safe because a composite key allows only so many."""
+    found = rows.groupBy("estado").agg(*figures).orderBy("estado").take(MAX_STATES + 1)
+    if len(found) > MAX_STATES:
+        raise StateKeyOverflow(f"There are more than {MAX_STATES} states")
+    return found
+
+
+def _states_by(rows: DataFrame, order: str) -> list[str]:
+    """The non-null states of ``rows``, each placed by its lowest ``order``."""
+    found = _per_state(rows, F.min(order).alias("first"))
+    return [state for _, state in sorted((r.first, r.estado) for r in found if r.estado is not None)]
 
 
 def _as_map(issued: dict[str, int]) -> Column:
@@ -92,16 +99,15 @@ def planned_state_keys(customers: DataFrame, incidents: DataFrame) -> DataFrame:
 
     They depend on the states alone, so no city is read and nothing is stored.
     """
-    issued = issue_state_keys(with_clean_places(customers.select("estado")), "estado")
-    states = with_clean_places(incidents.select(POSITION, "estado"))
-    further = states.where(_issued_key(issued).isNull())
-    issued |= issue_state_keys(further, POSITION, start=len(issued) + 1)
+    built = _states_by(with_clean_places(customers.select("estado")), "estado")
+    seen = _states_by(with_clean_places(incidents.select(POSITION, "estado")), POSITION)
+    issued = _numbered(list(dict.fromkeys(built + seen)), 1, keys.STATE_DIGITS)
     return customers.sparkSession.tvf.explode(_as_map(issued)).toDF("estado", "id_estado")
 
 
 def build_members(places: DataFrame, state_digits: int = keys.STATE_DIGITS) -> DataFrame:
     """Give distinct ``places`` alphabetical keys from 1. A name has one key in all its states."""
-    issued = issue_state_keys(places, "estado", state_digits=state_digits)
+    issued = _numbered(_states_by(places, "estado"), 1, state_digits)
     # The states were just shown to be few, so each name's list is short and saves a join.
     details = F.collect_list(F.struct(*places.drop("cidade").columns))
     cities = number_rows(
@@ -171,9 +177,17 @@ class LocationStore:
         stored = self.versions.read()
         unseen = join_null_safe(places, stored, PLACE, "left_anti")
         unseen = number_rows(unseen, ["first_seen"], "arrival")
-        n_added = unseen.count()
+        states = _per_state(
+            union_all([stored, unseen]),
+            F.count("arrival").alias("n_unseen"),
+            F.min("arrival").alias("first_arrival"),
+            F.min("id_estado").alias("key"),
+            F.max("id_estado").alias("last_state"),
+            F.max("id_cidade").alias("last_city"),
+        )
+        n_added = sum(state.n_unseen for state in states)
         if n_added:
-            self.replace(union_all([stored, self._keyed(unseen, stored)]))
+            self.replace(union_all([stored, self._keyed(unseen, states)]))
         return n_added
 
     def replace(self, rows: DataFrame) -> None:
@@ -205,18 +219,19 @@ class LocationStore:
         members = self.place_keys().orderBy(*member_order())
         write_export(self.with_padded_keys(members), self.export_path)
 
-    def _keyed(self, unseen: DataFrame, stored: DataFrame) -> DataFrame:
+    def _keyed(self, unseen: DataFrame, states: Sequence[Row]) -> DataFrame:
         """Continue the stored keys over the unseen places, reusing the keys of known states."""
-        last_city, last_state = stored.agg(F.max("id_cidade"), F.max("id_estado")).first()
-        known = state_keys(stored).withColumnRenamed("id_estado", "known_key")
-        unseen = lookup(unseen, known, ["estado"], spread_by=["cidade"])
-        known_key = F.col("known_key")
-        issued = issue_state_keys(
-            unseen.where(known_key.isNull()), "arrival", (last_state or 0) + 1, self.state_digits
-        )
-        city = F.col("arrival") + (last_city or 0)
-        state = F.coalesce(known_key, _issued_key(issued))
+
+        def highest(figure: str) -> int:
+            return max((row[figure] for row in states if row[figure] is not None), default=0)
+
+        needed = [row for row in states if row.n_unseen and row.estado is not None]
+        needed.sort(key=lambda row: row.first_arrival)
+        known = {row.estado: row.key for row in needed if row.key is not None}
+        new = [row.estado for row in needed if row.key is None]
+        issued = known | _numbered(new, highest("last_state") + 1, self.state_digits)
+        city, state = F.col("arrival") + highest("last_city"), _issued_key(issued)
         composite = keys.composite_key(city, state, self.state_digits)
         if self.legacy_keys:
-            composite = F.coalesce(keys.unpadded_composite_key(city, known_key), composite)
+            composite = F.coalesce(keys.unpadded_composite_key(city, _issued_key(known)), composite)
         return unseen.withColumns(dict(zip(LOCATION_KEYS, (city, state, composite))))

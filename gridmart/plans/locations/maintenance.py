@@ -12,8 +12,8 @@ from gridmart.operators.joins import lookup
 from gridmart.operators.numbering import number_rows
 from gridmart.plans.deliveries import yearly_deliveries
 from gridmart.plans.locations.dimension import LocationStore, legacy_rows, member_order, places_of
-from gridmart.schema import CUSTOMERS, INCIDENTS, LOCATION_KEYS, PLACE, POSITION
-from gridmart.sources.tables import read_feed, read_legacy_locations
+from gridmart.schema import CUSTOMERS, INCIDENTS, LOCATION_KEYS, PLACE
+from gridmart.sources.tables import read_feed, read_feeds, read_legacy_locations
 from gridmart.workspace import job_folder
 
 log = logging.getLogger(__name__)
@@ -25,12 +25,8 @@ def audit_composite_keys(rows: DataFrame) -> DataFrame:
     rows = rows.withColumnRenamed("id_cidade_estado", "old_key")
     sharing = rows.groupBy("old_key").agg(F.count("old_key").alias("sharing"))
     new_key = try_composite_key(city, state)
-    return lookup(rows, sharing, ["old_key"], spread_by=[POSITION]).select(
-        POSITION,
-        *PLACE,
-        city,
-        state,
-        "old_key",
+    return lookup(rows, sharing, ["old_key"], spread_by=rows.columns).select(
+        *rows.columns,
         new_key.alias("new_key"),
         F.when(new_key.isNotNull(), composite_key_text(city, state)).alias("key_text"),
         "sharing",
@@ -78,6 +74,19 @@ def dimension_versions(
     return store.members().select(*PLACE, *LOCATION_KEYS, "since_version")
 
 
+def unpadded_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the places that would share a composite key if incidents were keyed the legacy way.
+
+    This is a trial in the shared workspace; it shows what ``legacy_keys`` would cost.
+    """
+    customers, incidents = read_feeds(spark, data_dir, CUSTOMERS, INCIDENTS)
+    store = LocationStore(spark, job_folder(spark), legacy_keys=True)
+    store.rebuild(places_of(customers))
+    store.extend(places_of(incidents))
+    audit = audit_composite_keys(store.place_keys())
+    return audit.where(F.col("sharing") > 1).drop("key_text", "changed")
+
+
 def repair_dimension_keys(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

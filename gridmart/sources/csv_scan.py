@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.functions import csv_text
 from gridmart.functions.text import normalize_header
+from gridmart.operators.joins import lookup
 from gridmart.schema import FILE_ID
+from gridmart.sources.csv_format import RAW_FORMAT, CsvFormat
+from gridmart.sources.csv_splits import SPLIT_PATH, split_records
 from gridmart.sources.tables import read_landed_files
+from gridmart.workspace import materialize
 
 NO_HEADER = "no header"
 UNCLOSED_QUOTE = "unclosed quote"
@@ -18,33 +20,6 @@ REPEATED_NAME = "two columns have the same name"
 LONG_RECORD = "a record is longer than the header"
 
 
-@dataclass(frozen=True)
-class CsvFormat:
-    """How files are read. The defaults suit raw files of unknown origin."""
-
-    delimiter: str | None = None
-    latin1_fallback: bool = True
-    skip_empty_lines: bool = True
-    normalize_names: bool = True
-    null_tokens: tuple[str, ...] = ("", "NA", "N/A", "NULL", "NaN")
-
-    def decode(self, content: Column, is_utf8: Column) -> Column:
-        """The bytes as text. Without the fallback, invalid ones become U+FFFD."""
-        utf8 = F.make_valid_utf8(csv_text.without_bom(content).cast("string"))
-        if not self.latin1_fallback:
-            return utf8
-        return F.when(is_utf8, utf8).otherwise(F.decode(content, csv_text.LATIN1))
-
-    def delimiter_of(self, text: Column) -> Column:
-        """The fixed delimiter, or else the one that the text's header suggests."""
-        if self.delimiter:
-            return F.lit(self.delimiter)
-        return csv_text.most_frequent_delimiter(csv_text.header_outside_quotes(text))
-
-
-RAW_FORMAT = CsvFormat()
-
-
 def csv_files(files: DataFrame) -> DataFrame:
     """The files that end in .csv, in any case, and lie in no subfolder."""
     name = F.col("nome")
@@ -61,9 +36,9 @@ def feed_name() -> Column:
     return F.lower(file_stem())
 
 
-def field(name: str, values: str = "values") -> Column:
+def field(name: str) -> Column:
     """A record's value in the column ``name``; null if its file has no such column."""
-    return F.get(values, (F.array_position("names", name) - 1).cast("int"))
+    return F.get("values", (F.array_position("names", name) - 1).cast("int"))
 
 
 def spread(files: DataFrame) -> DataFrame:
@@ -78,53 +53,44 @@ def landed_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class CsvScan:
-    """The headers, records and cells of a frame of files, whose bytes are in ``conteudo``.
+    """The headers and records of a frame of files, whose bytes are in ``conteudo``.
 
     Every result has the files' other columns, and ``is_utf8``, ``delimiter``, the header as
     ``raw_names`` and ``names``, ``n_records``, and the ``error`` that makes a file unreadable.
-    Checkpoint a result before filtering on one of these, or Spark parses the file for the filter too.
+    Checkpoint a result before filtering on these, or Spark parses each file for the filter too.
     """
 
     def __init__(self, files: DataFrame, csv_format: CsvFormat = RAW_FORMAT):
         self.format = csv_format
-        content, text, lines = F.col("conteudo"), F.col("_text"), F.col("_lines")
-        delimiter, names = F.col("delimiter"), F.col("names")
-        raw_names = F.col("raw_names")
+        raw_names, names = F.col("raw_names"), F.col("names")
+        standard = F.transform(raw_names, normalize_header)
         error = (
-            F.when(F.size(lines) == 0, NO_HEADER)
-            .when(csv_text.ends_inside_quotes(F.element_at(lines, -1), delimiter), UNCLOSED_QUOTE)
+            F.when(names.isNull(), NO_HEADER)
+            .when(csv_text.ends_inside_quotes(F.col("_last"), F.col("delimiter")), UNCLOSED_QUOTE)
             .when(F.size(F.array_distinct(names)) < F.size(names), REPEATED_NAME)
-            .when(csv_text.has_record_wider_than(text, delimiter, F.size(names)), LONG_RECORD)
+            .when(F.col("_too_wide"), LONG_RECORD)
         )
-        standard = F.transform(raw_names, normalize_header)
-        self._opened = (
-            files.withColumn("is_utf8", csv_text.is_utf8(content))
-            .withColumn("_text", csv_format.decode(content, F.col("is_utf8")))
-            .withColumn("delimiter", csv_format.delimiter_of(text))
-            .withColumn(
-                "_lines", csv_text.split_records(text, delimiter, csv_format.skip_empty_lines)
-            )
-            .withColumn("raw_names", csv_text.split_fields(F.get(lines, 0), delimiter))
+        self._pieces = (
+            _pieces(files, csv_format)
             .withColumn("names", standard if csv_format.normalize_names else raw_names)
-            .withColumn("n_records", F.greatest(F.size(lines) - 1, F.lit(0)).cast("bigint"))
             .withColumn("error", error)
-            .drop("conteudo", "_text")
+            .drop("_last", "_too_wide")
         )
 
     def fail_where(self, condition: Column, error: str) -> CsvScan:
         """Also treat the files whose name or header meets ``condition`` as unreadable."""
         failure = F.coalesce("error", F.when(condition, error))
-        self._opened = self._opened.withColumn("error", failure)
+        self._pieces = self._pieces.withColumn("error", failure)
         return self
 
     def files(self) -> DataFrame:
         """One row per file."""
-        return self._opened.drop("_lines")
+        return self._pieces.where(F.col("_first") == 0).drop("_first", "_lines")
 
     def failures(self) -> DataFrame:
         """The unreadable files, each with its ``error``."""
         errors = F.explode(F.array_compact(F.array("error")))
-        return self._opened.select(FILE_ID, "pasta", "nome", errors.alias("error"))
+        return self.files().select(FILE_ID, "pasta", "nome", errors.alias("error"))
 
     def lines(self) -> DataFrame:
         """Each record of every file, readable or not, as a ``line``; the header is record_no 0.
@@ -143,8 +109,61 @@ class CsvScan:
         return records.withColumn("values", values).drop("line")
 
     def _exploded(self, numbered_lines: Column) -> DataFrame:
-        lines = self._opened.select("*", numbered_lines.alias("record_no", "line")).drop("_lines")
-        return lines.withColumn("record_no", F.col("record_no").cast("bigint"))
+        lines = self._pieces.select("*", numbered_lines.alias("_index", "line"))
+        record_no = F.col("_first").cast("bigint") + F.col("_index")
+        return lines.withColumn("record_no", record_no).drop("_first", "_lines", "_index")
+
+
+def _pieces(files: DataFrame, csv_format: CsvFormat) -> DataFrame:
+    """The files as runs of ``_lines`` that start at record ``_first``, with each file's details."""
+    if SPLIT_PATH not in files.columns:
+        return _whole_files(files, csv_format)
+    is_large = F.col(SPLIT_PATH).isNotNull()
+    whole, large = _whole_files(files.where(~is_large), csv_format), files.where(is_large)
+    return whole if large.isEmpty() else whole.unionByName(_single_records(large, csv_format))
+
+
+def _whole_files(files: DataFrame, csv_format: CsvFormat) -> DataFrame:
+    content, text = F.col("conteudo"), F.col("_text")
+    lines, delimiter = F.col("_lines"), F.col("delimiter")
+    details = {
+        "n_records": F.greatest(F.size(lines) - 1, F.lit(0)).cast("bigint"),
+        "_last": F.try_element_at(lines, F.lit(-1)),
+        "_too_wide": csv_text.has_record_wider_than(text, delimiter, F.array_size("raw_names")),
+        "_first": F.lit(0),
+    }
+    return (
+        files.withColumn("is_utf8", csv_text.is_utf8(content))
+        .withColumn("_text", csv_format.decode(content, F.col("is_utf8")))
+        .withColumn("delimiter", csv_format.delimiter_of(text))
+        .withColumn("_lines", csv_text.split_records(text, delimiter, csv_format.skip_empty_lines))
+        .withColumn("raw_names", csv_text.split_fields(F.get(lines, 0), delimiter))
+        .withColumns(details)
+        .drop("conteudo", "_text")
+    )
+
+
+def _single_records(files: DataFrame, csv_format: CsvFormat) -> DataFrame:
+    records = split_records(files, csv_format)
+    line, delimiter = F.col("line"), F.col("delimiter")
+    fields = csv_text.split_fields(line, delimiter)
+    extents = records.groupBy(FILE_ID).agg(
+        F.max("record_no").alias("n_records"), F.max(F.size(fields)).alias("_width")
+    )
+    unclosed = records.where(csv_text.ends_inside_quotes(line, delimiter))
+    headers = materialize(
+        files.drop("conteudo")
+        .join(records.where(F.col("record_no") == 0), FILE_ID, "left")
+        .join(extents, FILE_ID, "left")
+        .join(unclosed.select(FILE_ID, line.alias("_last")), FILE_ID, "left")
+        .withColumns({"raw_names": fields, "_too_wide": F.col("_width") > F.size(fields)})
+        .fillna({"record_no": 0, "n_records": 0, "is_utf8": True})
+        .drop("_width")
+    )
+    data = records.where(F.col("record_no") > 0).select(FILE_ID, "record_no", line)
+    data = lookup(data, headers.drop("record_no", "line"), [FILE_ID], spread_by=["record_no"])
+    pieces = headers.unionByName(data).withColumn("_lines", F.when(line.isNotNull(), F.array(line)))
+    return pieces.withColumnRenamed("record_no", "_first").drop("line")
 
 
 def cells(records: DataFrame) -> DataFrame:

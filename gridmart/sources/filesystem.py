@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -31,18 +33,19 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file, and its folder if need be. An existing file is an error."""
     system, location = _resolve(spark, path)
-    stream = system.create(location, False)
-    try:
+    with closing(system.create(location, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     system, location = _resolve(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+
+
+def head(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    """The first bytes of a file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readNBytes(n_bytes))

@@ -20,6 +20,19 @@ ARRIVALS_SCHEMA = (
 )
 
 
+def watch_folders(spark: SparkSession, root: str) -> DataFrame:
+    """A stream of the non-empty files that appear in the landing folders directly below ``root``."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    levels = F.split("path", "/")
+    return spark.readStream.load(f"{root}/*", "binaryFile", schema).select(
+        F.xxhash64("path").alias(FILE_ID),
+        F.element_at(levels, -2).alias("pasta"),
+        F.element_at(levels, -1).alias("nome"),
+        F.col("content").alias("conteudo"),
+        F.to_date("modificationTime").alias(DELIVERED),
+    )
+
+
 class FileArrivals(StreamJob):
     """Appends each file's distinct ``records`` under its feed, and its outcome to ``arrivals``."""
 

@@ -10,7 +10,7 @@ from gridmart.plans.locations.dimension import LocationStore, legacy_rows, place
 from gridmart.schema import DELIVERED, INCIDENTS, PLACE, POSITION
 from gridmart.sources.committed import BatchedTable, VersionedTable
 from gridmart.sources.tables import read_feed, read_legacy_locations
-from gridmart.streaming.job import StreamJob
+from gridmart.streaming.job import StreamJob, advance_state
 
 KEYED_SCHEMA = (
     "posicao bigint, id_ocorrencia bigint, cidade string, estado string, "
@@ -73,6 +73,8 @@ class IncidentWindows(StreamJob):
         )
 
     def write_batch(self, rows: DataFrame, number: int) -> None:
+        if number in self.windows.committed():
+            advance_state(rows)
         # The batch has the new totals of the windows that changed, and totals only grow.
         counts = (F.max(name).alias(name) for name in ("n_reports", "n_late"))
         merged = self.windows.read().unionByName(rows).groupBy("estado", "window_start").agg(*counts)

@@ -72,6 +72,11 @@ class StreamJob(ABC):
         return self.result()
 
 
+def advance_state(rows: DataFrame) -> None:
+    """Compute a batch that is already stored. Spark saves a stream's state only by computing it."""
+    rows.write.format("noop").mode("append").save()
+
+
 def _in_ranges(table: DataFrame, order: str, count: int) -> Iterator[DataFrame]:
     """All rows, in up to ``count`` consecutive ranges of the non-null ``order``."""
     position = F.col(order)

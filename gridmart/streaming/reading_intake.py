@@ -22,7 +22,7 @@ from gridmart.schema import (
 )
 from gridmart.sources.committed import BatchedTable
 from gridmart.sources.tables import read_feed, read_feeds
-from gridmart.streaming.job import StreamJob
+from gridmart.streaming.job import StreamJob, advance_state
 from gridmart.workspace import checkpoint
 
 CLEANED_SCHEMA = (
@@ -53,6 +53,8 @@ class CleanReadings(StreamJob):
         return distinct.withColumns({"raw_date": raw_date, READINGS.date: standardize_date(raw_date)})
 
     def write_batch(self, rows: DataFrame, number: int) -> None:
+        if number in self.cleaned.committed():
+            advance_state(rows)
         self.cleaned.append(rows, number)
 
     def result(self) -> DataFrame:

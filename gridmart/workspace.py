@@ -42,11 +42,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as a Parquet table, whose true size the optimizer knows.
+def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: slower to write, but pruned when read and of known size.
 
-    A checkpoint keeps the size estimate of its plan, which grows without bound over a loop of joins.
+    A checkpoint keeps its plan's size estimate, which grows without bound over a loop of joins.
     """
     folder = job_folder(frame.sparkSession)
-    frame.write.parquet(folder)
+    frame.write.partitionBy(*partition_by).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)

@@ -6,10 +6,13 @@ import csv
 import math
 from contextlib import contextmanager
 from datetime import date
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -45,6 +48,14 @@ def file_frame(spark, files):
     return frame(spark, rows, FILE_SCHEMA)
 
 
+def write_files(root, contents):
+    """Create real files from their paths below ``root`` and their text or bytes."""
+    for name, content in contents.items():
+        path = Path(root, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content.encode() if isinstance(content, str) else content)
+
+
 def evaluate(spark, function, values, kind="string"):
     """The function's result for each value."""
     rows = frame(spark, list(enumerate(values)), f"n int, value {kind}")
@@ -127,6 +138,22 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stop_at_call(owner, method, number, after=False):
+    """Expect the block to die at that call of the method: before it runs, or else ``after``."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stopping(*arguments, **options):
+        is_due = next(calls) == number
+        result = None if is_due and not after else original(*arguments, **options)
+        if is_due:
+            raise RuntimeError("stopped by the test")
+        return result
+
+    with patch.object(owner, method, stopping), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def as_if_large(spark):
     """Take the paths of a large input: no table is broadcast by size, no partitions are merged."""
     return settings(
