@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmart.jobs import all_jobs
+from gridmart.jobs import all_jobs, takes_output_dir
 from gridmart.plans.landing.folder_run import files_to_load, transform_folders
 from gridmart.plans.warehouse.bulk_load import load_files
 from gridmart.plans.warehouse.manifest import import_folders
@@ -33,9 +33,8 @@ def _summarize(report: DataFrame, column: str, good: str) -> int:
 
 
 def _transform(arguments: Arguments) -> int:
-    report = transform_folders(
-        build_session(), arguments.folders, arguments.output, arguments.resume, arguments.legacy_keys
-    )
+    options = {"run_id": arguments.resume, "legacy_keys": arguments.legacy_keys}
+    report = transform_folders(build_session(), arguments.folders, arguments.output, **options)
     return _summarize(report.select("pasta", "nome", "status", "error"), "status", "ok")
 
 
@@ -49,14 +48,13 @@ def _load(arguments: Arguments) -> int:
 
 
 def _import(arguments: Arguments) -> int:
-    namespace = Namespace(build_session(), arguments.warehouse, arguments.namespace)
+    namespace = Namespace(build_session(), f"{arguments.warehouse}/staging", arguments.namespace)
     return _summarize(import_folders(arguments.folders, namespace), "status", "imported")
 
 
 def _run(arguments: Arguments) -> int:
     job = all_jobs()[arguments.job]
-    writes = "output_dir" in inspect.signature(job).parameters
-    options = {"output_dir": arguments.output} if writes else {}
+    options = {"output_dir": arguments.output} if takes_output_dir(job) else {}
     result = job(build_session(), arguments.data, **options)
     store_version(result, f"{arguments.output}/results/{arguments.job}").show()
     return 0

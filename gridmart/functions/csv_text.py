@@ -3,8 +3,8 @@
 Spark's CSV reader takes one dialect and one header for all files of a scan. Here the delimiter is a
 column too, so one job can read thousands of files that each have their own.
 
-A record ends at LF or CRLF. A field that starts with a double quote may hold delimiters, line breaks
-and doubled quotes; elsewhere a quote is an ordinary character.
+A record ends at LF or CRLF. A field that starts with a double quote may hold delimiters, line
+breaks and doubled quotes; elsewhere a quote is an ordinary character.
 """
 
 from __future__ import annotations
@@ -45,31 +45,29 @@ def without_bom(content: Column) -> Column:
     return F.when(has_bom(content), rest).otherwise(content)
 
 
-def header_outside_quotes(text: Column) -> Column:
-    """The first non-empty record without its quoted parts; null if there is no such record."""
+def delimiter_counts(text: Column) -> Column:
+    """How often each of the ``DELIMITERS`` occurs outside quotes in the first non-empty record."""
     header = F.regexp_extract(text, r'\A(?:\r?\n)*+((?:[^"\n]++|"[^"]*+"?+)*+)', 1)
-    return F.regexp_replace(F.nullif(header, F.lit("")), r'"[^"]*+"?+', "")
+    bare = F.regexp_replace(header, r'"[^"]*+"?+', "")
+    return F.array(*(F.regexp_count(bare, F.lit(f"[{mark}]")) for mark in DELIMITERS.values()))
 
 
-def occurrences(text: Column, character: Column) -> Column:
-    """How often the character occurs in the text."""
-    return F.length(text) - F.length(F.replace(text, character))
+def delimiter_index(counts: Column) -> Column:
+    """The position in ``DELIMITERS`` of the one with the highest count; the comma's on a tie."""
+    highest = F.array_max(counts)
+    is_clear = F.size(F.array_remove(counts, highest)) == len(DELIMITERS) - 1
+    return F.when(is_clear, F.array_position(counts, highest) - 1).otherwise(0).cast("int")
 
 
-def most_frequent_delimiter(header: Column) -> Column:
-    """The delimiter that occurs more often than each of the others, or else the comma."""
-    counts = {mark: occurrences(header, F.lit(mark)) for mark in DELIMITERS.values()}
-    winners = [
-        F.when(count > F.greatest(*(counts[other] for other in counts if other != mark)), mark)
-        for mark, count in counts.items()
-    ]
-    return F.coalesce(*winners, F.lit(DELIMITERS["comma"]))
+def has_records(text: Column) -> Column:
+    """Whether the text is more than empty lines."""
+    return ~text.rlike(r"\A(?:\r?\n)*+\z")
 
 
 def split_records(text: Column, delimiter: Column, skip_empty: bool) -> Column:
     """An array of the text's records, without their line ends."""
     start = f"(?!{_RECORD_END})" if skip_empty else r"(?!\z)"
-    record = f"{start}({_FIELD}(?:[@]{_FIELD})*+){_RECORD_END}"
+    record = rf'{start}([^"\r\n]*+|{_FIELD}(?:[@]{_FIELD})*+){_RECORD_END}'
     return F.regexp_extract_all(text, _pattern(record, delimiter), 1)
 
 

@@ -53,8 +53,7 @@ def parse_date(text: Column, layouts: Sequence[str] = FEED_LAYOUTS) -> Column:
 
 def format_date(day: Column) -> Column:
     """The day as dd/MM/yyyy. ``date_format`` would go through the session's time zone."""
-    iso, slash = day.cast("string"), F.lit("/")
-    return F.concat(iso.substr(9, 2), slash, iso.substr(6, 2), slash, iso.substr(1, 4))
+    return F.array_join(F.reverse(F.split(day.cast("string"), "-")), "/")
 
 
 def standardize_date(text: Column, layouts: Sequence[str] = FEED_LAYOUTS) -> Column:

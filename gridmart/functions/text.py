@@ -45,8 +45,7 @@ def null_to_empty(text: Column) -> Column:
 
 def strip_accents(text: Column) -> Column:
     """Drop accents, composed or not. Letters without a decomposition (ª, ø, Ł, ß) stay."""
-    folded = F.regexp_replace(F.translate(text, *_base_letters()), r"\p{Mn}", "")
-    return F.when(F.octet_length(text) == F.length(text), text).otherwise(folded)
+    return F.regexp_replace(F.translate(text, *_base_letters()), r"\p{Mn}", "")
 
 
 def strip_honorifics(lower_case: Column) -> Column:

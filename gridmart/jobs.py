@@ -22,8 +22,13 @@ def _is_job(member: object) -> bool:
     return required == ["spark", "data_dir"]
 
 
+def takes_output_dir(job: Job) -> bool:
+    """Whether the job writes to a folder that the caller can choose."""
+    return "output_dir" in inspect.signature(job).parameters
+
+
 def all_jobs() -> dict[str, Job]:
-    """The functions of ``plans`` and ``streaming`` that need only ``(spark, data_dir)``, by name."""
+    """By name, the functions of the job packages that need only ``(spark, data_dir)``."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):

@@ -19,7 +19,7 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     Args:
         links: Two columns of linked nodes, in either direction. Nodes may be of any ordered type.
     """
-    ends = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
+    ends = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("high", "low")
     edges = materialize(ends.where(F.col("high") != F.col("low")).distinct())
     while not _is_star_forest(edges):
         edges = materialize(_small_star(_large_star(edges)))
@@ -40,7 +40,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return _with_lowest_neighbour(edges, "high").select(high, "lowest").toDF("high", "low").distinct()
+    moved = _with_lowest_neighbour(edges, "high")
+    return moved.select(high.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

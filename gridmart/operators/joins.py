@@ -76,6 +76,17 @@ def with_orphan_flag(
     return matched.withColumn("is_orphan", F.coalesce("is_orphan", F.col(key).isNotNull()))
 
 
+def narrowed_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The ``stored`` rows that can match the batch, and perhaps more.
+
+    A small batch filters the table as it is scanned, so that merging it shuffles only its matches.
+    """
+    keys = batch.select(key)
+    if not _within_broadcast_limit(keys):
+        return stored
+    return stored.join(keys.distinct(), key, "left_semi")
+
+
 def _within_broadcast_limit(table: DataFrame) -> bool:
     """Compare the optimizer's size estimate with ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -15,9 +15,9 @@ def exact_percentiles(
 ) -> DataFrame:
     """For each key, the smallest value that at least each of ``percents`` do not exceed.
 
-    Spark's ``percentile_disc`` holds all distinct values of a group in one buffer. Here equal values
-    are counted and ranked within bands of ``band_width``, and then only the bands' totals are ranked
-    within the key. Keys without a non-null value give no row.
+    Spark's ``percentile_disc`` holds all distinct values of a group in one buffer. Here equal
+    values are counted and ranked within bands of ``band_width``, and then only the bands' totals
+    are ranked within the key. Keys without a non-null value give no row.
     """
     count = F.col("count")
     counts = (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.functions.dates import year_month
+from gridmart.operators.joins import narrowed_to
 from gridmart.plans.deliveries import yearly_deliveries
 from gridmart.plans.feeds import current_rows
 from gridmart.schema import POSITION, READINGS
@@ -36,7 +37,7 @@ class MonthlyReadings:
         """
         self.quarantine.append(delivery.where(F.col(READINGS.id).isNull()), batch)
         month = F.coalesce(year_month(F.col(READINGS.date)), F.lit(UNDATED))
-        stored = self.table.read().select(
+        stored = narrowed_to(self.table.read(), delivery, READINGS.id).select(
             READINGS.id, F.col(POSITION).alias("old_position"), F.col("ano_mes").alias("old_month")
         )
         changes = checkpoint(

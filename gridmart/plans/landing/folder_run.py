@@ -48,7 +48,7 @@ def _has_columns(*names: str) -> Column:
 
 
 def _stamped(batch: CleanedFiles, feed: Feed, keys: DataFrame, on: Sequence[str]) -> CleanedFiles:
-    """Append ``keys`` to the feed's files that have the columns ``on``, replacing keys they have."""
+    """Append ``keys`` to the feed's files that have the columns ``on``, in place of older keys."""
     takes_keys = (F.col("feed") == feed.name) & _has_columns(*on)
     added = [name for name in keys.columns if name not in on]
     records = batch.records.withColumns({name: field(name) for name in on})
@@ -69,8 +69,8 @@ class FolderRun:
 
     Customer files build the location dimension, incident files extend it, and loss files and all
     others come last. Each of these steps handles all its files in the same Spark jobs. It commits
-    the dimension, then the outputs, then the files' entries in the run log; so a file that is in the
-    log is finished, and any other can safely be done again.
+    the dimension, then the outputs, then the files' entries in the run log; so a file that is in
+    the log is finished, and any other can safely be done again.
     """
 
     def __init__(
@@ -161,7 +161,6 @@ class FolderRun:
 
 def written_rows_per_place(spark: SparkSession, output_dir: str) -> DataFrame:
     """Each stored place with the rows of the written customer and incident files that carry it."""
-    member = [*PLACE, *LOCATION_KEYS]
     pattern = rf"\A({CUSTOMERS.name}|{INCIDENTS.name})(?:_-?\d+)?{CLEANED_SUFFIX}\z"
     outputs = (
         read_csv_outputs(spark, outputs_root(output_dir))
@@ -181,7 +180,7 @@ def written_rows_per_place(spark: SparkSession, output_dir: str) -> DataFrame:
             F.count_if(F.col("feed") == INCIDENTS.name).alias("incident_rows"),
         )
     )
-    members = LocationStore(spark, output_dir).members().select(*member, as_written.alias("written"))
+    members = LocationStore(spark, output_dir).place_keys().withColumn("written", as_written)
     counted = members.join(counts, "written", "left").drop("written")
     return counted.fillna(0, ["customer_rows", "incident_rows"])
 

@@ -23,20 +23,20 @@ TYPES = ["bigint", "double", "string"]
 
 def dialects(files: DataFrame) -> DataFrame:
     """The encoding, byte-order mark, delimiter, header width and size of each file."""
-    content, header, mark = F.col("conteudo"), F.col("header"), F.col("mark")
-    # Delimiters, quotes and line ends are the same bytes in both encodings.
-    text = F.decode(csv_text.without_bom(content), csv_text.LATIN1)
+    content, text, counts = F.col("conteudo"), F.col("text"), F.col("counts")
     encoding = F.when(csv_text.is_utf8(content), csv_text.UTF8).otherwise(csv_text.LATIN1)
-    name = F.coalesce(*(F.when(mark == char, name) for name, char in csv_text.DELIMITERS.items()))
+    chosen = csv_text.delimiter_index(counts)
+    width = F.when(csv_text.has_records(text), F.get(counts, chosen) + 1).otherwise(0)
+    # Delimiters, quotes and line ends are the same bytes in both encodings.
     return (
-        files.withColumn("header", csv_text.header_outside_quotes(text))
-        .withColumn("mark", csv_text.most_frequent_delimiter(header))
+        files.withColumn("text", F.decode(csv_text.without_bom(content), csv_text.LATIN1))
+        .withColumn("counts", csv_text.delimiter_counts(text))
         .select(
             FILE_ID,
             encoding.alias("encoding"),
             csv_text.has_bom(content).alias("has_bom"),
-            name.alias("delimiter"),
-            F.coalesce(csv_text.occurrences(header, mark) + 1, F.lit(0)).alias("header_fields"),
+            F.get(F.lit(list(csv_text.DELIMITERS)), chosen).alias("delimiter"),
+            width.alias("header_fields"),
             F.length(content).cast("bigint").alias("n_bytes"),
         )
     )
@@ -112,7 +112,7 @@ def date_orders(scan: CsvScan) -> DataFrame:
 
 
 def typed_table(files: DataFrame) -> DataFrame:
-    """The readable files as one table with inferred types, aligned by name, in ``posicao`` order."""
+    """The readable files as one table, aligned by name, with inferred types and ``posicao``."""
     scan = CsvScan(files)
     breadth = F.when(F.col("n_values") > 0, F.array_position(F.lit(TYPES), F.col("inferred_type")))
     kind = F.element_at(F.lit(TYPES), F.coalesce(F.max(breadth), F.lit(len(TYPES))).cast("int"))

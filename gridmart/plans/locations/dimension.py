@@ -82,7 +82,8 @@ def _per_state(rows: DataFrame, *figures: Column) -> list[Row]:
 def _states_by(rows: DataFrame, order: str) -> list[str]:
     """The non-null states of ``rows``, each placed by its lowest ``order``."""
     found = _per_state(rows, F.min(order).alias("first"))
-    return [state for _, state in sorted((r.first, r.estado) for r in found if r.estado is not None)]
+    named = [row for row in found if row.estado is not None]
+    return [row.estado for row in sorted(named, key=lambda row: row.first)]
 
 
 def _as_map(issued: dict[str, int]) -> Column:

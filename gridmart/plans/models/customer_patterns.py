@@ -50,7 +50,7 @@ def _patterns(readings: DataFrame, *extra: Column) -> DataFrame:
 
 
 def fit_type_model(training: DataFrame) -> PipelineModel:
-    """Fit Gaussian naive Bayes, which needs a single pass, to ``features`` and ``recorded_type``."""
+    """Fit Gaussian naive Bayes, which needs one pass, to ``features`` and ``recorded_type``."""
     counts = training.groupBy("recorded_type").count()
     common = counts.orderBy(F.desc("count"), "recorded_type").limit(MODEL_TYPES)
     stages = [
@@ -99,10 +99,8 @@ def _with_clusters(patterns: DataFrame) -> DataFrame:
         return patterns.withColumn("cluster", F.lit(0))
     scaled = F.array(*(F.col(name) / (scale or 1.0) for name, scale in zip(measures, scales)))
     points = patterns.withColumn("features", array_to_vector(scaled))
-    fits = [
-        partial(KMeans(k=SEGMENTS, seed=seed, maxIter=100, tol=2e-3, predictionCol="cluster").fit, points)
-        for seed in SEGMENT_SEEDS
-    ]
+    k_means = partial(KMeans, k=SEGMENTS, maxIter=100, tol=2e-3, predictionCol="cluster")
+    fits = [partial(k_means(seed=seed).fit, points) for seed in SEGMENT_SEEDS]
     models = run_together(patterns.sparkSession, fits)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -43,8 +43,8 @@ def estimated_amounts(
 ) -> DataFrame:
     """Estimate the readings without an amount and, as a test, all those of ``hidden_month``.
 
-    No amount from that month on is learned from. A customer's level is taken from the nearby months,
-    or else from all their months, or else is that of their type.
+    No amount from that month on is learned from. A customer's level is taken from the nearby
+    months, or else from all their months, or else is that of their type.
     """
     day, amount = F.col(READINGS.date), F.col("consumo_kwh")
     wanted = amount.isNull() | (F.trunc(day, "month") == hidden_month)
@@ -82,9 +82,9 @@ def inspection_ranking(readings: DataFrame, customers: DataFrame, losses: DataFr
     """Rank the customers of known states by the non-technical loss that they could explain.
 
     A customer's normal level is the upper quartile of their months, which a long spell of tampering
-    does not drag down. ``missing_kwh`` is what their low months lack of it, and ``loss_share`` is that
-    as a share of the state's non-technical losses. The ``score`` discounts this share where low months
-    are rare, as a holiday is, or do not coincide with the state's worse months.
+    does not drag down. ``missing_kwh`` is what their low months lack of it, and ``loss_share`` is
+    that as a share of the state's non-technical losses. The ``score`` discounts this share where
+    low months are rare, as a holiday is, or do not coincide with the state's worse months.
     """
     size = _log_size(ratio(F.col("total_kwh"), F.col("n_amounts")))
     labels = customer_labels(customers, "estado", "tipo_cliente").dropna(subset="estado")
@@ -109,8 +109,8 @@ def inspection_ranking(readings: DataFrame, customers: DataFrame, losses: DataFr
         F.regr_sxy(severity, missing),
         F.sqrt(F.regr_sxx(severity, missing) * F.regr_syy(severity, missing)),
     )
-    low_months = F.col("low_months")
-    score = F.col("loss_share") * low_months / (low_months + 2) * (1 + F.col("loss_correlation")) / 2
+    persistence = F.col("low_months") / (F.col("low_months") + 2)
+    score = F.col("loss_share") * persistence * (1 + F.col("loss_correlation")) / 2
     scored = (
         lookup(judged, states, ["estado", "month"], spread_by=[CUSTOMERS.id])
         .groupBy(CUSTOMERS.id, "estado")

@@ -33,13 +33,15 @@ def _traits() -> Column:
 def fit_repair_model(history: DataFrame) -> PipelineModel:
     """Fit one factor per trait to the median repair time of each combination of traits.
 
-    Medians shrug off mistyped hours, and leave the regression a small table however long the history.
+    Medians shrug off mistyped hours, and leave the regression a small table however long the
+    history.
     """
     hours = F.col("tempo_reparo_h")
+    median = F.percentile_approx(F.log(hours), 0.5, 200)
     medians = (
         history.where(hours > 0)
         .groupBy(_traits().alias("traits"))
-        .agg(F.percentile_approx(F.log(hours), 0.5, 200).alias("label"), F.count("*").alias("weight"))
+        .agg(median.alias("label"), F.count("*").alias("weight"))
     )
     # A nearly weightless guess of one hour gives a model even without history.
     prior = history.sparkSession.range(1, numPartitions=1)

@@ -44,7 +44,8 @@ def orphan_readings(readings: DataFrame, customers: DataFrame) -> DataFrame:
     flagged = with_orphan_flag(readings, customers, CUSTOMERS.id, [POSITION])
     orphans = distinct_rows(flagged.where("is_orphan"), READINGS)
     counts = orphans.groupBy(CUSTOMERS.id).agg(F.count(POSITION).alias("customer_orphans"))
-    return lookup(orphans, counts, [CUSTOMERS.id], spread_by=[POSITION], key_source=readings).select(
+    counted = lookup(orphans, counts, [CUSTOMERS.id], spread_by=[POSITION], key_source=readings)
+    return counted.select(
         POSITION, READINGS.id, CUSTOMERS.id, "data_medicao", "consumo_kwh", "customer_orphans"
     )
 

@@ -41,13 +41,13 @@ def column_profiles(raw: DataFrame, feed: Feed) -> DataFrame:
 def delivery_delays(raw: DataFrame, feed: Feed) -> DataFrame:
     """For each month's distinct rows, how many arrive how many months later."""
     month = month_number(F.col("day"))
+    delay = month_number(F.col(DELIVERED)) - month
     counts = (
         distinct_rows(raw, feed)
-        .groupBy(parse_date(F.col(feed.date)).alias("day"), F.trunc(DELIVERED, "month").alias("to"))
-        .count()
-        .groupBy(month.alias("month"), (month_number(F.col("to")) - month).alias("months_late"))
-        .agg(F.sum("count").alias("n_rows"))
-        .dropna(subset="month")
+        .withColumn("day", parse_date(F.col(feed.date)))
+        .groupBy(month.alias("month"), delay.alias("months_late"))
+        .agg(F.count("day").alias("n_rows"))
+        .where(F.col("n_rows") > 0)
     )
     whole_month = Window.partitionBy("month")
     arrived = F.sum("n_rows").over(whole_month.orderBy("months_late"))

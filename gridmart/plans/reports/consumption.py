@@ -107,8 +107,8 @@ def largest_consumers(readings: DataFrame, customers: DataFrame, top: int = 10)
         .join(customer_labels(customers, "estado").dropna(), CUSTOMERS.id)
     )
     # With the rank alone in its window, each task keeps only its own leaders before the shuffle.
-    rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("total_kwh"), CUSTOMERS.id))
-    leaders = years.withColumn("rank", rank).where(F.col("rank") <= top)
+    by_size = Window.partitionBy(*group).orderBy(F.desc("total_kwh"), CUSTOMERS.id)
+    leaders = years.withColumn("rank", F.row_number().over(by_size)).where(F.col("rank") <= top)
     states = years.groupBy(*group).agg(F.sum("total_kwh").alias("state_kwh"))
     share = ratio(F.col("total_kwh"), F.col("state_kwh")).alias("share")
     return leaders.join(states, group).select(*group, "rank", CUSTOMERS.id, "total_kwh", share)

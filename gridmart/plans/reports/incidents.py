@@ -33,7 +33,8 @@ def reliability_by_place(customers: DataFrame, incidents: DataFrame) -> DataFram
             mean(HOURS).alias("mean_h"),
         )
     )
-    spread = exact_percentiles(repairs, PLACE, HOURS, {"median_h": 50, "p90_h": 90}, band_width=1000)
+    percents = {"median_h": 50, "p90_h": 90}
+    spread = exact_percentiles(repairs, PLACE, HOURS, percents, band_width=1000)
     return join_null_safe(counts, spread, PLACE, "left")
 
 

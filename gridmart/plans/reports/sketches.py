@@ -23,12 +23,13 @@ HEAVY_PERCENT = 1
 
 def monthly_customer_sketches(readings: DataFrame) -> DataFrame:
     """Per month, the number of raw readings and a HyperLogLog sketch of their customers."""
-    month = F.trunc(parse_date(F.col(READINGS.date)), "month")
+    sketch = F.hll_sketch_agg(CUSTOMERS.id, SKETCH_BITS)
     return (
         readings.dropna(subset=CUSTOMERS.id)
-        .groupBy(month.alias("month"))
-        .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg(CUSTOMERS.id, SKETCH_BITS).alias("sketch"))
-        .dropna(subset="month")
+        .withColumn("month", F.trunc(parse_date(F.col(READINGS.date)), "month"))
+        .groupBy("month")
+        .agg(F.count("month").alias("n_rows"), sketch.alias("sketch"))
+        .where(F.col("n_rows") > 0)
     )
 
 
@@ -66,10 +67,10 @@ def heavy_values(rows: DataFrame, value: Column, percent: int = HEAVY_PERCENT) -
     A first pass keeps a fixed number of counters and cannot miss such a value; a second counts the
     few that it names, which weeds out its false alarms.
     """
-    values = rows.select(value.alias("value")).dropna()
-    (candidates,) = values.freqItems(["value"], support=percent / 200).first()
-    named = F.when(F.col("value").isin(candidates), F.col("value").cast("string"))
-    counts = values.groupBy(named.alias("value")).agg(F.count("*").alias("approx_rows"))
+    values = rows.select(value.alias("found"))
+    (candidates,) = values.freqItems(["found"], support=percent / 200).first()
+    named = F.when(F.col("found").isin(candidates), F.col("found").cast("string"))
+    counts = values.groupBy(named.alias("value")).agg(F.count("found").alias("approx_rows"))
     return (
         counts.agg(
             F.sum("approx_rows").alias("source_rows"),

@@ -12,6 +12,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A run is many short queries: keep their compiled code, and skip the calls to the JVM that
     # record where in the Python source each expression was built.
     "spark.sql.codegen.cache.maxEntries": "4000",

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +45,8 @@ class _NumberedWrites:
         return f"{self.folder}/{number:06d}-{uuid.uuid4().hex[:12]}"
 
     def _save(self, rows: DataFrame, folder: str, *partition_by: str) -> None:
-        writer = rows.select(*self.schema.names).write.mode("append").partitionBy(*partition_by)
+        columns = dict.fromkeys([*self.schema.names, *partition_by])
+        writer = rows.select(*columns).write.mode("append").partitionBy(*partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
 
     def _load(self, folders: Collection[str], **options: str) -> DataFrame:
@@ -89,13 +90,18 @@ class BatchedTable(_NumberedWrites):
 
     def read(self, only: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of the batches numbered in ``only``."""
-        batches = self.batches().items()
-        return self._load([path for number, path in batches if only is None or number in only])
+        paths = [path for number, path in self.batches().items() if only is None or number in only]
+        return self._load(paths, recursiveFileLookup="true")
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add ``rows``, unless ``batch`` was added before."""
+    def append(
+        self, rows: DataFrame, batch: int | None = None, subfolders: Sequence[str] = ()
+    ) -> None:
+        """Add ``rows``, unless ``batch`` was added before.
+
+        ``subfolders`` names further columns of the rows, which only sort them into folders.
+        """
         if folder := self._new_folder(batch):
-            self._save(rows, folder)
+            self._save(rows, folder, *subfolders)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows`` the whole table, unless ``batch`` was written before."""

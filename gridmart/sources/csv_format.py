@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.functions import csv_text
@@ -37,11 +37,16 @@ class CsvFormat:
             return utf8
         return F.when(is_utf8, utf8).otherwise(F.decode(content, csv_text.LATIN1))
 
-    def delimiter_of(self, text: Column) -> Column:
-        """The fixed delimiter, or else the one that the text's header suggests."""
+    def with_delimiter(self, files: DataFrame, text: Column) -> DataFrame:
+        """Add the fixed ``delimiter``, or else the one that the header of each text suggests."""
         if self.delimiter:
-            return F.lit(self.delimiter)
-        return csv_text.most_frequent_delimiter(csv_text.header_outside_quotes(text))
+            return files.withColumn("delimiter", F.lit(self.delimiter))
+        marks = F.lit(list(csv_text.DELIMITERS.values()))
+        return (
+            files.withColumn("_counts", csv_text.delimiter_counts(text))
+            .withColumn("delimiter", F.get(marks, csv_text.delimiter_index(F.col("_counts"))))
+            .drop("_counts")
+        )
 
 
 RAW_FORMAT = CsvFormat()

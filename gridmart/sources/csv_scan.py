@@ -132,10 +132,10 @@ def _whole_files(files: DataFrame, csv_format: CsvFormat) -> DataFrame:
         "_too_wide": csv_text.has_record_wider_than(text, delimiter, F.array_size("raw_names")),
         "_first": F.lit(0),
     }
+    files = files.withColumn("is_utf8", csv_text.is_utf8(content))
+    files = files.withColumn("_text", csv_format.decode(content, F.col("is_utf8")))
     return (
-        files.withColumn("is_utf8", csv_text.is_utf8(content))
-        .withColumn("_text", csv_format.decode(content, F.col("is_utf8")))
-        .withColumn("delimiter", csv_format.delimiter_of(text))
+        csv_format.with_delimiter(files, text)
         .withColumn("_lines", csv_text.split_records(text, delimiter, csv_format.skip_empty_lines))
         .withColumn("raw_names", csv_text.split_fields(F.get(lines, 0), delimiter))
         .withColumns(details)

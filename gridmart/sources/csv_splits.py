@@ -56,8 +56,8 @@ def _actual() -> Column:
 
 def _physical_lines(files: DataFrame, csv_format: CsvFormat) -> DataFrame:
     """Each line with its split and its order there. Only the files' paths are collected."""
-    delimiter = csv_format.delimiter_of(F.decode("conteudo", csv_text.LATIN1))
-    dialects = materialize(files.select(FILE_ID, SPLIT_PATH, delimiter.alias("delimiter")))
+    files = csv_format.with_delimiter(files, F.decode("conteudo", csv_text.LATIN1))
+    dialects = materialize(files.select(FILE_ID, SPLIT_PATH, "delimiter"))
     paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row[SPLIT_PATH]) for row in dialects.collect()]
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     lines = files.sparkSession.read.text(paths, lineSep="\n").select(
@@ -78,13 +78,12 @@ def _chained(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     outside, inside, flipped = F.col("if_outside"), F.col("if_inside"), F.col("flipped")
     forced = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(in_order)
     steps = steps.withColumn("flipped", F.count_if(outside & ~inside).over(in_order) % 2 == 1)
-    return steps.withColumns(
-        {name: F.coalesce(forced, F.lit(start)) != flipped for name, start in _STARTS_INSIDE.items()}
-    )
+    ends = {name: F.coalesce(forced, F.lit(start)) for name, start in _STARTS_INSIDE.items()}
+    return steps.withColumns({name: end != flipped for name, end in ends.items()})
 
 
 def _under_both_starts(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
-    """For either start of its split: if a line starts and ends inside quotes, and records so far."""
+    """Under either start of a split: if each line starts and ends in quotes; records so far."""
     value, delimiter = F.col("value"), F.col("delimiter")
     in_split = Window.partitionBy(*_SPLIT).orderBy("seq")
     alone = {
@@ -96,8 +95,8 @@ def _under_both_starts(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
     for name, start in _STARTS_INSIDE.items():
         inside = F.lag(name, default=start).over(in_split)
         n_records = F.count_if(~inside & ~F.col("is_skipped")).over(in_split)
-        parts = inside.alias("inside"), F.col(name).alias("ends_inside"), n_records.alias("n_records")
-        states.append(F.struct(*parts).alias(name))
+        parts = {"inside": inside, "ends_inside": F.col(name), "n_records": n_records}
+        states.append(F.struct(*(part.alias(label) for label, part in parts.items())).alias(name))
     return _chained(lines.withColumns(alone), in_split).select(
         *_SPLIT, "seq", delimiter, value.cast("binary").alias("bytes"), "is_skipped", *states
     )

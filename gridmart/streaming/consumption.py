@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.functions.dates import month_label, month_number
 from gridmart.functions.numbers import total
 from gridmart.operators.dedup import last_per_key
+from gridmart.operators.joins import narrowed_to, union_all
 from gridmart.plans.feeds import current_rows, customer_labels, typed_rows, with_customer
 from gridmart.schema import CUSTOMERS, DELIVERED, ENERGY_TOTAL, POSITION, READINGS
 from gridmart.sources.committed import BatchedTable, VersionedTable
@@ -73,7 +72,8 @@ class MonthlyConsumption(StreamJob):
             F.col("consumo_kwh").alias("kwh"),
         )
         arrived = with_customer(current_rows(rows, READINGS), self.states, rows)
-        standing = last_per_key(self.ledger.read(), [READINGS.id], POSITION).select(
+        versions = narrowed_to(self.ledger.read(), rows, READINGS.id)
+        standing = last_per_key(versions, [READINGS.id], POSITION).select(
             READINGS.id, F.col(POSITION).alias("old_position"), F.col("booked").alias("withdrawn")
         )
         return (
@@ -88,7 +88,12 @@ class MonthlyConsumption(StreamJob):
 
 
 class LatestReadings(StreamJob):
-    """Keeps each customer's reading with the latest date, and among those the highest position."""
+    """Keeps each customer's reading with the latest date, and among those the highest position.
+
+    A reading without a date, or dated after its own delivery, is ignored.
+    """
+
+    _BY_RECENCY = (READINGS.date, POSITION, READINGS.id, "consumo_kwh")
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
@@ -96,15 +101,14 @@ class LatestReadings(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         typed = typed_rows(stream.dropna(subset=CUSTOMERS.id), READINGS)
-        plausible = typed.where(F.col(READINGS.date) <= F.col(DELIVERED))
-        return plausible.select(*self.latest.schema.names)
+        plausible = F.when(F.col(READINGS.date) <= F.col(DELIVERED), F.struct(*self._BY_RECENCY))
+        return typed.select(CUSTOMERS.id, plausible.alias("reading"))
 
     def write_batch(self, rows: DataFrame, number: int) -> None:
-        candidates = self.latest.read().unionByName(rows)
-        # Day and position as one number: it orders like the pair and keeps the aggregation hashed.
-        day = F.unix_date(READINGS.date).cast("decimal(10,0)")
-        ranked = candidates.withColumn("recency", day * F.lit(Decimal(2**64)) + F.col(POSITION))
-        self.latest.write(last_per_key(ranked, [CUSTOMERS.id], "recency"), number)
+        reading = F.struct(*self._BY_RECENCY).alias("reading")
+        candidates = union_all([self.latest.read().select(CUSTOMERS.id, reading), rows])
+        latest = candidates.groupBy(CUSTOMERS.id).agg(F.max("reading").alias("reading")).dropna()
+        self.latest.write(latest.select(CUSTOMERS.id, "reading.*"), number)
 
     def result(self) -> DataFrame:
         return self.latest.read()

@@ -21,7 +21,7 @@ ARRIVALS_SCHEMA = (
 
 
 def watch_folders(spark: SparkSession, root: str) -> DataFrame:
-    """A stream of the non-empty files that appear in the landing folders directly below ``root``."""
+    """A stream of the non-empty files that appear in the landing folders below ``root``."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     levels = F.split("path", "/")
     return spark.readStream.load(f"{root}/*", "binaryFile", schema).select(
@@ -34,7 +34,7 @@ def watch_folders(spark: SparkSession, root: str) -> DataFrame:
 
 
 class FileArrivals(StreamJob):
-    """Appends each file's distinct ``records`` under its feed, and its outcome to ``arrivals``."""
+    """Appends each file's distinct ``records`` to its feed's folder and logs the ``arrivals``."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
@@ -47,7 +47,7 @@ class FileArrivals(StreamJob):
     def write_batch(self, rows: DataFrame, number: int) -> None:
         scan = CsvScan(spread(rows))
         records = distinct_records(scan).withColumn("fields", F.map_from_arrays("names", "values"))
-        self.records.append(records.sortWithinPartitions("feed", FILE_ID, "record_no"), number)
+        self.records.append(records.withColumn("output", F.col("feed")), number, ["output"])
         kept = self.records.read(only=[number]).groupBy(FILE_ID).agg(F.count("*").alias("n_kept"))
         outcomes = scan.files().withColumn("feed", feed_name()).join(kept, FILE_ID, "left")
         self.arrivals.append(outcomes, number)

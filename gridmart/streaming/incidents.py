@@ -77,8 +77,8 @@ class IncidentWindows(StreamJob):
             advance_state(rows)
         # The batch has the new totals of the windows that changed, and totals only grow.
         counts = (F.max(name).alias(name) for name in ("n_reports", "n_late"))
-        merged = self.windows.read().unionByName(rows).groupBy("estado", "window_start").agg(*counts)
-        self.windows.write(merged, number)
+        windows = self.windows.read().unionByName(rows).groupBy("estado", "window_start")
+        self.windows.write(windows.agg(*counts), number)
 
     def result(self) -> DataFrame:
         return self.windows.read()

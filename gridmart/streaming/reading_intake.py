@@ -49,8 +49,8 @@ class CleanReadings(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         raw_date = F.col(READINGS.date)
-        distinct = stream.select(*READINGS.columns).dropDuplicates()
-        return distinct.withColumns({"raw_date": raw_date, READINGS.date: standardize_date(raw_date)})
+        dates = {"raw_date": raw_date, READINGS.date: standardize_date(raw_date)}
+        return stream.select(*READINGS.columns).dropDuplicates().withColumns(dates)
 
     def write_batch(self, rows: DataFrame, number: int) -> None:
         if number in self.cleaned.committed():
@@ -77,7 +77,8 @@ class ValidateReadings(StreamJob):
         typed = {name: F.col(f"typed_{name}") for name in kinds}
         verdict = F.when(F.col(READINGS.id).isNull(), "null_id")
         for name, refusal in MISFIT_VERDICTS.items():
-            verdict = verdict.when(misfit(F.col(name), typed[name], kinds[name]).isNotNull(), refusal)
+            problem = misfit(F.col(name), typed[name], kinds[name])
+            verdict = verdict.when(problem.isNotNull(), refusal)
         judged = checkpoint(
             with_orphan_flag(rows, self.customers, CUSTOMERS.id, [POSITION])
             .withColumns({f"typed_{name}": convert(F.col(name), kinds[name]) for name in kinds})
@@ -96,7 +97,9 @@ class ValidateReadings(StreamJob):
         return (
             union_all(output.select(DELIVERED, "verdict", "consumo_kwh") for output in outputs)
             .groupBy(year_month(F.col(DELIVERED)).alias("ano_mes"), "verdict")
-            .agg(F.count("*").alias("n_rows"), total("consumo_kwh", ENERGY_TOTAL).alias("total_kwh"))
+            .agg(
+                F.count("*").alias("n_rows"), total("consumo_kwh", ENERGY_TOTAL).alias("total_kwh")
+            )
         )
 
 

@@ -1,10 +1,15 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 import pytest
+from pyspark.sql import DataFrame
 
+from gridmart.jobs import takes_output_dir
 from gridmart.session import build_session
+from gridmart.workspace import checkpoint
 from tests.odd_data import write_data_folder
-from tests.support import as_if_large, settings
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -39,11 +44,43 @@ def odd_dir(spark, tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("odd"))
 
 
-@pytest.fixture(params=["sample", "odd"])
-def data_dir(request, spark, data_root):
-    """The sample tables; then awkward ones, run as if large and in a zone that skipped a day."""
-    if request.param == "sample":
-        yield f"{data_root}/sf0.01"
-        return
-    with as_if_large(spark), settings(spark, {"spark.sql.session.timeZone": "Pacific/Apia"}):
-        yield request.getfixturevalue("odd_dir")
+@pytest.fixture(scope="session")
+def datasets(spark, data_root, odd_dir, tmp_path_factory):
+    """Each data folder with its session. Odd rows run as if large, in a zone that skipped a day."""
+    strained = spark.newSession()
+    for name, value in {**AS_IF_LARGE, "spark.sql.session.timeZone": "Pacific/Apia"}.items():
+        strained.conf.set(name, value)
+    return {
+        "sample": (spark, f"{data_root}/sf0.01"),
+        "large sample": (spark, f"{data_root}/sf0.1"),
+        "odd": (strained, odd_dir),
+        "empty": (spark, write_data_folder(tmp_path_factory.mktemp("empty"), empty=True)),
+    }
+
+
+class Run(NamedTuple):
+    result: DataFrame
+    data_dir: str
+    output_dir: str
+
+
+@pytest.fixture(scope="session")
+def all_runs(request, datasets, tmp_path_factory):
+    """Run the jobs that the selected tests need side by side: on small data they mostly wait."""
+
+    def run_job(job, dataset, output_dir):
+        session, data_dir = datasets[dataset]
+        options = {"output_dir": output_dir} if takes_output_dir(job) else {}
+        return Run(checkpoint(job(session, data_dir, **options)), data_dir, output_dir)
+
+    cases = [item.callspec.params for item in request.session.items if "run" in item.fixturenames]
+    wanted = dict.fromkeys((case["job"], case["dataset"]) for case in cases)
+    folders = {key: str(tmp_path_factory.mktemp("job")) for key in wanted}
+    with ThreadPoolExecutor(6) as pool:
+        return {key: pool.submit(run_job, *key, folder) for key, folder in folders.items()}
+
+
+@pytest.fixture
+def run(all_runs, job, dataset):
+    """The finished run of the job on the dataset that ``runs`` names for the test."""
+    return all_runs[job, dataset].result()

@@ -22,8 +22,9 @@ NAMES = [
     *("Lia Dr Boz", "Lia-Bel D'Oz", "casa2b", 'Ana "Bá",\nda Luz\\', "Ana\tLuz", "NA", "x" * 256),
 ]
 CITIES = [
-    *(None, "", " ", "Itu", "ITÚ", "\tItú ", "Ita", "Ipa", "Itua", "São Zé", "Sao  Ze"),
-    *("2ª Gleba", "Großø", "O'Lar, Sul", "A", "y" * 101, LONG_CITY, LONG_CITY[1:], LONG_CITY + "s!"),
+    *(None, "", " ", "Itu", "ITÚ", "\tItu\N{COMBINING ACUTE ACCENT}\N{NO-BREAK SPACE}", "Ita"),
+    *("Ipa", "Itua", "São Zé", "Sao  Ze", "2ª Gleba", "Großø", "O'Lar, Sul", "A", "y" * 101),
+    *(LONG_CITY, LONG_CITY[1:], LONG_CITY + "s!"),
 ]
 STATES = [None, "", "tb", " TB ", "TB", "VL", "Zanduí", "cq"]
 LABELS = [None, "", " ", "Moradia", " moradia", "Fábrica", "z" * 50, "z" * 51, "\U0001f4a1" * 100]
@@ -145,10 +146,8 @@ def _load_files(random: Random) -> list[tuple]:
 def write_data_folder(folder, seed: int = 1, empty: bool = False) -> str:
     """Write all input tables into the folder; with ``empty``, without any rows."""
     random = Random(seed)
-    legacy = [
-        (n, random.choice(CITIES[:-2]), random.choice(STATES[:-1]), *random.choices(STORED_KEYS, k=3))
-        for n in range(40)
-    ]
+    places = [(random.choice(CITIES[:-2]), random.choice(STATES[:-1])) for _ in range(40)]
+    legacy = [(n, *place, *random.choices(STORED_KEYS, k=3)) for n, place in enumerate(places)]
     tables = {feed.name: (_feed_rows(random, feed), feed.schema) for feed in FEEDS} | {
         "dim_localidade_anterior": (legacy, LEGACY_LOCATION_SCHEMA),
         "arquivos_recebidos": (_landed_files(random), f"{FILE_SCHEMA}, entrega date"),

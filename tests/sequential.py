@@ -28,7 +28,8 @@ def without_accents(text):
 def person_name(text):
     titles = {"sr", "sra", "srta", "dr", "dra", "prof", "profª"}
     words = [word for word in re.split(r"(\W+)", (text or "").lower()) if word not in titles]
-    kept = [c for c in without_accents("".join(words)) if c.isspace() or c.isascii() and c.isalnum()]
+    bare = without_accents("".join(words))
+    kept = [char for char in bare if char.isspace() or (char.isascii() and char.isalnum())]
     return "".join(kept).strip().title()
 
 
@@ -138,7 +139,8 @@ class LandedFile:
 
 
 def _rows(data_dir, table):
-    return sorted(tuple(r.values()) for r in pq.read_table(f"{data_dir}/{table}.parquet").to_pylist())
+    rows = pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+    return sorted(tuple(row.values()) for row in rows)
 
 
 def landed(data_dir):
@@ -171,7 +173,8 @@ def infer_csv_schemas(data_dir):
             values, kind = file.values(name), "string"
             if values and all(map(is_numeral, values)):
                 kind = "double" if None in map(integer, values) else "bigint"
-            yield file.id, ordinal, raw_name, name, kind, len(values), len(file.records) - len(values)
+            n_nulls = len(file.records) - len(values)
+            yield file.id, ordinal, raw_name, name, kind, len(values), n_nulls
 
 
 def detect_date_order(data_dir):
@@ -223,7 +226,8 @@ def folder_dimension(files):
     cities = {city: key for key, city in enumerate(sorted({p[0] for p, _ in built}), 1)}
     states = {state: key for key, state in enumerate(sorted({p[1] for p, _ in built} - {None}), 1)}
     members, last_key = {}, len(cities)
-    for index, ((city, state), file_id) in enumerate(built + _sightings(files, "ocorrencias_tecnicas")):
+    seen = built + _sightings(files, "ocorrencias_tecnicas")
+    for index, ((city, state), file_id) in enumerate(seen):
         if (city, state) not in members:
             last_key += index >= len(built)
             key = cities[city] if index < len(built) else last_key
@@ -236,7 +240,7 @@ def is_written(file):
     return file.readable and (file.located or file.feed != "ocorrencias_tecnicas")
 
 
-def transform_folder(data_dir):
+def folder_report(data_dir):
     """The report without its free-text error."""
     files = landed(data_dir)
     added = Counter(file_id for _, file_id in (folder_dimension(files) or {}).values())

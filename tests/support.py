@@ -6,7 +6,7 @@ import csv
 import math
 from contextlib import contextmanager
 from datetime import date
-from itertools import count
+from itertools import count, product
 from pathlib import Path
 from unittest.mock import patch
 
@@ -21,12 +21,19 @@ from gridmart.sources.tables import FILE_SCHEMA
 
 DELIVERY_DAY = date(2024, 6, 1)
 
+# The paths of a large input: no table is broadcast by its size, and no partitions are merged.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _SPARK_TYPES = {"varchar": "string", "integer": "int"}
 
 
 def arrow_table(rows, schema):
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(fields))
 
 
 def frame(spark, rows, schema):
@@ -116,12 +123,6 @@ def read_parts(folder):
     return list(header), records
 
 
-def final_plan(result):
-    """The physical plan that computed the frame."""
-    result.collect()
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""
@@ -150,16 +151,12 @@ def stop_at_call(owner, method, number, after=False):
             raise RuntimeError("stopped by the test")
         return result
 
-    with patch.object(owner, method, stopping), pytest.raises(Exception, match="stopped by the test"):
+    with patch.object(owner, method, stopping), pytest.raises(Exception, match="by the test"):
         yield
 
 
-def as_if_large(spark):
-    """Take the paths of a large input: no table is broadcast by size, no partitions are merged."""
-    return settings(
-        spark,
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        },
-    )
+def runs(jobs, datasets=("sample", "odd")):
+    """Repeat a test for each job on each dataset; its ``run`` fixture has the outcome."""
+    pairs = product(jobs, datasets)
+    cases = [pytest.param(job, data, id=f"{job.__name__}-{data}") for job, data in pairs]
+    return pytest.mark.parametrize("job, dataset", cases)

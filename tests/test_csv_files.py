@@ -59,7 +59,8 @@ def test_long_fields_and_files_do_not_exhaust_the_stack(spark):
     content = "a,b\n" + '1,"' + 'x""\r\n' * 100_000 + '"\n' + '2,"y"\n' * 100_000
     records = CsvScan(file_frame(spark, [("f", "a.csv", content)])).records()
 
-    assert_rows(records.agg(F.count("*"), F.max(F.length(F.get("values", 1)))), [(100_001, 400_000)])
+    longest = F.max(F.length(F.get("values", 1)))
+    assert_rows(records.agg(F.count("*"), longest), [(100_001, 400_000)])
 
 
 def test_real_folders_are_read_like_a_table_of_files(spark, tmp_path, folder):
@@ -93,7 +94,8 @@ def test_real_folders_are_read_like_a_table_of_files(spark, tmp_path, folder):
 @pytest.mark.parametrize("csv_format", [RAW_FORMAT, LOAD_FORMAT], ids=["raw", "load"])
 def test_large_files_read_in_splits_like_small_ones(spark, tmp_path, monkeypatch, csv_format):
     random = Random(3)
-    fields = ["1", "", "é", '5" x', '"a,b"', '"\n"', '"x\r\n\r\n""y"",\n"', '"' + "long\n" * 40 + '"']
+    tall = '"' + "long\n" * 40 + '"'
+    fields = ["1", "", "é", '5" x', '"a,b"', '"\n"', '"x\r\n\r\n""y"",\n"', tall]
     contents = {"blank.csv": "\n" * 99, "small.csv": "a\n1"}
     for number in range(12):
         records = [",".join(random.choices(fields, k=random.randint(1, 3))) for _ in range(12)]

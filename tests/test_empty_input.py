@@ -1,19 +1,12 @@
 """Every job runs on tables without rows."""
 
-import pytest
-
 from gridmart.jobs import all_jobs
-from tests.odd_data import write_data_folder
+from tests.support import runs
 
 # The jobs that have a row for each table, column or day, whatever their input.
 FIXED_ROWS = {"raw_to_warehouse": 5, "profile_feeds": 22, "calendar_dimension": 4018}
 
 
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_data_folder(tmp_path_factory.mktemp("empty"), empty=True)
-
-
-@pytest.mark.parametrize("name", all_jobs())
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(all_jobs()[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+@runs(all_jobs().values(), ["empty"])
+def test_job_runs_on_empty_tables(job, run):
+    assert run.result.count() == FIXED_ROWS.get(job.__name__, 0)

@@ -38,15 +38,16 @@ def test_person_names(spark):
 
 def test_random_names_are_cleaned_as_python_would(spark):
     random = Random(5)
-    pieces = [*"aZ9_.-'ªßİçÉ \t\n\x01\x1c\x85̃ \U0001f4a1", "sr", "DRA", "Prof", "srta"]
+    pieces = [*"aZ9_.-'ªßİçÉ \t\n\x01\x1c\x85\N{COMBINING TILDE}\N{EM SPACE}\U0001f4a1"]
+    pieces += ["sr", "DRA", "Prof", "srta"]
     names = {"".join(random.choices(pieces, k=random.randrange(9))) for _ in range(3000)}
     assert_maps(spark, text.clean_person_name, {n: sequential.person_name(n) for n in names})
 
 
 def test_accents_are_stripped_as_canonical_decomposition_does(spark):
     characters = map(chr, [*range(0x20, 0x530), *range(0x1E00, 0x2200)])
-    cases = {c: sequential.without_accents(c) for c in characters if unicodedata.category(c) != "Cn"}
-    assert_maps(spark, text.strip_accents, cases)
+    assigned = [char for char in characters if unicodedata.category(char) != "Cn"]
+    assert_maps(spark, text.strip_accents, {c: sequential.without_accents(c) for c in assigned})
 
 
 def test_places(spark):
@@ -85,7 +86,7 @@ def test_the_caller_can_read_dates_month_first(spark):
 
 
 def test_amounts(spark):
-    read = {" 1.005": "1.01", "-1.005": "-1.01", "+.5": "0.5", "7.": "7", "0." + "0" * 60 + "1": "0"}
+    read = {" 1.005": "1.01", "-1.005": "-1.01", "+.5": "0.5", "7.": "7", "0." + "4" * 60: "0.44"}
     refused = [None, "", ".", "-", "1,5", "1e3", "NaN", "12..5", "١", "99999999.995", "9" * 60]
     cases = {raw: Decimal(value) for raw, value in read.items()} | dict.fromkeys(refused)
     assert_maps(spark, lambda value: numbers.parse_amount(value, HOURS), cases)
@@ -103,7 +104,8 @@ def test_keys_are_padded_but_never_cut(spark):
 
 
 def test_composite_keys_cannot_collide(spark):
-    assert_maps(spark, lambda city: keys.composite_key(city, F.lit(1)), {57: 5701, 570: 57001}, "int")
+    cases = {57: 5701, 570: 57001}
+    assert_maps(spark, lambda city: keys.composite_key(city, F.lit(1)), cases, "int")
     cases = {99: 5799, 100: None, -1: None, None: None}
     assert_maps(spark, lambda state: keys.try_composite_key(F.lit(57), state), cases, "int")
     with pytest.raises(PySparkException, match="state key"):

@@ -52,7 +52,8 @@ def test_a_stopped_batch_can_be_run_again_in_either_order(spark, folder, first,
 
 def test_a_delivered_customer_replaces_the_stored_one_whole(spark, folder):
     def customers(*rows):
-        return raw_feed(spark, CUSTOMERS, [(key, name, None, None, kind, None) for key, name, kind in rows])
+        whole = [(key, name, None, None, kind, None) for key, name, kind in rows]
+        return raw_feed(spark, CUSTOMERS, whole)
 
     table = customer_table(spark, folder)
     merge_customers(table, customers((1, "Ana", "x"), (2, "Bia", None), (3, "Cris", "y")))

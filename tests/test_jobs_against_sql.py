@@ -1,14 +1,10 @@
 """Every job that has equivalent SQL returns that statement's columns, types and rows."""
 
-import pytest
-
 from gridmart.equivalent_sql import sql_of
 from gridmart.jobs import all_jobs
-from tests.support import assert_matches_sql
-
-JOBS = {name: job for name, job in all_jobs().items() if sql_of(job)}
+from tests.support import assert_matches_sql, runs
 
 
-@pytest.mark.parametrize("job", JOBS.values(), ids=JOBS.keys())
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), data_dir, sql_of(job))
+@runs(filter(sql_of, all_jobs().values()))
+def test_job_matches_its_sql(job, run):
+    assert_matches_sql(run.result, run.data_dir, sql_of(job))

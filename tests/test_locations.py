@@ -124,7 +124,7 @@ def test_cleaned_feeds_are_written_as_a_loader_expects_them(spark, feeds, folder
     )
     header, records = read_parts(f"{folder}/perdas_energia_tratado")
     assert header == [*LOSSES.columns, "id_estado"]
-    assert sorted(records) == [["7", "01/03/2024", "BA", "1", "2", "2"], ["8", "", "AC", "", "3", ""]]
+    assert sorted(map(",".join, records)) == ["7,01/03/2024,BA,1,2,2", "8,,AC,,3,"]
     assert store.members().count() == 2
 
 

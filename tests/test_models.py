@@ -7,10 +7,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gridmart.plans.models import customer_patterns, expected_consumption, loss_forecast, repair_time
+from gridmart.plans.models import (
+    customer_patterns,
+    expected_consumption,
+    loss_forecast,
+    repair_time,
+)
 from gridmart.schema import CUSTOMERS, LOSSES, READINGS
 from gridmart.sources.tables import read_feeds
-from tests.support import assert_rows, query, raw_feed
+from tests.support import assert_rows, query, raw_feed, runs
 
 WELL_READ = """SELECT id_cliente, nullif(tipo_c, '') AS kind,
         kind IS NOT NULL AND data_c < DATE '2021-01-01' AS trains
@@ -23,10 +28,7 @@ READINGS_TO_ESTIMATE = """SELECT id_medicao, id_cliente, consumo_c FROM current_
     WHERE id_cliente IS NOT NULL AND data_c IS NOT NULL
         AND (consumo_c IS NULL OR strftime(data_c, '%Y-%m') = '2024-12')"""
 
-
-@pytest.fixture(params=["sf0.01", "sf0.1"])
-def sample_dir(request, data_root):
-    return f"{data_root}/{request.param}"
+SAMPLES = ("sample", "large sample")
 
 
 def error_ratio(actual, estimate, baseline):
@@ -34,8 +36,9 @@ def error_ratio(actual, estimate, baseline):
     return (actual - estimate).abs().sum() / (actual - baseline).abs().sum()
 
 
-def test_repair_times_beat_the_median(spark, sample_dir):
-    result = repair_time.predict_repair_time(spark, sample_dir)
+@runs([repair_time.predict_repair_time], SAMPLES)
+def test_repair_times_beat_the_median(run):
+    result, sample_dir, _ = run
     [(median,)] = query(
         sample_dir,
         """SELECT median(tempo_c::DOUBLE) FROM current_incidents
@@ -47,8 +50,10 @@ def test_repair_times_beat_the_median(spark, sample_dir):
     assert error_ratio(rows.actual_h, rows.predicted_h, median) <= 0.75
 
 
-def test_loss_forecasts_beat_the_mean(spark, sample_dir):
-    rows = loss_forecast.forecast_state_losses(spark, sample_dir).toPandas()
+@runs([loss_forecast.forecast_state_losses], SAMPLES)
+def test_loss_forecasts_beat_the_mean(run):
+    result, sample_dir, _ = run
+    rows = result.toPandas()
     totals = pd.DataFrame(
         query(
             sample_dir,
@@ -69,8 +74,9 @@ def test_loss_forecasts_beat_the_mean(spark, sample_dir):
     assert error_ratio(rows.actual_kwh, rows.forecast_kwh, rows.estado.map(means)) <= 0.7
 
 
-def test_estimated_readings_beat_the_customer_mean(spark, sample_dir):
-    result = expected_consumption.estimate_missing_readings(spark, sample_dir)
+@runs([expected_consumption.estimate_missing_readings], SAMPLES)
+def test_estimated_readings_beat_the_customer_mean(run):
+    result, sample_dir, _ = run
     means = query(
         sample_dir,
         """SELECT id_cliente, avg(consumo_c) FROM current_readings
@@ -93,8 +99,9 @@ def test_estimates_do_not_see_the_hidden_amounts(spark, odd_dir):
     assert_rows(estimates[0], estimates[1].collect())
 
 
-def test_customer_types_beat_the_commonest(spark, sample_dir):
-    result = customer_patterns.classify_customer_type(spark, sample_dir)
+@runs([customer_patterns.classify_customer_type], SAMPLES)
+def test_customer_types_beat_the_commonest(run):
+    result, sample_dir, _ = run
     customers = query(sample_dir, WELL_READ)
     commonest = pd.Series([kind for _, kind, trains in customers if trains]).mode()[0]
 
@@ -104,8 +111,9 @@ def test_customer_types_beat_the_commonest(spark, sample_dir):
     assert accuracy >= (rows.recorded_type == commonest).mean() + 0.1
 
 
-def test_segments_are_tight_and_ordered_by_level(spark, sample_dir, folder):
-    result = customer_patterns.segment_customers(spark, sample_dir, folder)
+@runs([customer_patterns.segment_customers], SAMPLES)
+def test_segments_are_tight_and_ordered_by_level(spark, run):
+    result, sample_dir, folder = run
     patterns = """SELECT id_cliente, avg(ln(consumo_c)), stddev_pop(ln(consumo_c))
         FROM current_readings WHERE consumo_c > 0 AND id_cliente IS NOT NULL
         GROUP BY ALL HAVING count(*) >= 12"""
@@ -122,24 +130,22 @@ def test_segments_are_tight_and_ordered_by_level(spark, sample_dir, folder):
     assert spark.read.parquet(f"{folder}/segment_centres/*").count() == 5
 
 
-@pytest.mark.parametrize(
-    "job, rows",
-    [
-        (repair_time.predict_repair_time, LATER_INCIDENTS),
-        (expected_consumption.estimate_missing_readings, READINGS_TO_ESTIMATE),
-    ],
-    ids=["repair_time", "readings"],
-)
-def test_odd_rows_get_finite_estimates(spark, odd_dir, job, rows):
-    result = job(spark, odd_dir)
+@runs([repair_time.predict_repair_time, expected_consumption.estimate_missing_readings], ["odd"])
+def test_odd_rows_get_finite_estimates(job, run):
+    result, odd_dir, _ = run
+    rows = LATER_INCIDENTS if job is repair_time.predict_repair_time else READINGS_TO_ESTIMATE
 
     assert_rows(result.drop(result.columns[-1]), query(odd_dir, rows))
     assert all(math.isfinite(row[-1]) and row[-1] > 0 for row in result.collect())
 
 
+def month_start(month):
+    return f"{2022 + month // 12}-{month % 12 + 1}-1"
+
+
 def monthly_readings(spark, amounts_by_customer):
     rows = [
-        (customer * 100 + month, customer, f"{2022 + month // 12}-{month % 12 + 1}-9", str(kwh), None)
+        (customer * 100 + month, customer, month_start(month), str(kwh), None)
         for customer, amounts in amounts_by_customer.items()
         for month, kwh in enumerate(amounts)
     ]
@@ -168,8 +174,8 @@ def test_a_lasting_fall_that_matches_the_losses_is_inspected_first(spark):
         2: [60] * 12 + [300] * 12,
         3: [300] * 20 + [0] + [300] * 3,
     }
-    customers = raw_feed(spark, CUSTOMERS, [(key, "", "", "TB", "Moradia", None) for key in amounts])
-    losses = [(n, f"{2022 + n // 12}-{n % 12 + 1}-1", "TB", "500", "50" if n < 12 else "290") for n in range(24)]
+    customers = raw_feed(spark, CUSTOMERS, [(key, "", "", "TB", "Moradia", "") for key in amounts])
+    losses = [(n, month_start(n), "TB", "500", "50" if n < 12 else "290") for n in range(24)]
 
     ranking = expected_consumption.inspection_ranking(
         monthly_readings(spark, amounts), customers, raw_feed(spark, LOSSES, losses)

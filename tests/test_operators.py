@@ -18,7 +18,7 @@ from gridmart.operators.history import change_history, lookup_as_of
 from gridmart.operators.joins import lookup
 from gridmart.operators.numbering import number_rows
 from gridmart.operators.quantiles import exact_percentiles
-from tests.support import as_if_large, assert_rows, frame
+from tests.support import AS_IF_LARGE, assert_rows, frame, settings
 
 START = date(2024, 1, 1)
 
@@ -67,7 +67,7 @@ def test_only_columns_that_can_hold_dates_are_standardized(spark):
 
 
 def test_rows_are_numbered_without_gaps_across_partitions(spark):
-    with as_if_large(spark):
+    with settings(spark, AS_IF_LARGE):
         numbered = number_rows(spark.range(5000).repartition(7), [F.desc("id")], "n", start=10)
 
         assert numbered.rdd.getNumPartitions() > 1
@@ -81,7 +81,7 @@ def test_a_lookup_spreads_a_hot_key_over_the_tasks(spark, hot_key):
     facts = spark.range(n_rows).withColumn("key", F.when(row % 3 == 0, hot_key).otherwise(row))
     table = frame(spark, [(None, 1), (7, 1), (8, 1)], "key bigint, found int")
 
-    with as_if_large(spark):
+    with settings(spark, AS_IF_LARGE):
         joined = lookup(facts, table, ["key"], spread_by=["id"])
         tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("found")).collect()
 
@@ -110,7 +110,7 @@ def test_components_follow_long_chains_and_stars(spark):
     chain = Random(4).sample(range(300), 300)
     links = [*pairwise(chain), *((350, leaf) for leaf in range(300, 390)), (395, 395)]
 
-    found = with_components(spark.range(400).toDF("node"), frame(spark, links, "a bigint, b bigint"))
+    found = with_components(spark.range(400).toDF("node"), frame(spark, links, "a long, b long"))
     assert_rows(found, components_of(range(400), links))
 
 
@@ -121,7 +121,8 @@ def test_one_edit_links_connect_what_all_pairs_would(spark):
         for (i, a), (j, b) in combinations(enumerate(words), 2)
         if a[0] == b[0] and edit_distance(a[1], b[1]) == 1
     ]
-    nodes = frame(spark, [(n, *w) for n, w in enumerate(words)], "node int, block string, text string")
+    numbered = [(number, *word) for number, word in enumerate(words)]
+    nodes = frame(spark, numbered, "node int, block string, text string")
 
     links = similarity.one_edit_links(nodes, ["block"], "text").collect()
     assert {tuple(sorted(link)) for link in links} <= set(near)

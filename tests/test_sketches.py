@@ -3,32 +3,34 @@
 from bisect import bisect_left, bisect_right
 
 from gridmart.plans.reports import sketches
-from tests.support import query
+from tests.support import query, runs
 
 
-def test_active_customers_are_within_five_percent(spark, data_dir):
+@runs([sketches.approx_active_customers])
+def test_active_customers_are_within_five_percent(run):
     exact = query(
-        data_dir,
+        run.data_dir,
         """SELECT period, count(*), count(DISTINCT id_cliente) FROM (
             SELECT id_cliente,
                 unnest([strftime(data_c, '%Y-%m'), strftime(data_c, '%Y'), 'all']) AS period
             FROM reading_rows WHERE id_cliente IS NOT NULL AND data_c IS NOT NULL
         ) GROUP BY period""",
     )
-    found = sketches.approx_active_customers(spark, data_dir).collect()
+    found = run.result.collect()
 
     for (*period, estimate), (*expected, count) in zip(sorted(found), sorted(exact), strict=True):
         assert period == expected
         assert abs(estimate - count) <= max(2, count * 0.05)
 
 
-def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, data_dir):
+@runs([sketches.approx_consumption_quantiles])
+def test_quantiles_are_amounts_of_nearly_the_right_rank(run):
     groups = query(
-        data_dir,
+        run.data_dir,
         """SELECT tipo_c, year(data_c), list(consumo_c ORDER BY consumo_c) FROM labelled_readings
         WHERE data_c IS NOT NULL AND consumo_c IS NOT NULL GROUP BY ALL""",
     )
-    found = sketches.approx_consumption_quantiles(spark, data_dir).collect()
+    found = run.result.collect()
     by_group = {(row.tipo_cliente, row.ano): row for row in found}
 
     assert len(found) == len(groups)
@@ -41,13 +43,14 @@ def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, data_dir):
             assert first - slack <= fraction * len(amounts) <= last + slack
 
 
-def test_heavy_keys_are_exactly_those_with_one_percent(spark, data_dir):
+@runs([sketches.approx_heavy_keys])
+def test_heavy_keys_are_exactly_those_with_one_percent(run):
     expected = query(
-        data_dir,
+        run.data_dir,
         """SELECT source, value, sum(count(*)) OVER (PARTITION BY source) AS total, count(*) AS n
         FROM (
             SELECT 'readings' AS source, id_cliente::VARCHAR AS value FROM reading_rows
             UNION ALL SELECT 'incidents', cidade_c FROM incident_rows
         ) WHERE value <> '' GROUP BY source, value QUALIFY n * 100 >= total""",
     )
-    assert sorted(sketches.approx_heavy_keys(spark, data_dir).collect()) == sorted(expected)
+    assert sorted(run.result.collect()) == sorted(expected)

@@ -54,8 +54,8 @@ def test_a_stream_that_dies_after_each_write_loses_and_doubles_nothing(
 
 def test_watched_folders_give_each_file_once(spark, tmp_path, folder):
     job = files.FileArrivals(spark, folder)
-    arrivals = [{"a/Postos.csv": "Cidade\nItu\nItu", "a/x.txt": "x"}, {"b/postos.csv": 'c\n"cut'}, {}]
-    for arrival in arrivals:
+    first = {"a/Postos.csv": "Cidade\nItu\nItu", "a/x.txt": "x"}
+    for arrival in (first, {"b/postos.csv": 'c\n"cut'}, {}):
         write_files(tmp_path / "landing", arrival)
         job.start(files.watch_folders(spark, f"{tmp_path}/landing")).awaitTermination()
 
