@@ -18,51 +18,53 @@ TRAINING_MONTHS = 30
 MIN_REPORTED_MONTHS = 24
 HORIZON_MONTHS = 6
 
-# How many years of a state's own history the season of all states is worth.
-COMMON_SEASON_WEIGHT = 1.0
+# The yearly growth that is ordinary for a state; a noisier estimate than this is pulled towards 0.
+USUAL_GROWTH = 0.03
 
 
-def _decomposed(history: DataFrame) -> DataFrame:
-    """Split each month's logarithm into the state's ``level`` and ``growth``, and a ``deviation``.
+def _detrended(history: DataFrame) -> DataFrame:
+    """Add each regular state's monthly ``growth``, and each month's log ``size`` without it.
 
-    Growth is the median change on the year before, which the season does not affect.
+    A month counts as if it had the state's usual number of reports, so that a missing report is not
+    taken for a fall. Growth comes from changes on the year before, which the season does not
+    affect.
     """
-    state, step = Window.partitionBy("estado"), F.col("step")
-    year_before = F.max("size").over(state.orderBy(step).rangeBetween(-12, -12))
-    detrended = F.col("size") - F.col("growth") * step
+    state, step, size = Window.partitionBy("estado"), F.col("step"), F.col("size")
+    complete = F.col("total_kwh") / F.col("n_reports") * F.median("n_reports").over(state)
+    year_before = F.max(size).over(state.orderBy(step).rangeBetween(-12, -12))
+    noise = F.try_divide(F.var_pop("change").over(state), F.count("change").over(state))
+    yearly = F.median("change").over(state) * USUAL_GROWTH**2 / (USUAL_GROWTH**2 + noise)
     return (
-        history.withColumn("size", F.log1p(F.greatest("total_kwh", F.lit(0))))
-        .withColumn("n_months", F.count("*").over(state))
+        history.withColumn("n_months", F.count("*").over(state))
         .where(F.col("n_months") >= MIN_REPORTED_MONTHS)
-        .withColumn("change", (F.col("size") - year_before) / 12)
-        .withColumn("growth", F.coalesce(F.median("change").over(state), F.lit(0.0)))
-        .withColumn("level", F.median(detrended).over(state))
-        .withColumn("deviation", detrended - F.col("level"))
+        .withColumn("size", F.log1p(F.greatest(complete, F.lit(0.0))))
+        .withColumn("change", size - year_before)
+        .withColumn("growth", F.coalesce(yearly / 12, F.lit(0.0)))
+        .withColumn("size", size - F.col("growth") * step)
     )
 
 
 def loss_forecasts(losses: DataFrame, first_month: date = FIRST_FORECAST_MONTH) -> DataFrame:
-    """Forecast the months from ``first_month`` for the states that reported regularly before it."""
+    """Forecast the months from ``first_month`` for the states that reported regularly before it.
+
+    Each state has its own level and growth. The season is shared, as a state has seen each calendar
+    month only two or three times.
+    """
     origin, step = month_number(F.lit(first_month.isoformat()).cast("date")), F.col("step")
     season = F.pmod(step, F.lit(12)).alias("season")
     totals = checkpoint(state_month_losses(losses).withColumn("step", F.col("month") - origin))
-    history = checkpoint(_decomposed(totals.where(step.between(-TRAINING_MONTHS, -1))))
-    own = history.groupBy("estado", season).agg(
-        F.median("deviation").alias("own"), F.count("*").alias("n_years")
-    )
-    common = history.groupBy(season).agg(F.percentile_approx("deviation", 0.5).alias("common"))
-    deviation = (F.col("own") * F.col("n_years") + F.col("common") * COMMON_SEASON_WEIGHT) / (
-        F.col("n_years") + COMMON_SEASON_WEIGHT
-    )
-    forecast = F.expm1(F.col("level") + F.col("growth") * step + deviation)
+    deviation = F.col("size") - F.median("size").over(Window.partitionBy("estado"))
+    history = _detrended(totals.where(step.between(-TRAINING_MONTHS, -1)))
+    history = checkpoint(history.select("*", season, deviation.alias("deviation")))
+    seasons = history.groupBy("season").agg(F.percentile_approx("deviation", 0.5).alias("effect"))
+    forecast = F.expm1(F.col("level") + F.col("growth") * step + F.coalesce("effect", F.lit(0.0)))
     return (
-        history.select("estado", "level", "growth")
-        .distinct()
+        history.join(F.broadcast(seasons), "season")
+        .groupBy("estado", "growth")
+        .agg(F.median(F.col("size") - F.col("effect")).alias("level"))
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(HORIZON_MONTHS - 1))))
         .select("*", season)
-        .join(own, ["estado", "season"], "left")
-        .join(common, "season", "left")
-        .fillna(0, ["own", "n_years", "common"])
+        .join(F.broadcast(seasons), "season", "left")
         .join(totals, ["estado", "step"], "left")
         .select(
             "estado",

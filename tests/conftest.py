@@ -9,7 +9,7 @@ from gridmart.jobs import takes_output_dir
 from gridmart.session import build_session
 from gridmart.workspace import checkpoint
 from tests.odd_data import write_data_folder
-from tests.support import AS_IF_LARGE
+from tests.support import AS_IF_LARGE, physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -62,6 +62,7 @@ class Run(NamedTuple):
     result: DataFrame
     data_dir: str
     output_dir: str
+    plan: str
 
 
 @pytest.fixture(scope="session")
@@ -71,7 +72,8 @@ def all_runs(request, datasets, tmp_path_factory):
     def run_job(job, dataset, output_dir):
         session, data_dir = datasets[dataset]
         options = {"output_dir": output_dir} if takes_output_dir(job) else {}
-        return Run(checkpoint(job(session, data_dir, **options)), data_dir, output_dir)
+        result = job(session, data_dir, **options)
+        return Run(checkpoint(result.select("*")), data_dir, output_dir, physical_plan(result))
 
     cases = [item.callspec.params for item in request.session.items if "run" in item.fixturenames]
     wanted = dict.fromkeys((case["job"], case["dataset"]) for case in cases)

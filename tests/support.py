@@ -123,6 +123,12 @@ def read_parts(folder):
     return list(header), records
 
 
+def physical_plan(result):
+    """What ``explain("formatted")`` prints."""
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""

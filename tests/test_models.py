@@ -38,7 +38,7 @@ def error_ratio(actual, estimate, baseline):
 
 @runs([repair_time.predict_repair_time], SAMPLES)
 def test_repair_times_beat_the_median(run):
-    result, sample_dir, _ = run
+    result, sample_dir = run.result, run.data_dir
     [(median,)] = query(
         sample_dir,
         """SELECT median(tempo_c::DOUBLE) FROM current_incidents
@@ -52,7 +52,7 @@ def test_repair_times_beat_the_median(run):
 
 @runs([loss_forecast.forecast_state_losses], SAMPLES)
 def test_loss_forecasts_beat_the_mean(run):
-    result, sample_dir, _ = run
+    result, sample_dir = run.result, run.data_dir
     rows = result.toPandas()
     totals = pd.DataFrame(
         query(
@@ -74,9 +74,24 @@ def test_loss_forecasts_beat_the_mean(run):
     assert error_ratio(rows.actual_kwh, rows.forecast_kwh, rows.estado.map(means)) <= 0.7
 
 
+def test_a_missing_report_does_not_bend_the_forecast(spark):
+    def kwh(month):
+        return round(1000 + 300 * math.cos(month * math.pi / 6))
+
+    reports = [
+        (month * 2 + section, month_start(month), "TB", str(kwh(month)), None)
+        for month in range(30)
+        for section in range(1 if month in (6, 18, 27, 28, 29) else 2)
+    ]
+    forecasts = loss_forecast.loss_forecasts(raw_feed(spark, LOSSES, reports))
+
+    expected = [("TB", f"2024-{month + 1:02d}", None, 2.0 * kwh(month)) for month in range(6, 12)]
+    assert_rows(forecasts, expected)
+
+
 @runs([expected_consumption.estimate_missing_readings], SAMPLES)
 def test_estimated_readings_beat_the_customer_mean(run):
-    result, sample_dir, _ = run
+    result, sample_dir = run.result, run.data_dir
     means = query(
         sample_dir,
         """SELECT id_cliente, avg(consumo_c) FROM current_readings
@@ -101,7 +116,7 @@ def test_estimates_do_not_see_the_hidden_amounts(spark, odd_dir):
 
 @runs([customer_patterns.classify_customer_type], SAMPLES)
 def test_customer_types_beat_the_commonest(run):
-    result, sample_dir, _ = run
+    result, sample_dir = run.result, run.data_dir
     customers = query(sample_dir, WELL_READ)
     commonest = pd.Series([kind for _, kind, trains in customers if trains]).mode()[0]
 
@@ -113,7 +128,7 @@ def test_customer_types_beat_the_commonest(run):
 
 @runs([customer_patterns.segment_customers], SAMPLES)
 def test_segments_are_tight_and_ordered_by_level(spark, run):
-    result, sample_dir, folder = run
+    result, sample_dir = run.result, run.data_dir
     patterns = """SELECT id_cliente, avg(ln(consumo_c)), stddev_pop(ln(consumo_c))
         FROM current_readings WHERE consumo_c > 0 AND id_cliente IS NOT NULL
         GROUP BY ALL HAVING count(*) >= 12"""
@@ -127,12 +142,12 @@ def test_segments_are_tight_and_ordered_by_level(spark, run):
     assert list(centres.index) == [1, 2, 3, 4, 5] and centres.level.is_monotonic_increasing
     assert (distances.argmin(axis=1) + 1 == rows.segment).mean() >= 0.98
     assert distances[rows.index, rows.segment - 1].sum() <= 0.35 * (points.values**2).sum()
-    assert spark.read.parquet(f"{folder}/segment_centres/*").count() == 5
+    assert spark.read.parquet(f"{run.output_dir}/segment_centres/*").count() == 5
 
 
 @runs([repair_time.predict_repair_time, expected_consumption.estimate_missing_readings], ["odd"])
 def test_odd_rows_get_finite_estimates(job, run):
-    result, odd_dir, _ = run
+    result, odd_dir = run.result, run.data_dir
     rows = LATER_INCIDENTS if job is repair_time.predict_repair_time else READINGS_TO_ESTIMATE
 
     assert_rows(result.drop(result.columns[-1]), query(odd_dir, rows))
