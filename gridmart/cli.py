@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser
+from argparse import ArgumentParser, ArgumentTypeError
 from argparse import Namespace as Arguments
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.jobs import all_jobs, takes_output_dir
@@ -21,6 +21,20 @@ from gridmart.sources.catalog import Namespace
 from gridmart.sources.committed import store_version
 from gridmart.sources.folders import read_folders
 
+# A JVM that this command starts itself runs all tasks, for which Spark's 1 GiB is too little.
+LAUNCH_SETTINGS = {"spark.driver.memory": "8g"}
+
+
+def _session(arguments: Arguments) -> SparkSession:
+    return build_session(settings=LAUNCH_SETTINGS | dict(arguments.conf))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
 
 def _summarize(report: DataFrame, column: str, good: str) -> int:
     """Print the outcomes and the first files that went wrong; the exit code is 1 if any did."""
@@ -33,13 +47,19 @@ def _summarize(report: DataFrame, column: str, good: str) -> int:
 
 
 def _transform(arguments: Arguments) -> int:
-    options = {"run_id": arguments.resume, "legacy_keys": arguments.legacy_keys}
-    report = transform_folders(build_session(), arguments.folders, arguments.output, **options)
+    report = transform_folders(
+        _session(arguments),
+        arguments.folders,
+        arguments.output,
+        run_id=arguments.resume,
+        keep_keys=arguments.keep_keys,
+        legacy_keys=arguments.legacy_keys,
+    )
     return _summarize(report.select("pasta", "nome", "status", "error"), "status", "ok")
 
 
 def _load(arguments: Arguments) -> int:
-    spark = build_session()
+    spark = _session(arguments)
     run = arguments.run_output
     files = files_to_load(spark, run) if run else read_folders(spark, arguments.folders)
     verdicts = load_files(files, Namespace(spark, arguments.warehouse, arguments.namespace))
@@ -48,14 +68,15 @@ def _load(arguments: Arguments) -> int:
 
 
 def _import(arguments: Arguments) -> int:
-    namespace = Namespace(build_session(), f"{arguments.warehouse}/staging", arguments.namespace)
+    folder = f"{arguments.warehouse}/staging"
+    namespace = Namespace(_session(arguments), folder, arguments.namespace)
     return _summarize(import_folders(arguments.folders, namespace), "status", "imported")
 
 
 def _run(arguments: Arguments) -> int:
     job = all_jobs()[arguments.job]
     options = {"output_dir": arguments.output} if takes_output_dir(job) else {}
-    result = job(build_session(), arguments.data, **options)
+    result = job(_session(arguments), arguments.data, **options)
     store_version(result, f"{arguments.output}/results/{arguments.job}").show()
     return 0
 
@@ -68,12 +89,18 @@ def _list_jobs(_: Arguments) -> int:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="gridmart", description=__doc__)
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting, as NAME=VALUE"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     transform = commands.add_parser("transform", help="clean and key folders of raw CSV files")
     transform.add_argument("folders", nargs="+")
     transform.add_argument("--output", required=True, help="folder for files, dimension and log")
     transform.add_argument("--resume", metavar="RUN_ID", help="take up a run that stopped")
+    transform.add_argument(
+        "--keep-keys", action="store_true", help="extend the stored dimension, do not rebuild it"
+    )
     transform.add_argument(
         "--legacy-keys", action="store_true", help="leave added places' state suffix unpadded"
     )

@@ -73,7 +73,8 @@ def split_records(text: Column, delimiter: Column, skip_empty: bool) -> Column:
 
 def ends_inside_quotes(record: Column, delimiter: Column) -> Column:
     """Whether the record's last field opens a quote and does not close it."""
-    return F.rlike(record, _pattern(rf'\A(?:{_FIELD}[@])*+"{_QUOTED_TEXT}\z', delimiter))
+    unclosed = _pattern(rf'\A(?:{_FIELD}[@])*+"{_QUOTED_TEXT}\z', delimiter)
+    return record.contains('"') & F.rlike(record, unclosed)
 
 
 def has_record_wider_than(text: Column, delimiter: Column, width: Column) -> Column:
@@ -100,12 +101,17 @@ def _unquote(field: Column) -> Column:
 
 def join_fields(fields: Column) -> Column:
     """A comma-separated record of the fields, quoted where needed; null is an empty field."""
-    record = F.array_join(F.transform(fields, _quote), ",", "")
+    quoted = F.when(_needs_quotes(F.array_join(fields, "")), F.transform(fields, _quote))
+    record = F.array_join(quoted.otherwise(fields), ",", "")
     # A lone empty field is quoted, since readers skip empty lines.
     return F.coalesce(F.nullif(record, F.lit("")), F.lit('""'))
 
 
+def _needs_quotes(text: Column) -> Column:
+    return text.rlike(r'[",\r\n]')
+
+
 def _quote(field: Column) -> Column:
     mark = F.lit('"')
     quoted = F.concat(mark, F.replace(field, mark, F.lit('""')), mark)
-    return F.when(field.rlike(r'[",\r\n]'), quoted).otherwise(field)
+    return F.when(_needs_quotes(field), quoted).otherwise(field)

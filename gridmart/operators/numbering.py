@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridmart.functions.constants import constant
 from gridmart.workspace import checkpoint
 
 
@@ -24,7 +25,7 @@ def number_rows(
             {"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
         )
     )
-    number = F.col("_slot") + F.get(F.lit(_shifts(ranged)), "_range") + start
+    number = F.col("_slot") + F.get(constant(_shifts(ranged), "array<bigint>"), "_range") + start
     return ranged.withColumn(name, number).drop("_range", "_slot")
 
 

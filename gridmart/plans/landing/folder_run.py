@@ -71,6 +71,10 @@ class FolderRun:
     others come last. Each of these steps handles all its files in the same Spark jobs. It commits
     the dimension, then the outputs, then the files' entries in the run log; so a file that is in
     the log is finished, and any other can safely be done again.
+
+    Args:
+        keep_keys: Let customers extend a stored dimension too, so earlier outputs stay valid.
+        legacy_keys: As for ``LocationStore``.
     """
 
     def __init__(
@@ -78,13 +82,16 @@ class FolderRun:
         files: DataFrame,
         output_dir: str,
         run_id: str | None = None,
-        store: LocationStore | None = None,
+        *,
+        keep_keys: bool = False,
+        legacy_keys: bool = False,
     ):
         self.spark = files.sparkSession
         self.files = csv_files(files)
         self.output_dir = output_dir
         self.run_id = run_id or uuid.uuid4().hex
-        self.store = store or LocationStore(self.spark, output_dir)
+        self.keep_keys = keep_keys
+        self.store = LocationStore(self.spark, output_dir, legacy_keys=legacy_keys)
         self.run_log = BatchedTable(self.spark, f"{output_dir}/run_log", RUN_LOG_SCHEMA)
 
     def run(self, through: str = STEPS[-1]) -> DataFrame:
@@ -93,7 +100,7 @@ class FolderRun:
         log.info("Starting folder run %s", self.run_id)
         steps = STEPS[: STEPS.index(through) + 1]
         due = self.files.where(step_of(feed_name()).isin(*steps))
-        scan = CsvScan(due.join(self.report().select(FILE_ID), FILE_ID, "left_anti"))
+        scan = CsvScan(due.join(self.report(), ["pasta", "nome"], "left_anti"))
         located = _has_columns(*PLACE)
         scan.fail_where((feed_name() == INCIDENTS.name) & ~located, "no cidade or no estado column")
         cleaned = CleanedFiles.of(scan)
@@ -120,11 +127,17 @@ class FolderRun:
         places = records.groupBy(*(field(name).alias(name) for name in PLACE)).agg(
             first.alias("first_seen"), self._source(first[FILE_ID])
         )
-        if step == CUSTOMERS.name:
+        if step == CUSTOMERS.name and self._may_renumber():
             self.store.rebuild(places)
-        elif step == INCIDENTS.name and self.store.exists():
+        elif step in (CUSTOMERS.name, INCIDENTS.name) and self.store.exists():
             self.store.extend(places)
 
+    def _may_renumber(self) -> bool:
+        """Not if this run has written keys, as when a customer file arrives before a restart."""
+        if self.keep_keys and self.store.exists():
+            return False
+        return self.report().where("keyed").isEmpty()
+
     def _keyed(self, step: str, batch: CleanedFiles) -> CleanedFiles:
         if not self.store.exists():
             log.warning("There is no location dimension: %s files are written without keys", step)
@@ -195,15 +208,10 @@ def files_to_load(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def transform_folders(
-    spark: SparkSession,
-    input_dirs: Sequence[str],
-    output_dir: str,
-    run_id: str | None = None,
-    legacy_keys: bool = False,
+    spark: SparkSession, input_dirs: Sequence[str], output_dir: str, **options
 ) -> DataFrame:
-    """Do a ``FolderRun`` on real folders; the ``run_id`` of a stopped run takes it up again."""
-    store = LocationStore(spark, output_dir, legacy_keys=legacy_keys)
-    return FolderRun(read_folders(spark, input_dirs), output_dir, run_id, store).run()
+    """Do a ``FolderRun`` with these ``options`` on real folders, and return its report."""
+    return FolderRun(read_folders(spark, input_dirs), output_dir, **options).run()
 
 
 def transform_folder(

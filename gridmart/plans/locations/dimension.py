@@ -7,13 +7,13 @@ state key nor a composite key.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.functions import keys
+from gridmart.functions.constants import constant
 from gridmart.functions.numbers import parse_whole_number
 from gridmart.operators.dedup import first_per_key
 from gridmart.operators.joins import join_null_safe, lookup, union_all
@@ -87,7 +87,7 @@ def _states_by(rows: DataFrame, order: str) -> list[str]:
 
 
 def _as_map(issued: dict[str, int]) -> Column:
-    return F.from_json(F.lit(json.dumps(issued)), "map<string, bigint>")
+    return constant(issued, "map<string, bigint>")
 
 
 def _issued_key(issued: dict[str, int]) -> Column:

@@ -25,6 +25,9 @@ NEARBY_MONTHS = 6
 # A month is low if it has less than this share of the consumption expected for it.
 LOW_SHARE = 0.6
 
+# A suspicion that rests on this many months counts half.
+DOUBT_MONTHS = 3
+
 
 def _log_size(amount: Column) -> Column:
     return F.when(amount > 0, F.log(amount))
@@ -78,51 +81,61 @@ def estimated_amounts(
     )
 
 
-def inspection_ranking(readings: DataFrame, customers: DataFrame, losses: DataFrame) -> DataFrame:
-    """Rank the customers of known states by the non-technical loss that they could explain.
+def _missing_energy(readings: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each customer month with the ``missing_kwh`` that it lacks if it is low, else 0.
 
-    A customer's normal level is the upper quartile of their months, which a long spell of tampering
-    does not drag down. ``missing_kwh`` is what their low months lack of it, and ``loss_share`` is
-    that as a share of the state's non-technical losses. The ``score`` discounts this share where
-    low months are rare, as a holiday is, or do not coincide with the state's worse months.
+    A customer's normal is the upper quartile of their months, which a long spell of tampering does
+    not drag down. The season can only lower it, since not everyone follows that of their type.
     """
-    size = _log_size(ratio(F.col("total_kwh"), F.col("n_amounts")))
+    size, typical, consumed = F.col("size"), F.col("typical"), F.col("total_kwh")
     labels = customer_labels(customers, "estado", "tipo_cliente").dropna(subset="estado")
-    months = customer_months(readings).where(F.col("total_kwh") >= 0).withColumn("size", size)
-    normal = F.percentile(F.col("size") - F.col("typical"), 0.75)
-    expected = F.exp(F.col("typical") + normal.over(Window.partitionBy(CUSTOMERS.id)))
-    shortfall = F.col("expected_kwh") - F.col("total_kwh")
-    is_low = F.col("total_kwh") < F.col("expected_kwh") * LOW_SHARE
-    judged = (
-        _with_season(months.join(labels, CUSTOMERS.id))
-        .withColumn("expected_kwh", expected * F.col("n_amounts"))
-        .withColumn("missing_kwh", F.when(is_low, shortfall).otherwise(0.0))
+    months = customer_months(readings).where(consumed >= 0).join(labels, CUSTOMERS.id)
+    months = months.withColumn("size", _log_size(ratio(consumed, F.col("n_amounts"))))
+    always = Window.partitionBy(CUSTOMERS.id)
+    seasonal = typical + F.percentile(size - typical, 0.75).over(always)
+    normal = F.least(seasonal, F.percentile(size, 0.75).over(always))
+    expected = F.col("expected_kwh")
+    missing = F.when(consumed < expected * LOW_SHARE, expected - consumed).otherwise(0.0)
+    return (
+        _with_season(months)
+        .withColumn("expected_kwh", F.exp(normal) * F.col("n_amounts"))
+        .select(CUSTOMERS.id, "estado", "month", missing.alias("missing_kwh"))
     )
+
+
+def inspection_ranking(readings: DataFrame, customers: DataFrame, losses: DataFrame) -> DataFrame:
+    """Rank the customers of known states by the non-technical loss that they could explain.
+
+    ``loss_share`` is the part of the state's non-technical losses that the customer's missing
+    energy covers, month by month. The ``score``, from 0 to 1, discounts it where it rests on few
+    months, as a holiday does, or where those are not the months in which the state's losses were
+    worst.
+    """
     states = state_month_losses(losses).select(
         "estado",
         "month",
+        F.greatest("non_technical_kwh", F.lit(0.0)).alias("lost_kwh"),
         ratio(F.col("non_technical_kwh"), F.col("total_kwh")).alias("severity"),
-        F.sum("non_technical_kwh").over(Window.partitionBy("estado")).alias("state_kwh"),
     )
+    states = states.withColumn("state_kwh", F.sum("lost_kwh").over(Window.partitionBy("estado")))
     missing, severity = F.col("missing_kwh"), F.col("severity")
-    correlation = F.try_divide(
-        F.regr_sxy(severity, missing),
-        F.sqrt(F.regr_sxx(severity, missing) * F.regr_syy(severity, missing)),
-    )
-    persistence = F.col("low_months") / (F.col("low_months") + 2)
-    score = F.col("loss_share") * persistence * (1 + F.col("loss_correlation")) / 2
+    explained = F.least(missing, F.coalesce("lost_kwh", F.lit(0.0)))
+    share = F.coalesce(ratio(F.sum(explained), F.max("state_kwh")), F.lit(0.0))
+    variation = F.sqrt(F.regr_sxx(severity, missing) * F.regr_syy(severity, missing))
+    correlation = F.coalesce(F.try_divide(F.regr_sxy(severity, missing), variation), F.lit(0.0))
+    evidence = F.count_if(explained > 0)
+    months = _missing_energy(readings, customers)
     scored = (
-        lookup(judged, states, ["estado", "month"], spread_by=[CUSTOMERS.id])
+        lookup(months, states, ["estado", "month"], spread_by=[CUSTOMERS.id])
         .groupBy(CUSTOMERS.id, "estado")
         .agg(
             F.count("*").alias("n_months"),
             F.count_if(missing > 0).alias("low_months"),
             F.sum(missing).alias("missing_kwh"),
-            ratio(F.sum(missing), F.greatest(F.max("state_kwh"), F.lit(0))).alias("loss_share"),
+            share.alias("loss_share"),
             correlation.alias("loss_correlation"),
+            (share * evidence / (evidence + DOUBT_MONTHS) * (1 + correlation) / 2).alias("score"),
         )
-        .fillna(0.0, ["loss_share", "loss_correlation"])
-        .withColumn("score", score)
     )
     return number_rows(scored, [F.desc("score"), F.desc("missing_kwh"), CUSTOMERS.id], "rank")
 

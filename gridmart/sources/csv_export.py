@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from posixpath import basename
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gridmart.sources import filesystem
+
 # UTF-8 with commas and a header. Quotes are doubled, a backslash is an ordinary character, white
 # space is kept, and null and '' are both an empty field.
 DIALECT = {
@@ -20,7 +24,13 @@ DIALECT = {
 
 
 def write_export(frame: DataFrame, path: str) -> None:
-    """Replace the export at ``path``: a folder of CSV parts, each with the header."""
+    """Replace the export at ``path``: a folder of CSV parts, each with the header.
+
+    A folder that holds anything but an earlier export is left alone.
+    """
+    names = map(basename, filesystem.glob(frame.sparkSession, f"{path}/*"))
+    if not all(name.startswith(("part-", "_", ".")) for name in names):
+        raise FileExistsError(f"{path} holds files that are not part of an export")
     frame.write.mode("overwrite").options(**DIALECT).csv(path)
 
 

@@ -10,7 +10,7 @@ from gridmart.functions.text import normalize_header
 from gridmart.operators.joins import lookup
 from gridmart.schema import FILE_ID
 from gridmart.sources.csv_format import RAW_FORMAT, CsvFormat
-from gridmart.sources.csv_splits import SPLIT_PATH, split_records
+from gridmart.sources.csv_splits import SPLIT_PATH, records_of_large_files
 from gridmart.sources.tables import read_landed_files
 from gridmart.workspace import materialize
 
@@ -62,20 +62,7 @@ class CsvScan:
 
     def __init__(self, files: DataFrame, csv_format: CsvFormat = RAW_FORMAT):
         self.format = csv_format
-        raw_names, names = F.col("raw_names"), F.col("names")
-        standard = F.transform(raw_names, normalize_header)
-        error = (
-            F.when(names.isNull(), NO_HEADER)
-            .when(csv_text.ends_inside_quotes(F.col("_last"), F.col("delimiter")), UNCLOSED_QUOTE)
-            .when(F.size(F.array_distinct(names)) < F.size(names), REPEATED_NAME)
-            .when(F.col("_too_wide"), LONG_RECORD)
-        )
-        self._pieces = (
-            _pieces(files, csv_format)
-            .withColumn("names", standard if csv_format.normalize_names else raw_names)
-            .withColumn("error", error)
-            .drop("_last", "_too_wide")
-        )
+        self._pieces = _pieces(files, csv_format)
 
     def fail_where(self, condition: Column, error: str) -> CsvScan:
         """Also treat the files whose name or header meets ``condition`` as unreadable."""
@@ -123,12 +110,27 @@ def _pieces(files: DataFrame, csv_format: CsvFormat) -> DataFrame:
     return whole if large.isEmpty() else whole.unionByName(_single_records(large, csv_format))
 
 
+def _judged(files: DataFrame, csv_format: CsvFormat) -> DataFrame:
+    """From ``raw_names`` and the flags ``_unclosed`` and ``_too_wide``, the names and the error."""
+    raw_names, names = F.col("raw_names"), F.col("names")
+    standard = F.transform(raw_names, normalize_header) if csv_format.normalize_names else raw_names
+    error = (
+        F.when(names.isNull(), NO_HEADER)
+        .when(F.col("_unclosed"), UNCLOSED_QUOTE)
+        .when(F.size(F.array_distinct(names)) < F.size(names), REPEATED_NAME)
+        .when(F.col("_too_wide"), LONG_RECORD)
+    )
+    judged = files.withColumn("names", standard).withColumn("error", error)
+    return judged.drop("_unclosed", "_too_wide")
+
+
 def _whole_files(files: DataFrame, csv_format: CsvFormat) -> DataFrame:
+    """One piece per file, which is parsed and judged without a shuffle."""
     content, text = F.col("conteudo"), F.col("_text")
     lines, delimiter = F.col("_lines"), F.col("delimiter")
     details = {
         "n_records": F.greatest(F.size(lines) - 1, F.lit(0)).cast("bigint"),
-        "_last": F.try_element_at(lines, F.lit(-1)),
+        "_unclosed": csv_text.ends_inside_quotes(F.try_element_at(lines, F.lit(-1)), delimiter),
         "_too_wide": csv_text.has_record_wider_than(text, delimiter, F.array_size("raw_names")),
         "_first": F.lit(0),
     }
@@ -140,30 +142,41 @@ def _whole_files(files: DataFrame, csv_format: CsvFormat) -> DataFrame:
         .withColumn("raw_names", csv_text.split_fields(F.get(lines, 0), delimiter))
         .withColumns(details)
         .drop("conteudo", "_text")
+        .transform(_judged, csv_format)
     )
 
 
 def _single_records(files: DataFrame, csv_format: CsvFormat) -> DataFrame:
-    records = split_records(files, csv_format)
-    line, delimiter = F.col("line"), F.col("delimiter")
+    """One piece per record of files that are read in splits."""
+    records = records_of_large_files(files, csv_format)
+    line, delimiter, record_no = F.col("line"), F.col("delimiter"), F.col("record_no")
     fields = csv_text.split_fields(line, delimiter)
-    extents = records.groupBy(FILE_ID).agg(
-        F.max("record_no").alias("n_records"), F.max(F.size(fields)).alias("_width")
+    summaries = (
+        records.withColumns(
+            {
+                "_width": F.size(fields),
+                "_unclosed": csv_text.ends_inside_quotes(line, delimiter),
+                "line": F.when(record_no == 0, line),
+            }
+        )
+        .groupBy(FILE_ID, "is_utf8", "delimiter")
+        .agg(
+            F.max(record_no).alias("n_records"),
+            *(F.max(name).alias(name) for name in ("_width", "_unclosed", "line")),
+        )
     )
-    unclosed = records.where(csv_text.ends_inside_quotes(line, delimiter))
     headers = materialize(
         files.drop("conteudo")
-        .join(records.where(F.col("record_no") == 0), FILE_ID, "left")
-        .join(extents, FILE_ID, "left")
-        .join(unclosed.select(FILE_ID, line.alias("_last")), FILE_ID, "left")
+        .join(summaries, FILE_ID, "left")
+        .fillna({"n_records": 0, "is_utf8": True})
         .withColumns({"raw_names": fields, "_too_wide": F.col("_width") > F.size(fields)})
-        .fillna({"record_no": 0, "n_records": 0, "is_utf8": True})
         .drop("_width")
+        .transform(_judged, csv_format)
     )
-    data = records.where(F.col("record_no") > 0).select(FILE_ID, "record_no", line)
-    data = lookup(data, headers.drop("record_no", "line"), [FILE_ID], spread_by=["record_no"])
-    pieces = headers.unionByName(data).withColumn("_lines", F.when(line.isNotNull(), F.array(line)))
-    return pieces.withColumnRenamed("record_no", "_first").drop("line")
+    data = records.where(record_no > 0).select(FILE_ID, record_no.alias("_first"), line)
+    data = lookup(data, headers.drop("line"), [FILE_ID], spread_by=["_first"])
+    pieces = headers.withColumn("_first", F.lit(0)).unionByName(data)
+    return pieces.withColumn("_lines", F.when(line.isNotNull(), F.array(line))).drop("line")
 
 
 def cells(records: DataFrame) -> DataFrame:

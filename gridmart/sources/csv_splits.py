@@ -8,6 +8,7 @@ One summary per split then settles which was right, and where its record numbers
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,23 +19,24 @@ from gridmart.schema import FILE_ID
 from gridmart.sources.csv_format import CsvFormat
 from gridmart.workspace import materialize
 
-# In a frame of files, the location of one whose ``conteudo`` holds only its first bytes.
+# In a frame of files, the URI of one whose ``conteudo`` holds only its first bytes.
 SPLIT_PATH = "split_path"
+LINES_PER_SPLIT_BITS = 16
 
 _SPLIT = (FILE_ID, "split")
 _STARTS_INSIDE = {"if_outside": False, "if_inside": True}
 
 
-def split_records(files: DataFrame, csv_format: CsvFormat) -> DataFrame:
+def records_of_large_files(files: DataFrame, csv_format: CsvFormat) -> DataFrame:
     """The id, is_utf8, delimiter, record_no from 0 and ``line`` of each record of the files."""
     lines = materialize(_under_both_starts(_physical_lines(files, csv_format), csv_format))
     lines = lookup(lines, materialize(_split_starts(lines)), _SPLIT, spread_by=["seq"])
-    text = csv_format.decode(F.col("bytes"), F.col("is_utf8"), starts_file=False)
-    inside, ends_inside = F.col("state.inside"), F.col("state.ends_inside")
+    decoded = csv_format.decode(F.col("bytes"), F.col("is_utf8"), starts_file=False)
+    text, inside, ends_inside = F.col("text"), F.col("state.inside"), F.col("state.ends_inside")
     lines = (
-        lines.withColumns({"state": _actual(), "text": text})
+        lines.withColumns({"state": _actual(), "text": decoded})
         .withColumn("record_no", F.col("records_before") + F.col("state.n_records") - 1)
-        .withColumn("line", F.when(ends_inside, F.col("text")).otherwise(_without_cr("text")))
+        .withColumn("line", F.when(ends_inside, text).otherwise(_without_cr(text)))
         .where(inside | ~F.col("is_skipped"))
         # A quote that is never closed would gather the rest of the file into one record.
         .where(~(inside & F.col("record_no").eqNullSafe(F.col("unclosed_record"))))
@@ -46,8 +48,8 @@ def split_records(files: DataFrame, csv_format: CsvFormat) -> DataFrame:
     return lines.where(~inside & ~ends_inside).select(*record, "line").unionByName(rejoined)
 
 
-def _without_cr(text: str) -> Column:
-    return F.regexp_replace(text, r"\r\z", "")
+def _without_cr(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def _actual() -> Column:
@@ -58,14 +60,15 @@ def _physical_lines(files: DataFrame, csv_format: CsvFormat) -> DataFrame:
     """Each line with its split and its order there. Only the files' paths are collected."""
     files = csv_format.with_delimiter(files, F.decode("conteudo", csv_text.LATIN1))
     dialects = materialize(files.select(FILE_ID, SPLIT_PATH, "delimiter"))
-    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row[SPLIT_PATH]) for row in dialects.collect()]
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    lines = files.sparkSession.read.text(paths, lineSep="\n").select(
-        path.alias(SPLIT_PATH),
-        F.col("_metadata.file_block_start").alias("split"),
+    paths = [unquote(row[SPLIT_PATH]) for row in dialects.collect()]
+    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+    lines = files.sparkSession.read.text(literal_paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias(SPLIT_PATH),
+        F.col("_metadata.file_block_start").alias("offset"),
         F.monotonically_increasing_id().alias("seq"),
         "value",
     )
+    lines = lines.withColumn("split", F.struct("offset", F.shiftright("seq", LINES_PER_SPLIT_BITS)))
     return lookup(lines, dialects, [SPLIT_PATH], spread_by=["split"], table_rows=len(paths))
 
 
@@ -86,9 +89,10 @@ def _under_both_starts(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
     """Under either start of a split: if each line starts and ends in quotes; records so far."""
     value, delimiter = F.col("value"), F.col("delimiter")
     in_split = Window.partitionBy(*_SPLIT).orderBy("seq")
+    reopened = F.concat(F.lit('"'), value)
     alone = {
         "if_outside": csv_text.ends_inside_quotes(value, delimiter),
-        "if_inside": csv_text.ends_inside_quotes(F.concat(F.lit('"'), value), delimiter),
+        "if_inside": ~value.contains('"') | csv_text.ends_inside_quotes(reopened, delimiter),
         "is_skipped": value.isin("", "\r") & F.lit(csv_format.skip_empty_lines),
     }
     states = []

@@ -30,6 +30,14 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def move_into(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a file or a folder into another folder, which is created if absent."""
+    system, source = _resolve(spark, path)
+    _, target = _resolve(spark, f"{folder}/{source.getName()}")
+    if not (system.mkdirs(target.getParent()) and system.rename(source, target)):
+        raise OSError(f"Cannot move {path} into {folder}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file, and its folder if need be. An existing file is an error."""
     system, location = _resolve(spark, path)

@@ -5,13 +5,15 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gridmart.functions.keys import zero_pad
 from gridmart.schema import POSITION
+from gridmart.sources import filesystem
+from gridmart.sources.committed import BatchedTable
 from gridmart.workspace import job_folder
 
 BACKFILL_BATCHES = 3
@@ -63,12 +65,21 @@ class StreamJob(ABC):
     ) -> DataFrame:
         """Stream a stored table through the job's inbox in ``order``, and return the ``result``.
 
-        The stream is started anew from its saved progress for each batch, as a scheduled job is.
+        The table is cut into batches once, and the stream is started anew from its saved progress
+        for each, as a scheduled job is. A backfill that stopped carries on when it is called again.
         """
         inbox = f"{self.folder}/inbox"
-        for batch in _in_ranges(table, order, batches):
-            batch.write.mode("append").parquet(inbox)
-            self.start(self.spark.readStream.schema(table.schema).parquet(inbox)).awaitTermination()
+        staged = BatchedTable(self.spark, f"{self.folder}/backfill", table.schema)
+        if not staged.committed():
+            numbered = table.withColumn("batch", _range_number(table, order, batches))
+            staged.append(numbered, subfolders=["batch"])
+        (folder,) = staged.committed().values()
+        reader = self.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
+        if filesystem.exists(self.spark, inbox):
+            self.start(reader.parquet(inbox)).awaitTermination()
+        for batch in filesystem.glob(self.spark, f"{folder}/batch=*"):
+            filesystem.move_into(self.spark, batch, inbox)
+            self.start(reader.parquet(inbox)).awaitTermination()
         return self.result()
 
 
@@ -77,14 +88,12 @@ def advance_state(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
-def _in_ranges(table: DataFrame, order: str, count: int) -> Iterator[DataFrame]:
-    """All rows, in up to ``count`` consecutive ranges of the non-null ``order``."""
-    position = F.col(order)
+def _range_number(table: DataFrame, order: str, count: int) -> Column:
+    """In which of ``count`` ranges of about equal size a row's non-null ``order`` lies."""
     fractions = [step / count for step in range(1, count + 1)]
-    (bounds,) = table.agg(F.percentile_approx(position, fractions, 100)).first()
-    for low, high in pairwise([None, *sorted(set((bounds or [])[:-1])), None]):
-        above = table if low is None else table.where(position > low)
-        yield above if high is None else above.where(position <= high)
+    (bounds,) = table.agg(F.percentile_approx(order, fractions, 100)).first()
+    passed = [(F.col(order) > bound).cast("int") for bound in bounds or ()]
+    return zero_pad(sum(passed, F.lit(0)), len(str(count)))
 
 
 @contextmanager

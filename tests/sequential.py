@@ -311,6 +311,23 @@ def warehouse(data_dir):
     return verdicts, stored
 
 
+def check_location_keys(data_dir):
+    _, stored = warehouse(data_dir)
+    members = {row[2:4]: row[4:] for row in stored["dim_localidade"]}
+    sharing = Counter(keys[2] for keys in members.values() if keys[2] is not None)
+    counts = Counter()
+    for table in ("clientes", "ocorrencias_tecnicas"):
+        for row in stored[table]:
+            place, keys = row[3:5], row[-3:]
+            if place not in members:
+                counts[table, row[0], "unknown_place"] += 1
+            elif members[place] != keys:
+                counts[table, row[0], "other_keys"] += 1
+            elif sharing[keys[2]] > 1:
+                counts[table, row[0], "shared_key"] += 1
+    return [(*key, count) for key, count in counts.items()]
+
+
 def import_manifest(data_dir):
     contents = {(folder, name): data for _, folder, name, data in _rows(data_dir, "arquivos_carga")}
     for folder in {folder for folder, _ in contents}:

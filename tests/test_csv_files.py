@@ -156,3 +156,10 @@ def test_an_export_replaces_the_earlier_one_and_reads_back_unchanged(spark, fold
 
     assert_rows(read_export(spark, folder, "n int, text string"), [*rows, (50, None)])
     assert [text for _, text in read_parts(folder)[1]] == [*texts[:-1], "", ""]
+
+
+def test_an_export_does_not_replace_a_folder_of_other_files(spark, folder):
+    write_files(folder, {"notes.txt": "keep me"})
+    with pytest.raises(FileExistsError):
+        write_export(spark.range(1), folder)
+    assert Path(folder, "notes.txt").exists()

@@ -58,6 +58,23 @@ def test_a_run_that_dies_among_the_incidents_can_be_taken_up(spark, folder, owne
     assert_rows(FolderRun(files, folder, "nightly").run().select(*COUNTS), OUTCOMES)
 
 
+@pytest.mark.parametrize(
+    "options, keys",
+    [
+        ({"run_id": "first"}, [("ITU", 1), ("ABA", 2)]),
+        ({"keep_keys": True}, [("ITU", 1), ("ABA", 2)]),
+        ({}, [("ITU", 2), ("ABA", 1)]),
+    ],
+)
+def test_only_a_new_full_run_renumbers_for_a_late_customer_file(spark, folder, options, keys):
+    early, late = (("in", "clientes.csv", "cidade,estado\nItu,SP"), "cidade,estado\nAba,SP")
+    FolderRun(file_frame(spark, [early]), folder, "first").run()
+
+    second = FolderRun(file_frame(spark, [("a", "clientes.csv", late), early]), folder, **options)
+    assert second.run().count() == 2
+    assert_rows(second.store.members().select("cidade", "id_cidade"), keys)
+
+
 def test_without_customer_places_facts_are_written_unkeyed(spark, folder):
     landing = LANDING | {"Clientes.csv": "id_cliente,cidade\n1,Itu"}
 

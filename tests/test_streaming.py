@@ -52,6 +52,16 @@ def test_a_stream_that_dies_after_each_write_loses_and_doubles_nothing(
     assert_matches_sql(stream(source, folder).result(), odd_dir, sql_of(job))
 
 
+def test_a_backfill_that_stopped_carries_on(spark, odd_dir, folder):
+    rows = read_feed(spark, odd_dir, INCIDENTS)
+    with stop_at_call(incidents.IncidentWindows, "write_batch", 2):
+        incidents.IncidentWindows(spark, folder).backfill(rows)
+
+    job = incidents.IncidentWindows(spark, folder)
+    assert_matches_sql(job.backfill(rows), odd_dir, sql_of(incidents.stream_incident_windows))
+    assert list(job.windows.committed()) == [0, 1, 2]
+
+
 def test_watched_folders_give_each_file_once(spark, tmp_path, folder):
     job = files.FileArrivals(spark, folder)
     first = {"a/Postos.csv": "Cidade\nItu\nItu", "a/x.txt": "x"}
