@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridmart.workspace import checkpoint
+
 MAX_BROADCAST_ROWS = 200_000
 ROWS_PER_SALT = 10_000
 MAX_SALTS_PER_KEY = 20_000
@@ -34,7 +36,7 @@ def lookup(
     table: DataFrame,
     key: Sequence[str],
     *,
-    spread_by: Sequence[str],
+    spread_by: Sequence[Column | str],
     table_rows: int | None = None,
     key_source: DataFrame | None = None,
     where: Column | None = None,
@@ -55,10 +57,13 @@ def lookup(
     if table_rows is not None and table_rows <= MAX_BROADCAST_ROWS:
         table = F.broadcast(table)
     elif not _within_broadcast_limit(table):
-        hot = _hot_keys(facts if key_source is None else key_source, key)
+        # Equal values of different types hash differently, so all sides take the facts' types.
+        key_hash = F.xxhash64(*(F.col(name).try_cast(dict(facts.dtypes)[name]) for name in key))
+        hot = _hot_keys(facts if key_source is None else key_source, key_hash)
         salt = F.pmod(F.xxhash64(*spread_by), "_salts")
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-        facts, table = _salted(facts, hot, key, salt), _salted(table, hot, key, every_salt)
+        facts = _salted(facts, hot, key_hash, salt)
+        table = _salted(table, hot, key_hash, every_salt)
         key = [*key, "_salt"]
     return join_null_safe(facts, table, key, "left", where).drop("_salt")
 
@@ -72,7 +77,9 @@ def with_orphan_flag(
 ) -> DataFrame:
     """Add ``is_orphan``: whether the row's ``key`` is neither null nor among the ``parents``."""
     known = parents.select(key).distinct().withColumn("is_orphan", F.lit(False))
-    matched = lookup(rows, known, [key], spread_by=spread_by, key_source=key_source)
+    # Raw rows can be exact copies, which only the partition they come from tells apart.
+    spread = [*spread_by, F.spark_partition_id()]
+    matched = lookup(rows, known, [key], spread_by=spread, key_source=key_source)
     return matched.withColumn("is_orphan", F.coalesce("is_orphan", F.col(key).isNotNull()))
 
 
@@ -93,11 +100,14 @@ def _within_broadcast_limit(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def _hot_keys(facts: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Hashes of the most frequent keys and the salts that each needs; the rest join unsalted."""
+def _hot_keys(facts: DataFrame, key_hash: Column) -> DataFrame:
+    """Hashes of the most frequent keys and the salts that each needs; the rest join unsalted.
+
+    The limit makes the list safe to broadcast, and the checkpoint gives both sides the same list.
+    """
     salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS_PER_KEY))
-    return (
-        facts.groupBy(F.xxhash64(*key).alias("_hash"))
+    return checkpoint(
+        facts.groupBy(key_hash.alias("_hash"))
         .count()
         .where(F.col("count") > ROWS_PER_SALT)
         .orderBy(F.desc("count"), "_hash")
@@ -106,9 +116,9 @@ def _hot_keys(facts: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def _salted(frame: DataFrame, hot: DataFrame, key: Sequence[str], salt: Column) -> DataFrame:
+def _salted(frame: DataFrame, hot: DataFrame, key_hash: Column, salt: Column) -> DataFrame:
     return (
-        frame.withColumn("_hash", F.xxhash64(*key))
+        frame.withColumn("_hash", key_hash)
         .join(F.broadcast(hot), "_hash", "left")
         .fillna(1, "_salts")
         .select(*frame.columns, salt.alias("_salt"))

@@ -19,7 +19,8 @@ from gridmart.operators.columns import (
 from gridmart.operators.dedup import first_per_key
 from gridmart.operators.joins import lookup
 from gridmart.plans.feeds import CUSTOMER_RULES, PLACE_RULES
-from gridmart.plans.locations.dimension import LocationStore, places_of, planned_state_keys
+from gridmart.plans.locations.dimension import LocationStore, places_of
+from gridmart.plans.locations.states import planned_state_keys
 from gridmart.schema import (
     CLEANED_SUFFIX,
     CUSTOMERS,

@@ -12,8 +12,8 @@ from gridmart.plans.locations.dimension import (
     legacy_members,
     legacy_rows,
     places_of,
-    state_keys,
 )
+from gridmart.plans.locations.states import lowest_state_keys
 from gridmart.schema import CUSTOMERS, INCIDENTS, PLACE, POSITION
 from gridmart.sources.tables import read_feed, read_legacy_locations
 
@@ -56,7 +56,7 @@ def unseen_places(legacy: DataFrame, customers: DataFrame, incidents: DataFrame)
 def with_frozen_keys(legacy: DataFrame, incidents: DataFrame) -> DataFrame:
     """Key each incident by its place, or else by its state alone, and say which matched."""
     members = legacy_members(legacy).withColumn("matched", F.lit("pair"))
-    states = state_keys(legacy_rows(legacy)).withColumnRenamed("id_estado", "state_key")
+    states = lowest_state_keys(legacy_rows(legacy)).withColumnRenamed("id_estado", "state_key")
     rows = with_clean_places(incidents.select(POSITION, INCIDENTS.id, *PLACE))
     keyed = lookup(rows, members, PLACE, spread_by=[POSITION])
     keyed = lookup(keyed, states, ["estado"], spread_by=[POSITION], key_source=rows)

@@ -13,12 +13,19 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.functions import keys
-from gridmart.functions.constants import constant
 from gridmart.functions.numbers import parse_whole_number
 from gridmart.operators.dedup import first_per_key
 from gridmart.operators.joins import join_null_safe, lookup, union_all
 from gridmart.operators.numbering import number_rows
 from gridmart.plans.feeds import with_clean_places
+from gridmart.plans.locations.states import (
+    key_of_state,
+    lowest_state_keys,
+    number_states,
+    per_state,
+    state_key_frame,
+    states_by,
+)
 from gridmart.schema import LOCATION_KEYS, LOCATION_TABLE, PLACE, POSITION
 from gridmart.sources.committed import VersionedTable
 from gridmart.sources.csv_export import write_export
@@ -30,11 +37,6 @@ STORED_SCHEMA = (
     "cidade string, estado string, id_cidade bigint, id_estado bigint, id_cidade_estado bigint, "
     "since_version int, source string, retired boolean"
 )
-MAX_STATES = 10_000
-
-
-class StateKeyOverflow(ValueError):
-    """There are more states than the composite key has room for."""
 
 
 def member_order() -> list[Column]:
@@ -43,17 +45,11 @@ def member_order() -> list[Column]:
 
 
 def places_of(feed: DataFrame) -> DataFrame:
-    """The distinct clean places of a raw feed, each with the position where it is first_seen."""
+    """The distinct clean places of a raw feed, each with its lowest position as ``first_seen``."""
     places = with_clean_places(feed.select(POSITION, *PLACE))
     return places.groupBy(*PLACE).agg(F.min(POSITION).alias("first_seen"))
 
 
-def state_keys(dimension: DataFrame) -> DataFrame:
-    """One row per state that has a key, with its lowest, so that a lookup multiplies nothing."""
-    keyed = dimension.dropna(subset=["estado", "id_estado"])
-    return keyed.groupBy("estado").agg(F.min("id_estado").alias("id_estado"))
-
-
 def legacy_rows(legacy: DataFrame) -> DataFrame:
     """All rows of a dimension that was kept as text, with clean places and numeric keys."""
     numeric = {key: parse_whole_number(F.col(key)) for key in LOCATION_KEYS}
@@ -65,50 +61,9 @@ def legacy_members(legacy: DataFrame) -> DataFrame:
     return first_per_key(legacy_rows(legacy), PLACE, POSITION).drop(POSITION)
 
 
-def _numbered(states: Sequence[str], start: int, state_digits: int) -> dict[str, int]:
-    if states and start + len(states) > 10**state_digits:
-        raise StateKeyOverflow(f"A state key does not fit {state_digits} digits")
-    return {state: key for key, state in enumerate(states, start)}
-
-
-def _per_state(rows: DataFrame, *figures: Column) -> list[Row]:
-    """Fetch aggregates per state, which is safe because a composite key allows only so many."""
-    found = rows.groupBy("estado").agg(*figures).orderBy("estado").take(MAX_STATES + 1)
-    if len(found) > MAX_STATES:
-        raise StateKeyOverflow(f"There are more than {MAX_STATES} states")
-    return found
-
-
-def _states_by(rows: DataFrame, order: str) -> list[str]:
-    """The non-null states of ``rows``, each placed by its lowest ``order``."""
-    found = _per_state(rows, F.min(order).alias("first"))
-    named = [row for row in found if row.estado is not None]
-    return [row.estado for row in sorted(named, key=lambda row: row.first)]
-
-
-def _as_map(issued: dict[str, int]) -> Column:
-    return constant(issued, "map<string, bigint>")
-
-
-def _issued_key(issued: dict[str, int]) -> Column:
-    """The key that ``issued`` has for the row's state, else null."""
-    return F.try_element_at(_as_map(issued), F.col("estado"))
-
-
-def planned_state_keys(customers: DataFrame, incidents: DataFrame) -> DataFrame:
-    """The state keys of a dimension built from the customers and extended by the incidents.
-
-    They depend on the states alone, so no city is read and nothing is stored.
-    """
-    built = _states_by(with_clean_places(customers.select("estado")), "estado")
-    seen = _states_by(with_clean_places(incidents.select(POSITION, "estado")), POSITION)
-    issued = _numbered(list(dict.fromkeys(built + seen)), 1, keys.STATE_DIGITS)
-    return customers.sparkSession.tvf.explode(_as_map(issued)).toDF("estado", "id_estado")
-
-
 def build_members(places: DataFrame, state_digits: int = keys.STATE_DIGITS) -> DataFrame:
     """Give distinct ``places`` alphabetical keys from 1. A name has one key in all its states."""
-    issued = _numbered(_states_by(places, "estado"), 1, state_digits)
+    issued = number_states(states_by(places, "estado"), 1, state_digits)
     # The states were just shown to be few, so each name's list is short and saves a join.
     details = F.collect_list(F.struct(*places.drop("cidade").columns))
     cities = number_rows(
@@ -117,7 +72,7 @@ def build_members(places: DataFrame, state_digits: int = keys.STATE_DIGITS) -> D
     composite = keys.composite_key(F.col("id_cidade"), F.col("id_estado"), state_digits)
     return (
         cities.select("cidade", F.inline("details"), "id_cidade")
-        .withColumn("id_estado", _issued_key(issued))
+        .withColumn("id_estado", key_of_state(issued))
         .withColumn("id_cidade_estado", composite)
     )
 
@@ -158,7 +113,8 @@ class LocationStore:
 
     def state_keys(self) -> DataFrame:
         """Each state with its key."""
-        return state_keys(self.versions.read())
+        found = per_state(lowest_state_keys(self.versions.read()), F.min("id_estado"))
+        return state_key_frame(self.versions.spark, dict(found))
 
     def rebuild(self, places: DataFrame) -> None:
         """Replace the dimension with ``places``, numbered afresh."""
@@ -171,14 +127,14 @@ class LocationStore:
         self.replace(rows.join(live, POSITION, "left").fillna(True, "retired"))
 
     def extend(self, places: DataFrame) -> int:
-        """Add the unseen among distinct ``places`` in first_seen order, and return their number.
+        """Add the unseen among distinct ``places`` by ``first_seen``, and return their number.
 
         Nothing is written if there are none, so repeating a merge is harmless.
         """
         stored = self.versions.read()
         unseen = join_null_safe(places, stored, PLACE, "left_anti")
         unseen = number_rows(unseen, ["first_seen"], "arrival")
-        states = _per_state(
+        states = per_state(
             union_all([stored, unseen]),
             F.count("arrival").alias("n_unseen"),
             F.min("arrival").alias("first_arrival"),
@@ -230,9 +186,10 @@ class LocationStore:
         needed.sort(key=lambda row: row.first_arrival)
         known = {row.estado: row.key for row in needed if row.key is not None}
         new = [row.estado for row in needed if row.key is None]
-        issued = known | _numbered(new, highest("last_state") + 1, self.state_digits)
-        city, state = F.col("arrival") + highest("last_city"), _issued_key(issued)
+        issued = known | number_states(new, highest("last_state") + 1, self.state_digits)
+        city, state = F.col("arrival") + highest("last_city"), key_of_state(issued)
         composite = keys.composite_key(city, state, self.state_digits)
         if self.legacy_keys:
-            composite = F.coalesce(keys.unpadded_composite_key(city, _issued_key(known)), composite)
+            unpadded = keys.unpadded_composite_key(city, key_of_state(known))
+            composite = F.coalesce(unpadded, composite)
         return unseen.withColumns(dict(zip(LOCATION_KEYS, (city, state, composite))))

@@ -21,6 +21,8 @@ from gridmart.workspace import materialize
 
 # In a frame of files, the URI of one whose ``conteudo`` holds only its first bytes.
 SPLIT_PATH = "split_path"
+
+# Spark's splits are cut further, to at most 2^16 lines, so that they spread evenly over the tasks.
 LINES_PER_SPLIT_BITS = 16
 
 _SPLIT = (FILE_ID, "split")

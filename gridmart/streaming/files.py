@@ -24,7 +24,9 @@ def watch_folders(spark: SparkSession, root: str) -> DataFrame:
     """A stream of the non-empty files that appear in the landing folders below ``root``."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     levels = F.split("path", "/")
-    return spark.readStream.load(f"{root}/*", "binaryFile", schema).select(
+    # By default Spark ignores a file that was copied in with a week-old modification time.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.load(f"{root}/*", "binaryFile", schema).select(
         F.xxhash64("path").alias(FILE_ID),
         F.element_at(levels, -2).alias("pasta"),
         F.element_at(levels, -1).alias("nome"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridmart.plans.cleaning.feed_jobs import clean_feed
 from gridmart.plans.landing.inspection import scan_files, typed_table
-from gridmart.plans.warehouse.bulk_load import LOAD_FORMAT
+from gridmart.plans.warehouse.record_checks import LOAD_FORMAT
 from gridmart.sources import csv_outputs, csv_scan, folders
 from gridmart.sources.csv_export import read_export, write_export
 from gridmart.sources.csv_format import RAW_FORMAT

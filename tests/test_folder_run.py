@@ -1,4 +1,7 @@
-"""Stops, restarts and odd inputs of the folder run, and the command line on top of it."""
+"""Stops, restarts and odd inputs of the folder run, and the command line on top of it.
+
+All files, the broken one included, are made up for the tests.
+"""
 
 from pathlib import Path
 

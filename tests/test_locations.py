@@ -4,7 +4,8 @@ import pytest
 
 from gridmart.plans.cleaning import feed_jobs
 from gridmart.plans.locations import maintenance
-from gridmart.plans.locations.dimension import LocationStore, StateKeyOverflow, legacy_rows
+from gridmart.plans.locations.dimension import LocationStore, legacy_rows
+from gridmart.plans.locations.states import StateKeyOverflow
 from gridmart.schema import CUSTOMERS, INCIDENTS, LOCATION_KEYS, LOSSES, PLACE
 from gridmart.sources.tables import LEGACY_LOCATION_SCHEMA
 from tests.support import assert_rows, frame, raw_feed, read_parts

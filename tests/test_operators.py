@@ -15,7 +15,7 @@ from gridmart.operators.columns import normalize_headers, standardize_date_colum
 from gridmart.operators.components import with_components
 from gridmart.operators.dedup import first_per_key, last_per_key
 from gridmart.operators.history import change_history, lookup_as_of
-from gridmart.operators.joins import lookup
+from gridmart.operators.joins import lookup, with_orphan_flag
 from gridmart.operators.numbering import number_rows
 from gridmart.operators.quantiles import exact_percentiles
 from tests.support import AS_IF_LARGE, assert_rows, frame, settings
@@ -79,7 +79,7 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark):
 def test_a_lookup_spreads_a_hot_key_over_the_tasks(spark, hot_key):
     n_rows, row = 900_000, F.col("id")
     facts = spark.range(n_rows).withColumn("key", F.when(row % 3 == 0, hot_key).otherwise(row))
-    table = frame(spark, [(None, 1), (7, 1), (8, 1)], "key bigint, found int")
+    table = frame(spark, [(None, 1), (7, 1), (8, 1)], "key int, found int")
 
     with settings(spark, AS_IF_LARGE):
         joined = lookup(facts, table, ["key"], spread_by=["id"])
@@ -90,6 +90,17 @@ def test_a_lookup_spreads_a_hot_key_over_the_tasks(spark, hot_key):
     assert max(sizes) < n_rows / 5
 
 
+def test_exact_copies_are_spread_too_when_their_parent_is_checked(spark):
+    copies = spark.range(800_000, numPartitions=32).select((F.col("id") * 0).alias("key"))
+
+    with settings(spark, AS_IF_LARGE):
+        flagged = with_orphan_flag(copies, spark.range(1, 5).toDF("key"), "key", ["key"])
+        tasks = flagged.groupBy(F.spark_partition_id()).agg(F.count_if("is_orphan")).collect()
+
+    _, orphans = zip(*tasks)
+    assert sum(orphans) == 800_000 and max(orphans) < 300_000
+
+
 @pytest.mark.parametrize("max_sequential", [0, 15, 1000])
 def test_claimants_are_admitted_as_if_one_by_one(spark, max_sequential):
     random = Random(2)

@@ -1,4 +1,9 @@
-"""Streams that die in the middle of a batch, or get their rows in another order."""
+"""Streams that die in the middle of a batch, or get their rows in another order.
+
+The cut-off file is made up for the test.
+"""
+
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,12 +67,18 @@ def test_a_backfill_that_stopped_carries_on(spark, odd_dir, folder):
     assert list(job.windows.committed()) == [0, 1, 2]
 
 
-def test_watched_folders_give_each_file_once(spark, tmp_path, folder):
-    job = files.FileArrivals(spark, folder)
-    first = {"a/Postos.csv": "Cidade\nItu\nItu", "a/x.txt": "x"}
-    for arrival in (first, {"b/postos.csv": 'c\n"cut'}, {}):
-        write_files(tmp_path / "landing", arrival)
-        job.start(files.watch_folders(spark, f"{tmp_path}/landing")).awaitTermination()
+def test_watched_folders_give_each_file_once_however_old_it_is(spark, tmp_path, folder):
+    job, landing = files.FileArrivals(spark, folder), tmp_path / "landing"
+
+    def take_in():
+        job.start(files.watch_folders(spark, str(landing))).awaitTermination()
+
+    write_files(landing, {"a/Postos.csv": "Cidade\nItu\nItu", "a/x.txt": "x"})
+    take_in()
+    write_files(landing, {"b/postos.csv": 'c\n"cut'})
+    os.utime(landing / "b/postos.csv", (1e9, 1e9))
+    take_in()
+    take_in()
 
-    assert_rows(job.result().drop("ano_mes"), [("postos", 1, 1, 2, 1)])
+    assert_rows(job.result().drop("ano_mes"), [("postos", 1, 0, 2, 1), ("postos", 0, 1, 0, 0)])
     assert_rows(job.feed_records("postos").select("fields"), [({"cidade": "Itu"},)])
