@@ -20,9 +20,9 @@ UTF8, LATIN1 = "UTF-8", "ISO-8859-1"
 # '@' stands for the delimiter. All repetition is possessive, so that matching takes linear time and
 # constant stack however long the text is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_BARE_TEXT = r"(?:[^@\r\n]++|\r(?!\n))*+"
+_BARE_TEXT = r"(?:[^@\r\n]++|\r(?!\n|\z))*+"
 _FIELD = f'(?:"{_QUOTED_TEXT}"?+)?+{_BARE_TEXT}'
-_RECORD_END = r"(?:\r?\n|\z)"
+_RECORD_END = r"\r?(?:\n|\z)"
 
 
 def _pattern(template: str, delimiter: Column) -> Column:

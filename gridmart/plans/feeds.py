@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType
+from pyspark.sql.types import DataType, DateType, DecimalType
 
 from gridmart.functions.conversion import convert
 from gridmart.functions.text import clean_person_name, normalize_city, normalize_label
@@ -35,14 +35,19 @@ def with_clean_text(frame: DataFrame, feed: Feed) -> DataFrame:
     return apply_rules(frame, CUSTOMER_RULES if feed is CUSTOMERS else PLACE_RULES)
 
 
-def typed_rows(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Every row with clean text, and with dates and amounts typed; unreadable ones are null."""
+def with_types(frame: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
+    """The frame with the text of its dates and amounts converted; unreadable ones are null."""
     typed = {
         name: convert(F.col(name), kind)
-        for name, kind in feed.types.items()
-        if isinstance(kind, (DateType, DecimalType)) and name in raw.columns
+        for name, kind in types.items()
+        if isinstance(kind, (DateType, DecimalType)) and name in frame.columns
     }
-    return with_clean_text(raw, feed).withColumns(typed)
+    return frame.withColumns(typed)
+
+
+def typed_rows(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Every row with clean text, and with dates and amounts typed."""
+    return with_types(with_clean_text(raw, feed), feed.types)
 
 
 def current_rows(raw: DataFrame, feed: Feed) -> DataFrame:

@@ -11,6 +11,7 @@ from gridmart.operators.joins import lookup, with_orphan_flag
 from gridmart.plans.feeds import distinct_rows, for_each_feed
 from gridmart.schema import CUSTOMERS, FEEDS, ID, POSITION, READINGS, Feed
 from gridmart.sources.tables import read_feed, read_feeds
+from gridmart.workspace import materialize
 
 
 def first_versions(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -42,10 +43,9 @@ def orphan_readings(readings: DataFrame, customers: DataFrame) -> DataFrame:
     """The distinct readings that name an unknown customer, with that customer's number of them."""
     # Copies of a row are all orphans or none, so only the orphans need to be de-duplicated.
     flagged = with_orphan_flag(readings, customers, CUSTOMERS.id, [POSITION])
-    orphans = distinct_rows(flagged.where("is_orphan"), READINGS)
-    counts = orphans.groupBy(CUSTOMERS.id).agg(F.count(POSITION).alias("customer_orphans"))
-    counted = lookup(orphans, counts, [CUSTOMERS.id], spread_by=[POSITION], key_source=readings)
-    return counted.select(
+    orphans = materialize(distinct_rows(flagged.where("is_orphan"), READINGS))
+    counts = orphans.groupBy(CUSTOMERS.id).agg(F.count("*").alias("customer_orphans"))
+    return lookup(orphans, counts, [CUSTOMERS.id], spread_by=[POSITION]).select(
         POSITION, READINGS.id, CUSTOMERS.id, "data_medicao", "consumo_kwh", "customer_orphans"
     )
 

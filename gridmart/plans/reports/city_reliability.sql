@@ -1,6 +1,6 @@
 WITH places AS (
     SELECT cidade_c, estado_c, count(id_cliente) AS n_customers,
-        count(id_ocorrencia) AS n_incidents, avg(tempo_c)::DOUBLE AS mean_h,
+        count(id_ocorrencia) AS n_incidents, sum(tempo_c)::DOUBLE / count(tempo_c) AS mean_h,
         list(tempo_c ORDER BY tempo_c) FILTER (tempo_c IS NOT NULL) AS sorted
     FROM (FROM current_customers UNION ALL BY NAME FROM current_incidents)
     GROUP BY ALL

@@ -5,7 +5,7 @@ WITH months AS (
     GROUP BY ALL
 )
 SELECT m.id_cliente, strftime(m.start, '%Y-%m') AS ano_mes, m.kwh::DECIMAL(25, 2) AS total_kwh,
-    avg(b.kwh)::DOUBLE AS baseline_kwh, count(*)::INT AS baseline_months
+    sum(b.kwh)::DOUBLE / count(*) AS baseline_kwh, count(*)::INT AS baseline_months
 FROM months m
 JOIN months b ON b.id_cliente = m.id_cliente
     AND date_diff('month', b.start, m.start) BETWEEN 1 AND 6

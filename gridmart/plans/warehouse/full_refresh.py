@@ -6,13 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, VarcharType
+from pyspark.sql.types import DecimalType, VarcharType
 
 from gridmart.functions.conversion import convert, misfit
 from gridmart.operators.joins import lookup, union_all, with_orphan_flag
 from gridmart.operators.numbering import number_rows
-from gridmart.plans.feeds import distinct_rows, with_clean_text
+from gridmart.plans.feeds import distinct_rows, with_clean_text, with_types
 from gridmart.plans.locations.dimension import LocationStore, member_order, places_of
+from gridmart.plans.warehouse.bulk_load import TableLoad
 from gridmart.plans.warehouse.star import in_dependency_order, lacks_primary_key, open_table
 from gridmart.schema import (
     CUSTOMERS,
@@ -28,7 +29,7 @@ from gridmart.schema import (
     Table,
 )
 from gridmart.sources.catalog import Namespace
-from gridmart.sources.committed import VersionedTable
+from gridmart.sources.committed import store_version
 from gridmart.sources.tables import read_feed
 from gridmart.workspace import checkpoint, job_folder
 
@@ -75,36 +76,22 @@ class FullRefresh:
         """Load all tables and return, for each, the counts that account for all its rows."""
         self.store.rebuild(places_of(self.feeds[CUSTOMERS]))
         self.store.extend(places_of(self.feeds[INCIDENTS]))
-        rows = union_all(in_dependency_order(self.namespace.spark, STAR, self._refresh))
-        stage = F.col("stage")
-        n_raw = F.when(F.col("table_name") != LOCATION_TABLE.name, F.count_if(stage == "raw"))
-        return rows.groupBy("table_name").agg(
-            n_raw.alias("rows_raw"),
-            F.count_if(stage != "raw").alias("rows_clean"),
-            *(F.count_if(stage == rule).alias(rule) for rule in RULES),
-            F.count_if(stage == "loaded").alias("rows_loaded"),
-            F.sum("amount").cast(ENERGY_TOTAL).alias("amount_total"),
-        )
+        return union_all(in_dependency_order(self.namespace.spark, STAR, self._refresh))
 
     def _refresh(self, table: Table) -> DataFrame:
-        """Write the table and its quarantine; return the ``stage`` of each raw and written row."""
-        spark = self.namespace.spark
-        feed = next((feed for feed in self.feeds if feed.name == table.name), None)
-        judged = self._judged(feed, table) if feed else _with_rule(self.store.place_keys(), table)
-        stored = open_table(self.namespace, table)
-        quarantine = VersionedTable(spark, f"{stored.folder}_quarantine", judged.schema)
-        quarantine.write(judged.where(F.col("rule").isNotNull()))
-        stored.replace(_as_stored(judged.where(F.col("rule").isNull()), table))
-        stages = [
-            spark.range(1).select(),  # A row without a stage keeps an empty table in the report.
-            quarantine.read().select(F.col("rule").alias("stage")),
-            stored.read().select(F.lit("loaded").alias("stage"), _amount(table).alias("amount")),
-        ]
-        if feed:
-            stages.append(self.feeds[feed].select(F.lit("raw").alias("stage")))
-        return union_all(stages).withColumn("table_name", F.lit(table.name))
-
-    def _judged(self, feed: Feed, table: Table) -> DataFrame:
+        """Write the table and its quarantine, and return its row of the report."""
+        if feed := next((feed for feed in self.feeds if feed.name == table.name), None):
+            cleaned = checkpoint(_with_rule(self._keyed(feed, table), table))
+            judged = _with_repeated_ids(cleaned, feed)
+        else:
+            cleaned = judged = _with_rule(self.store.place_keys(), table)
+        load, is_sound = TableLoad(self.namespace, table), F.col("rule").isNull()
+        refused = store_version(judged.where(~is_sound), f"{load.stored.folder}_quarantine")
+        load.replace(_as_stored(judged.where(is_sound), table))
+        return _reconciliation(table, self.feeds.get(feed), cleaned, refused, load.stored.read())
+
+    def _keyed(self, feed: Feed, table: Table) -> DataFrame:
+        """The feed's distinct rows with clean text, their location keys and any orphan flag."""
         raw = self.feeds[feed]
         rows = with_clean_text(distinct_rows(raw.select(POSITION, *feed.columns), feed), feed)
         if "id_cidade" in table.types:
@@ -114,19 +101,36 @@ class FullRefresh:
         if parent := table.parent:
             parents = open_table(self.namespace, parent).read()
             rows = with_orphan_flag(rows, parents, parent.key[0], [POSITION], key_source=raw)
-        return _with_repeated_ids(checkpoint(_with_rule(rows, table)), feed)
+        return rows
 
 
 def _as_stored(rows: DataFrame, table: Table) -> DataFrame:
-    typed = {
-        name: convert(F.col(name), kind)
-        for name, kind in table.types.items()
-        if isinstance(kind, (DateType, DecimalType))
-    }
-    rows = rows.withColumns({**typed, FILE_ID: F.lit(None).cast("bigint")})
+    rows = with_types(rows, table.types).withColumn(FILE_ID, F.lit(None).cast("bigint"))
     return number_rows(rows, member_order(), table.serial) if table.serial else rows
 
 
+def _reconciliation(
+    table: Table, raw: DataFrame | None, cleaned: DataFrame, refused: DataFrame, loaded: DataFrame
+) -> DataFrame:
+    """Count each stage on its own, so that a row lost on the way would show."""
+    stages = [
+        cleaned.select(F.lit("clean").alias("stage")),
+        refused.select(F.col("rule").alias("stage")),
+        loaded.select(F.lit("loaded").alias("stage"), _amount(table).alias("amount")),
+    ]
+    if raw is not None:
+        stages.append(raw.select(F.lit("raw").alias("stage")))
+    stage = F.col("stage")
+    return union_all(stages).agg(
+        F.lit(table.name).alias("table_name"),
+        F.when(F.lit(raw is not None), F.count_if(stage == "raw")).alias("rows_raw"),
+        F.count_if(stage == "clean").alias("rows_clean"),
+        *(F.count_if(stage == rule).alias(rule) for rule in RULES),
+        F.count_if(stage == "loaded").alias("rows_loaded"),
+        F.sum("amount").cast(ENERGY_TOTAL).alias("amount_total"),
+    )
+
+
 def _amount(table: Table) -> Column:
     """The sum of a row's non-null amounts; null if it has none."""
     total = F.lit(None).cast(ENERGY)

@@ -47,6 +47,8 @@ def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
 
     A checkpoint keeps its plan's size estimate, which grows without bound over a loop of joins.
     """
-    folder = job_folder(frame.sparkSession)
+    spark = frame.sparkSession
+    scratch = f"{shared_root(spark)}/gridmart-scratch/{spark.sparkContext.applicationId}"
+    folder = f"{scratch}/{uuid.uuid4().hex}"
     frame.write.partitionBy(*partition_by).parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)

@@ -14,6 +14,7 @@ from gridmart.sources.csv_export import read_export, write_export
 from gridmart.sources.csv_format import RAW_FORMAT
 from gridmart.sources.csv_scan import CsvScan
 from gridmart.sources.folders import read_folders
+from tests import sequential
 from tests.support import assert_rows, file_frame, frame, read_parts, settings, write_files
 
 TABLE = [["Cidade", "Nota"], ["São Zé", 'a "b"\r\nc;,|\t'], [" Itu ", "NA"]]
@@ -46,7 +47,7 @@ def test_unreadable_files_are_listed_with_the_reason(spark):
         'a,b\n1,"x""\n2,y': csv_scan.UNCLOSED_QUOTE,
         "A b,a_B\n": csv_scan.REPEATED_NAME,
         "a,b\n1,2\n1,2,": csv_scan.LONG_RECORD,
-        'a,b\n5" pipe,2\n1': None,
+        'a,b\n5" pipe,2\n1\r': None,
     }
     scan = CsvScan(file_frame(spark, [("f", text, text) for text in reasons]))
 
@@ -55,6 +56,25 @@ def test_unreadable_files_are_listed_with_the_reason(spark):
     assert_rows(scan.records().select("values"), [(['5" pipe', "2"],), (["1", None],)])
 
 
+def test_random_texts_are_read_as_python_reads_them(spark):
+    random = Random(1)
+    pieces = ["a", "b", ",", ",", ";", '"', '"', "\n", "\r\n", " ", "NA"]
+    texts = ("".join(random.choices(pieces, k=random.randrange(14))) for _ in range(5000))
+    files = (sequential.LandedFile(0, "f", "a.csv", text.encode(), None) for text in texts)
+    readable = [file for file in files if file.readable]
+
+    scan = CsvScan(file_frame(spark, [("f", "a.csv", file.content) for file in readable]))
+
+    assert_rows(
+        scan.records().select("id_arquivo", "raw_names", "record_no", "values"),
+        [
+            (file_id, file.header, number, list(record))
+            for file_id, file in enumerate(readable, 1)
+            for number, record in enumerate(file.records, 1)
+        ],
+    )
+
+
 def test_long_fields_and_files_do_not_exhaust_the_stack(spark):
     content = "a,b\n" + '1,"' + 'x""\r\n' * 100_000 + '"\n' + '2,"y"\n' * 100_000
     records = CsvScan(file_frame(spark, [("f", "a.csv", content)])).records()
