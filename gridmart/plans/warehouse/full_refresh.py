@@ -22,7 +22,6 @@ from gridmart.schema import (
     FEEDS,
     FILE_ID,
     INCIDENTS,
-    LOCATION_TABLE,
     POSITION,
     STAR,
     Feed,
