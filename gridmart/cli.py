@@ -133,5 +133,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit code."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gridmart").setLevel(logging.INFO)
-    arguments = _parser().parse_args(argv)
-    return arguments.command(arguments)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    try:
+        return arguments.command(arguments)
+    except FileNotFoundError as error:
+        parser.error(str(error))

@@ -94,7 +94,8 @@ def test_real_folders_are_read_like_a_table_of_files(spark, tmp_path, folder):
             "a/in/notes.txt": "v\n4",
         },
     )
-    files = read_folders(spark, [f"{tmp_path}/{name}/in" for name in ("b x", "missing", "a")])
+    paths = [f"{tmp_path}/{name}/in" for name in ("b x", "missing", "a")]
+    files = read_folders(spark, paths, missing_ok=True)
 
     assert_rows(
         files.drop("conteudo"),
@@ -108,7 +109,7 @@ def test_real_folders_are_read_like_a_table_of_files(spark, tmp_path, folder):
     assert_rows(scan_files(files, folder), [(1, 1, "v", "1"), (2, 1, "v", "2")])
     failed = spark.read.parquet(f"{folder}/failed_files/*")
     assert_rows(failed, [(4, "a/in", "vazio.csv", csv_scan.NO_HEADER)])
-    assert read_folders(spark, [f"{tmp_path}/missing"]).isEmpty()
+    assert read_folders(spark, [f"{tmp_path}/missing"], missing_ok=True).isEmpty()
 
 
 @pytest.mark.parametrize("csv_format", [RAW_FORMAT, LOAD_FORMAT], ids=["raw", "load"])

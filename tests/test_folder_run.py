@@ -116,6 +116,12 @@ def test_the_command_line_goes_from_raw_files_to_the_star(spark, tmp_path, folde
     assert_rows(joined, [("Ze", 2, "1.01")])
 
 
+def test_a_mistyped_folder_is_an_error(spark, folder, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["transform", f"{folder}/nowhere", "--output", folder])
+    assert "There is no folder" in capsys.readouterr().err
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, odd_dir, folder, capsys):
     assert cli.main(["jobs"]) == 0
     assert "clean_incidents" in capsys.readouterr().out
