@@ -38,11 +38,16 @@ def move_into(spark: SparkSession, path: str, folder: str) -> None:
         raise OSError(f"Cannot move {path} into {folder}")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file, and its folder if need be. An existing file is an error."""
     system, location = _resolve(spark, path)
     with closing(system.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Like ``write_bytes``, in UTF-8."""
+    write_bytes(spark, path, text.encode())
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -42,7 +42,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(frame: DataFrame, *partition_by: str, compression: str | None = None) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: slower to write, but pruned when read and of known size.
 
     A checkpoint keeps its plan's size estimate, which grows without bound over a loop of joins.
@@ -50,5 +50,5 @@ def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     spark = frame.sparkSession
     scratch = f"{shared_root(spark)}/gridmart-scratch/{spark.sparkContext.applicationId}"
     folder = f"{scratch}/{uuid.uuid4().hex}"
-    frame.write.partitionBy(*partition_by).parquet(folder)
+    frame.write.partitionBy(*partition_by).parquet(folder, compression=compression)
     return spark.read.schema(frame.schema).parquet(folder)
