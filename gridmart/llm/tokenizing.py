@@ -24,8 +24,8 @@ TOKEN_ID = np.dtype("<u4")
 CACHE_BYTES = 48 << 20
 CALL_BYTES = 256 << 10
 
-# The first bytes of all characters that Unicode counts as white space, in UTF-8.
-_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# In UTF-8, the last byte but one of every white space character outside ASCII.
+_MAY_BE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 _IS_GAP = np.isin(np.arange(256), list(b" \n"))
 _IS_MARK = np.isin(np.arange(256), list(b'!"#$%&()*+,-.'))
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
@@ -47,16 +47,15 @@ class TokenizerFile:
 def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts into words with their leading space; also give the offsets of each text's chunks.
 
-    A cut falls before a space or line feed that is the first or last of its run of white space,
-    and before a punctuation mark that follows a letter. The usual pre-tokenizers let no token
-    cross such a place.
+    A cut falls before a space or line feed that starts a run of white space, and before a
+    punctuation mark that follows a letter. The usual pre-tokenizers let no token cross there.
     """
     data, offsets = unpack(texts, np.uint8)
     places = np.flatnonzero(data[1:-1] < ord("/")) + 1
     before, here = data[places - 1], data[places]
-    outer = ((before > 0x20) & (before < 0x7F)) | ~_MAY_START_SPACE[data[places + 1]]
+    after_word = np.where(before < 0x80, before > 0x20, ~_MAY_BE_SPACE[data[places - 2]])
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[places] = (_IS_GAP[here] & outer) | (_IS_MARK[here] & _IS_LETTER[before])
+    is_cut[places] = (_IS_GAP[here] & after_word) | (_IS_MARK[here] & _IS_LETTER[before])
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return pack(data, cuts), np.searchsorted(cuts, offsets)
