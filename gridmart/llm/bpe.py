@@ -206,7 +206,7 @@ class Codec:
         return pa.array([b"".join(map(packed.get, words, words)) for words in split], pa.binary())
 
     def _split(self, chunk: str) -> list[str | bytes]:
-        """The chunk's words in the vocabulary's letters; an added token is already its packed id."""
+        """The chunk's words in the vocabulary's letters, and its added tokens as packed ids."""
         words: list[str | bytes] = []
         for index, part in enumerate(self._added.split(chunk)):
             if index % 2:

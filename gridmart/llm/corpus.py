@@ -34,7 +34,7 @@ def text_or_empty(text: Column | str = "text") -> Column:
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and the non-null ``text``, so that no other column can clash with a result."""
+    """Only ``doc_id`` and the non-null ``text``, so that no other column can clash."""
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 
 

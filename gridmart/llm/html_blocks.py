@@ -75,7 +75,7 @@ def token_hash(parent: int, name: str) -> int:
 
 
 class Page:
-    """The ``elements`` and ``blocks`` of a page, each in page order; the first element is the root."""
+    """A page's ``elements`` and ``blocks``, each in page order; the first element is the root."""
 
     def __init__(self, html: str):
         self.elements = [Element("body", 0, None)]

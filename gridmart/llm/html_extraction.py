@@ -1,4 +1,4 @@
-"""The main text of web pages: what is left in the main slot once the host's template is taken out."""
+"""The main text of web pages: what fills the main slot of their host's template."""
 
 from __future__ import annotations
 

@@ -33,7 +33,8 @@ class Outline:
             return element not in furniture and not is_fixed
 
         self.blocks = list(filter(remains, page.blocks))
-        self.prose_chars = self._totals((b.element, len(b.text) - b.link_chars) for b in self.blocks)
+        prose = ((element, len(text) - link_chars) for element, text, link_chars in self.blocks)
+        self.prose_chars = self._totals(prose)
 
     def article(self, data_chars: Mapping[int, float]) -> list[Block]:
         """The blocks of the main slot. ``data_chars`` is the template's, or empty if there is none.

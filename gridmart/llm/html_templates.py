@@ -43,17 +43,18 @@ _TEMPLATE_FIELDS = {
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """The ``template`` of each ``host`` that has ``MIN_PAGES`` pages, not all of them alike.
 
-    ``pages`` has a ``host`` and a non-null ``html``. A template holds the ``paths`` of its elements,
-    the ``data_chars`` that an average page has below each, and the tokens of its ``fixed_texts``.
+    ``pages`` has a ``host`` and a non-null ``html``. A template holds the ``paths`` of its
+    elements, the ``data_chars`` that an average page has below each, and its ``fixed_texts``.
     """
     schema = ", ".join(["host string", *(f"{name} bigint" for name in _TOKEN_COLUMNS)])
     entry = F.xxhash64("content", "n")
+    vector = F.xxhash64(F.sum(F.shiftright(entry, 36)), F.bit_xor(entry), F.sum("n"))
     tokens = materialize(
         map_slices(pages.select("host", "html").where("host != ''"), "html", _tokenize, schema)
         .groupBy("host", "token", "parent", "is_text")
         .agg(
             F.count("*").alias("support"),
-            F.xxhash64(F.sum(F.shiftright(entry, 36)), F.bit_xor(entry), F.sum("n")).alias("vector"),
+            vector.alias("vector"),
             F.sum("chars").alias("chars"),
             (F.min("content") < F.max("content")).alias("pages_differ"),
         )

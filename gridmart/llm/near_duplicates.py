@@ -110,7 +110,7 @@ def _with_keepers(rows: DataFrame, keepers: DataFrame) -> DataFrame:
 
 
 def _keepers(docs: DataFrame, rows: DataFrame, rule: NearDuplicateRule) -> DataFrame:
-    """For each ``digest`` in a class of several rows, the id and digest of the class's ``keeper``."""
+    """For each ``digest`` in a class of several rows, the id and digest of its ``keeper``."""
     precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
     texts = materialize(
         rows.groupBy("digest", "n_bytes").agg(
@@ -184,7 +184,9 @@ def _verified_components(sketches: DataFrame, rule: NearDuplicateRule) -> DataFr
         return tiles.applyInArrow(lambda rows: _link_tile(rule.threshold, rows), schema)
 
     vectors, nodes = sketches.drop("load"), _neighbourhoods(sketches)
-    sizes = nodes.groupBy("hub").agg(n_slabs(F.col("load")).alias("n_slabs"), F.count("*").alias("n"))
+    sizes = nodes.groupBy("hub").agg(
+        n_slabs(F.col("load")).alias("n_slabs"), F.count("*").alias("n")
+    )
     nodes = lookup(nodes, sizes, ["hub"], spread_by=["node"]).where("n > 1")
     own_slab = F.array(F.pmod(F.xxhash64("node"), "n_slabs"))
     slabs = F.when(F.col("node") == F.col("hub"), _below("n_slabs")).otherwise(own_slab)
@@ -239,7 +241,9 @@ def _link_tile(threshold: float, tile: pa.Table) -> pa.Table:
         dense[features[text]] = weights[text]
         for other in others[(bands[others] == bands[text]).any(axis=1)].tolist():
             low, high = sorted((labels[other], labels[text]))
-            if low != high and np.minimum(dense[features[other]], weights[other]).sum() >= needed[other]:
+            if low == high:
+                continue
+            if np.minimum(dense[features[other]], weights[other]).sum() >= needed[other]:
                 labels[labels == high] = low
         dense[features[text]] = 0
     members = tile.select(["node", "hub", "load", "n_slabs", "label"])

@@ -80,7 +80,9 @@ def _lines(text: Column) -> Column:
 
 def _share_of_lines(text: Column, pattern: str) -> Column:
     def share(lines: Column) -> Column:
-        return F.try_divide(F.size(F.filter(lines, lambda line: line.rlike(pattern))), F.size(lines))
+        return F.try_divide(
+            F.size(F.filter(lines, lambda line: line.rlike(pattern))), F.size(lines)
+        )
 
     return let(_lines(text), share)
 
@@ -101,13 +103,17 @@ def _starts_of_repeats(windows: Column) -> Column:
 
         return F.sort_array(F.filter(ordered, repeats).start)
 
-    entries = F.transform(windows, lambda text, at: F.struct(text.alias("window"), at.alias("start")))
+    entries = F.transform(
+        windows, lambda text, at: F.struct(text.alias("window"), at.alias("start"))
+    )
     found = let(F.sort_array(entries), with_equal_neighbour)
     return F.when(_n_distinct(windows) < F.size(windows), found).otherwise(F.array())
 
 
 def _words_covered(starts: Column) -> Column:
-    gains = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(REPEAT_WINDOW)))
+    gains = F.transform(
+        starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(REPEAT_WINDOW))
+    )
     return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
 

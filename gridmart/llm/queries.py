@@ -111,7 +111,7 @@ def round_trip_bpe(
 
 
 def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, with counts and a digest of the known shapes."""
+    """Every document's secrets as ``kind:start:end``, and counts and a digest of known shapes."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))

@@ -89,11 +89,14 @@ class Scanner:
             kinds = enumerate((*self.shapes, *self.classes))
             return F.sort_array(F.concat(*(self._find(bound, *kind) for kind in kinds)))
 
-        return F.transform(let(text_or_empty(text), find_all), lambda span: span.dropFields("order"))
+        found = let(text_or_empty(text), find_all)
+        return F.transform(found, lambda span: span.dropFields("order"))
 
     def _find(self, text: Column, order: int, sought: Shape | CharacterClass) -> Column:
         if isinstance(sought, Shape):
-            return _locate(text, sought.pattern, order, sought.kind, lambda x: x.rlike(sought.required))
+            return _locate(
+                text, sought.pattern, order, sought.kind, lambda x: x.rlike(sought.required)
+            )
 
         def is_secret(candidate: Column) -> Column:
             allowed = candidate.rlike("|".join(self.allow_list) or "(?!)")

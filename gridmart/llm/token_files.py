@@ -56,7 +56,7 @@ def write_token_files(
 
     def tokenize(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, offsets = unpack(encode_with_end(batch["text"], tokenizer, end_id), TOKEN_ID)
-        return pa.record_batch({"doc_id": batch["doc_id"], "ids": pack(ids.astype(narrow), offsets)})
+        return batch.select(["doc_id"]).append_column("ids", pack(ids.astype(narrow), offsets))
 
     tokens = map_slices(ids_and_texts(docs), "text", tokenize, "doc_id bigint, ids binary")
     # The last two keys only break ties, and so spread the rows of a frequent doc_id over shards.

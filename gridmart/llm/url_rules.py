@@ -35,7 +35,7 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """Add the ``host`` and ``path`` of each row's ``url``, the ``rule`` that wins and the ``verdict``.
+    """Add each ``url``'s ``host`` and ``path``, the ``rule`` that wins and the ``verdict``.
 
     A rule has ``verdict``, ``host`` and ``path``. It fits that host and its subdomains if the URL's
     path starts with its own. The longest rule wins, then the longer host; of equal rules, a block
@@ -46,7 +46,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     but for those that the four new ones replace. An empty table gives an empty one.
     """
     added = ["host", "path", "rule", "verdict"]
-    rows = pages.select(F.struct("*").alias("row"), url_host().alias("host"), url_path().alias("path"))
+    rows = pages.select(
+        F.struct("*").alias("row"), url_host().alias("host"), url_path().alias("path")
+    )
     winners = _winning_rules(materialize(rows.select("host", "path").distinct()), _canonical(rules))
     spread = [F.spark_partition_id()]
     judged = lookup(rows, winners, ["host", "path"], spread_by=spread).fillna(default, "verdict")
@@ -100,9 +102,10 @@ def _canonical(rules: DataFrame) -> DataFrame:
     verdict = F.when(F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict")).otherwise(
         F.raise_error(F.concat(F.lit("A rule must allow or block, not "), "verdict"))
     )
+    host, path = ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
     return materialize(
         rules.where((F.col("host") != "") & F.col("verdict").isNotNull())
-        .groupBy(ascii_lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"))
+        .groupBy(host.alias("host"), path.alias("path"))
         .agg(F.max(verdict).alias("verdict"))
     )
 
