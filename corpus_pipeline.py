@@ -42,7 +42,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids, their checksum and its place in a sequence."""
+    """Each piece of a document with its token ids, their checksum and its place in a sequence."""
     pieces = cut_pieces(docs, TokenizerFile.read(BYTE_TOKENIZER), BYTE_END_ID)
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
@@ -57,7 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents; each writes ``<output_dir>/<stage>`` as Parquet."""
+    """Apply the stages to the folder's documents; each writes ``<output_dir>/<stage>``."""
     folder, docs = job_folder(spark, output_dir), read_documents(spark, sf_dir)
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
