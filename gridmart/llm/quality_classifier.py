@@ -162,7 +162,11 @@ def _normal_equations(examples: DataFrame, features: FourierMap, prior: float) -
 
 
 def _left_out_bins(
-    examples: DataFrame, features: FourierMap, prior: float, weights: np.ndarray, inverse: np.ndarray
+    examples: DataFrame,
+    features: FourierMap,
+    prior: float,
+    weights: np.ndarray,
+    inverse: np.ndarray,
 ) -> list[tuple[float, float, float]]:
     """Bin each example by the score that a fit without it would give, which its leverage tells."""
 

@@ -15,6 +15,11 @@ RANGES_PER_PARTITION = 4
 SAMPLES_PER_RANGE = 16
 
 
+def sample_of(frame: DataFrame, n_rows: int) -> DataFrame:
+    """About ``n_rows`` rows, drawn where they lie, or all of them if there are no more."""
+    return frame.sample(n_rows / max(frame.count(), n_rows), seed=0)
+
+
 def split_points(frame: DataFrame, key: Column) -> list:
     """Ascending values of a non-null key that cut the rows into ranges of similar size.
 
@@ -22,7 +27,7 @@ def split_points(frame: DataFrame, key: Column) -> list:
     """
     n_partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_samples = n_partitions * RANGES_PER_PARTITION * SAMPLES_PER_RANGE
-    sample = frame.select(key.alias("key")).orderBy(F.xxhash64("key")).limit(n_samples)
+    sample = sample_of(frame, n_samples).select(key.alias("key"))
     return sorted({row.key for row in sample.collect()})[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
 
 
