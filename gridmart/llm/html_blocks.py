@@ -38,6 +38,8 @@ _FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pagination popup promo related replies share sidebar social "
     "sponsor sponsored subscribe".split()
 )
+# A label such as "has-sidebar" only mentions furniture.
+_MENTIONS = frozenset(("has", "no", "with", "without"))
 
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?"""
@@ -54,6 +56,7 @@ class Element:
     """A block element. Its ``path`` is the same in all pages that have it in the same role."""
 
     tag: str
+    role: str
     path: int
     parent: Element | None
     labelled_furniture: bool = False
@@ -78,7 +81,8 @@ class Page:
     """A page's ``elements`` and ``blocks``, each in page order; the first element is the root."""
 
     def __init__(self, html: str):
-        self.elements = [Element("body", 0, None)]
+        self.elements = [Element("body", "body", 0, None)]
+        self.title = ""
         self.blocks: list[Block] = []
         self._open = self.elements[:]
         self._depths: dict[str, list[int]] = {}
@@ -95,6 +99,8 @@ class Page:
                 self._add_tag(tag, attributes, bool(closing))
             elif not (closing or attributes.endswith("/") or tag in unclosed):
                 if end := _UNSEEN_END[tag].search(html, position):
+                    if tag == "title":
+                        self.title = " ".join(_decode(html[position : end.start()]).split())
                     position = end.end()
                 elif tag in ("script", "style"):
                     position = len(html)
@@ -104,9 +110,7 @@ class Page:
         self._end_block()
 
     def _add_text(self, text: str) -> None:
-        if "&#" in text:
-            text = _HUGE_REFERENCE.sub(r"&#\1", text)
-        self._texts.append(unescape(text))
+        self._texts.append(_decode(text))
         if self._in_link:
             self._link_chars += len(self._texts[-1])
 
@@ -119,9 +123,7 @@ class Page:
                 self._close_from(depth)
         elif tag == "a":
             self._in_link = not closing and "href" in attributes.lower()
-        elif tag == "br":
-            self._texts.append(" ")
-        elif tag == "hr":
+        elif tag in ("br", "hr"):
             self._end_block()
 
     def _end_block(self) -> None:
@@ -140,8 +142,8 @@ class Page:
         parent, (role, furniture) = self._open[-1], _describe(tag, attributes)
         if tag in LAYOUT:
             parent.seen[role] = parent.seen.get(role, 0) + 1
-            role = f"{role}[{parent.seen[role]}]"
-        element = Element(tag, token_hash(parent.path, f"<{role}>"), parent, furniture)
+        path = token_hash(parent.path, f"<{role} {parent.seen.get(role, 0)}>")
+        element = Element(tag, role, path, parent, furniture)
         parent.children.append(element)
         self.elements.append(element)
         self._depths.setdefault(tag, []).append(len(self._open))
@@ -157,6 +159,11 @@ class Page:
             self._depths[self._open.pop().tag].pop()
 
 
+def _decode(text: str) -> str:
+    """Decode character references. Python refuses to read a number of thousands of digits."""
+    return unescape(_HUGE_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
+
+
 @lru_cache(maxsize=4096)
 def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's role, without what varies from page to page, and whether it is furniture."""
@@ -164,5 +171,6 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     words = [re.findall("[a-z]+", label) for label in labels]
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    named = any(not _FURNITURE_WORDS.isdisjoint(label) for label in words)
+    own = (label for label in words if _MENTIONS.isdisjoint(label))
+    named = any(not _FURNITURE_WORDS.isdisjoint(label) for label in own)
     return "-".join([tag, *(words[0] if words else ())]), tag in _FURNITURE_TAGS or hidden or named

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Container, Iterable, Mapping
 
 from gridmart.llm.html_blocks import HEADINGS, LAYOUT, Block, Element, Page, token_hash
 
+# The share of its parent's data from which a part holds the article, without and with the headline.
 DOMINANT_SHARE = 0.6
+HEADLINE_SHARE = 0.25
 MENU_LINK_SHARE = 0.8
 
+# Siblings of these roles can be anything. Siblings that share another role are parts of one whole.
+_BLANK_ROLES = ("div", "table", "td", "tr")
+
 
 class Outline:
     """A page without its template's fixed texts and without what it labels as furniture.
@@ -20,76 +26,85 @@ class Outline:
     """
 
     def __init__(self, page: Page, fixed_texts: Container[int] = ()):
-        self._page = page
+        self._page, self._fixed_texts = page, fixed_texts
         self._in_article = self._below(e for e in page.elements if e.tag == "article")
-        furniture = self._furniture()
-
-        def remains(block: Block) -> bool:
-            element = block.element
-            if element.tag in HEADINGS and element in self._in_article:
-                is_title = element.tag == "h1" and element.parent.parent not in furniture
-                return is_title or element not in furniture
-            is_fixed = fixed_texts and token_hash(element.path, block.text) in fixed_texts
-            return element not in furniture and not is_fixed
-
-        self.blocks = list(filter(remains, page.blocks))
+        self._furniture = self._find_furniture()
+        self.blocks = list(filter(self._remains, page.blocks))
         prose = ((element, len(text) - link_chars) for element, text, link_chars in self.blocks)
         self.prose_chars = self._totals(prose)
 
     def article(self, data_chars: Mapping[int, float]) -> list[Block]:
         """The blocks of the main slot. ``data_chars`` is the template's, or empty if there is none.
 
-        Outside an ``<article>``, blocks of links that are neither paragraph nor heading are menus.
+        Blocks of links that are neither paragraph nor heading are menus, and left out.
         """
         inside = self._below([self._main_slot(data_chars)])
         return [
             block
             for block in self.blocks
             if block.element in inside
-            and (
-                block.link_chars < MENU_LINK_SHARE * len(block.text)
-                or block.element in self._in_article
-                or block.element.tag == "p"
-                or block.element.tag in HEADINGS
-            )
+            and (_is_prose(block.element) or block.link_chars < MENU_LINK_SHARE * len(block.text))
         ]
 
+    def _remains(self, block: Block) -> bool:
+        """An article's headings are never template, and its title may stand in its own header."""
+        element = block.element
+        heads_article = element.tag in HEADINGS and element in self._in_article
+        if self._fixed_texts and not heads_article:
+            if token_hash(element.path, block.text) in self._fixed_texts:
+                return False
+        if element not in self._furniture:
+            return True
+        is_title = (heads_article and element.tag == "h1") or self._repeats_title(block)
+        around = element.parent.parent
+        return is_title and "header" in element.parent.role and around not in self._furniture
+
+    def _repeats_title(self, block: Block) -> bool:
+        if block.element.tag not in HEADINGS:
+            return False
+        shorter, longer = sorted((block.text, self._page.title), key=len)
+        return 2 * len(shorter) > len(longer) and shorter in longer
+
     def _main_slot(self, data_chars: Mapping[int, float]) -> Element:
-        """Walk down the template for as long as one part holds most of the host's data.
+        """Walk down the template for as long as one part clearly holds the article.
 
-        So a short article still beats its page's long comments. The walk heads for an ``<article>``
-        and ends there. Elsewhere it leaves no headline behind, nor a paragraph without one.
+        A part weighs by its data on the host's average page and on this one. So a short article
+        still beats its page's long comments, and a page that shifts the layout is not misread.
+        The walk heads for an ``<article>`` and ends there.
         """
 
         def weight(element: Element) -> float:
-            return data_chars.get(element.path, self.prose_chars[element])
+            own = self.prose_chars[element]
+            return math.sqrt(own * max(data_chars.get(element.path, own), 0))
 
         filled = self._totals((block.element, 1) for block in self.blocks)
         articles = self._totals((e, 1) for e in filled if e.tag == "article")
-        headlines = self._totals((e, 1) for e in filled if e.tag == "h1")
-        slot = self._page.elements[0]
-        while slot.tag != "article":
+        titles = [block.element for block in self.blocks if self._repeats_title(block)]
+        headlines = self._totals((e, 1) for e in titles or (e for e in filled if e.tag == "h1"))
+
+        def next_part(slot: Element) -> Element | None:
             parts = [e for e in slot.children if (articles if articles[slot] else filled)[e]]
-            best = max(parts, key=weight, default=None)
-            if best is None:
-                break
+            led = [part for part in parts if headlines[part]]
+            best = max(led or parts, key=weight, default=None)
+            if best is None or best.tag not in LAYOUT:
+                return None
+            total = sum(map(weight, parts))
             if articles[slot]:
-                has_lead = headlines[best] == sum(headlines[part] for part in parts) > 0
-                goes_on = has_lead or weight(best) >= DOMINANT_SHARE * sum(map(weight, parts))
-            else:
-                has_prose = any(part.tag == "p" or part.tag in HEADINGS for part in parts)
-                goes_on = (
-                    best.tag in LAYOUT
-                    and (headlines[best] or not (headlines[slot] or has_prose))
-                    and (best.path in data_chars or slot.path not in data_chars)
-                    and weight(best) >= DOMINANT_SHARE * weight(slot)
-                )
-            if not goes_on:
-                break
-            slot = best
+                return best if len(led) == 1 or weight(best) >= DOMINANT_SHARE * total else None
+            if best.role not in _BLANK_ROLES and sum(e.role == best.role for e in parts) > 1:
+                return None
+            total += self.prose_chars[slot] - sum(self.prose_chars[part] for part in parts)
+            # Neither a headline nor, where there is none, a paragraph is parted from the rest.
+            is_whole = len(led) == 1 and filled[best] > 1 if led else not any(map(_is_prose, parts))
+            needed = HEADLINE_SHARE if led else DOMINANT_SHARE
+            return best if is_whole and weight(best) >= needed * total else None
+
+        slot = self._page.elements[0]
+        while slot.tag != "article" and (part := next_part(slot)):
+            slot = part
         return slot
 
-    def _furniture(self) -> set[Element]:
+    def _find_furniture(self) -> set[Element]:
         """Labelled elements and all below them, unless the label is on a wrapper of the page."""
         page = self._page
         chars = self._totals((block.element, len(block.text)) for block in page.blocks)
@@ -103,8 +118,9 @@ class Outline:
 
     def _below(self, tops: Iterable[Element]) -> set[Element]:
         found = set(tops)
-        if found:
-            found.update(element for element in self._page.elements if element.parent in found)
+        for element in self._page.elements if found else ():
+            if element.parent in found:
+                found.add(element)
         return found
 
     def _totals(self, amounts: Iterable[tuple[Element, int]]) -> Counter[Element]:
@@ -116,3 +132,7 @@ class Outline:
             if element.parent and element in totals:
                 totals[element.parent] = totals.get(element.parent, 0) + totals[element]
         return Counter(totals)
+
+
+def _is_prose(element: Element) -> bool:
+    return element.tag == "p" or element.tag in HEADINGS

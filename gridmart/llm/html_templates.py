@@ -26,9 +26,9 @@ from gridmart.workspace import materialize
 
 MIN_PAGES = 3
 MIN_SHARE = 0.1
-# A text that shares its element with others needs more evidence than one that always fills it.
-MIN_PAGES_AMONG_DATA = 8
-MIN_SHARE_OF_TEXT = 0.5
+# Texts recur in articles too, so they need more evidence than elements to count as template.
+MANY_PAGES = 8
+LARGE_CLASS_ELEMENTS = 3
 
 _ROOT = 0
 _TOKEN_COLUMNS = ("token", "parent", "is_text", "n", "chars", "content")
@@ -79,7 +79,7 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
 def nest_classes(frequent: Iterable[dict]) -> dict[str, list]:
     """Group a host's frequent tokens by vector, and nest the valid classes from the root down.
 
-    A class is valid if its outermost tokens all lie in elements of one class that is valid itself.
+    A class is valid if its outermost elements all lie in those of one class that is valid itself.
     One without an element is not: texts that recur in some pages are data that those pages share.
     """
     tokens = {token["token"]: token for token in frequent}
@@ -88,8 +88,9 @@ def nest_classes(frequent: Iterable[dict]) -> dict[str, list]:
         classes[token["vector"]].append(token)
     nested = defaultdict(list)
     for vector, members in classes.items():
-        around = {tokens.get(member["parent"], {}).get("vector") for member in members} - {vector}
-        if len(around) == 1 and not all(member["is_text"] for member in members):
+        parents = (member["parent"] for member in members if not member["is_text"])
+        around = {tokens.get(parent, {}).get("vector") for parent in parents} - {vector}
+        if len(around) == 1:
             nested[around.pop()].append(vector)
     valid = [tokens[_ROOT]["vector"]]
     for vector in valid:
@@ -97,7 +98,7 @@ def nest_classes(frequent: Iterable[dict]) -> dict[str, list]:
 
     members = [member for vector in valid for member in classes[vector]]
     data_chars = {member["token"]: member["chars"] for member in members if not member["is_text"]}
-    fixed = [member for member in members if member["is_text"] and _is_fixed(member, tokens)]
+    fixed = [text for vector in valid for text in _fixed_texts(classes[vector], tokens)]
     for text in fixed:
         path = text["parent"]
         while path in data_chars:
@@ -110,10 +111,17 @@ def nest_classes(frequent: Iterable[dict]) -> dict[str, list]:
     }
 
 
-def _is_fixed(text: dict, tokens: dict[int, dict]) -> bool:
-    fills_element = text["vector"] == tokens[text["parent"]]["vector"]
-    common = text["support"] >= MIN_SHARE_OF_TEXT * tokens[_ROOT]["support"]
-    return common and (fills_element or text["support"] >= MIN_PAGES_AMONG_DATA)
+def _fixed_texts(members: list[dict], tokens: dict[int, dict]) -> list[dict]:
+    """The texts of a valid class that is in half the pages, or is a whole layout of its own.
+
+    On few pages, only a text that always fills its element counts.
+    """
+    texts = [member for member in members if member["is_text"]]
+    support, vector = members[0]["support"], members[0]["vector"]
+    is_layout = support >= MANY_PAGES and len(members) - len(texts) >= LARGE_CLASS_ELEMENTS
+    if 2 * support < tokens[_ROOT]["support"] and not is_layout:
+        return []
+    return [x for x in texts if support >= MANY_PAGES or tokens[x["parent"]]["vector"] == vector]
 
 
 def _tokenize(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -44,7 +44,7 @@ def alone(page):
         ("plain  text", "plain text"),
         (
             "<p>a &amp;lt; b&#33; &#x1F600; 1 < 2<p>c<b>d</b>e<br>f\n g",
-            "a &lt; b! 😀 1 < 2\ncde f g"
+            "a &lt; b! 😀 1 < 2\ncde\nf g"
         ),
         ('<script>"</p>"</script><style>p{}</style><!-- <p>x --><p title="a>b">y<script>z', "y"),
         (
@@ -64,10 +64,17 @@ def alone(page):
             "H\ntext"
         ),
         ("<ul><li><a href=1>Home</a><li><a href=2>News</a></ul><p>text", "text"),
+        ("<section><h1>H</h1><p>first part</section><section>end", "H\nfirst part\nend"),
+        (
+            "<title>Long title | X</title>"
+            "<div><header><h2>Long title</h2>by me</header><p>text</div>"
+            "<div><p>a remark that is longer</div>",
+            "Long title\ntext",
+        ),
         ("<div>" * 20_000 + "deep" + "</p>" * 20_000, "deep"),
         ("a&#" + "9" * 5000 + ";" + "<button>" * 20_000 + "<i x='" * 20_000, "a�"),
     ],
-    ids=range(11),
+    ids=range(13),
 )
 def test_a_page_without_a_template(page, expected):
     assert alone(page) == expected
@@ -81,6 +88,14 @@ def test_the_template_finds_articles_that_markup_alone_does_not(spark):
     assert [row.text for row in found] == [article for _, article in site]
 
 
+def test_a_notice_that_shifts_the_layout_of_some_pages_misleads_nobody(spark):
+    site = [unlabelled_site(n) for n in range(1, 40)]
+    pages = ["<div>Mind the gap.</div>" * (n % 4 == 0) + page for n, (page, _) in enumerate(site)]
+    rows = [(n, "http://site.example/", page, None) for n, page in enumerate(pages)]
+    found = extract_main_text(frame(spark, rows, PAGES)).orderBy("page_id").collect()
+    assert [row.text for row in found] == [article for _, article in site]
+
+
 def test_odd_rows_and_copies(spark):
     long = [sentence(50, n) for n in range(3000)]
     cases = [
