@@ -59,11 +59,12 @@ _ALPHANUMERIC = string.ascii_letters + string.digits
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 20, 3.0, required="[A-Fa-f]"),
     CharacterClass("entropy_base36", string.ascii_uppercase + string.digits, 20, 3.5, "[G-Z]"),
-    CharacterClass("entropy_base64", _ALPHANUMERIC + "+/_-", 24, 4.0, required="[g-z]"),
+    CharacterClass("entropy_base64", _ALPHANUMERIC + "+/_-", 20, 3.7, required="[g-z]"),
 )
 # Strings that look random and are not.
 ALLOW_LIST = (
     r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z]))++[0-9]{0,4}$",  # words and camelCase names
+    r"^[a-z]*+(?:[0-9]{0,4}[A-Z][a-z]{2,}+)++[0-9]{0,4}$",  # camelCase names with numbers
     r"^(?:(?:[A-Z]?[a-z]*+|[A-Z]++)[0-9]*+(?:[/_+-]|$))++$",  # paths, slugs and snake_case names
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",  # UUIDs
     r"(?i:example|placeholder|changeme|dummy|x{6})",  # stand-ins in documentation

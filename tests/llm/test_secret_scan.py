@@ -80,6 +80,7 @@ def test_the_allow_list_explains_harmless_strings_but_hides_no_shape(spark):
     harmless = [
         "Zwanzigjahrverpflichtungsbox",
         "QuickBrownFoxJumpsOverLazyDogs",
+        "unpack64BitFloatsQuickly2",
         "docs/v2/quick-brown_fox/Jumps-lazy",
         "3f2c4e71-b08d-5a36-c1e7-f40b92d68a53",
         "abcdefghijklmnopqrstuvwxyzABCDEF0123",
