@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gridmart.functions.constants import constant
+
 # Titles that are deleted from personal names.
 HONORIFICS = ("sr", "sra", "srta", "dr", "dra", "prof", "profª")
 
@@ -19,18 +22,40 @@ _WORD_CLASS = r"[\p{L}\p{N}_]"
 _HONORIFIC = f"(?<!{_WORD_CLASS})(?:{'|'.join(HONORIFICS)})(?!{_WORD_CLASS})"
 _WORD_BREAK = "\x01 "
 
+# A Hangul syllable is one of 19 leading letters, one of 21 vowels and one of 27 finals or none.
+_SYLLABLES = range(0xAC00, 0xD7A4)
+_LEADS, _VOWELS, _FINALS = range(0x1100, 0x1113), range(0x1161, 0x1176), range(0x11A8, 0x11C3)
+# Characters from here on are rare in names, and are looked up only for texts that hold one.
+_FIRST_RARE = 0x900
+_RARE = rf"[^\x00-\x{{{_FIRST_RARE - 1:x}}}]"
+
 
 @cache
-def _base_letters() -> tuple[str, str]:
-    """Characters that decompose into one other character plus marks, and those base characters."""
-    bases = {}
-    for char in map(chr, range(0x80, 0x10000)):
-        if unicodedata.decomposition(char):
-            parts = unicodedata.normalize("NFD", char)
-            base = "".join(part for part in parts if unicodedata.category(part) != "Mn")
-            if len(base) == 1 and base != char:
-                bases[char] = base
-    return "".join(bases), "".join(bases.values())
+def _accent_free() -> tuple[dict[str, str], dict[str, str]]:
+    """What decomposition and dropping marks make of the common and of the rare characters."""
+    common, rare = {}, {}
+    for char in filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1))):
+        parts = unicodedata.normalize("NFD", char)
+        base = "".join(part for part in parts if unicodedata.category(part) != "Mn")
+        if base not in ("", char) and ord(char) not in _SYLLABLES:
+            (common if ord(char) < _FIRST_RARE else rare)[char] = base
+    return common, rare
+
+
+def _decompose_rare(char: Column) -> Column:
+    def letter(codes: range, index: Column) -> Column:
+        return F.get(constant(list(map(chr, codes)), "array<string>"), index.cast("int"))
+
+    number = F.ascii(char) - _SYLLABLES.start
+    per_vowel = len(_FINALS) + 1
+    letters = F.concat_ws(
+        "",
+        letter(_LEADS, F.floor(number / (per_vowel * len(_VOWELS)))),
+        letter(_VOWELS, F.floor(number / per_vowel) % len(_VOWELS)),
+        letter(_FINALS, number % per_vowel - 1),
+    )
+    listed = F.try_element_at(constant(_accent_free()[1], "map<string, string>"), char)
+    return F.coalesce(F.when(number.between(0, len(_SYLLABLES) - 1), letters), listed, char)
 
 
 def trim(text: Column) -> Column:
@@ -45,7 +70,11 @@ def null_to_empty(text: Column) -> Column:
 
 def strip_accents(text: Column) -> Column:
     """Drop accents, composed or not. Letters without a decomposition (ª, ø, Ł, ß) stay."""
-    return F.regexp_replace(F.translate(text, *_base_letters()), r"\p{Mn}", "")
+    common, _ = _accent_free()
+    spelled_out = F.array_join(F.transform(F.split(text, ""), _decompose_rare), "")
+    text = F.when(text.rlike(_RARE), spelled_out).otherwise(text)
+    plain = F.translate(text, "".join(common), "".join(common.values()))
+    return F.regexp_replace(plain, r"\p{Mn}", "")
 
 
 def strip_honorifics(lower_case: Column) -> Column:
@@ -100,3 +129,8 @@ def normalize_label(label: Column) -> Column:
 def normalize_header(name: Column) -> Column:
     """A column name trimmed and lower-cased, with '_' for each space."""
     return F.replace(F.lower(trim(name)), F.lit(" "), F.lit("_"))
+
+
+def percent_decode(text: Column) -> Column:
+    """Undo the %XX escapes of a URI or of a partition's folder name; '+' stays."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.concurrency import run_together
+from gridmart.functions.constants import constant
 from gridmart.functions.text import normalize_label
 from gridmart.operators.numbering import number_rows
 from gridmart.plans.feeds import current_rows
@@ -28,9 +29,6 @@ TRAINING_SIGN_UP_END = "2021-01-01"
 SEGMENTS = 5
 SEGMENT_SEEDS = (1, 2, 3)
 
-# The type column also holds free text; only the commonest values are learned as classes.
-MODEL_TYPES = 20
-
 
 def _patterns(readings: DataFrame, *extra: Column) -> DataFrame:
     """The mean and spread of the logarithm of each well-read customer's positive amounts."""
@@ -50,14 +48,12 @@ def _patterns(readings: DataFrame, *extra: Column) -> DataFrame:
 
 
 def fit_type_model(training: DataFrame) -> PipelineModel:
-    """Fit Gaussian naive Bayes, which needs one pass, to ``features`` and ``recorded_type``."""
-    counts = training.groupBy("recorded_type").count()
-    common = counts.orderBy(F.desc("count"), "recorded_type").limit(MODEL_TYPES)
+    """Fit Gaussian naive Bayes, in one pass, to ``features`` and every ``recorded_type``."""
     stages = [
         StringIndexer(inputCol="recorded_type", outputCol="label"),
         NaiveBayes(modelType="gaussian", rawPredictionCol="", probabilityCol=""),
     ]
-    return Pipeline(stages=stages).fit(training.join(F.broadcast(common), "recorded_type", "semi"))
+    return Pipeline(stages=stages).fit(training)
 
 
 def predicted_types(
@@ -85,7 +81,7 @@ def predicted_types(
         unknown = F.lit(None).cast("string").alias("predicted_type")
         return others.select(CUSTOMERS.id, "recorded_type", unknown)
     indexer, classifier = saved_copy(fit_type_model(training), output_dir, "customer_type").stages
-    predicted = F.get(F.lit(indexer.labels), F.col("prediction").cast("int"))
+    predicted = F.get(constant(indexer.labels, "array<string>"), F.col("prediction").cast("int"))
     return classifier.transform(others).select(
         CUSTOMERS.id, "recorded_type", predicted.alias("predicted_type")
     )

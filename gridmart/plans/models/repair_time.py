@@ -17,8 +17,8 @@ from gridmart.workspace import checkpoint, job_folder
 
 TRAINING_END = "2024-07-01"
 
-# Only the commonest traits get a coefficient; any other counts as average.
-MODEL_TRAITS = 1000
+# Traits are hashed, so free text cannot make the model grow without bound, and none is dropped.
+TRAIT_BUCKETS = 1 << 20
 
 
 def _traits() -> Column:
@@ -27,7 +27,8 @@ def _traits() -> Column:
         "state": F.col("estado"),
         "weekday": F.weekday(INCIDENTS.date),
     }
-    return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in traits.items()))
+    hashes = (F.xxhash64(F.lit(name), value) for name, value in traits.items())
+    return F.array(*(F.pmod(value, TRAIT_BUCKETS).cast("string") for value in hashes))
 
 
 def fit_repair_model(history: DataFrame) -> PipelineModel:
@@ -47,8 +48,8 @@ def fit_repair_model(history: DataFrame) -> PipelineModel:
     prior = history.sparkSession.range(1, numPartitions=1)
     prior = prior.select(F.lit(["prior"]), F.lit(0.0), F.lit(1e-6))
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MODEL_TRAITS),
-        LinearRegression(weightCol="weight", regParam=1e-4, standardization=False, solver="normal"),
+        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=TRAIT_BUCKETS + 1),
+        LinearRegression(weightCol="weight", regParam=1e-4, standardization=False),
     ]
     return Pipeline(stages=stages).fit(checkpoint(medians.union(prior)))
 

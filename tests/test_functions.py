@@ -1,5 +1,6 @@
 """Column expressions on edge values. The names and places are made up."""
 
+import sys
 import unicodedata
 from datetime import date
 from decimal import Decimal
@@ -47,7 +48,9 @@ def test_random_names_are_cleaned_as_python_would(spark):
 def test_accents_are_stripped_as_canonical_decomposition_does(spark):
     characters = map(chr, [*range(0x20, 0x530), *range(0x1E00, 0x2200)])
     assigned = [char for char in characters if unicodedata.category(char) != "Cn"]
-    assert_maps(spark, text.strip_accents, {c: sequential.without_accents(c) for c in assigned})
+    everything = map(chr, range(sys.maxunicode + 1))
+    texts = assigned + [f"é{c}x" for c in everything if not unicodedata.is_normalized("NFD", c)]
+    assert_maps(spark, text.strip_accents, {t: sequential.without_accents(t) for t in texts})
 
 
 def test_places(spark):

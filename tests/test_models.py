@@ -1,10 +1,12 @@
 """The models beat their naive baselines on held-out rows, and cope with odd input."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from gridmart.plans.models import (
@@ -13,7 +15,7 @@ from gridmart.plans.models import (
     loss_forecast,
     repair_time,
 )
-from gridmart.schema import CUSTOMERS, LOSSES, READINGS
+from gridmart.schema import CUSTOMERS, INCIDENTS, LOSSES, READINGS
 from gridmart.sources.tables import read_feeds
 from tests.support import assert_rows, query, raw_feed, runs
 
@@ -200,3 +202,22 @@ def test_a_lasting_fall_that_matches_the_losses_is_inspected_first(spark):
     assert [row.rank for row in rows] == list(range(1, len(amounts) + 1))
     assert [(row.id_cliente, row.low_months) for row in rows[:3]] == [(1, 12), (3, 1), (2, 12)]
     assert rows[0].score > 10 * rows[1].score and not any(row.score for row in rows[3:])
+
+
+def test_every_customer_type_is_learned(spark):
+    kind = F.col("id") % 25
+    features = array_to_vector(F.array(kind + F.col("id") / 1000)).alias("features")
+    training = spark.range(200).select(kind.cast("string").alias("recorded_type"), features)
+
+    predicted = customer_patterns.fit_type_model(training).transform(training)
+    assert predicted.where("prediction = label").count() == 200
+
+
+def test_rare_kinds_of_incident_keep_their_own_repair_time(spark, folder):
+    cases = product(range(1100), ("2024-01-01", "2024-07-01"))
+    rows = [
+        (n, day, "", "SP", f"k{kind}", str(1 + kind % 9)) for n, (kind, day) in enumerate(cases)
+    ]
+
+    predicted = repair_time.predicted_repairs(raw_feed(spark, INCIDENTS, rows), folder)
+    assert predicted.where("abs(predicted_h / actual_h - 1) < 0.3").count() > 1090
