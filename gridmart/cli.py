@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.jobs import all_jobs, takes_output_dir
-from gridmart.plans.landing.folder_run import files_to_load, transform_folders
+from gridmart.plans.landing.file_cleaning import DATE_ORDERS
+from gridmart.plans.landing.folder_run import FinishedRun, transform_folders
 from gridmart.plans.warehouse.bulk_load import load_files
+from gridmart.plans.warehouse.landing_load import load_exports, load_run
 from gridmart.plans.warehouse.manifest import import_folders
 from gridmart.schema import FILE_ID
 from gridmart.session import build_session
@@ -54,16 +56,23 @@ def _transform(arguments: Arguments) -> int:
         run_id=arguments.resume,
         keep_keys=arguments.keep_keys,
         legacy_keys=arguments.legacy_keys,
+        date_order=arguments.date_order,
     )
     return _summarize(report.select("pasta", "nome", "status", "error"), "status", "ok")
 
 
 def _load(arguments: Arguments) -> int:
     spark = _session(arguments)
-    run = arguments.run_output
-    files = files_to_load(spark, run) if run else read_folders(spark, arguments.folders)
-    verdicts = load_files(files, Namespace(spark, arguments.warehouse, arguments.namespace))
-    named = files.select(FILE_ID, "pasta").join(verdicts, FILE_ID)
+    namespace = Namespace(spark, arguments.warehouse, arguments.namespace)
+    if arguments.exports:
+        return _summarize(load_exports(arguments.exports, namespace), "verdict", "loaded")
+    if arguments.run_output:
+        run = FinishedRun(spark, arguments.run_output)
+        files, verdicts = run.report, load_run(run, namespace)
+    else:
+        files = read_folders(spark, arguments.folders)
+        verdicts = load_files(files, namespace)
+    named = verdicts.join(files.select(FILE_ID, "pasta"), FILE_ID, "left")
     return _summarize(named, "verdict", "loaded")
 
 
@@ -104,12 +113,16 @@ def _parser() -> ArgumentParser:
     transform.add_argument(
         "--legacy-keys", action="store_true", help="leave added places' state suffix unpadded"
     )
+    transform.add_argument(
+        "--date-order", choices=DATE_ORDERS, default=DATE_ORDERS[0], help="how to read 03/04/2023"
+    )
     transform.set_defaults(command=_transform)
 
     load = commands.add_parser("load", help="check cleaned files and load them into typed tables")
     source = load.add_mutually_exclusive_group(required=True)
     source.add_argument("folders", nargs="*", default=[])
     source.add_argument("--run-output", help="load what 'transform' wrote to this folder")
+    source.add_argument("--exports", help="load what the clean_ jobs wrote to this folder")
     load.set_defaults(command=_load)
 
     stage = commands.add_parser("import", help="append published files to staging tables as text")

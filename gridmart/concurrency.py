@@ -9,11 +9,13 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_TOGETHER = 8
+
 Result = TypeVar("Result")
 
 
 def run_together(spark: SparkSession, tasks: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run the tasks in the caller's job group; once all have ended, return or raise in order."""
-    with ThreadPoolExecutor(max(len(tasks), 1)) as pool:
+    with ThreadPoolExecutor(MAX_TOGETHER) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
     return [future.result() for future in futures]

@@ -48,7 +48,12 @@ def without_bom(content: Column) -> Column:
 def delimiter_counts(text: Column) -> Column:
     """How often each of the ``DELIMITERS`` occurs outside quotes in the first non-empty record."""
     header = F.regexp_extract(text, r'\A(?:\r?\n)*+((?:[^"\n]++|"[^"]*+"?+)*+)', 1)
-    bare = F.regexp_replace(header, r'"[^"]*+"?+', "")
+    return unquoted_delimiters(header)
+
+
+def unquoted_delimiters(text: Column) -> Column:
+    """How often each of the ``DELIMITERS`` occurs outside pairs of quotes."""
+    bare = F.regexp_replace(text, r'"[^"]*+"?+', "")
     return F.array(*(F.regexp_count(bare, F.lit(f"[{mark}]")) for mark in DELIMITERS.values()))
 
 

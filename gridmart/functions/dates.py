@@ -21,6 +21,7 @@ DAY_FIRST = "{day}/{month}/{year}"
 MONTH_FIRST = "{month}/{day}/{year}"
 PADDED_DAY_FIRST = r"(?=\d\d/\d\d/){day}/{month}/{year}"
 FEED_LAYOUTS = (ISO, YEAR_FIRST, DAY_FIRST)
+MONTH_FIRST_LAYOUTS = (ISO, YEAR_FIRST, MONTH_FIRST)
 
 _YEAR = r"(?!0000)\d{4}"
 _PLAIN_ISO = rf"\A{_YEAR}-\d\d-\d\d\z"

@@ -14,6 +14,7 @@ MAX_BROADCAST_ROWS = 200_000
 ROWS_PER_SALT = 10_000
 MAX_SALTS_PER_KEY = 20_000
 MAX_HOT_KEYS = 10_000
+FILTER_WORDS = 1 << 20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -86,18 +87,35 @@ def with_orphan_flag(
 def narrowed_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The ``stored`` rows that can match the batch, and perhaps more.
 
-    A small batch filters the table as it is scanned, so that merging it shuffles only its matches.
+    The table is filtered as it is scanned, so that a merge shuffles little more than its matches.
+    The filter is a Bloom filter of the batch's keys, held as the non-zero ones among
+    ``FILTER_WORDS`` words of 64 bits. That bounds its broadcast whatever the size of the batch.
     """
-    keys = batch.select(key)
-    if not _within_broadcast_limit(keys):
-        return stored
-    return stored.join(keys.distinct(), key, "left_semi")
+    key_hash = F.xxhash64(F.col(key).cast(stored.schema[key].dataType))
+    word = F.pmod(key_hash, F.lit(FILTER_WORDS)).alias("_word")
+    shifts = (F.shiftrightunsigned(key_hash, 40 + 6 * n).cast("int") % 64 for n in range(3))
+    ones = (F.call_function("shiftleft", F.lit(1).cast("bigint"), shift) for shift in shifts)
+    bits = reduce(lambda a, b: a.bitwiseOR(b), ones)
+    words = batch.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    marked = stored.select("*", word).join(F.broadcast(words), "_word")
+    return marked.where(F.col("_bits").bitwiseAND(bits) == bits).select(*stored.columns)
+
+
+def within_key_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The ``stored`` rows between the batch's lowest and highest key, which a scan can skip to."""
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(low, high))
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """The optimizer's estimate of the table's size; for stored files, their size."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _within_broadcast_limit(table: DataFrame) -> bool:
     """Compare the optimizer's size estimate with ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(table) <= limit
 
 
 def _hot_keys(facts: DataFrame, key_hash: Column) -> DataFrame:

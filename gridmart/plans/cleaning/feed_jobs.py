@@ -1,7 +1,8 @@
 """Cleaning of whole feeds: drop repeats, standardize values, add location keys, write CSV.
 
 The functions on frames take any feed that has a ``posicao`` column, and pass columns that they do
-not know through unchanged.
+not know through unchanged. Cleaned rows are stored once, and both the export and the result are
+read from there.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from gridmart.schema import (
 )
 from gridmart.sources.csv_export import read_export, write_export
 from gridmart.sources.tables import read_feed, read_feeds
-from gridmart.workspace import job_folder
+from gridmart.workspace import job_folder, materialize
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +59,7 @@ def transform_customers(customers: DataFrame, store: LocationStore, output_dir:
     """Rebuild the dimension from the customers, then clean, key and write them."""
     store.rebuild(places_of(customers))
     cleaned = clean_feed(customers, CUSTOMER_RULES)
-    keyed = store.with_keys(cleaned, customers)
+    keyed = materialize(store.with_keys(cleaned, customers))
     write_cleaned(store.with_padded_keys(keyed), CUSTOMERS.name, output_dir)
     return keyed
 
@@ -74,6 +75,7 @@ def transform_incidents(incidents: DataFrame, store: LocationStore, output_dir:
         cleaned = store.with_keys(cleaned, incidents)
     else:
         log.warning("There is no location dimension: incidents are written without keys")
+    cleaned = materialize(cleaned)
     write_cleaned(cleaned, INCIDENTS.name, output_dir)
     return cleaned
 
@@ -88,6 +90,7 @@ def transform_losses(losses: DataFrame, states: DataFrame | None, output_dir: st
         cleaned = lookup(cleaned, states, ["estado"], spread_by=[POSITION])
     else:
         log.warning("There is no location dimension: losses are written without keys")
+    cleaned = materialize(cleaned)
     write_cleaned(cleaned, LOSSES.name, output_dir)
     return cleaned
 
@@ -121,7 +124,7 @@ def clean_losses(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def clean_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop repeated meter readings, standardize their dates and write them."""
-    cleaned = clean_feed(read_feed(spark, data_dir, READINGS))
+    cleaned = materialize(clean_feed(read_feed(spark, data_dir, READINGS)))
     write_cleaned(cleaned, READINGS.name, job_folder(spark, output_dir))
     return cleaned
 

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridmart.functions.dates import is_date_column, standardize_date
+from gridmart.functions.dates import MONTH_FIRST_LAYOUTS, is_date_column, standardize_date
 from gridmart.operators.dedup import first_per_key
+from gridmart.operators.joins import lookup
 from gridmart.plans.feeds import CUSTOMER_RULES, PLACE_RULES
+from gridmart.plans.landing.inspection import date_orders
 from gridmart.schema import CLEANED_SUFFIX, CUSTOMERS, FILE_ID, INCIDENTS, LOSSES
-from gridmart.sources.csv_outputs import write_csv_outputs
+from gridmart.sources.csv_outputs import set_outputs_aside, write_csv_outputs
 from gridmart.sources.csv_scan import CsvScan, cells, feed_name, file_stem, landed_csv_files
 from gridmart.workspace import job_folder, materialize
 
 KEYED_FEEDS = (CUSTOMERS.name, INCIDENTS.name, LOSSES.name)
 STEPS = (CUSTOMERS.name, INCIDENTS.name, "others")
+# How a date such as 03/04/2023 is read. The last goes by the evidence in each file's column.
+DATE_ORDERS = ("day_first", "month_first", "detected")
 
 
 def step_of(feed: Column) -> Column:
@@ -37,8 +42,23 @@ def distinct_records(scan: CsvScan) -> DataFrame:
     return first_per_key(records, records.drop("record_no").columns, "record_no")
 
 
+def _with_month_first_columns(rows: DataFrame, scan: CsvScan, date_order: str) -> DataFrame:
+    """Add ``month_first``: the columns of the row's file whose dates start with the month."""
+    if date_order not in DATE_ORDERS:
+        raise ValueError(f"The date order must be one of {', '.join(DATE_ORDERS)}")
+    if date_order != "detected":
+        applies = F.lit(date_order == "month_first")
+        return rows.withColumn("month_first", F.when(applies, F.col("names")))
+    swapped = date_orders(scan).where(F.col("date_order") == "month_first").groupBy(FILE_ID)
+    columns = materialize(swapped.agg(F.collect_list("column_name").alias("month_first")))
+    return lookup(rows, columns, [FILE_ID], spread_by=["record_no"])
+
+
 def _clean_cell(value: Column, name: Column) -> Column:
-    cleaned = F.when(is_date_column(name), standardize_date(value))
+    date = F.when(
+        F.array_contains("month_first", name), standardize_date(value, MONTH_FIRST_LAYOUTS)
+    ).otherwise(standardize_date(value))
+    cleaned = F.when(is_date_column(name), date)
     for column, rule in CUSTOMER_RULES.items():
         applies = F.lit(column in PLACE_RULES) | (F.col("feed") == CUSTOMERS.name)
         cleaned = cleaned.when((name == column) & applies, rule(value))
@@ -47,12 +67,11 @@ def _clean_cell(value: Column, name: Column) -> Column:
 
 def _clean_records(records: DataFrame) -> DataFrame:
     # Only the date rule turns a value into null.
-    blanked = F.zip_with("values", "cleaned", lambda raw, clean: F.when(clean.isNull(), raw))
+    blanked = F.zip_with("raw_values", "values", lambda raw, clean: F.when(clean.isNull(), raw))
     return (
-        records.withColumn("cleaned", F.zip_with("values", "names", _clean_cell))
+        records.withColumnRenamed("values", "raw_values")
+        .withColumn("values", F.zip_with("raw_values", "names", _clean_cell))
         .withColumn("dates_blanked", F.size(F.array_compact(blanked)))
-        .withColumn("values", F.col("cleaned"))
-        .drop("cleaned")
     )
 
 
@@ -72,17 +91,34 @@ class CleanedFiles:
     records: DataFrame
 
     @classmethod
-    def of(cls, scan: CsvScan) -> CleanedFiles:
-        """Drop each file's repeated records, clean the others, and store both frames."""
-        feed = F.col("feed")
-        cleaned = _clean_records(distinct_records(scan)).withColumn("step", step_of(feed))
-        records = materialize(cleaned, "step")
+    def of(
+        cls, scan: CsvScan, date_order: str = "day_first", keep_raw: bool = False
+    ) -> CleanedFiles:
+        """Drop each file's repeated records, clean the others, and store both frames.
+
+        A file's details travel in the row of its header, so that it is parsed only once.
+        """
+        is_header, step = F.col("record_no") == 0, step_of(F.col("feed"))
+        rows = scan.records(with_header=True, with_failed=True).select(
+            FILE_ID,
+            feed_name().alias("feed"),
+            "names",
+            F.when(~is_header, F.col("values")).alias("values"),
+            F.when(is_header, F.struct("pasta", "nome", "n_records", "error")).alias("file"),
+            "record_no",
+        )
+        rows = first_per_key(rows, rows.drop("record_no").columns, "record_no")
+        rows = _clean_records(_with_month_first_columns(rows, scan, date_order))
+        rows = rows if keep_raw else rows.drop("raw_values", "month_first")
+        rows = rows.withColumn("step", F.when(is_header, "files").otherwise(step))
+        rows = materialize(rows, "step")
+        records = rows.where(F.col("step") != "files").drop("file")
         counts = records.groupBy(FILE_ID).agg(
             F.count("*").alias("rows_written"), F.sum("dates_blanked").alias("dates_blanked")
         )
-        files = _output_names(scan.files()).withColumn("feed", feed_name())
-        files = files.withColumn("step", step_of(feed)).join(counts, FILE_ID, "left")
-        return cls(materialize(files), records)
+        headers = rows.where(F.col("step") == "files")
+        files = headers.select(FILE_ID, "feed", "names", "file.*", step.alias("step"))
+        return cls(materialize(_output_names(files).join(counts, FILE_ID, "left")), records)
 
     def of_step(self, step: str) -> CleanedFiles:
         """The part that belongs to one of the ``STEPS``."""
@@ -90,9 +126,11 @@ class CleanedFiles:
         return CleanedFiles(self.files.where(belongs), self.records.where(belongs))
 
     def write(self, output_dir: str) -> None:
-        """Replace the output of each readable file."""
-        outputs = self.files.where(F.col("error").isNull()).withColumn("nome", F.col("output"))
-        write_csv_outputs(outputs, self.records, outputs_root(output_dir))
+        """Replace each readable file's output, and set a failed file's earlier one aside."""
+        outputs, root = self.files.withColumn("nome", F.col("output")), outputs_root(output_dir)
+        archive = f"{output_dir}/withdrawn/{uuid.uuid4().hex}"
+        set_outputs_aside(outputs.where(F.col("error").isNotNull()), root, archive)
+        write_csv_outputs(outputs.where(F.col("error").isNull()), self.records, root)
 
 
 def clean_other_feeds(
@@ -103,3 +141,24 @@ def clean_other_feeds(
     cleaned = CleanedFiles.of(CsvScan(files))
     cleaned.write(job_folder(spark, output_dir))
     return cells(cleaned.records)
+
+
+def clean_month_first_dates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Clean the landed files in each one's own date order, and show every date that was written.
+
+    ``differs`` marks the dates that the usual day-first reading would have swapped or blanked.
+    """
+    cleaned = CleanedFiles.of(CsvScan(landed_csv_files(spark, data_dir)), "detected", keep_raw=True)
+    cleaned.write(job_folder(spark, output_dir))
+    name, raw, date = F.col("column_name"), F.col("raw_value"), F.col("cleaned")
+    fields = F.inline(F.arrays_zip("names", "raw_values", "values"))
+    order = F.when(F.array_contains("month_first", name), "month_first").otherwise("day_first")
+    differs = ~date.eqNullSafe(standardize_date(raw))
+    return (
+        cleaned.records.select("*", fields.alias("column_name", "raw_value", "cleaned"))
+        .where(is_date_column(name))
+        .withColumns({"date_order": order, "differs": differs})
+        .select(FILE_ID, "record_no", name, raw, "date_order", date, "differs")
+    )

@@ -6,31 +6,32 @@ import logging
 import time
 import uuid
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridmart.concurrency import run_together
 from gridmart.functions.numbers import parse_integer
 from gridmart.functions.text import null_to_empty
 from gridmart.operators.joins import lookup, union_all
 from gridmart.plans.landing.file_cleaning import STEPS, CleanedFiles, outputs_root, step_of
 from gridmart.plans.locations.dimension import LocationStore
 from gridmart.schema import (
-    CLEANED_SUFFIX,
     CUSTOMERS,
     FILE_ID,
     INCIDENTS,
     LOCATION_KEYS,
-    LOCATION_TABLE,
     LOSSES,
     PLACE,
+    WHOLE_FILE_ID,
     Feed,
 )
 from gridmart.sources.committed import BatchedTable
 from gridmart.sources.csv_format import CLEANED_FORMAT
 from gridmart.sources.csv_outputs import read_csv_outputs
 from gridmart.sources.csv_scan import CsvScan, csv_files, feed_name, field, landed_csv_files
-from gridmart.sources.folders import read_files, read_folders
+from gridmart.sources.folders import read_folders
 from gridmart.workspace import job_folder
 
 log = logging.getLogger(__name__)
@@ -38,9 +39,23 @@ log = logging.getLogger(__name__)
 RUN_LOG_SCHEMA = (
     "id_arquivo bigint, feed string, status string, rows_read bigint, rows_written bigint, "
     "dates_blanked bigint, places_added bigint, error string, "
-    "pasta string, nome string, keyed boolean, run_id string, started_at timestamp, seconds double"
+    "pasta string, nome string, output string, keyed boolean, dimension_version int, "
+    "run_id string, started_at timestamp, seconds double"
 )
-RUN_DETAILS = ("pasta", "nome", "keyed", "run_id", "started_at", "seconds")
+RUN_OUTCOME = (
+    FILE_ID,
+    "feed",
+    "status",
+    "rows_read",
+    "rows_written",
+    "dates_blanked",
+    "places_added",
+    "error",
+)
+
+
+def _run_log(spark: SparkSession, output_dir: str) -> BatchedTable:
+    return BatchedTable(spark, f"{output_dir}/run_log", RUN_LOG_SCHEMA)
 
 
 def _has_columns(*names: str) -> Column:
@@ -68,13 +83,14 @@ class FolderRun:
     """One run over a frame of files, which can be stopped and taken up again by its ``run_id``.
 
     Customer files build the location dimension, incident files extend it, and loss files and all
-    others come last. Each of these steps handles all its files in the same Spark jobs. It commits
-    the dimension, then the outputs, then the files' entries in the run log; so a file that is in
-    the log is finished, and any other can safely be done again.
+    others come last. All files are handled in the same Spark jobs. The run commits the dimension,
+    then the outputs, then the files' entries in the run log; so a file that is in the log is
+    finished, and any other can safely be done again.
 
     Args:
         keep_keys: Let customers extend a stored dimension too, so earlier outputs stay valid.
         legacy_keys: As for ``LocationStore``.
+        date_order: One of the ``DATE_ORDERS``.
     """
 
     def __init__(
@@ -85,14 +101,16 @@ class FolderRun:
         *,
         keep_keys: bool = False,
         legacy_keys: bool = False,
+        date_order: str = "day_first",
     ):
         self.spark = files.sparkSession
         self.files = csv_files(files)
         self.output_dir = output_dir
         self.run_id = run_id or uuid.uuid4().hex
         self.keep_keys = keep_keys
+        self.date_order = date_order
         self.store = LocationStore(self.spark, output_dir, legacy_keys=legacy_keys)
-        self.run_log = BatchedTable(self.spark, f"{output_dir}/run_log", RUN_LOG_SCHEMA)
+        self.run_log = _run_log(self.spark, output_dir)
 
     def run(self, through: str = STEPS[-1]) -> DataFrame:
         """Do the unfinished files of the steps up to ``through``, and return the ``report``."""
@@ -103,19 +121,19 @@ class FolderRun:
         scan = CsvScan(due.join(self.report(), ["pasta", "nome"], "left_anti"))
         located = _has_columns(*PLACE)
         scan.fail_where((feed_name() == INCIDENTS.name) & ~located, "no cidade or no estado column")
-        cleaned = CleanedFiles.of(scan)
+        cleaned = CleanedFiles.of(scan, self.date_order)
         any_located = F.bool_or(F.col("error").isNull() & located)
         brings_places = dict(cleaned.files.groupBy("step").agg(any_located).collect())
-        for step in steps:
-            if step in brings_places:
-                batch = cleaned.of_step(step)
-                if brings_places[step]:
-                    self._merge_places(step, batch.records.where(located))
-                batch = self._keyed(step, batch)
-                batch.write(self.output_dir)
-                self._log_outcomes(batch.files, started_at)
-        if steps == STEPS and self.store.exists():
-            self.store.export()
+        if not (brings_places or self.report().isEmpty()):
+            return self.report()
+        for step in filter(brings_places.get, STEPS[:-1]):
+            self._merge_places(step, cleaned.of_step(step).records.where(located))
+        batches = [self._keyed(step, cleaned.of_step(step)) for step in steps]
+        files = union_all(batch.files for batch in batches)
+        keyed = CleanedFiles(files, union_all(batch.records for batch in batches))
+        exports = [self.store.export] if self.store.exists() else []
+        run_together(self.spark, [partial(keyed.write, self.output_dir), *exports])
+        self._log_outcomes(files, started_at)
         return self.report()
 
     def report(self) -> DataFrame:
@@ -129,7 +147,7 @@ class FolderRun:
         )
         if step == CUSTOMERS.name and self._may_renumber():
             self.store.rebuild(places)
-        elif step in (CUSTOMERS.name, INCIDENTS.name) and self.store.exists():
+        elif self.store.exists():
             self.store.extend(places)
 
     def _may_renumber(self) -> bool:
@@ -160,6 +178,7 @@ class FolderRun:
             **{name: F.when(ok, F.coalesce(name, F.lit(0))) for name in counts},
             "status": F.when(ok, "ok").otherwise("failed"),
             "keyed": ok & F.col("keyed"),
+            "dimension_version": F.lit(self.store.version()).cast("int"),
             "run_id": F.lit(self.run_id),
             "started_at": F.timestamp_seconds(F.lit(started_at)),
             "seconds": F.lit(time.time() - started_at),
@@ -172,14 +191,41 @@ class FolderRun:
         )
 
 
+class FinishedRun:
+    """What the latest run in an output folder vouches for.
+
+    Outputs of earlier runs can still lie there, with keys that a rebuild has since given to other
+    places. A folder without a run is an error, and so is a dimension that changed after the run.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str):
+        run_log = _run_log(spark, output_dir)
+        if not (batches := run_log.batches()):
+            raise FileNotFoundError(f"There is no finished run in {output_dir}")
+        last = run_log.read(only=[max(batches)]).select("run_id", "dimension_version").first()
+        run_id, version = last or (None, None)
+        if last and version != LocationStore(spark, output_dir).version():
+            raise RuntimeError(f"The dimension in {output_dir} has changed since run {run_id}")
+        self.output_dir, self.has_dimension = output_dir, version is not None
+        self.report = run_log.read().where(F.col("run_id") == run_id)
+
+    def outputs(self) -> DataFrame:
+        """The parts of the outputs that are marked ok, with their landed file's id and ``feed``."""
+        good = self.report.where(F.col("status") == "ok").select(
+            F.col(FILE_ID).alias(WHOLE_FILE_ID),
+            "pasta",
+            F.col("nome").alias("landed_as"),
+            F.col("output").alias("nome"),
+            "feed",
+        )
+        parts = read_csv_outputs(good.sparkSession, outputs_root(self.output_dir))
+        return parts.join(good, ["pasta", "nome"])
+
+
 def written_rows_per_place(spark: SparkSession, output_dir: str) -> DataFrame:
     """Each stored place with the rows of the written customer and incident files that carry it."""
-    pattern = rf"\A({CUSTOMERS.name}|{INCIDENTS.name})(?:_-?\d+)?{CLEANED_SUFFIX}\z"
-    outputs = (
-        read_csv_outputs(spark, outputs_root(output_dir))
-        .withColumn("feed", F.regexp_extract(feed_name(), pattern, 1))
-        .where(F.col("feed") != "")
-    )
+    outputs = FinishedRun(spark, output_dir).outputs()
+    outputs = outputs.where(F.col("feed").isin(CUSTOMERS.name, INCIDENTS.name))
     # A file cannot tell a null state from an empty one, but their keys differ.
     as_written = F.struct(*(null_to_empty(F.col(n)).alias(n) for n in PLACE), *LOCATION_KEYS)
     counts = (
@@ -198,15 +244,6 @@ def written_rows_per_place(spark: SparkSession, output_dir: str) -> DataFrame:
     return counted.fillna(0, ["customer_rows", "incident_rows"])
 
 
-def files_to_load(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The parts of a run's outputs and of its dimension export, named for the bulk load."""
-    export = LocationStore(spark, output_dir).export_path
-    dimension = read_files(spark, [export], lambda *_: ("", LOCATION_TABLE.file_name))
-    outputs = read_csv_outputs(spark, outputs_root(output_dir))
-    renamed = {FILE_ID: F.col(FILE_ID) + dimension.count(), "nome": F.lower("nome")}
-    return union_all([dimension, outputs.withColumns(renamed)])
-
-
 def transform_folders(
     spark: SparkSession, input_dirs: Sequence[str], output_dir: str, **options
 ) -> DataFrame:
@@ -219,7 +256,7 @@ def transform_folder(
 ) -> DataFrame:
     """Clean, key and write every landed CSV file, and report each one's outcome."""
     run = FolderRun(landed_csv_files(spark, data_dir), job_folder(spark, output_dir))
-    return run.run().drop(*RUN_DETAILS)
+    return run.run().select(*RUN_OUTCOME)
 
 
 def resume_folder_run(

@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from gridmart.functions import csv_text, dates
 from gridmart.functions.numbers import is_numeral, parse_integer
-from gridmart.functions.text import trim
-from gridmart.operators.numbering import number_rows
-from gridmart.schema import CUSTOMERS, FILE_ID, POSITION
+from gridmart.schema import CUSTOMERS, FILE_ID
 from gridmart.sources.committed import store_version
 from gridmart.sources.csv_scan import CsvScan, cells, csv_files, feed_name, field, landed_csv_files
 from gridmart.sources.tables import read_landed_files
@@ -59,17 +57,21 @@ def _column_values(scan: CsvScan) -> DataFrame:
     )
 
 
+def narrowest_type(value: Column) -> Column:
+    """As an aggregate, the first of the ``TYPES`` that holds all values; text if there are none."""
+    breadth = F.when(parse_integer(value).isNotNull(), 0).when(is_numeral(value), 1)
+    return F.get(F.lit(TYPES), F.coalesce(F.max(breadth.when(value.isNotNull(), 2)), F.lit(2)))
+
+
 def schemas(scan: CsvScan) -> DataFrame:
     """The narrowest type that holds all values of each column of each readable file."""
     value = F.col("value")
     column = [FILE_ID, "ordinal", "raw_name", "column_name"]
-    breadth = F.when(parse_integer(value).isNotNull(), 0).when(is_numeral(value), 1)
-    widest = F.coalesce(F.max(breadth.when(value.isNotNull(), 2)), F.lit(2))
     return (
         _column_values(scan)
         .groupBy(*column)
         .agg(
-            F.get(F.lit(TYPES), widest).alias("inferred_type"),
+            narrowest_type(value).alias("inferred_type"),
             F.count(value).alias("n_values"),
             (F.max("n_records") - F.count(value)).alias("n_nulls"),
         )
@@ -111,19 +113,6 @@ def date_orders(scan: CsvScan) -> DataFrame:
     )
 
 
-def typed_table(files: DataFrame) -> DataFrame:
-    """The readable files as one table, aligned by name, with inferred types and ``posicao``."""
-    scan = CsvScan(files)
-    breadth = F.when(F.col("n_values") > 0, F.array_position(F.lit(TYPES), F.col("inferred_type")))
-    kind = F.element_at(F.lit(TYPES), F.coalesce(F.max(breadth), F.lit(len(TYPES))).cast("int"))
-    columns = schemas(scan).groupBy("column_name").agg(kind, F.min(F.struct(FILE_ID, "ordinal")))
-    typed = [
-        (field(name) if kind == "string" else trim(field(name)).cast(kind)).alias(name)
-        for name, kind, _ in sorted(columns.collect(), key=lambda column: column[-1])
-    ]
-    return number_rows(scan.records(), [FILE_ID, "record_no"], POSITION).select(POSITION, *typed)
-
-
 def aligned_customers(scan: CsvScan) -> DataFrame:
     """The records of customer files under one set of columns, matched by standardized name."""
     return scan.records().select(

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from gridmart.operators.joins import join_null_safe, lookup, union_all
 from gridmart.plans.feeds import with_clean_places
 from gridmart.plans.locations.dimension import (
-    build_members,
     legacy_members,
     legacy_rows,
+    number_places,
     places_of,
 )
 from gridmart.plans.locations.states import lowest_state_keys
@@ -53,11 +53,10 @@ def unseen_places(legacy: DataFrame, customers: DataFrame, incidents: DataFrame)
     )
 
 
-def with_frozen_keys(legacy: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Key each incident by its place, or else by its state alone, and say which matched."""
+def frozen_keys_for(rows: DataFrame, legacy: DataFrame) -> DataFrame:
+    """Key each row by its clean place, or else by its state alone, and say which matched."""
     members = legacy_members(legacy).withColumn("matched", F.lit("pair"))
     states = lowest_state_keys(legacy_rows(legacy)).withColumnRenamed("id_estado", "state_key")
-    rows = with_clean_places(incidents.select(POSITION, INCIDENTS.id, *PLACE))
     keyed = lookup(rows, members, PLACE, spread_by=[POSITION])
     keyed = lookup(keyed, states, ["estado"], spread_by=[POSITION], key_source=rows)
     by_state = F.col("matched").isNull() & F.col("state_key").isNotNull()
@@ -74,7 +73,7 @@ def key_changes(legacy: DataFrame, customers: DataFrame) -> DataFrame:
     both_keys = F.struct("id_cidade", "id_estado")
     sides = [
         legacy_members(legacy).select(*PLACE, both_keys.alias("old")),
-        build_members(places_of(customers)).select(*PLACE, both_keys.alias("new")),
+        number_places(places_of(customers)).select(*PLACE, both_keys.alias("new")),
     ]
     old, new = F.max("old"), F.max("new")
     return (
@@ -105,9 +104,8 @@ def find_new_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_stored_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key the incidents against the legacy dimension without adding members."""
-    return with_frozen_keys(
-        read_legacy_locations(spark, data_dir), read_feed(spark, data_dir, INCIDENTS)
-    )
+    incidents = read_feed(spark, data_dir, INCIDENTS).select(POSITION, INCIDENTS.id, *PLACE)
+    return frozen_keys_for(with_clean_places(incidents), read_legacy_locations(spark, data_dir))
 
 
 def rebuild_key_map(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def legacy_members(legacy: DataFrame) -> DataFrame:
     return first_per_key(legacy_rows(legacy), PLACE, POSITION).drop(POSITION)
 
 
-def build_members(places: DataFrame, state_digits: int = keys.STATE_DIGITS) -> DataFrame:
+def number_places(places: DataFrame, state_digits: int | None = None) -> DataFrame:
     """Give distinct ``places`` alphabetical keys from 1. A name has one key in all its states."""
     issued = number_states(states_by(places, "estado"), 1, state_digits)
     # The states were just shown to be few, so each name's list is short and saves a join.
@@ -69,12 +69,14 @@ def build_members(places: DataFrame, state_digits: int = keys.STATE_DIGITS) -> D
     cities = number_rows(
         places.groupBy("cidade").agg(details.alias("details")), ["cidade"], "id_cidade"
     )
+    members = cities.select("cidade", F.inline("details"), "id_cidade")
+    return members.withColumn("id_estado", key_of_state(issued))
+
+
+def build_members(places: DataFrame, state_digits: int = keys.STATE_DIGITS) -> DataFrame:
+    """The ``number_places`` with their composite key, which limits the number of states."""
     composite = keys.composite_key(F.col("id_cidade"), F.col("id_estado"), state_digits)
-    return (
-        cities.select("cidade", F.inline("details"), "id_cidade")
-        .withColumn("id_estado", key_of_state(issued))
-        .withColumn("id_cidade_estado", composite)
-    )
+    return number_places(places, state_digits).withColumn("id_cidade_estado", composite)
 
 
 class LocationStore:
@@ -103,6 +105,10 @@ class LocationStore:
         """Whether any version is complete."""
         return bool(self.versions.committed())
 
+    def version(self) -> int | None:
+        """The number of the newest complete version, if any."""
+        return max(self.versions.committed(), default=None)
+
     def members(self, version: int | None = None) -> DataFrame:
         """One row per place in the given or the newest version; none if nothing is stored."""
         return self.versions.read(version).where(~F.col("retired")).drop("retired")
@@ -126,6 +132,13 @@ class LocationStore:
         live = firsts.select(POSITION, F.lit(False).alias("retired"))
         self.replace(rows.join(live, POSITION, "left").fillna(True, "retired"))
 
+    def repair(self) -> None:
+        """Store the newest version again, with each composite key formed from the two others."""
+        composite = keys.try_composite_key(
+            F.col("id_cidade"), F.col("id_estado"), self.state_digits
+        )
+        self.replace(self.versions.read().withColumn("id_cidade_estado", composite))
+
     def extend(self, places: DataFrame) -> int:
         """Add the unseen among distinct ``places`` by ``first_seen``, and return their number.
 

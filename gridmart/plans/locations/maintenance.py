@@ -90,11 +90,13 @@ def unpadded_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_dimension_keys(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Audit the legacy dimension's composite keys and store it, corrected, as a new version."""
+    """Audit the legacy dimension's composite keys, and store a corrected version of the dimension.
+
+    What is corrected is the output folder's newest version, so members added since then stay.
+    """
     store = LocationStore(spark, job_folder(spark, output_dir))
     rows = legacy_rows(read_legacy_locations(spark, data_dir))
     if not store.exists():
         store.adopt(rows)
-    audit = audit_composite_keys(rows)
-    store.adopt(audit.withColumnRenamed("new_key", "id_cidade_estado"))
-    return audit.drop(*PLACE)
+    store.repair()
+    return audit_composite_keys(rows).drop(*PLACE)

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.functions.constants import constant
-from gridmart.functions.keys import STATE_DIGITS
 from gridmart.plans.feeds import with_clean_places
 from gridmart.schema import POSITION
 
@@ -35,9 +34,9 @@ def states_by(rows: DataFrame, order: str) -> list[str]:
     return [row.estado for row in sorted(named, key=lambda row: row.first)]
 
 
-def number_states(states: Sequence[str], start: int, digits: int) -> dict[str, int]:
-    """Consecutive keys from ``start``, which must fit the digits."""
-    if states and start + len(states) > 10**digits:
+def number_states(states: Sequence[str], start: int, digits: int | None = None) -> dict[str, int]:
+    """Consecutive keys from ``start``. For a composite key, they must fit its ``digits``."""
+    if digits and states and start + len(states) > 10**digits:
         raise StateKeyOverflow(f"A state key does not fit {digits} digits")
     return {state: key for key, state in enumerate(states, start)}
 
@@ -69,5 +68,5 @@ def planned_state_keys(customers: DataFrame, incidents: DataFrame) -> DataFrame:
     """
     built = states_by(with_clean_places(customers.select("estado")), "estado")
     seen = states_by(with_clean_places(incidents.select(POSITION, "estado")), POSITION)
-    keys = number_states(list(dict.fromkeys(built + seen)), 1, STATE_DIGITS)
+    keys = number_states(list(dict.fromkeys(built + seen)), 1)
     return state_key_frame(customers.sparkSession, keys)

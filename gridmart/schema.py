@@ -23,6 +23,8 @@ from pyspark.sql.types import (
 POSITION = "posicao"
 DELIVERED = "entrega"
 FILE_ID = "id_arquivo"
+# In a frame of files that are parts of larger ones, the id of the file that each belongs to.
+WHOLE_FILE_ID = "id_inteiro"
 PLACE = ("cidade", "estado")
 LOCATION_KEYS = ("id_cidade", "id_estado", "id_cidade_estado")
 CLEANED_SUFFIX = "_tratado"

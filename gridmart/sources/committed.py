@@ -14,9 +14,11 @@ from collections.abc import Collection, Sequence
 from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridmart.operators.joins import union_all
+from gridmart.operators.columns import column_named
+from gridmart.operators.joins import narrowed_to, union_all, within_key_range
 from gridmart.sources import filesystem
 from gridmart.sources.tables import empty_frame
 
@@ -29,7 +31,7 @@ class _NumberedWrites:
 
     def committed(self) -> dict[int, str]:
         """The folders of the complete writes, by ascending number."""
-        folders = map(dirname, filesystem.glob(self.spark, f"{self.folder}/[0-9]*-*/_SUCCESS"))
+        folders = map(dirname, filesystem.glob(self.spark, self.folder, "[0-9]*-*/_SUCCESS"))
         return dict(sorted((int(basename(path).split("-")[0]), path) for path in folders))
 
     def next_number(self) -> int:
@@ -45,14 +47,15 @@ class _NumberedWrites:
         return f"{self.folder}/{number:06d}-{uuid.uuid4().hex[:12]}"
 
     def _save(self, rows: DataFrame, folder: str, *partition_by: str) -> None:
-        columns = dict.fromkeys([*self.schema.names, *partition_by])
+        columns = map(column_named, dict.fromkeys([*self.schema.names, *partition_by]))
         writer = rows.select(*columns).write.mode("append").partitionBy(*partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
 
     def _load(self, folders: Collection[str], **options: str) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).options(**options).parquet(*folders)
+        reader = self.spark.read.schema(self.schema).options(**options)
+        return reader.parquet(*map(filesystem.literal, folders))
 
 
 class VersionedTable(_NumberedWrites):
@@ -83,7 +86,7 @@ class BatchedTable(_NumberedWrites):
 
     def batches(self) -> dict[int, str]:
         """The folders that make up the table: the last replacement and all batches since."""
-        marks = filesystem.glob(self.spark, f"{self.folder}/*/{self._RESTART_MARK}")
+        marks = filesystem.glob(self.spark, self.folder, f"*/{self._RESTART_MARK}")
         replacing, committed = set(map(dirname, marks)), self.committed()
         first = max((number for number, path in committed.items() if path in replacing), default=0)
         return {number: path for number, path in committed.items() if number >= first}
@@ -110,6 +113,46 @@ class BatchedTable(_NumberedWrites):
             self._save(rows, folder)
 
 
+class UpsertedTable(BatchedTable):
+    """A table with one row per key, to which a batch adds only the rows that it changes.
+
+    Of a key's stored versions, the highest in ``order`` counts. Every ``compact_every`` batches,
+    one is written together with all rows that still count, and replaces the earlier ones.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        key: str,
+        order: Sequence[str],
+        compact_every: int = 100,
+    ):
+        super().__init__(spark, folder, schema)
+        self.key, self.order, self.compact_every = key, order, compact_every
+
+    def current(self, matching: DataFrame | None = None) -> DataFrame:
+        """The row that counts for each key, or at least for each key that ``matching`` has."""
+        versions = self.read()
+        if matching is not None and self.batches():
+            versions = within_key_range(versions, matching, self.key)
+            versions = narrowed_to(versions, matching, self.key)
+        return self._latest(versions)
+
+    def upsert(self, rows: DataFrame, batch: int) -> None:
+        """Add new versions of keys, unless ``batch`` was added before."""
+        if len(self.batches()) < self.compact_every:
+            self.append(rows.sortWithinPartitions(self.key), batch)
+        else:
+            versions = self.read().unionByName(rows.select(*self.schema.names))
+            self.replace(self._latest(versions).orderBy(self.key), batch)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        row = F.max(F.struct(*dict.fromkeys([*self.order, *self.schema.names]))).alias("row")
+        return versions.groupBy(self.key).agg(row).select("row.*").select(*self.schema.names)
+
+
 class PartitionedTable(_NumberedWrites):
     """A table of which each write replaces some partitions and leaves the others unwritten.
 
@@ -129,7 +172,7 @@ class PartitionedTable(_NumberedWrites):
             return {}
         newest = committed[max(committed)]
         kept = json.loads(filesystem.read_text(self.spark, f"{newest}/{self._KEPT_LIST}"))
-        written = filesystem.glob(self.spark, f"{newest}/{self.column}=*")
+        written = filesystem.glob(self.spark, newest, f"{self.column}=*")
         return kept | {basename(path).partition("=")[2]: basename(newest) for path in written}
 
     def read(self, only: Collection[str] | None = None) -> DataFrame:

@@ -28,7 +28,7 @@ def write_export(frame: DataFrame, path: str) -> None:
 
     A folder that holds anything but an earlier export is left alone.
     """
-    names = map(basename, filesystem.glob(frame.sparkSession, f"{path}/*"))
+    names = map(basename, filesystem.glob(frame.sparkSession, path, "*"))
     if not all(name.startswith(("part-", "_", ".")) for name in names):
         raise FileExistsError(f"{path} holds files that are not part of an export")
     frame.write.mode("overwrite").options(**DIALECT).csv(path)
@@ -36,4 +36,5 @@ def write_export(frame: DataFrame, path: str) -> None:
 
 def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read an export back; a record that does not fit ``schema`` fails the job."""
-    return spark.read.options(**DIALECT).csv(path, schema, multiLine=True, mode="FAILFAST")
+    reader = spark.read.options(**DIALECT)
+    return reader.csv(filesystem.literal(path), schema, multiLine=True, mode="FAILFAST")

@@ -37,13 +37,13 @@ class CsvFormat:
             return utf8
         return F.when(is_utf8, utf8).otherwise(F.decode(content, csv_text.LATIN1))
 
-    def with_delimiter(self, files: DataFrame, text: Column) -> DataFrame:
-        """Add the fixed ``delimiter``, or else the one that the header of each text suggests."""
+    def with_delimiter(self, files: DataFrame, counts: Column) -> DataFrame:
+        """Add the fixed ``delimiter``, or else the one that its header's ``counts`` suggest."""
         if self.delimiter:
             return files.withColumn("delimiter", F.lit(self.delimiter))
         marks = F.lit(list(csv_text.DELIMITERS.values()))
         return (
-            files.withColumn("_counts", csv_text.delimiter_counts(text))
+            files.withColumn("_counts", counts)
             .withColumn("delimiter", F.get(marks, csv_text.delimiter_index(F.col("_counts"))))
             .drop("_counts")
         )

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.functions.csv_text import join_fields
+from gridmart.functions.text import percent_decode
 from gridmart.operators.joins import lookup
 from gridmart.schema import FILE_ID
-from gridmart.sources.folders import read_files
+from gridmart.sources import filesystem
+from gridmart.sources.folders import named, path_level, read_files
 
+# How a large output is spread over tasks. Readers take all its parts as one file.
 RECORDS_PER_PART = 100_000
+RECORDS_PER_TASK = 2_000_000
+
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_csv_outputs(outputs: DataFrame, records: DataFrame, root: str) -> None:
@@ -24,7 +28,9 @@ def write_csv_outputs(outputs: DataFrame, records: DataFrame, root: str) -> None
         outputs: One row per file: its id, ``pasta``, ``nome``, header ``names`` and ``n_records``.
         records: The file id, ``record_no`` up to ``n_records``, and the ``values`` to write.
     """
-    n_tasks = int(outputs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_records = outputs.agg(F.sum("n_records")).first()[0] or 0
+    n_partitions = int(outputs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(n_partitions, n_records // RECORDS_PER_TASK)
     # A large file is cut into consecutive ranges for consecutive tasks. Addressing tasks directly
     # keeps two ranges of one file apart, so each part file gets exactly one header.
     n_parts = F.least(F.floor(F.col("n_records") / RECORDS_PER_PART) + 1, F.lit(n_tasks))
@@ -58,9 +64,20 @@ def write_csv_outputs(outputs: DataFrame, records: DataFrame, root: str) -> None
 
 def read_csv_outputs(spark: SparkSession, root: str) -> DataFrame:
     """Each part that ``write_csv_outputs`` wrote, as a file with its output's folder and name."""
+    return named(read_files(spark, [root], depth=3), _partition_value(3), _partition_value(2))
+
+
+def set_outputs_aside(outputs: DataFrame, root: str, archive: str) -> None:
+    """Move those of the outputs, given by ``pasta`` and ``nome``, that exist into ``archive``."""
+    spark = outputs.sparkSession
+    if not filesystem.exists(spark, root) or outputs.isEmpty():
+        return
+    names = {"pasta": _partition_value(3), "nome": _partition_value(2)}
+    parts = read_files(spark, [root], depth=3).withColumns(names).join(outputs, list(names), "semi")
+    for folder, name in parts.select(path_level(3), path_level(2)).distinct().toLocalIterator():
+        filesystem.move_into(spark, f"{root}/{folder}/{name}", f"{archive}/{folder}")
 
-    def output_of(_: str, part: str) -> tuple[str, str]:
-        folder, name = (unquote(level.partition("=")[2]) for level in part.split("/")[:2])
-        return folder, name
 
-    return read_files(spark, [root], output_of)
+def _partition_value(level: int) -> Column:
+    value = percent_decode(F.substring_index(path_level(level), "=", -1))
+    return F.when(value != _EMPTY_PARTITION, value).otherwise("")

@@ -14,6 +14,7 @@ from gridmart.sources.csv_splits import SPLIT_PATH, records_of_large_files
 from gridmart.sources.tables import read_landed_files
 from gridmart.workspace import materialize
 
+HIDDEN_NAME = "a name that starts with '_' or '.' cannot be read"
 NO_HEADER = "no header"
 UNCLOSED_QUOTE = "unclosed quote"
 REPEATED_NAME = "two columns have the same name"
@@ -82,13 +83,23 @@ class CsvScan:
     def lines(self) -> DataFrame:
         """Each record of every file, readable or not, as a ``line``; the header is record_no 0.
 
-        An empty file gives one row in which both are null.
+        An empty file gives one row in which both are null. A record whose quote is never closed
+        has no end, and is represented by the line on which it starts.
         """
-        return self._exploded(F.posexplode_outer("_lines"))
+        line, is_last = F.col("line"), F.col("record_no") == F.col("n_records")
+        unclosed = is_last & csv_text.ends_inside_quotes(line, F.col("delimiter"))
+        lines = self._exploded(F.posexplode_outer("_lines"))
+        first_line = F.substring_index(line, "\n", 1)
+        return lines.withColumn("line", F.when(unclosed, first_line).otherwise(line))
 
-    def records(self, with_header: bool = False) -> DataFrame:
-        """Each record of the readable files as ``values``, one for each of the ``names``."""
-        lines = self._exploded(F.posexplode(F.when(F.col("error").isNull(), F.col("_lines"))))
+    def records(self, with_header: bool = False, with_failed: bool = False) -> DataFrame:
+        """Each record of the readable files as ``values``, one for each of the ``names``.
+
+        ``with_failed`` gives the other files a header too, so that one pass has a row for each.
+        """
+        stand_in = F.when(F.lit(with_failed) & (F.col("_first") == 0), F.array(F.lit("")))
+        readable = F.when(F.col("error").isNull(), F.col("_lines"))
+        lines = self._exploded(F.posexplode(readable.otherwise(stand_in)))
         fields = csv_text.split_fields(F.col("line"), F.col("delimiter"))
         nulls = self.format.null_tokens
         values = F.zip_with(fields, "names", lambda value, _: F.when(~value.isin(*nulls), value))
@@ -134,15 +145,16 @@ def _whole_files(files: DataFrame, csv_format: CsvFormat) -> DataFrame:
         "_too_wide": csv_text.has_record_wider_than(text, delimiter, F.array_size("raw_names")),
         "_first": F.lit(0),
     }
-    files = files.withColumn("is_utf8", csv_text.is_utf8(content))
+    files = files.withColumns({"is_utf8": csv_text.is_utf8(content), "_hidden": content.isNull()})
     files = files.withColumn("_text", csv_format.decode(content, F.col("is_utf8")))
     return (
-        csv_format.with_delimiter(files, text)
+        csv_format.with_delimiter(files, csv_text.delimiter_counts(text))
         .withColumn("_lines", csv_text.split_records(text, delimiter, csv_format.skip_empty_lines))
         .withColumn("raw_names", csv_text.split_fields(F.get(lines, 0), delimiter))
         .withColumns(details)
-        .drop("conteudo", "_text")
         .transform(_judged, csv_format)
+        .withColumn("error", F.when(F.col("_hidden"), HIDDEN_NAME).otherwise(F.col("error")))
+        .drop("conteudo", "_text", "_hidden")
     )
 
 

@@ -7,7 +7,6 @@ One summary per split then settles which was right, and where its record numbers
 
 from __future__ import annotations
 
-import re
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,9 +16,10 @@ from gridmart.functions import csv_text
 from gridmart.operators.joins import lookup
 from gridmart.schema import FILE_ID
 from gridmart.sources.csv_format import CsvFormat
+from gridmart.sources.filesystem import literal
 from gridmart.workspace import materialize
 
-# In a frame of files, the URI of one whose ``conteudo`` holds only its first bytes.
+# In a frame of files, the URI of one that is too large to have its bytes in ``conteudo``.
 SPLIT_PATH = "split_path"
 
 # Spark's splits are cut further, to at most 2^16 lines, so that they spread evenly over the tasks.
@@ -40,7 +40,7 @@ def records_of_large_files(files: DataFrame, csv_format: CsvFormat) -> DataFrame
         .withColumn("record_no", F.col("records_before") + F.col("state.n_records") - 1)
         .withColumn("line", F.when(ends_inside, text).otherwise(_without_cr(text)))
         .where(inside | ~F.col("is_skipped"))
-        # A quote that is never closed would gather the rest of the file into one record.
+        # As in a small file, a record whose quote is never closed ends with its first line.
         .where(~(inside & F.col("record_no").eqNullSafe(F.col("unclosed_record"))))
     )
     record = [FILE_ID, "is_utf8", "delimiter", "record_no"]
@@ -59,19 +59,45 @@ def _actual() -> Column:
 
 
 def _physical_lines(files: DataFrame, csv_format: CsvFormat) -> DataFrame:
-    """Each line with its split and its order there. Only the files' paths are collected."""
-    files = csv_format.with_delimiter(files, F.decode("conteudo", csv_text.LATIN1))
-    dialects = materialize(files.select(FILE_ID, SPLIT_PATH, "delimiter"))
-    paths = [unquote(row[SPLIT_PATH]) for row in dialects.collect()]
-    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
-    lines = files.sparkSession.read.text(literal_paths, lineSep="\n").select(
+    """Each line with its split, its order there and the delimiter of its file."""
+    addresses = materialize(files.select(FILE_ID, SPLIT_PATH))
+    # A scan is planned from a list of paths. Nothing else about the files is fetched.
+    paths = [literal(unquote(uri)) for uri in addresses.agg(F.collect_list(SPLIT_PATH)).first()[0]]
+    lines = files.sparkSession.read.text(paths, lineSep="\n").select(
         F.col("_metadata.file_path").alias(SPLIT_PATH),
         F.col("_metadata.file_block_start").alias("offset"),
         F.monotonically_increasing_id().alias("seq"),
         "value",
     )
     lines = lines.withColumn("split", F.struct("offset", F.shiftright("seq", LINES_PER_SPLIT_BITS)))
-    return lookup(lines, dialects, [SPLIT_PATH], spread_by=["split"], table_rows=len(paths))
+    lines = lookup(lines, addresses, [SPLIT_PATH], spread_by=["split"], table_rows=len(paths))
+    if csv_format.delimiter:
+        return lines.withColumn("delimiter", F.lit(csv_format.delimiter))
+    delimiters = csv_format.with_delimiter(_header_counts(lines), F.col("counts")).drop("counts")
+    return _with_file_details(lines, delimiters).fillna(",", "delimiter")
+
+
+def _with_file_details(lines: DataFrame, details: DataFrame) -> DataFrame:
+    return lookup(lines, materialize(details), [FILE_ID], spread_by=["split"])
+
+
+def _header_counts(lines: DataFrame) -> DataFrame:
+    """The ``counts`` of each delimiter outside quotes in the whole first record of each file.
+
+    If the first non-empty line leaves a quote open, the record runs on to the next line that has
+    an odd number of quotes.
+    """
+    value, place = F.col("value"), F.struct("offset", "seq")
+    is_odd = F.regexp_count(value, F.lit('"')) % 2 == 1
+    starts = lines.where(~value.isin("", "\r")).groupBy(FILE_ID)
+    starts = starts.agg(F.min(place).alias("first"), F.min_by(is_odd, place).alias("runs_on"))
+    lines, later = _with_file_details(lines, starts), F.col("runs_on") & (place > F.col("first"))
+    ends = lines.where(later & is_odd).groupBy(FILE_ID).agg(F.min(place).alias("last"))
+    continues = later & F.coalesce(place <= F.col("last"), F.lit(True))
+    counts = csv_text.unquoted_delimiters(F.concat(F.when(later, '"').otherwise(""), value))
+    totals = F.array(*(F.sum(counts[n]) for n in range(len(csv_text.DELIMITERS))))
+    header = _with_file_details(lines, ends).where((place == F.col("first")) | continues)
+    return header.groupBy(FILE_ID).agg(totals.alias("counts"))
 
 
 def _chained(steps: DataFrame, in_order: WindowSpec) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -24,12 +25,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match the pattern, sorted."""
-    system, location = _resolve(spark, pattern)
+def literal(path: str) -> str:
+    """The path for a Spark reader, which would take a name like ``out[2024]`` for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below the folder that match the pattern, sorted."""
+    system, location = _resolve(spark, f"{literal(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def listed_by(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file in the listing that Spark holds for a scan, empty files included."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+
+
 def move_into(spark: SparkSession, path: str, folder: str) -> None:
     """Move a file or a folder into another folder, which is created if absent."""
     system, source = _resolve(spark, path)
@@ -55,10 +69,3 @@ def read_text(spark: SparkSession, path: str) -> str:
     system, location = _resolve(spark, path)
     with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-
-
-def head(spark: SparkSession, path: str, n_bytes: int) -> bytes:
-    """The first bytes of a file."""
-    system, location = _resolve(spark, path)
-    with closing(system.open(location)) as stream:
-        return bytes(stream.readNBytes(n_bytes))

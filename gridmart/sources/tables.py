@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridmart.schema import Feed
+from gridmart.sources.filesystem import literal
 
 FILE_SCHEMA = "id_arquivo bigint, pasta string, nome string, conteudo binary"
 LEGACY_LOCATION_SCHEMA = (
@@ -16,7 +17,7 @@ LEGACY_LOCATION_SCHEMA = (
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType | str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(schema).parquet(f"{literal(data_dir)}/{name}.parquet")
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -39,6 +40,11 @@ def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "arquivos_recebidos", f"{FILE_SCHEMA}, entrega date")
 
 
+def read_checked_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw files of the landing folders whose senders have checked their ids and values."""
+    return _read(spark, data_dir, "arquivos_conferidos", FILE_SCHEMA)
+
+
 def read_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned files that regional offices hand over for loading, one per row."""
     return _read(spark, data_dir, "arquivos_carga", FILE_SCHEMA)

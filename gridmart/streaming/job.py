@@ -10,13 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gridmart.functions.constants import constant
 from gridmart.functions.keys import zero_pad
+from gridmart.operators.joins import estimated_bytes
 from gridmart.schema import POSITION
 from gridmart.sources import filesystem
 from gridmart.sources.committed import BatchedTable
 from gridmart.workspace import job_folder
 
-BACKFILL_BATCHES = 3
+MIN_BACKFILL_BATCHES, MAX_BACKFILL_BATCHES = 3, 1000
+BACKFILL_BYTES_PER_CORE = 64 * 2**20
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -61,25 +64,30 @@ class StreamJob(ABC):
             return writer.start()
 
     def backfill(
-        self, table: DataFrame, order: str = POSITION, batches: int = BACKFILL_BATCHES
+        self, table: DataFrame, order: str = POSITION, batch_bytes: int | None = None
     ) -> DataFrame:
         """Stream a stored table through the job's inbox in ``order``, and return the ``result``.
 
         The table is cut into batches once, and the stream is started anew from its saved progress
         for each, as a scheduled job is. A backfill that stopped carries on when it is called again.
+        A batch holds about ``batch_bytes`` of the stored table, by default a task's worth per core.
         """
         inbox = f"{self.folder}/inbox"
         staged = BatchedTable(self.spark, f"{self.folder}/backfill", table.schema)
         if not staged.committed():
+            cores = self.spark.sparkContext.defaultParallelism
+            batch_bytes = batch_bytes or cores * BACKFILL_BYTES_PER_CORE
+            batches = min(estimated_bytes(table) // batch_bytes, MAX_BACKFILL_BATCHES)
+            batches = max(batches, MIN_BACKFILL_BATCHES)
             numbered = table.withColumn("batch", _range_number(table, order, batches))
             staged.append(numbered, subfolders=["batch"])
         (folder,) = staged.committed().values()
         reader = self.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
         if filesystem.exists(self.spark, inbox):
-            self.start(reader.parquet(inbox)).awaitTermination()
-        for batch in filesystem.glob(self.spark, f"{folder}/batch=*"):
+            self.start(reader.parquet(filesystem.literal(inbox))).awaitTermination()
+        for batch in filesystem.glob(self.spark, folder, "batch=*"):
             filesystem.move_into(self.spark, batch, inbox)
-            self.start(reader.parquet(inbox)).awaitTermination()
+            self.start(reader.parquet(filesystem.literal(inbox))).awaitTermination()
         return self.result()
 
 
@@ -90,10 +98,10 @@ def advance_state(rows: DataFrame) -> None:
 
 def _range_number(table: DataFrame, order: str, count: int) -> Column:
     """In which of ``count`` ranges of about equal size a row's non-null ``order`` lies."""
-    fractions = [step / count for step in range(1, count + 1)]
-    (bounds,) = table.agg(F.percentile_approx(order, fractions, 100)).first()
-    passed = [(F.col(order) > bound).cast("int") for bound in bounds or ()]
-    return zero_pad(sum(passed, F.lit(0)), len(str(count)))
+    fractions = [step / count for step in range(1, count)]
+    (bounds,) = table.agg(F.percentile_approx(order, fractions, 30 * count)).first()
+    passed = F.filter(constant(bounds or [], "array<bigint>"), lambda bound: F.col(order) > bound)
+    return zero_pad(F.size(passed), len(str(count)))
 
 
 @contextmanager

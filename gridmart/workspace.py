@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridmart.sources.filesystem import literal
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -51,4 +53,4 @@ def materialize(frame: DataFrame, *partition_by: str, compression: str | None =
     scratch = f"{shared_root(spark)}/gridmart-scratch/{spark.sparkContext.applicationId}"
     folder = f"{scratch}/{uuid.uuid4().hex}"
     frame.write.partitionBy(*partition_by).parquet(folder, compression=compression)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return spark.read.schema(frame.schema).parquet(literal(folder))

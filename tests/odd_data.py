@@ -8,11 +8,12 @@ from __future__ import annotations
 import csv
 import io
 from datetime import date, timedelta
+from itertools import product
 from random import Random
 
 import pyarrow.parquet as pq
 
-from gridmart.schema import CUSTOMERS, FEEDS, INCIDENTS, LOSSES, READINGS, STAR
+from gridmart.schema import CUSTOMERS, FEEDS, INCIDENTS, LOCATION_KEYS, LOSSES, READINGS, STAR
 from gridmart.sources.tables import FILE_SCHEMA, LEGACY_LOCATION_SCHEMA
 from tests.support import arrow_table
 
@@ -105,6 +106,26 @@ def _landed_files(random: Random) -> list[tuple]:
     return [(n * 3 - 9, *file, date(2024, 1 + n % 3, 9)) for n, file in enumerate(files)]
 
 
+def _checked_files(random: Random) -> list[tuple]:
+    """Landed files that mostly satisfy the warehouse, with columns in any order."""
+    files = [("extra", "dim_localidade.csv", b"cidade\nItu"), ("extra", "clientes.csv", b"")]
+    for number, table in product(range(12), (table for table in STAR if not table.serial)):
+        columns = [name for name in table.types if name not in LOCATION_KEYS] + ["nota"]
+        columns = random.sample(columns, len(columns) - (random.random() < 0.3))
+        pools = {"estado": STATES[2:], "cidade": CITIES[:9]}
+        records = [
+            [
+                random.choice(pools[c]) if c in pools else _load_value(random, c, table)
+                for c in columns
+            ]
+            for _ in range(random.randrange(4))
+        ]
+        text = _csv(random, [map(str.upper, columns), *records, *records[:1]], random.choice(",;|"))
+        files.append((f"remessa {number}", f"{table.name.title()}.csv", text.encode()))
+    random.shuffle(files)
+    return [(n - 3, *file, date(2024, 1, 9)) for n, file in enumerate(files)]
+
+
 def _load_value(random: Random, column: str, table) -> str:
     is_bad = random.random() < 0.015
     if column.startswith("id_"):
@@ -152,6 +173,7 @@ def write_data_folder(folder, seed: int = 1, empty: bool = False) -> str:
         "dim_localidade_anterior": (legacy, LEGACY_LOCATION_SCHEMA),
         "arquivos_recebidos": (_landed_files(random), f"{FILE_SCHEMA}, entrega date"),
         "arquivos_carga": (_load_files(random), FILE_SCHEMA),
+        "arquivos_conferidos": (_checked_files(random), f"{FILE_SCHEMA}, entrega date"),
     }
     for name, (rows, schema) in tables.items():
         pq.write_table(arrow_table([] if empty else rows, schema), f"{folder}/{name}.parquet")

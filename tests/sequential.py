@@ -14,7 +14,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pyarrow.parquet as pq
 from pyspark.sql.types import DateType, DecimalType, LongType
 
-from gridmart.schema import CUSTOMERS, STAR
+from gridmart.schema import CUSTOMERS, LOCATION_KEYS, STAR
 
 DELIMITERS = {",": "comma", ";": "semicolon", "\t": "tab", "|": "pipe"}
 NULLS = ("", "NA", "N/A", "NULL", "NaN")
@@ -143,8 +143,8 @@ def _rows(data_dir, table):
     return sorted(tuple(row.values()) for row in rows)
 
 
-def landed(data_dir):
-    rows = _rows(data_dir, "arquivos_recebidos")
+def landed(data_dir, table="arquivos_recebidos"):
+    rows = _rows(data_dir, table)
     return [LandedFile(*row) for row in rows if re.fullmatch(r"(?i)[^/]*\.csv", row[2])]
 
 
@@ -167,14 +167,37 @@ def detect_csv_dialects(data_dir):
         yield file.id, encoding, has_bom, DELIMITERS[mark], width, len(content)
 
 
+def _type_of(values):
+    if values and all(map(is_numeral, values)):
+        return "double" if None in map(integer, values) else "bigint"
+    return "string"
+
+
+def ingest_typed_feeds(data_dir):
+    files, values = readable(data_dir), defaultdict(lambda: defaultdict(list))
+    for file in files:
+        for name in file.names:
+            values[file.feed][name] += file.values(name)
+    types = {
+        feed: {name: _type_of(v) for name, v in found.items()} for feed, found in values.items()
+    }
+    readers = {"bigint": int, "double": float, "string": str}
+    for file in files:
+        for number, record in enumerate(file.records, 1):
+            for name, kind in types[file.feed].items():
+                text = dict(zip(file.names, record)).get(name)
+                typed = (
+                    read(text) if text and kind == own else None for own, read in readers.items()
+                )
+                yield file.feed, file.id, number, name, kind, *typed
+
+
 def infer_csv_schemas(data_dir):
     for file in readable(data_dir):
         for ordinal, (raw_name, name) in enumerate(zip(file.header, file.names), 1):
-            values, kind = file.values(name), "string"
-            if values and all(map(is_numeral, values)):
-                kind = "double" if None in map(integer, values) else "bigint"
+            values = file.values(name)
             n_nulls = len(file.records) - len(values)
-            yield file.id, ordinal, raw_name, name, kind, len(values), n_nulls
+            yield file.id, ordinal, raw_name, name, _type_of(values), len(values), n_nulls
 
 
 def detect_date_order(data_dir):
@@ -191,6 +214,17 @@ def detect_date_order(data_dir):
             yield file.id, name, *counts, order, min(days, default=None), max(days, default=None)
 
 
+def clean_month_first_dates(data_dir):
+    orders = {row[:2]: row[-3] for row in detect_date_order(data_dir)}
+    for file in readable(data_dir):
+        for number, record in file.distinct().items():
+            for name in filter(is_date_column, file.names):
+                raw, order = record[name], orders[file.id, name]
+                found = day(raw, (*YEAR_FIRST, "%m/%d/%Y")) if order == "month_first" else day(raw)
+                cleaned = found and found.strftime("%d/%m/%Y")
+                yield file.id, number, name, raw, order, cleaned, found != day(raw)
+
+
 def union_customer_files(data_dir):
     for file in readable(data_dir):
         for number, record in enumerate(file.records if file.feed == "clientes" else [], 1):
@@ -240,6 +274,26 @@ def is_written(file):
     return file.readable and (file.located or file.feed != "ocorrencias_tecnicas")
 
 
+def output(file, members):
+    """The header and records of a file's cleaned output."""
+    states = {state: keys[1] for (_, state), (keys, _) in members.items()}
+    added = ()
+    if file.feed in ("clientes", "ocorrencias_tecnicas") and file.located:
+        added = LOCATION_KEYS
+    elif file.feed == "perdas_energia" and "estado" in file.names:
+        added = ("id_estado",)
+    kept = [name for name in file.names if name not in added]
+    widths = (3, 2, 5) if file.feed == "clientes" else (1, 1, 1)
+    records = []
+    for record in file.cleaned().values():
+        keys = [states.get(record["estado"])] if added else []
+        if added == LOCATION_KEYS:
+            keys, _ = members[record["cidade"], record["estado"]]
+        texts = ["" if key is None else str(key).zfill(width) for key, width in zip(keys, widths)]
+        records.append([record[name] or "" for name in kept] + texts)
+    return [*kept, *added], records
+
+
 def folder_report(data_dir):
     """The report without its free-text error."""
     files = landed(data_dir)
@@ -284,8 +338,12 @@ def _judge(content, table, taken, customers):
     records = parse_csv(content.decode()) if is_utf8(content) else None
     if records is None or any(len(record) != len(table.types) for record in records[1:]):
         return "bad_format", []
+    return _judge_records(records[1:], table, taken, customers)
+
+
+def _judge_records(records, table, taken, customers):
     try:
-        rows = [dict(zip(table.types, map(_typed, r, table.types.values()))) for r in records[1:]]
+        rows = [dict(zip(table.types, map(_typed, r, table.types.values()))) for r in records]
     except ValueError:
         return "bad_value", []
     keys = {tuple(row[name] for name in table.key) for row in rows}
@@ -311,6 +369,50 @@ def warehouse(data_dir):
     return verdicts, stored
 
 
+def warehouse_to_database(data_dir):
+    _, stored = warehouse(data_dir)
+    shown = ["id_cliente", "nome_", "cidade", "estado", "tipo_", "data_", "consumo|tempo|perda_t"]
+    shown += ["perda_n", *(f"{key}$" for key in LOCATION_KEYS)]
+    for table in STAR:
+        for row in stored[table.name]:
+            values = dict(zip(table.types, row[-len(table.types) :]))
+            cells = (next((values[n] for n in values if re.match(at, n)), None) for at in shown)
+            yield table.name, row[0 if table.serial else 1], *cells
+
+
+def _load_totals(rows, table):
+    def present(*names):
+        return [row[name] for row in rows for name in names if row.get(name) is not None]
+
+    def of_type(wanted):
+        return present(*(name for name, kind in table.types.items() if isinstance(kind, wanted)))
+
+    keys = present("id_cidade_estado" if "cidade" in table.types else "id_estado")
+    sums = (sum(values) if values else None for values in (keys, of_type(DecimalType)))
+    return len(rows), len(set(present("estado"))), *sums, max(of_type(DateType), default=None)
+
+
+def landing_to_warehouse(data_dir):
+    files, taken = landed(data_dir, "arquivos_conferidos"), defaultdict(set)
+    members = folder_dimension(files)
+    for table in STAR:
+        loads = {}
+        if table.serial:
+            rows = ((*place, *keys) for place, (keys, _) in members.items())
+            loads[None] = [["" if value is None else str(value) for value in row] for row in rows]
+        for file in files:
+            if file.feed == table.name and is_written(file) and not table.serial:
+                header, records = output(file, members)
+                by_name = (dict(zip(header, record)) for record in records)
+                loads[file.id] = [[row.get(name, "") for name in table.types] for row in by_name]
+        for file_id, records in loads.items():
+            verdict, rows = _judge_records(records, table, taken[table.name], taken["clientes"])
+            yield file_id, table.name, verdict, *_load_totals(rows, table)
+        files = [file for file in files if file.id not in loads]
+    for file in files:
+        yield file.id, file.feed, "no_table" if is_written(file) else "failed", 0, 0, *[None] * 3
+
+
 def check_location_keys(data_dir):
     _, stored = warehouse(data_dir)
     members = {row[2:4]: row[4:] for row in stored["dim_localidade"]}

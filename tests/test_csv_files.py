@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridmart.plans.cleaning.feed_jobs import clean_feed
-from gridmart.plans.landing.inspection import scan_files, typed_table
+from gridmart.plans.landing.inspection import scan_files
+from gridmart.plans.landing.typed_feeds import ingest_files, typed_table
 from gridmart.plans.warehouse.record_checks import LOAD_FORMAT
 from gridmart.sources import csv_outputs, csv_scan, folders
 from gridmart.sources.csv_export import read_export, write_export
@@ -92,9 +93,11 @@ def test_real_folders_are_read_like_a_table_of_files(spark, tmp_path, folder):
             "a/in/100% ação+.CSV": "v\n2",
             "a/in/old/z.csv": "v\n3",
             "a/in/notes.txt": "v\n4",
+            "c/in/_extra.csv": "v\n5",
+            "c/in/.x.CSV": "v\n6",
         },
     )
-    paths = [f"{tmp_path}/{name}/in" for name in ("b x", "missing", "a")]
+    paths = [f"{tmp_path}/{name}/in" for name in ("b x", "missing", "a", "c")]
     files = read_folders(spark, paths, missing_ok=True)
 
     assert_rows(
@@ -104,11 +107,20 @@ def test_real_folders_are_read_like_a_table_of_files(spark, tmp_path, folder):
             (2, "a/in", "100% ação+.CSV"),
             (3, "a/in", "notes.txt"),
             (4, "a/in", "vazio.csv"),
+            (5, "c/in", ".x.CSV"),
+            (6, "c/in", "_extra.csv"),
         ],
     )
     assert_rows(scan_files(files, folder), [(1, 1, "v", "1"), (2, 1, "v", "2")])
     failed = spark.read.parquet(f"{folder}/failed_files/*")
-    assert_rows(failed, [(4, "a/in", "vazio.csv", csv_scan.NO_HEADER)])
+    assert_rows(
+        failed,
+        [
+            (4, "a/in", "vazio.csv", csv_scan.NO_HEADER),
+            (5, "c/in", ".x.CSV", csv_scan.HIDDEN_NAME),
+            (6, "c/in", "_extra.csv", csv_scan.HIDDEN_NAME),
+        ],
+    )
     assert read_folders(spark, [f"{tmp_path}/missing"], missing_ok=True).isEmpty()
 
 
@@ -118,6 +130,8 @@ def test_large_files_read_in_splits_like_small_ones(spark, tmp_path, monkeypatch
     tall = '"' + "long\n" * 40 + '"'
     fields = ["1", "", "é", '5" x', '"a,b"', '"\n"', '"x\r\n\r\n""y"",\n"', tall]
     contents = {"blank.csv": "\n" * 99, "small.csv": "a\n1"}
+    contents["wide.csv"] = "\r\n" + "a" * 17_000 + ";b;c\n1,5;2;3"
+    contents["tall.csv"] = 'a,"b,\n,"",\n' + ",\n" * 99 + '"|c|d\n1,2,3,4,"5\n"'
     for number in range(12):
         records = [",".join(random.choices(fields, k=random.randint(1, 3))) for _ in range(12)]
         ending = ["", "\n", '\n1,"cut\nhere\n', "\n1,2,3,4"][number % 4]
@@ -128,14 +142,14 @@ def test_large_files_read_in_splits_like_small_ones(spark, tmp_path, monkeypatch
     def read():
         scan = CsvScan(read_folders(spark, [str(tmp_path)]), csv_format)
         files = scan.files().select("nome", "is_utf8", "names", "n_records", "error")
-        return files, scan.records().select("nome", "record_no", "values")
+        lines = scan.lines().select("nome", "record_no", "line")
+        return files, lines, scan.records().select("nome", "record_no", "values")
 
-    files, records = (whole.collect() for whole in read())
+    wholes = [whole.collect() for whole in read()]
     monkeypatch.setattr(folders, "MAX_WHOLE_FILE_BYTES", 10)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
-        split_files, split_records = read()
-        assert_rows(split_files, files)
-        assert_rows(split_records, records)
+        for split, whole in zip(read(), wholes):
+            assert_rows(split, whole)
 
 
 def test_a_large_output_is_written_in_ordered_parts_with_a_header_each(spark, folder, monkeypatch):
@@ -169,6 +183,16 @@ def test_files_become_a_typed_feed_that_can_be_cleaned(spark):
     assert_rows(clean_feed(table), [(1, 7, 1.0, "02/01/2024", ""), (3, None, 2.5, None, "ITU")])
 
 
+def test_typed_feeds_keep_columns_of_any_name(spark, folder):
+    files = [("a", "T [1]%.csv", "id_arquivo,,a.`b\n+7,x, 1.\n"), ("a", "cut.csv", '"')]
+
+    (table,) = ingest_files(file_frame(spark, files), folder).values()
+
+    assert table.columns[2:] == ["id_arquivo", "unnamed column", "a.`b"]
+    assert_rows(table, [(1, 1, 7, "x", 1.0)])
+    assert_rows(spark.read.parquet(f"{folder}/failed_files/*").select("nome"), [("cut.csv",)])
+
+
 def test_an_export_replaces_the_earlier_one_and_reads_back_unchanged(spark, folder):
     texts = [" a ", 'q"q', "a,b", "a\nb", "a\r\nb", "\r", "\\", 'a\\"', "#x", "NA", "é", None]
     rows = list(enumerate(texts))

@@ -47,9 +47,10 @@ def output(folder, stem):
 @pytest.mark.parametrize("owner, method", [(CleanedFiles, "write"), (FolderRun, "_log_outcomes")])
 def test_a_run_that_dies_among_the_incidents_can_be_taken_up(spark, folder, owner, method):
     files = file_frame(spark, [("in", *file) for file in LANDING.items()])
-    with stop_at_call(owner, method, 2):
-        FolderRun(files, folder, "nightly").run()
+    FolderRun(files, folder, "nightly").run(through="clientes")
     customer_parts = set(output(folder, "Clientes").iterdir())
+    with stop_at_call(owner, method, 1):
+        FolderRun(files, folder, "nightly").run()
 
     report = FolderRun(files, folder, "nightly").run()
 
@@ -87,6 +88,15 @@ def test_without_customer_places_facts_are_written_unkeyed(spark, folder):
     assert read_parts(output(folder, "perdas_energia"))[1] == [["7", "01/03/2024", "BA", "1", "2"]]
 
 
+def test_a_run_can_read_all_dates_month_first(spark, folder):
+    files = file_frame(spark, [("in", "a.csv", "n,data\n1,03/04/2023\n2,25/04/2023\n3,2023-4-3")])
+    FolderRun(files, folder, date_order="month_first").run()
+
+    assert read_parts(output(folder, "a"))[1] == [
+        ["1", "04/03/2023"], ["2", ""], ["3", "03/04/2023"]
+    ]
+
+
 def test_files_with_one_stem_get_separate_outputs(spark, folder):
     FolderRun(file_frame(spark, [("in", "a.csv", "x\n1"), ("in", "a.CSV", "y\n2")]), folder).run()
 

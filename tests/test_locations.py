@@ -3,9 +3,9 @@
 import pytest
 
 from gridmart.plans.cleaning import feed_jobs
-from gridmart.plans.locations import maintenance
+from gridmart.plans.locations import comparison, maintenance
 from gridmart.plans.locations.dimension import LocationStore, legacy_rows
-from gridmart.plans.locations.states import StateKeyOverflow
+from gridmart.plans.locations.states import StateKeyOverflow, planned_state_keys
 from gridmart.schema import CUSTOMERS, INCIDENTS, LOCATION_KEYS, LOSSES, PLACE
 from gridmart.sources.tables import LEGACY_LOCATION_SCHEMA
 from tests.support import assert_rows, frame, raw_feed, read_parts
@@ -138,3 +138,22 @@ def test_without_a_dimension_facts_are_written_unkeyed(spark, feeds, folder):
     assert read_parts(f"{folder}/ocorrencias_tecnicas_tratado")[0] == INCIDENTS.columns
     assert read_parts(f"{folder}/perdas_energia_tratado")[0] == LOSSES.columns
     assert not store.exists()
+
+
+def test_a_repair_keeps_the_members_that_were_added_since(spark, odd_dir, folder):
+    extended = maintenance.extend_location_dimension(spark, odd_dir, folder)
+    assert not extended.where("is_new").isEmpty()
+    maintenance.repair_dimension_keys(spark, odd_dir, folder)
+
+    members, kept = LocationStore(spark, folder).members(), (*PLACE, "id_cidade", "id_estado")
+    assert_rows(members.select(*kept), extended.select(*kept).collect())
+    assert members.where("id_cidade_estado != id_cidade * 100 + id_estado").isEmpty()
+
+
+def test_the_number_of_states_is_free_where_no_composite_key_is_formed(spark):
+    customers = raw_feed(spark, CUSTOMERS, [(n, "", "", f"{n:03d}", "", "") for n in range(1, 121)])
+    expected = [(f"{n:03d}", n) for n in range(1, 121)]
+
+    assert_rows(planned_state_keys(customers, raw_feed(spark, INCIDENTS, [])), expected)
+    changes = comparison.key_changes(frame(spark, [], LEGACY_LOCATION_SCHEMA), customers)
+    assert_rows(changes.select("estado", "new_id_estado"), expected)

@@ -5,20 +5,21 @@ from datetime import date, timedelta
 from functools import cache
 from itertools import combinations, groupby, pairwise
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from gridmart.operators import similarity
+from gridmart.operators import components, similarity
 from gridmart.operators.admission import admit_in_order
 from gridmart.operators.columns import normalize_headers, standardize_date_columns
 from gridmart.operators.components import with_components
 from gridmart.operators.dedup import first_per_key, last_per_key
 from gridmart.operators.history import change_history, lookup_as_of
-from gridmart.operators.joins import lookup, with_orphan_flag
+from gridmart.operators.joins import lookup, narrowed_to, with_orphan_flag
 from gridmart.operators.numbering import number_rows
 from gridmart.operators.quantiles import exact_percentiles
-from tests.support import AS_IF_LARGE, assert_rows, frame, settings
+from tests.support import AS_IF_LARGE, assert_rows, frame, physical_plan, settings
 
 START = date(2024, 1, 1)
 
@@ -101,11 +102,10 @@ def test_exact_copies_are_spread_too_when_their_parent_is_checked(spark):
     assert sum(orphans) == 800_000 and max(orphans) < 300_000
 
 
-@pytest.mark.parametrize("max_sequential", [0, 15, 1000])
-def test_claimants_are_admitted_as_if_one_by_one(spark, max_sequential):
+def test_claimants_are_admitted_as_if_one_by_one_in_few_passes(spark):
     random = Random(2)
     wanted = {claimant: set(random.sample(range(60), 3)) for claimant in range(25)}
-    wanted |= {100 + link: {100 + link, 101 + link} for link in range(5)}
+    wanted |= {100 + link: {100 + link, 101 + link} for link in range(1000)}
     taken, expected = set(), []
     for claimant, keys in wanted.items():
         if not keys & taken:
@@ -114,7 +114,20 @@ def test_claimants_are_admitted_as_if_one_by_one(spark, max_sequential):
     pairs = [(key, claimant) for claimant, keys in wanted.items() for key in keys]
 
     claims = frame(spark, pairs, "key bigint, claimant bigint")
-    assert_rows(admit_in_order(claims, max_sequential), expected)
+    with patch.object(components, "_small_star", wraps=components._small_star) as passes:
+        assert_rows(admit_in_order(claims), expected)
+    assert passes.call_count <= 11
+
+
+@pytest.mark.parametrize("step", [1_000_000, 7])
+def test_a_batch_of_any_size_filters_a_stored_table_before_it_is_shuffled(spark, step):
+    stored, batch = spark.range(1_000_000), spark.range(0, 1_000_000, step).selectExpr("int(id)")
+    with settings(spark, AS_IF_LARGE):
+        narrowed = narrowed_to(stored, batch, "id")
+        assert narrowed.where(f"id % {step} = 0").count() == batch.count()
+        assert narrowed.count() <= 1.01 * batch.count()
+        plan = physical_plan(narrowed)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(id" not in plan
 
 
 def test_components_follow_long_chains_and_stars(spark):
