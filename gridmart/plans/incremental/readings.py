@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.functions.dates import year_month
-from gridmart.operators.joins import narrowed_to
+from gridmart.operators.joins import narrowed_to, within_key_range
 from gridmart.plans.deliveries import yearly_deliveries
 from gridmart.plans.feeds import current_rows
 from gridmart.schema import POSITION, READINGS
@@ -29,15 +29,16 @@ class MonthlyReadings:
         self.table = PartitionedTable(spark, folder, SCHEMA, "ano_mes")
         self.quarantine = BatchedTable(spark, f"{folder}_quarantine", READINGS.schema)
 
-    def merge(self, delivery: DataFrame, batch: int) -> list[str]:
-        """Merge the raw delivery with the number ``batch``; return the months it rewrote.
+    def merge(self, delivery: DataFrame) -> list[str]:
+        """Merge a raw delivery, and return the months that it rewrote.
 
         A row replaces the stored one only if its position is higher, so deliveries can be merged
         in any order and any number of times.
         """
-        self.quarantine.append(delivery.where(F.col(READINGS.id).isNull()), batch)
+        self._set_aside(delivery.where(F.col(READINGS.id).isNull()))
         month = F.coalesce(year_month(F.col(READINGS.date)), F.lit(UNDATED))
-        stored = narrowed_to(self.table.read(), delivery, READINGS.id).select(
+        stored = within_key_range(self.table.read(), delivery, READINGS.id)
+        stored = narrowed_to(stored, delivery, READINGS.id).select(
             READINGS.id, F.col(POSITION).alias("old_position"), F.col("ano_mes").alias("old_month")
         )
         changes = checkpoint(
@@ -55,12 +56,17 @@ class MonthlyReadings:
             self.table.replace(touched, kept.unionByName(changes.drop("old_month")))
         return touched
 
+    def _set_aside(self, rows: DataFrame) -> None:
+        """Quarantine the rows whose position is not there yet."""
+        known = narrowed_to(self.quarantine.read().select(POSITION), rows, POSITION)
+        self.quarantine.append(rows.distinct().join(known, POSITION, "left_anti"))
+
 
 def merge_reading_corrections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the readings one delivery year at a time, rewriting only the months each touches."""
     readings = MonthlyReadings(spark, job_folder(spark, output_dir))
-    for year, delivery in yearly_deliveries(read_feed(spark, data_dir, READINGS)):
-        readings.merge(delivery, batch=year)
+    for _, delivery in yearly_deliveries(read_feed(spark, data_dir, READINGS)):
+        readings.merge(delivery)
     return readings.table.read()

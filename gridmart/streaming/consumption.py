@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from gridmart.functions.dates import month_label, month_number
 from gridmart.functions.numbers import total
-from gridmart.operators.dedup import last_per_key
-from gridmart.operators.joins import narrowed_to, union_all
 from gridmart.plans.feeds import current_rows, customer_labels, typed_rows, with_customer
 from gridmart.schema import CUSTOMERS, DELIVERED, ENERGY_TOTAL, POSITION, READINGS
-from gridmart.sources.committed import BatchedTable, VersionedTable
+from gridmart.sources.committed import UpsertedTable, VersionedTable
 from gridmart.sources.tables import read_feed, read_feeds
 from gridmart.streaming.job import StreamJob
-from gridmart.workspace import materialize
+from gridmart.workspace import checkpoint, materialize
 
 _BOOKING = "struct<estado: string, month: int, kwh: decimal(15,2)>"
-LEDGER_SCHEMA = f"id_medicao bigint, posicao bigint, booked {_BOOKING}, withdrawn {_BOOKING}"
+LEDGER_SCHEMA = (
+    f"id_medicao bigint, posicao bigint, batch bigint, booked {_BOOKING}, withdrawn {_BOOKING}"
+)
 TOTALS_SCHEMA = "estado string, month int, n_readings bigint, total_kwh decimal(25,2)"
 LATEST_SCHEMA = (
     "id_cliente bigint, posicao bigint, id_medicao bigint, data_medicao date, "
@@ -38,21 +38,25 @@ def _movement(booking: str, sign: int) -> Column:
 class MonthlyConsumption(StreamJob):
     """Keeps totals per state and month, taking back what a correction replaces.
 
-    An append-only ledger holds where each version of a reading was booked and what it withdrew.
-    A batch writes only its own entries, and the totals move by exactly those.
+    A ledger holds where each reading is booked and what its last correction withdrew. A batch
+    looks up only its own ids, writes only its own entries, and moves the totals by exactly those.
     """
 
     def __init__(self, customers: DataFrame, folder: str | None = None):
         super().__init__(customers.sparkSession, folder)
         self.states = materialize(customer_labels(customers, "estado"))
-        self.ledger = BatchedTable(self.spark, f"{self.folder}/ledger", LEDGER_SCHEMA)
+        self.ledger = UpsertedTable(
+            self.spark, f"{self.folder}/ledger", LEDGER_SCHEMA, READINGS.id, [POSITION]
+        )
         self.totals = VersionedTable(self.spark, f"{self.folder}/totals", TOTALS_SCHEMA)
 
     def write_batch(self, rows: DataFrame, number: int) -> None:
-        self.ledger.append(self._entries(rows), number)
+        entries = self._entries(rows).withColumn("batch", F.lit(number).cast("bigint"))
+        self.ledger.upsert(entries, number)
         movements = F.array(_movement("booked", 1), _movement("withdrawn", -1))
         totals = (
             self.ledger.read(only=[number])
+            .where(F.col("batch") == number)
             .select(F.inline(movements))
             .dropna(subset="month")
             .unionByName(self.totals.read())
@@ -72,8 +76,7 @@ class MonthlyConsumption(StreamJob):
             F.col("consumo_kwh").alias("kwh"),
         )
         arrived = with_customer(current_rows(rows, READINGS), self.states, rows)
-        versions = narrowed_to(self.ledger.read(), rows, READINGS.id)
-        standing = last_per_key(versions, [READINGS.id], POSITION).select(
+        standing = self.ledger.current(matching=rows).select(
             READINGS.id, F.col(POSITION).alias("old_position"), F.col("booked").alias("withdrawn")
         )
         return (
@@ -90,14 +93,17 @@ class MonthlyConsumption(StreamJob):
 class LatestReadings(StreamJob):
     """Keeps each customer's reading with the latest date, and among those the highest position.
 
-    A reading without a date, or dated after its own delivery, is ignored.
+    A reading without a date, or dated after its own delivery, is ignored. A batch writes only the
+    customers for whom it has a newer reading.
     """
 
     _BY_RECENCY = (READINGS.date, POSITION, READINGS.id, "consumo_kwh")
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.latest = VersionedTable(spark, f"{self.folder}/latest", LATEST_SCHEMA)
+        self.latest = UpsertedTable(
+            spark, f"{self.folder}/latest", LATEST_SCHEMA, CUSTOMERS.id, self._BY_RECENCY
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         typed = typed_rows(stream.dropna(subset=CUSTOMERS.id), READINGS)
@@ -105,21 +111,26 @@ class LatestReadings(StreamJob):
         return typed.select(CUSTOMERS.id, plausible.alias("reading"))
 
     def write_batch(self, rows: DataFrame, number: int) -> None:
-        reading = F.struct(*self._BY_RECENCY).alias("reading")
-        candidates = union_all([self.latest.read().select(CUSTOMERS.id, reading), rows])
-        latest = candidates.groupBy(CUSTOMERS.id).agg(F.max("reading").alias("reading")).dropna()
-        self.latest.write(latest.select(CUSTOMERS.id, "reading.*"), number)
+        newest = checkpoint(rows.groupBy(CUSTOMERS.id).agg(F.max("reading").alias("new")).dropna())
+        old = F.struct(*self._BY_RECENCY).alias("old")
+        stored = self.latest.current(matching=newest).select(CUSTOMERS.id, old)
+        changed = newest.join(stored, CUSTOMERS.id, "left").where("old IS NULL OR new > old")
+        self.latest.upsert(changed.select(CUSTOMERS.id, "new.*"), number)
 
     def result(self) -> DataFrame:
-        return self.latest.read()
+        return self.latest.current()
 
 
-def stream_monthly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_consumption(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the readings into monthly totals per state that follow every correction."""
     readings, customers = read_feeds(spark, data_dir, READINGS, CUSTOMERS)
-    return MonthlyConsumption(customers).backfill(readings)
+    return MonthlyConsumption(customers, output_dir).backfill(readings)
 
 
-def stream_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_reading(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the readings into a table of each customer's most recent one."""
-    return LatestReadings(spark).backfill(read_feed(spark, data_dir, READINGS))
+    return LatestReadings(spark, output_dir).backfill(read_feed(spark, data_dir, READINGS))

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gridmart.functions.dates import year_month
 from gridmart.plans.landing.file_cleaning import distinct_records
 from gridmart.schema import DELIVERED, FILE_ID
 from gridmart.sources.committed import BatchedTable
 from gridmart.sources.csv_scan import CsvScan, csv_files, feed_name, spread
+from gridmart.sources.filesystem import literal
+from gridmart.sources.folders import contents, files_without_rows, named, path_level
 from gridmart.sources.tables import read_landed_files
 from gridmart.streaming.job import StreamJob
+from gridmart.workspace import checkpoint
 
 RECORDS_SCHEMA = "feed string, id_arquivo bigint, record_no bigint, fields map<string, string>"
 ARRIVALS_SCHEMA = (
@@ -20,21 +24,6 @@ ARRIVALS_SCHEMA = (
 )
 
 
-def watch_folders(spark: SparkSession, root: str) -> DataFrame:
-    """A stream of the non-empty files that appear in the landing folders below ``root``."""
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    levels = F.split("path", "/")
-    # By default Spark ignores a file that was copied in with a week-old modification time.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.load(f"{root}/*", "binaryFile", schema).select(
-        F.xxhash64("path").alias(FILE_ID),
-        F.element_at(levels, -2).alias("pasta"),
-        F.element_at(levels, -1).alias("nome"),
-        F.col("content").alias("conteudo"),
-        F.to_date("modificationTime").alias(DELIVERED),
-    )
-
-
 class FileArrivals(StreamJob):
     """Appends each file's distinct ``records`` to its feed's folder and logs the ``arrivals``."""
 
@@ -74,6 +63,37 @@ class FileArrivals(StreamJob):
         )
 
 
-def stream_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+class WatchedFolders(FileArrivals):
+    """``FileArrivals`` for the real landing folders below ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, folder: str | None = None):
+        super().__init__(spark, folder)
+        self.root = root
+
+    def watch(self, **trigger) -> StreamingQuery:
+        """Take in the files that appear. Large ones are read in parallel splits."""
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        # By default Spark ignores a file that was copied in with a week-old modification time.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        found = reader.load(f"{literal(self.root)}/*", "binaryFile", schema)
+        files = _landed(contents(found, "modificationTime"), F.to_date("modificationTime"))
+        return self.start(files.drop("modificationTime"), **trigger)
+
+    def write_batch(self, rows: DataFrame, number: int) -> None:
+        """The stream has no row for an empty or hidden file, so each batch looks for new ones."""
+        unread = _landed(files_without_rows(self.spark, self.root, depth=2), F.current_date())
+        unread = checkpoint(csv_files(unread).join(self.arrivals.read(), FILE_ID, "left_anti"))
+        super().write_batch(rows.unionByName(unread, allowMissingColumns=True), number)
+
+
+def _landed(files: DataFrame, day: Column) -> DataFrame:
+    identified = files.withColumns({FILE_ID: F.xxhash64("path"), DELIVERED: day})
+    return named(identified, path_level(2), path_level(1))
+
+
+def stream_file_arrivals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the landed files, take each in once, and tally them per feed and month."""
-    return FileArrivals(spark).backfill(read_landed_files(spark, data_dir), order=FILE_ID)
+    files = read_landed_files(spark, data_dir)
+    return FileArrivals(spark, output_dir).backfill(files, order=FILE_ID)

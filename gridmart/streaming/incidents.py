@@ -84,13 +84,18 @@ class IncidentWindows(StreamJob):
         return self.windows.read()
 
 
-def stream_incident_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_incident_keys(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the incidents through the legacy dimension, which grows with their unseen places."""
-    job = KeyIncidents(spark)
-    job.store.adopt(legacy_rows(read_legacy_locations(spark, data_dir)))
+    job = KeyIncidents(spark, output_dir)
+    if not job.store.exists():
+        job.store.adopt(legacy_rows(read_legacy_locations(spark, data_dir)))
     return job.backfill(read_feed(spark, data_dir, INCIDENTS))
 
 
-def stream_incident_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_incident_windows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the incident reports into seven-day sliding counts per state."""
-    return IncidentWindows(spark).backfill(read_feed(spark, data_dir, INCIDENTS))
+    return IncidentWindows(spark, output_dir).backfill(read_feed(spark, data_dir, INCIDENTS))

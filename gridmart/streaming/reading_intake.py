@@ -103,12 +103,16 @@ class ValidateReadings(StreamJob):
         )
 
 
-def stream_clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_readings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the readings and emit each distinct one once, with its date standardized."""
-    return CleanReadings(spark).backfill(read_feed(spark, data_dir, READINGS))
+    return CleanReadings(spark, output_dir).backfill(read_feed(spark, data_dir, READINGS))
 
 
-def stream_validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_validate_readings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the readings past the warehouse's types and foreign key, and tally the verdicts."""
     readings, customers = read_feeds(spark, data_dir, READINGS, CUSTOMERS)
-    return ValidateReadings(customers).backfill(readings)
+    return ValidateReadings(customers, output_dir).backfill(readings)

@@ -18,7 +18,7 @@ MERGED = [(10, 5, "2024-02"), (11, 2, "2024-02"), (12, 3, "2024-03"), (13, 6, "u
 
 def merge(readings, batch):
     rows = [(at, key, 1, day, "1", None, DELIVERY_DAY) for at, key, day in DELIVERIES[batch]]
-    return readings.merge(frame(readings.table.spark, rows, READINGS.schema), batch)
+    return readings.merge(frame(readings.table.spark, rows, READINGS.schema))
 
 
 def assert_merged(readings):
@@ -50,6 +50,14 @@ def test_a_stopped_batch_can_be_run_again_in_either_order(spark, folder, first,
     assert_merged(readings)
 
 
+def test_a_second_delivery_in_a_year_reaches_the_quarantine(spark, folder):
+    readings, rows = MonthlyReadings(spark, folder), [(None, n, None, None, None) for n in (1, 2)]
+    for delivered in (rows[:1], rows):
+        readings.merge(raw_feed(spark, READINGS, delivered))
+
+    assert_rows(readings.quarantine.read().select("posicao"), [(1,), (2,)])
+
+
 def test_a_delivered_customer_replaces_the_stored_one_whole(spark, folder):
     def customers(*rows):
         whole = [(key, name, None, None, kind, None) for key, name, kind in rows]

@@ -11,10 +11,19 @@ from pyspark.sql import functions as F
 from gridmart.equivalent_sql import sql_of
 from gridmart.plans.locations.dimension import legacy_rows
 from gridmart.schema import CUSTOMERS, DELIVERED, INCIDENTS, POSITION, READINGS
+from gridmart.sources import folders
 from gridmart.sources.committed import _NumberedWrites
 from gridmart.sources.tables import read_feed, read_legacy_locations
 from gridmart.streaming import consumption, files, incidents, reading_intake
-from tests.support import assert_matches_sql, assert_rows, stop_at_call, write_files
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    assert_rows,
+    raw_feed,
+    settings,
+    stop_at_call,
+    write_files,
+)
 
 # Each stream with its feed, the job whose SQL it must match, and the tables it writes per batch.
 STREAMS = {
@@ -67,18 +76,51 @@ def test_a_backfill_that_stopped_carries_on(spark, odd_dir, folder):
     assert list(job.windows.committed()) == [0, 1, 2]
 
 
-def test_watched_folders_give_each_file_once_however_old_it_is(spark, tmp_path, folder):
-    job, landing = files.FileArrivals(spark, folder), tmp_path / "landing"
+def test_a_stream_job_carries_on_in_its_output_folder(spark, odd_dir, folder):
+    job = incidents.stream_incident_keys
+    with stop_at_call(incidents.KeyIncidents, "write_batch", 3):
+        job(spark, odd_dir, folder)
+
+    assert_matches_sql(job(spark, odd_dir, folder), odd_dir, sql_of(job))
+    assert list(incidents.KeyIncidents(spark, folder).keyed.committed()) == [0, 1, 2]
+
+
+def test_a_batch_reads_and_writes_only_its_own_keys_until_the_tables_are_compacted(spark, folder):
+    rows = [(n, n, "2024-01-05", "1", None) for n in range(500)]
+    rows = raw_feed(spark, READINGS, rows + [(n, n, "2024-02-05", "2", None) for n in (7, 8)])
+    latest = consumption.LatestReadings(spark, folder)
+    monthly = consumption.MonthlyConsumption(raw_feed(spark, CUSTOMERS, []), folder)
+    for job, table in ((latest, latest.latest), (monthly, monthly.ledger)):
+        table.compact_every = 2
+        with settings(spark, AS_IF_LARGE):
+            job.write_batch(job.transform(rows.where("posicao <= 500")), 0)
+            job.write_batch(job.transform(rows.where("posicao IN (1, 501)")), 1)
+            assert table.read(only=[1]).count() == 1
+            assert table.current(matching=rows.where("posicao IN (1, 500)")).count() == 2
+            for _ in range(2):
+                job.write_batch(job.transform(rows.where("posicao = 502")), 2)
+        assert list(table.batches()) == [2] and table.read().count() == 500
+
+    assert_rows(monthly.result(), [(None, "2024-01", 498, 498), (None, "2024-02", 2, 4)])
+    assert_rows(latest.result().where("consumo_kwh = 2").select("id_cliente"), [(7,), (8,)])
 
-    def take_in():
-        job.start(files.watch_folders(spark, str(landing))).awaitTermination()
+
+def test_watched_folders_give_each_file_once_whatever_its_age_or_size(
+    spark, tmp_path, folder, monkeypatch
+):
+    monkeypatch.setattr(folders, "MAX_WHOLE_FILE_BYTES", 10)
+    landing = tmp_path / "landing"
+    job = files.WatchedFolders(spark, str(landing), folder)
 
     write_files(landing, {"a/Postos.csv": "Cidade\nItu\nItu", "a/x.txt": "x"})
-    take_in()
+    job.watch().awaitTermination()
     write_files(landing, {"b/postos.csv": 'c\n"cut'})
     os.utime(landing / "b/postos.csv", (1e9, 1e9))
-    take_in()
-    take_in()
+    job.watch().awaitTermination()
+    write_files(landing, {"b/vazio.csv": ""})
+    for _ in range(2):
+        job.watch().awaitTermination()
 
-    assert_rows(job.result().drop("ano_mes"), [("postos", 1, 0, 2, 1), ("postos", 0, 1, 0, 0)])
+    tally = [("postos", 1, 0, 2, 1), ("postos", 0, 1, 0, 0), ("vazio", 0, 1, 0, 0)]
+    assert_rows(job.result().drop("ano_mes"), tally)
     assert_rows(job.feed_records("postos").select("fields"), [({"cidade": "Itu"},)])
