@@ -9,7 +9,7 @@ from gridmart.jobs import takes_output_dir
 from gridmart.session import build_session
 from gridmart.workspace import checkpoint
 from tests.odd_data import write_data_folder
-from tests.support import AS_IF_LARGE, physical_plan
+from tests.support import AS_IF_LARGE, PLANS_OF, physical_plan, stored_plans
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -64,7 +66,8 @@ class Run(NamedTuple):
     result: DataFrame
     data_dir: str
     output_dir: str
-    plan: str
+    # The plans of the result and of everything that the job wrote on its way.
+    plans: list[str]
 
 
 @pytest.fixture(scope="session")
@@ -74,13 +77,15 @@ def all_runs(request, datasets, tmp_path_factory):
     def run_job(job, dataset, output_dir):
         session, data_dir = datasets[dataset]
         options = {"output_dir": output_dir} if takes_output_dir(job) else {}
+        session.sparkContext.setLocalProperty(PLANS_OF, output_dir if dataset == "odd" else None)
         result = job(session, data_dir, **options)
-        return Run(checkpoint(result.select("*")), data_dir, output_dir, physical_plan(result))
+        own = [*plans[output_dir], physical_plan(result)]
+        return Run(checkpoint(result.select("*")), data_dir, output_dir, own)
 
     cases = [item.callspec.params for item in request.session.items if "run" in item.fixturenames]
     wanted = dict.fromkeys((case["job"], case["dataset"]) for case in cases)
     folders = {key: str(tmp_path_factory.mktemp("job")) for key in wanted}
-    with ThreadPoolExecutor(6) as pool:
+    with stored_plans() as plans, ThreadPoolExecutor(6) as pool:
         return {key: pool.submit(run_job, *key, folder) for key, folder in folders.items()}
 
 

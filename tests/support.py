@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import math
+from collections import defaultdict
 from contextlib import contextmanager
 from datetime import date
 from itertools import count, product
@@ -13,6 +14,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,6 +22,7 @@ from gridmart.equivalent_sql import with_feed_views
 from gridmart.sources.tables import FILE_SCHEMA
 
 DELIVERY_DAY = date(2024, 6, 1)
+PLANS_OF = "tests.plans_of"
 
 # The paths of a large input: no table is broadcast by its size, and no partitions are merged.
 AS_IF_LARGE = {
@@ -129,6 +132,23 @@ def physical_plan(result):
     return explain(result._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def stored_plans():
+    """Gather the plans of what is written or checkpointed, by each thread's ``PLANS_OF``."""
+    plans, write, checkpoint = defaultdict(list), DataFrame.write.fget, DataFrame.checkpoint
+
+    def noted(rows):
+        if owner := rows.sparkSession.sparkContext.getLocalProperty(PLANS_OF):
+            plans[owner].append(physical_plan(rows))
+        return rows
+
+    with (
+        patch.object(DataFrame, "write", property(lambda rows: write(noted(rows)))),
+        patch.object(DataFrame, "checkpoint", lambda rows: checkpoint(noted(rows))),
+    ):
+        yield plans
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""

@@ -2,7 +2,7 @@
 
 import re
 
-from gridmart.jobs import all_jobs
+from gridmart.jobs import all_jobs, takes_output_dir
 from gridmart.plans.deliveries import yearly_deliveries
 from gridmart.plans.reports.consumption import monthly_consumption, top_consumers
 from gridmart.plans.reports.customers import reading_gaps
@@ -14,9 +14,11 @@ UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|Colle
 
 
 @runs(all_jobs().values(), ["odd"])
-def test_no_result_needs_a_cross_join_python_rows_or_a_global_window(run):
-    assert not re.search(UNSCALABLE, run.plan)
-    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|\S+ (A|DE)SC)", run.plan)
+def test_nothing_stored_or_returned_needs_a_cross_join_python_rows_or_a_global_window(job, run):
+    assert len(run.plans) > 1 or not takes_output_dir(job)
+    for plan in run.plans:
+        assert not re.search(UNSCALABLE, plan)
+        assert not re.search(r"windowspecdefinition\((specifiedwindowframe|\S+ (A|DE)SC)", plan)
 
 
 def test_reports_read_only_the_columns_that_they_use(spark, odd_dir):
