@@ -22,7 +22,7 @@ from gridmart.llm.batches import bounded_slices, join_runs, offsets_of, pack, un
 
 TOKEN_ID = np.dtype("<u4")
 CACHE_BYTES = 48 << 20
-CALL_BYTES = 256 << 10
+CALL_BYTES = 64 << 10
 
 # In UTF-8, the last byte but one of every white space character outside ASCII.
 _MAY_BE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
