@@ -5,26 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-PAGE_SCHEMA = "page_id bigint, url string, html string"
+from gridmart.sources.filesystem import literal
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents, with the columns of ``DOCUMENT_SCHEMA``."""
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
+    """The documents: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
+    return spark.read.parquet(f"{literal(data_dir)}/documents.parquet")
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw web pages, with the columns of ``PAGE_SCHEMA``."""
-    return spark.read.parquet(f"{data_dir}/pages.parquet")
+    """The raw web pages: ``page_id``, ``url`` and ``html``."""
+    return spark.read.parquet(f"{literal(data_dir)}/pages.parquet")
 
 
 def read_quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id`` and ``label`` (1 good, 0 bad) of the documents that somebody has rated."""
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    labels = spark.read.parquet(f"{literal(data_dir)}/labels.parquet")
     return labels.select("doc_id", F.col("quality").alias("label"))
 
 

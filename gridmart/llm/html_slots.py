@@ -56,8 +56,8 @@ class Outline:
         if element not in self._furniture:
             return True
         is_title = (heads_article and element.tag == "h1") or self._repeats_title(block)
-        around = element.parent.parent
-        return is_title and "header" in element.parent.role and around not in self._furniture
+        header = element.parent if element.parent in self._furniture else element
+        return is_title and "header" in header.role and header.parent not in self._furniture
 
     def _repeats_title(self, block: Block) -> bool:
         if block.element.tag not in HEADINGS:

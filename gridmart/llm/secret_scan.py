@@ -153,7 +153,7 @@ def scan_documents(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
 def redact_documents(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
     """Replace each secret, or run of overlapping ones, by ``REDACTION``.
 
-    All rows and columns stay, a null text stays null, and ``n_chars`` follows the text if present.
+    All rows and columns stay, and so does a null text. Any ``n_chars`` follows a redacted text.
     """
     text = F.col("text")
 
@@ -163,7 +163,8 @@ def redact_documents(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame
     redacted = docs.withColumn("text", let(scanner.spans(text), redact))
     if "n_chars" not in docs.columns:
         return redacted
-    return redacted.withColumn("n_chars", F.length(text_or_empty()).cast("long"))
+    n_chars = F.when(text.contains(REDACTION), F.length(text)).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars)
 
 
 def _locate(

@@ -22,7 +22,7 @@ from gridmart.llm.batches import bounded_slices, map_slices, offsets_of, pack, s
 from gridmart.llm.corpus import ids_and_texts
 from gridmart.llm.rans import Checkpoint, FrequencyTable, scaled_frequencies
 from gridmart.llm.tokenizing import TOKEN_ID, TokenizerFile, encode_with_end, id_limit
-from gridmart.sources.filesystem import read_text, write_text
+from gridmart.sources.filesystem import literal, read_text, write_text
 from gridmart.workspace import materialize
 
 FORMAT = "interleaved-rans/1"
@@ -113,7 +113,7 @@ class TokenFiles:
 
 def _read_blocks(spark: SparkSession, folder: str) -> DataFrame:
     reader = spark.read.schema(f"{BLOCK_SCHEMA}, shard int")
-    return reader.parquet(f"{folder}/blocks")
+    return reader.parquet(f"{literal(folder)}/blocks")
 
 
 def _count_ids(tokens: DataFrame, dtype: np.dtype, n_ids: int) -> np.ndarray:

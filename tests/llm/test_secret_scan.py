@@ -104,6 +104,6 @@ def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
     expected = [(n, cases.get(text, text)) for n, text in rows]
     assert redacted.columns == docs.columns
     assert ordered(redacted.select("doc_id", "text", "n_chars", "spans").collect()) == ordered(
-        (n, text, len(text or ""), "mine") for n, text in expected
+        (n, text, len(text) if text in cases.values() else -1, "mine") for n, text in expected
     )
     assert secret_scan.redact_documents(documents(spark, [])).isEmpty()
