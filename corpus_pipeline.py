@@ -18,6 +18,7 @@ from gridmart.llm.quality_rules import keep_passing
 from gridmart.llm.queries import BYTE_END_ID, BYTE_TOKENIZER, measure_documents, train_on_labels
 from gridmart.llm.secret_scan import redact_documents
 from gridmart.llm.tokenizing import TokenizerFile
+from gridmart.sources.filesystem import literal
 from gridmart.workspace import job_folder
 
 
@@ -62,5 +63,5 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        docs = spark.read.schema(result.schema).parquet(literal(f"{folder}/{name}"))
     return docs
