@@ -6,9 +6,11 @@ from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
 
+from gridmart.sources.filesystem import literal
+
 
 def saved_copy(model: PipelineModel, output_dir: str, name: str) -> PipelineModel:
     """Save the model beside its earlier fits, in ``models/<name>/<time>``, and load it again."""
     path = f"{output_dir}/models/{name}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
     model.save(path)
-    return PipelineModel.load(path)
+    return PipelineModel.load(literal(path))

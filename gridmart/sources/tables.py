@@ -10,6 +10,7 @@ from gridmart.schema import Feed
 from gridmart.sources.filesystem import literal
 
 FILE_SCHEMA = "id_arquivo bigint, pasta string, nome string, conteudo binary"
+INSPECTION_SCHEMA = "id_inspecao bigint, id_cliente bigint, data_inspecao date, resultado string"
 LEGACY_LOCATION_SCHEMA = (
     "posicao bigint, cidade string, estado string, "
     "id_cidade string, id_estado string, id_cidade_estado string"
@@ -35,6 +36,11 @@ def read_legacy_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "dim_localidade_anterior", LEGACY_LOCATION_SCHEMA)
 
 
+def read_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The meter inspections, one per visit, with the raw text of their outcomes."""
+    return _read(spark, data_dir, "inspecoes", INSPECTION_SCHEMA)
+
+
 def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw files of the landing folders, one per row, with the day each arrived."""
     return _read(spark, data_dir, "arquivos_recebidos", f"{FILE_SCHEMA}, entrega date")

@@ -14,7 +14,7 @@ from random import Random
 import pyarrow.parquet as pq
 
 from gridmart.schema import CUSTOMERS, FEEDS, INCIDENTS, LOCATION_KEYS, LOSSES, READINGS, STAR
-from gridmart.sources.tables import FILE_SCHEMA, LEGACY_LOCATION_SCHEMA
+from gridmart.sources.tables import FILE_SCHEMA, INSPECTION_SCHEMA, LEGACY_LOCATION_SCHEMA
 from tests.support import arrow_table
 
 LONG_CITY = "Povoado Do Alto Da Serra Velha Do Rio Seco De Cima"
@@ -38,6 +38,7 @@ AMOUNTS = [
     *(None, " ", "0", "-3.5", "+.5", "7.", " 1.005 ", "-1.005", "1,5", "1e3", "12..5", "NaN"),
     *("99999999.994", "99999999.995", "9999999999999.99", "9999999999999.995"),
 ]
+OUTCOMES = [None, "Regular", " fraude", "Sem acesso"]
 STORED_KEYS = [None, "?", "12.5", "7", "007", "7.0", "3", "-2", "41", "0"]
 ROW_COUNTS = {CUSTOMERS: 150, READINGS: 900, INCIDENTS: 400, LOSSES: 300}
 
@@ -169,11 +170,13 @@ def write_data_folder(folder, seed: int = 1, empty: bool = False) -> str:
     random = Random(seed)
     places = [(random.choice(CITIES[:-2]), random.choice(STATES[:-1])) for _ in range(40)]
     legacy = [(n, *place, *random.choices(STORED_KEYS, k=3)) for n, place in enumerate(places)]
+    visits = [(n, n % 50 or None, None, OUTCOMES[n % 4]) for n in range(70)]
     tables = {feed.name: (_feed_rows(random, feed), feed.schema) for feed in FEEDS} | {
         "dim_localidade_anterior": (legacy, LEGACY_LOCATION_SCHEMA),
         "arquivos_recebidos": (_landed_files(random), f"{FILE_SCHEMA}, entrega date"),
         "arquivos_carga": (_load_files(random), FILE_SCHEMA),
         "arquivos_conferidos": (_checked_files(random), f"{FILE_SCHEMA}, entrega date"),
+        "inspecoes": (visits, INSPECTION_SCHEMA),
     }
     for name, (rows, schema) in tables.items():
         pq.write_table(arrow_table([] if empty else rows, schema), f"{folder}/{name}.parquet")

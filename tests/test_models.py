@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from gridmart.plans.models import (
     customer_patterns,
     expected_consumption,
+    inspections,
     loss_forecast,
     repair_time,
 )
 from gridmart.schema import CUSTOMERS, INCIDENTS, LOSSES, READINGS
 from gridmart.sources.tables import read_feeds
-from tests.support import assert_rows, query, raw_feed, runs
+from tests.support import assert_rows, frame, query, raw_feed, runs
 
 WELL_READ = """SELECT id_cliente, nullif(tipo_c, '') AS kind,
         kind IS NOT NULL AND data_c < DATE '2021-01-01' AS trains
@@ -221,3 +222,20 @@ def test_rare_kinds_of_incident_keep_their_own_repair_time(spark, folder):
 
     predicted = repair_time.predicted_repairs(raw_feed(spark, INCIDENTS, rows), folder)
     assert predicted.where("abs(predicted_h / actual_h - 1) < 0.3").count() > 1090
+
+
+def test_hit_rates_count_each_conclusively_inspected_customer_once(spark):
+    ranking = spark.range(1, 7).selectExpr("id AS id_cliente", "id AS rank")
+    visits = [(1, "Regular"), (1, " fraude"), (2, "Sem acesso"), (3, "DEFEITO"), (4, "Regular")]
+    visits += [(None, "Fraude"), (5, None)]
+    visits = frame(spark, visits, "id_cliente bigint, resultado string")
+
+    assert_rows(
+        inspections.hit_rates(ranking, visits, n_bands=3),
+        [(1, 2, 1, 1, 1.0, 1.5), (2, 2, 2, 1, 0.5, 0.75), (3, 2, 0, 0, None, None)],
+    )
+
+
+@runs([inspections.inspection_hit_rates], ["large sample"])
+def test_inspectors_find_more_at_the_top_of_the_ranking(run):
+    assert run.result.where("band = 1").first().lift > 1.2
