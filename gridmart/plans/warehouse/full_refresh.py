@@ -30,7 +30,7 @@ from gridmart.schema import (
 from gridmart.sources.catalog import Namespace
 from gridmart.sources.committed import store_version
 from gridmart.sources.tables import read_feed
-from gridmart.workspace import checkpoint, job_folder
+from gridmart.workspace import checkpoint, job_folder, materialize
 
 # A row is quarantined under the first of these rules that it breaks.
 RULES = ("bad_value", "null_id", "unknown_customer", "repeated_id")
@@ -80,7 +80,7 @@ class FullRefresh:
     def _refresh(self, table: Table) -> DataFrame:
         """Write the table and its quarantine, and return its row of the report."""
         if feed := next((feed for feed in self.feeds if feed.name == table.name), None):
-            cleaned = checkpoint(_with_rule(self._keyed(feed, table), table))
+            cleaned = materialize(_with_rule(self._keyed(feed, table), table))
             judged = _with_repeated_ids(cleaned, feed)
         else:
             cleaned = judged = _with_rule(self.store.place_keys(), table)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from gridmart.sources.folders import named, path_level, read_files
 # How a large output is spread over tasks. Readers take all its parts as one file.
 RECORDS_PER_PART = 100_000
 RECORDS_PER_TASK = 2_000_000
+# Neighbours in a folder go to one task, so that fewer folders are created and merged.
+NEIGHBOURING_IDS = 64
 
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -34,6 +38,7 @@ def write_csv_outputs(outputs: DataFrame, records: DataFrame, root: str) -> None
     # A large file is cut into consecutive ranges for consecutive tasks. Addressing tasks directly
     # keeps two ranges of one file apart, so each part file gets exactly one header.
     n_parts = F.least(F.floor(F.col("n_records") / RECORDS_PER_PART) + 1, F.lit(n_tasks))
+    neighbours = F.xxhash64("pasta", F.floor(F.col(FILE_ID) / NEIGHBOURING_IDS))
     targets = outputs.select(
         FILE_ID,
         "pasta",
@@ -41,7 +46,7 @@ def write_csv_outputs(outputs: DataFrame, records: DataFrame, root: str) -> None
         "names",
         "n_records",
         n_parts.alias("n_parts"),
-        F.pmod(F.xxhash64(FILE_ID), n_tasks - n_parts + 1).alias("first_task"),
+        F.pmod(neighbours, n_tasks - n_parts + 1).alias("first_task"),
     )
     headers = targets.withColumns({"record_no": F.lit(0), "line": join_fields(F.col("names"))})
     headers = headers.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
@@ -49,17 +54,20 @@ def write_csv_outputs(outputs: DataFrame, records: DataFrame, root: str) -> None
     lines = lookup(lines, targets.drop("names"), [FILE_ID], spread_by=["record_no"])
     lines = lines.withColumn("part", F.expr("(record_no - 1) * n_parts DIV n_records"))
     task = (F.col("first_task") + F.col("part")).cast("int")
-    (
+    writer = (
         lines.unionByName(headers.drop("names"))
         .select("pasta", "nome", "record_no", "line", task.alias("task"))
         .repartitionById(n_tasks, "task")
         .sortWithinPartitions("pasta", "nome", "record_no")
         .select("pasta", "nome", "line")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("pasta", "nome")
-        .text(root)
+        .write.partitionBy("pasta", "nome")
     )
+    if filesystem.exists(outputs.sparkSession, root):
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(root)
+    else:
+        # With nothing to replace, one rename publishes all outputs instead of one each.
+        writer.text(unfinished := f"{root}-unfinished-{uuid.uuid4().hex}")
+        filesystem.move(outputs.sparkSession, unfinished, root)
 
 
 def read_csv_outputs(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +83,7 @@ def set_outputs_aside(outputs: DataFrame, root: str, archive: str) -> None:
     names = {"pasta": _partition_value(3), "nome": _partition_value(2)}
     parts = read_files(spark, [root], depth=3).withColumns(names).join(outputs, list(names), "semi")
     for folder, name in parts.select(path_level(3), path_level(2)).distinct().toLocalIterator():
-        filesystem.move_into(spark, f"{root}/{folder}/{name}", f"{archive}/{folder}")
+        filesystem.move(spark, f"{root}/{folder}/{name}", f"{archive}/{folder}/{name}")
 
 
 def _partition_value(level: int) -> Column:

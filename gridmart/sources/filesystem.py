@@ -44,12 +44,12 @@ def listed_by(scan: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
 
 
-def move_into(spark: SparkSession, path: str, folder: str) -> None:
-    """Move a file or a folder into another folder, which is created if absent."""
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or a folder a path that is still free; its parent is created if absent."""
     system, source = _resolve(spark, path)
-    _, target = _resolve(spark, f"{folder}/{source.getName()}")
+    _, target = _resolve(spark, new_path)
     if not (system.mkdirs(target.getParent()) and system.rename(source, target)):
-        raise OSError(f"Cannot move {path} into {folder}")
+        raise OSError(f"Cannot move {path} to {new_path}")
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,7 +87,7 @@ class StreamJob(ABC):
         if filesystem.exists(self.spark, inbox):
             self.start(reader.parquet(filesystem.literal(inbox))).awaitTermination()
         for batch in filesystem.glob(self.spark, folder, "batch=*"):
-            filesystem.move_into(self.spark, batch, inbox)
+            filesystem.move(self.spark, batch, f"{inbox}/{basename(batch)}")
             self.start(reader.parquet(filesystem.literal(inbox))).awaitTermination()
         return self.result()
 
