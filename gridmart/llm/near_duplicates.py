@@ -174,50 +174,62 @@ def _neighbourhoods(sketches: DataFrame) -> DataFrame:
 
 def _verified_components(sketches: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     """The ``component`` of each ``node`` that has a neighbour, under the verified links."""
+    vectors = sketches.drop("load")
+    nodes = materialize(_link_within_slabs(_neighbourhoods(sketches), vectors, rule))
+    split = nodes.where("n_slabs > 1")
+    if split.where("label != hub").isEmpty():
+        return nodes.select("node", F.col("label").alias("component"))
+    labels = split.where("node = label").select("node")
+    merged = with_components(labels, _link_across_slabs(split, vectors, rule))
+    final = lookup(nodes, merged.withColumnRenamed("node", "label"), ["label"], spread_by=["node"])
+    return final.select("node", F.coalesce("component", "label").alias("component"))
 
-    def n_slabs(load: Column) -> Column:
-        return F.ceil(F.sum(F.least(load, F.lit(rule.slab_shingles))) / rule.slab_shingles)
-
-    def link_within(members: DataFrame, *tile: str) -> DataFrame:
-        tiles = members.groupBy("hub", *tile)
-        schema = "node string, hub string, load long, n_slabs long, label string, merged string"
-        return tiles.applyInArrow(lambda rows: _link_tile(rule.threshold, rows), schema)
 
-    vectors, nodes = sketches.drop("load"), _neighbourhoods(sketches)
+def _link_within_slabs(nodes: DataFrame, vectors: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """Give each node a ``label``: the lowest that it is connected to, of its slab and the hub."""
     sizes = nodes.groupBy("hub").agg(
-        n_slabs(F.col("load")).alias("n_slabs"), F.count("*").alias("n")
+        _slabs_needed(F.lit(True), rule).alias("n_slabs"), F.count("*").alias("n_nodes")
     )
-    nodes = lookup(nodes, sizes, ["hub"], spread_by=["node"]).where("n > 1")
+    members = lookup(nodes, sizes, ["hub"], spread_by=["node"]).where("n_nodes > 1")
     own_slab = F.array(F.pmod(F.xxhash64("node"), "n_slabs"))
-    slabs = F.when(F.col("node") == F.col("hub"), _below("n_slabs")).otherwise(own_slab)
-    members = nodes.join(vectors, "node").withColumn("label", F.col("node"))
-    first = materialize(link_within(members.withColumn("slab", F.explode(slabs)), "slab"))
-    first = first.drop("label").withColumnRenamed("merged", "label")
-
-    split, loose = first.where("n_slabs > 1"), F.col("label") != F.col("hub")
-    if split.where(loose).isEmpty():
-        return first.select("node", F.col("label").alias("component"))
-    sizes = split.groupBy("hub").agg(
-        n_slabs(F.col("load") * loose.cast("int")).alias("n_loose"),
-        n_slabs(F.col("load") * (~loose).cast("int")).alias("n_joined"),
+    slabs = F.when(F.col("node") == F.col("hub"), _below(F.col("n_slabs"))).otherwise(own_slab)
+    members = members.join(vectors, "node").withColumn("label", F.col("node"))
+    linked = _link_tiles(members.withColumn("slab", F.explode(slabs)), ["slab"], rule)
+    return linked.drop("label").withColumnRenamed("merged", "label").distinct()
+
+
+def _link_across_slabs(nodes: DataFrame, vectors: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """Pairs of connected labels. Each slab of loose nodes meets all slabs of its neighbourhood."""
+    loose = F.col("label") != F.col("hub")
+    sizes = nodes.groupBy("hub").agg(
+        _slabs_needed(loose, rule).alias("n_loose"), _slabs_needed(~loose, rule).alias("n_joined")
     )
-    members = lookup(split, sizes, ["hub"], spread_by=["node"]).join(vectors, "node")
     slab = F.when(loose, F.pmod(F.xxhash64("node"), "n_loose")).otherwise(
         F.col("n_loose") + F.pmod(F.xxhash64("node"), "n_joined")
     )
     n_partners = F.col("n_loose") + F.when(loose, F.col("n_joined")).otherwise(0)
-    members = members.withColumn("partner", F.explode(_below(n_partners))).withColumns(
-        {"low": F.least(slab, "partner"), "high": F.greatest(slab, "partner")}
+    members = (
+        lookup(nodes, sizes, ["hub"], spread_by=["node"])
+        .join(vectors, "node")
+        .withColumn("partner", F.explode(_below(n_partners)))
+        .withColumns({"low": F.least(slab, "partner"), "high": F.greatest(slab, "partner")})
     )
-    links = link_within(members, "low", "high").select("label", "merged")
-    labels = split.where("node = label").select("node")
-    merged = with_components(labels, links).withColumnRenamed("node", "label")
-    final = lookup(first, merged, ["label"], spread_by=["node"])
-    return final.select("node", F.coalesce("component", "label").alias("component"))
+    return _link_tiles(members, ["low", "high"], rule).select("label", "merged")
+
+
+def _slabs_needed(belongs: Column, rule: NearDuplicateRule) -> Column:
+    load = F.when(belongs, F.least("load", F.lit(rule.slab_shingles))).otherwise(0)
+    return F.ceil(F.sum(load) / rule.slab_shingles)
+
+
+def _below(limit: Column) -> Column:
+    return F.sequence(F.lit(0), limit - 1)
 
 
-def _below(limit: Column | str) -> Column:
-    return F.sequence(F.lit(0), F.try_subtract(limit, F.lit(1)))
+def _link_tiles(members: DataFrame, tile: list[str], rule: NearDuplicateRule) -> DataFrame:
+    schema = "node string, hub string, load long, n_slabs long, label string, merged string"
+    tiles = members.groupBy("hub", *tile)
+    return tiles.applyInArrow(lambda rows: _link_tile(rule.threshold, rows), schema)
 
 
 def _link_tile(threshold: float, tile: pa.Table) -> pa.Table:
