@@ -7,8 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPACE = r"\x20\x09-\x0D"
-WORD = rf"[^{SPACE}]+"
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.llm.corpus import text_or_empty
-from gridmart.llm.expressions import SPACE, WORD, indexes, let, words_of
+from gridmart.llm.expressions import WORD, indexes, let, words_of
+from gridmart.llm.ranges import sample_of
 
 SAMPLE_DOCUMENTS = 1000
 MIN_WORDS = 50
@@ -23,14 +24,9 @@ MAX_REPEATED_PERCENT = 50
 REPEAT_WINDOW = 3
 
 
-def count_words(text: Column) -> Column:
-    """Runs of characters between ASCII white space."""
-    return F.size(words_of(text)).cast("long")
-
-
-def count_word_chars(text: Column) -> Column:
-    """Code points in words."""
-    return (F.length(text) - F.regexp_count(text, F.lit(f"[{SPACE}]"))).cast("long")
+def count_word_chars(words: Column) -> Column:
+    """Code points in an array of words."""
+    return F.length(F.concat_ws("", words)).cast("long")
 
 
 def count_symbols(text: Column) -> Column:
@@ -43,9 +39,9 @@ def count_duplicate_lines(text: Column) -> Column:
     return let(_lines(text), lambda lines: F.size(lines) - _n_distinct(lines)).cast("long")
 
 
-def count_repeated_words(text: Column) -> Column:
-    """Words in a three-word window that the text has twice or more, the first time included."""
-    starts = let(let(words_of(text), _windows), _starts_of_repeats)
+def count_repeated_words(words: Column) -> Column:
+    """Words in a three-word window that the array has twice or more, the first time included."""
+    starts = let(let(words, _windows), _starts_of_repeats)
     return let(starts, _words_covered).cast("long")
 
 
@@ -66,10 +62,6 @@ def _count(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern)).cast("long")
 
 
-def _count_letters(text: Column) -> Column:
-    return F.length(text) - _count(text, r"[^\p{L}\p{M}]")
-
-
 def _n_distinct(values: Column) -> Column:
     return F.size(F.array_distinct(values))
 
@@ -117,11 +109,19 @@ def _words_covered(starts: Column) -> Column:
     return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
 
-def _has_odd_word_length(text: Column) -> Column:
-    mean = F.try_divide(count_word_chars(text), count_words(text))
+def _has_odd_word_length(words: Column) -> Column:
+    mean = F.try_divide(count_word_chars(words), F.size(words))
     return let(mean, lambda length: ~length.between(3, 10))
 
 
+def _repeats_itself(words: Column) -> Column:
+    return _is_repetitive(F.size(words).cast("long"), count_repeated_words(words))
+
+
+def _has_mostly_copies(lines: Column) -> Column:
+    return _n_distinct(lines) < 0.5 * F.size(lines)
+
+
 @dataclass(frozen=True)
 class Rule:
     """A named test of a non-null text. True rejects the text; false and null let it pass."""
@@ -131,15 +131,15 @@ class Rule:
 
 
 BASE_RULES = (
-    Rule("too_short", lambda text: _is_short(count_words(text))),
-    Rule("repetitive", lambda text: _is_repetitive(count_words(text), count_repeated_words(text))),
+    Rule("too_short", lambda text: _is_short(F.size(words_of(text)))),
+    Rule("repetitive", lambda text: let(words_of(text), _repeats_itself)),
 )
 STYLE_RULES = (
     Rule("symbols", lambda text: count_symbols(text) > 0.02 * F.length(text)),
     Rule("capitals", lambda text: _count(text, r"\p{Lu}") > 0.4 * F.length(text)),
-    Rule("few_letters", lambda text: _count_letters(text) < 0.5 * count_word_chars(text)),
-    Rule("word_length", _has_odd_word_length),
-    Rule("duplicate_lines", lambda text: count_duplicate_lines(text) > 0.5 * F.size(_lines(text))),
+    Rule("few_letters", lambda text: _count(text, r"[^\p{L}\s\p{M}]") > 0.4 * F.length(text)),
+    Rule("word_length", lambda text: let(words_of(text), _has_odd_word_length)),
+    Rule("duplicate_lines", lambda text: let(_lines(text), _has_mostly_copies)),
     Rule("bullet_lines", lambda text: _share_of_lines(text, r"^\s*[-*•·]\s") > 0.9),
     Rule("teaser_lines", lambda text: _share_of_lines(text, r"(\.\.\.|…)\s*$") > 0.5),
     Rule("filler", lambda text: text.rlike("(?i)lorem ipsum")),
@@ -176,7 +176,7 @@ class Profile:
 def profile_rules(
     docs: DataFrame, rules: Sequence[Rule], sample_size: int = SAMPLE_DOCUMENTS
 ) -> Profile:
-    """Run and time every rule on the ``sample_size`` rows with the lowest hash.
+    """Run and time every rule on about ``sample_size`` rows.
 
     The executor's clock is read around each rule, which leaves scheduling out of the costs.
     """
@@ -188,12 +188,10 @@ def profile_rules(
         rejected = F.coalesce(rule.rejects(text), F.lit(False))
         return F.struct(clock().alias("began"), rejected.alias("rejected"), clock().alias("ended"))
 
-    sample = docs.select(text_or_empty().alias("text"), F.xxhash64("doc_id", "text").alias("draw"))
-    trials = let(F.col("text"), lambda text: F.array(*(trial(rule, text) for rule in rules)))
+    trials = let(text_or_empty(), lambda text: F.array(*(trial(rule, text) for rule in rules)))
     times = (F.col("trials")[n].ended - F.col("trials")[n].began for n in range(len(rules)))
     groups = (
-        sample.orderBy("draw")
-        .limit(sample_size)
+        sample_of(docs, sample_size)
         .select(trials.alias("trials"))
         .groupBy("trials.rejected")
         .agg(F.count("*").alias("n"), F.array(*map(F.sum, times)).alias("nanos"))

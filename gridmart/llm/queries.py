@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridmart.llm import quality_rules
 from gridmart.llm.bpe import encode_and_decode
 from gridmart.llm.corpus import ids_and_texts, read_documents, read_pages, read_quality_labels
+from gridmart.llm.expressions import words_of
 from gridmart.llm.html_extraction import extract_main_text
 from gridmart.llm.near_duplicates import near_duplicate_classes
 from gridmart.llm.packing import cut_pieces, place_pieces
@@ -54,18 +55,20 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The counts settle the base rules, so only the other rules are left to the cascade.
     """
-    docs, text = ids_and_texts(read_documents(spark, data_dir)), F.col("text")
+    docs = ids_and_texts(read_documents(spark, data_dir))
+    text, words = F.col("text"), F.col("words")
     cascade = quality_rules.profile_rules(docs, quality_rules.STYLE_RULES).cascade()
     counts = {
-        "n_words": quality_rules.count_words(text),
-        "word_chars": quality_rules.count_word_chars(text),
+        "n_words": F.size(words).cast("long"),
+        "word_chars": quality_rules.count_word_chars(words),
         "n_symbols": quality_rules.count_symbols(text),
         "n_dup_lines": quality_rules.count_duplicate_lines(text),
-        "n_repeat_words": quality_rules.count_repeated_words(text),
+        "n_repeat_words": quality_rules.count_repeated_words(words),
     }
     failed = quality_rules.fails_base_rules(F.col("n_words"), F.col("n_repeat_words"))
     kept = ~failed & quality_rules.first_rejection(text, cascade).isNull()
-    return docs.withColumns(counts).withColumns({"base_failed": failed, "kept": kept}).drop("text")
+    counted = docs.withColumn("words", words_of(text)).withColumns(counts)
+    return counted.withColumns({"base_failed": failed, "kept": kept}).drop("text", "words")
 
 
 def pack_sequences(

@@ -82,12 +82,13 @@ def test_order_follows_rejections_per_cost_among_the_texts_still_left():
 
 
 def test_costs_are_measured(spark):
-    slow = Rule("slow", lambda text: quality_rules.count_repeated_words(F.repeat(text, 40)) > 0)
+    slow = Rule("slow", lambda text: quality_rules.BASE_RULES[1].rejects(F.repeat(text, 40)))
     fast = Rule("fast", lambda text: F.length(text) > 0)
     docs = documents(spark, [(n, prose(200, n)) for n in range(40)])
-    profile = quality_rules.profile_rules(docs, [slow, fast], sample_size=30)
-    assert profile.outcomes == {frozenset([slow, fast]): 30}
+    profile = quality_rules.profile_rules(docs, [slow, fast])
+    assert profile.outcomes == {frozenset([slow, fast]): 40}
     assert profile.cascade() == [fast, slow]
+    assert 0 < sum(quality_rules.profile_rules(docs, [fast], sample_size=15).outcomes.values()) < 30
 
 
 def test_later_rules_are_not_evaluated(spark):
