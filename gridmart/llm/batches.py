@@ -53,8 +53,8 @@ def map_slices(
         for batch in batches:
             for rows in bounded_slices(batch[sized_by]):
                 yield convert(batch[rows])
-            # Workers outlive their tasks, and Arrow would keep their freed memory from the next.
-            pa.default_memory_pool().release_unused()
+                # Arrow would keep freed memory, which the executor's other processes need.
+                pa.default_memory_pool().release_unused()
 
     ship_library(frame.sparkSession)
     return frame.mapInArrow(convert_all, schema)

@@ -71,7 +71,9 @@ class ChunkCache:
 
     def __init__(self, encode_new: Callable[[list[str]], pa.Array]):
         self._encode_new = encode_new
-        self._chunks = self._ids = pa.array([], pa.binary())
+        # One array for each call that met new chunks, so that growing copies nothing.
+        self._chunks: list[pa.Array] = []
+        self._ids: list[pa.Array] = []
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
@@ -80,23 +82,28 @@ class ChunkCache:
         return join_runs(self._ids_of(coded.dictionary).take(coded.indices), offsets)
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        while self._chunks.nbytes + self._ids.nbytes > CACHE_BYTES:
-            # Frequent words are met early, so the older half is the one worth keeping.
-            kept = len(self._chunks) // 2
-            self._chunks, self._ids = self._chunks[:kept], self._ids[:kept]
         # Probing the batch with the cache builds the smaller of the two possible hash tables.
-        hits = pc.index_in(self._chunks, distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[hits[hits >= 0]] = np.flatnonzero(hits >= 0)
-        missing = np.flatnonzero(places < 0)
+        hits = pc.index_in(pa.chunked_array(self._chunks, pa.binary()), distinct)
+        known = hits.drop_null().to_numpy()
+        found = pa.chunked_array(self._ids, pa.binary()).filter(hits.is_valid()).chunks
+        missing = np.delete(np.arange(len(distinct)), known)
         missing = missing[pc.sort_indices(distinct.take(missing)).to_numpy()]
-        places[missing] = len(self._chunks) + np.arange(len(missing))
-        new = distinct.take(missing)
-        words = new.cast(pa.string()).to_numpy(zero_copy_only=False)
-        calls = (words[rows].tolist() for rows in bounded_slices(new, CALL_BYTES))
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_new, calls)])
-        self._chunks = pa.concat_arrays([self._chunks, new])
-        return self._ids.take(places)
+        if len(missing):
+            found.append(self._learn(distinct.take(missing)))
+        ids = pa.chunked_array(found, pa.binary()).combine_chunks()
+        return ids.take(np.argsort(np.append(known, missing)))
+
+    def _learn(self, chunks: pa.Array) -> pa.Array:
+        words = chunks.cast(pa.string()).to_numpy(zero_copy_only=False)
+        calls = (words[rows].tolist() for rows in bounded_slices(chunks, CALL_BYTES))
+        ids = pa.concat_arrays(list(map(self._encode_new, calls)))
+        self._chunks.append(chunks)
+        self._ids.append(ids)
+        while sum(part.nbytes for part in self._chunks + self._ids) > CACHE_BYTES:
+            # Frequent words are met early, so the older arrays are those worth keeping.
+            kept = len(self._ids) * 3 // 4
+            del self._chunks[kept:], self._ids[kept:]
+        return ids
 
 
 def encode_with_end(texts: pa.Array, tokenizer: TokenizerFile, end_id: int) -> pa.Array:
