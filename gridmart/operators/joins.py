@@ -15,6 +15,7 @@ ROWS_PER_SALT = 10_000
 MAX_SALTS_PER_KEY = 20_000
 MAX_HOT_KEYS = 10_000
 FILTER_WORDS = 1 << 20
+KEY_RANGES = 32
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -101,10 +102,20 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return marked.where(F.col("_bits").bitwiseAND(bits) == bits).select(*stored.columns)
 
 
-def within_key_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The ``stored`` rows between the batch's lowest and highest key, which a scan can skip to."""
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    return stored.where(F.col(key).between(low, high))
+def within_key_ranges(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The ``stored`` rows in a few ranges that cover the batch's numeric keys.
+
+    A scan of sorted files skips what lies between the ranges. So a batch of new keys with some
+    corrections of old ones reads the pages of those, and not all the history in between.
+    """
+    extent = F.min(key), F.max(key)
+    low, high = batch.agg(*extent).first()
+    if low is None:
+        return stored.limit(0)
+    stretch = F.width_bucket(key, F.lit(low), F.lit(high), KEY_RANGES)
+    ranges = batch.dropna(subset=key).groupBy(stretch).agg(*extent).collect()
+    covered = (F.col(key).between(first, last) for _, first, last in ranges)
+    return stored.where(reduce(lambda a, b: a | b, covered))
 
 
 def estimated_bytes(table: DataFrame) -> int:

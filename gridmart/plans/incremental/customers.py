@@ -66,7 +66,7 @@ def upsert_customers(
     """Merge the later customer delivery into the stored table, first storing the initial load."""
     table = customer_table(spark, job_folder(spark, output_dir))
     initial, later = split_at(read_feed(spark, data_dir, CUSTOMERS))
-    if not table.committed():
+    if table.newest() is None:
         merge_customers(table, initial)
     merge_customers(table, later)
     return table.read()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.functions.dates import year_month
-from gridmart.operators.joins import narrowed_to, within_key_range
+from gridmart.operators.joins import narrowed_to, within_key_ranges
 from gridmart.plans.deliveries import yearly_deliveries
 from gridmart.plans.feeds import current_rows
 from gridmart.schema import POSITION, READINGS
@@ -26,7 +26,7 @@ class MonthlyReadings:
 
     def __init__(self, spark: SparkSession, output_dir: str):
         folder = f"{output_dir}/monthly_readings"
-        self.table = PartitionedTable(spark, folder, SCHEMA, "ano_mes")
+        self.table = PartitionedTable(spark, folder, SCHEMA, "ano_mes", sort_by=[READINGS.id])
         self.quarantine = BatchedTable(spark, f"{folder}_quarantine", READINGS.schema)
 
     def merge(self, delivery: DataFrame) -> list[str]:
@@ -37,7 +37,7 @@ class MonthlyReadings:
         """
         self._set_aside(delivery.where(F.col(READINGS.id).isNull()))
         month = F.coalesce(year_month(F.col(READINGS.date)), F.lit(UNDATED))
-        stored = within_key_range(self.table.read(), delivery, READINGS.id)
+        stored = within_key_ranges(self.table.read(), delivery, READINGS.id)
         stored = narrowed_to(stored, delivery, READINGS.id).select(
             READINGS.id, F.col(POSITION).alias("old_position"), F.col("ano_mes").alias("old_month")
         )

@@ -103,11 +103,11 @@ class LocationStore:
 
     def exists(self) -> bool:
         """Whether any version is complete."""
-        return bool(self.versions.committed())
+        return self.version() is not None
 
     def version(self) -> int | None:
         """The number of the newest complete version, if any."""
-        return max(self.versions.committed(), default=None)
+        return self.versions.newest()
 
     def members(self, version: int | None = None) -> DataFrame:
         """One row per place in the given or the newest version; none if nothing is stored."""

@@ -57,7 +57,7 @@ class KeyedFacts:
 
     def release(self) -> int | None:
         """The number of the newest release, if there is one."""
-        return max(self._releases.committed(), default=None)
+        return self._releases.newest()
 
     def facts(self, table: Table, release: int) -> DataFrame:
         """A fact table of the release."""

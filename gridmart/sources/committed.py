@@ -10,15 +10,16 @@ from __future__ import annotations
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Sequence
-from posixpath import basename, dirname
+from collections.abc import Collection, Iterator, Sequence
+from itertools import islice
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridmart.operators.columns import column_named
-from gridmart.operators.joins import narrowed_to, union_all, within_key_range
+from gridmart.operators.joins import narrowed_to, union_all, within_key_ranges
 from gridmart.sources import filesystem
 from gridmart.sources.tables import empty_frame
 
@@ -31,18 +32,33 @@ class _NumberedWrites:
 
     def committed(self) -> dict[int, str]:
         """The folders of the complete writes, by ascending number."""
-        folders = map(dirname, filesystem.glob(self.spark, self.folder, "[0-9]*-*/_SUCCESS"))
-        return dict(sorted((int(basename(path).split("-")[0]), path) for path in folders))
+        return dict(sorted(self._newest_first()))
+
+    def newest(self) -> int | None:
+        """The highest number of a complete write, if there is any."""
+        return next((number for number, _ in self._newest_first()), None)
 
     def next_number(self) -> int:
         """The number after the highest complete one; 1 for a new table."""
-        return max(self.committed(), default=0) + 1
+        return (self.newest() or 0) + 1
+
+    def is_committed(self, number: int) -> bool:
+        """Whether the write of this number is complete."""
+        return bool(filesystem.glob(self.spark, self.folder, f"{number:06d}-*/_SUCCESS"))
+
+    def _newest_first(self) -> Iterator[tuple[int, str]]:
+        """The number and folder of each complete write. Only those that are taken get opened."""
+        folders = filesystem.glob(self.spark, self.folder, "[0-9]*-*")
+        writes = ((int(basename(path).split("-")[0]), path) for path in folders)
+        for number, path in sorted(writes, reverse=True):
+            if filesystem.exists(self.spark, f"{path}/_SUCCESS"):
+                yield number, path
 
     def _new_folder(self, number: int | None) -> str | None:
         """Where to write ``number``, or None if it was written before and this is a replay."""
         if number is None:
             number = self.next_number()
-        elif number in self.committed():
+        elif self.is_committed(number):
             return None
         return f"{self.folder}/{number:06d}-{uuid.uuid4().hex[:12]}"
 
@@ -63,8 +79,9 @@ class VersionedTable(_NumberedWrites):
 
     def read(self, version: int | None = None) -> DataFrame:
         """The given version, or else the newest; no rows if there is none yet."""
-        versions = self.committed()
-        return self._load(list(versions.values())[-1:] if version is None else [versions[version]])
+        if version is not None:
+            return self._load([self.committed()[version]])
+        return self._load([path for _, path in islice(self._newest_first(), 1)])
 
     def write(self, rows: DataFrame, version: int | None = None) -> None:
         """Store ``rows``, which may be computed from this table, unless ``version`` exists."""
@@ -86,10 +103,12 @@ class BatchedTable(_NumberedWrites):
 
     def batches(self) -> dict[int, str]:
         """The folders that make up the table: the last replacement and all batches since."""
-        marks = filesystem.glob(self.spark, self.folder, f"*/{self._RESTART_MARK}")
-        replacing, committed = set(map(dirname, marks)), self.committed()
-        first = max((number for number, path in committed.items() if path in replacing), default=0)
-        return {number: path for number, path in committed.items() if number >= first}
+        live = []
+        for number, path in self._newest_first():
+            live.append((number, path))
+            if filesystem.exists(self.spark, f"{path}/{self._RESTART_MARK}"):
+                break
+        return dict(sorted(live))
 
     def read(self, only: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of the batches numbered in ``only``."""
@@ -136,7 +155,7 @@ class UpsertedTable(BatchedTable):
         """The row that counts for each key, or at least for each key that ``matching`` has."""
         versions = self.read()
         if matching is not None and self.batches():
-            versions = within_key_range(versions, matching, self.key)
+            versions = within_key_ranges(versions, matching, self.key)
             versions = narrowed_to(versions, matching, self.key)
         return self._latest(versions)
 
@@ -156,21 +175,28 @@ class UpsertedTable(BatchedTable):
 class PartitionedTable(_NumberedWrites):
     """A table of which each write replaces some partitions and leaves the others unwritten.
 
-    Values of the partition column must be text that can stand in a folder name as it is.
+    Values of the partition column must be text that can stand in a folder name as it is. Files are
+    sorted by the columns ``sort_by``, so that a scan can skip to the values that it is asked for.
     """
 
     _KEPT_LIST = "_kept_partitions.json"
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, column: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        column: str,
+        sort_by: Sequence[str] = (),
+    ):
         super().__init__(spark, folder, schema)
-        self.column = column
+        self.column, self.sort_by = column, sort_by
 
     def partitions(self) -> dict[str, str]:
         """For each partition, the subfolder of the write that last replaced it."""
-        committed = self.committed()
-        if not committed:
+        newest = next((path for _, path in self._newest_first()), None)
+        if not newest:
             return {}
-        newest = committed[max(committed)]
         kept = json.loads(filesystem.read_text(self.spark, f"{newest}/{self._KEPT_LIST}"))
         written = filesystem.glob(self.spark, newest, f"{self.column}=*")
         return kept | {basename(path).partition("=")[2]: basename(newest) for path in written}
@@ -191,4 +217,5 @@ class PartitionedTable(_NumberedWrites):
         folder = self._new_folder(None)
         filesystem.write_text(self.spark, f"{folder}/{self._KEPT_LIST}", json.dumps(kept))
         # Rebalancing gives few files per partition and still splits a partition that is too large.
-        self._save(rows.hint("rebalance", self.column), folder, self.column)
+        rows = rows.hint("rebalance", self.column).sortWithinPartitions(self.column, *self.sort_by)
+        self._save(rows, folder, self.column)

@@ -73,7 +73,7 @@ class IncidentWindows(StreamJob):
         )
 
     def write_batch(self, rows: DataFrame, number: int) -> None:
-        if number in self.windows.committed():
+        if self.windows.is_committed(number):
             advance_state(rows)
         # The batch has the new totals of the windows that changed, and totals only grow.
         counts = (F.max(name).alias(name) for name in ("n_reports", "n_late"))

@@ -53,7 +53,7 @@ class CleanReadings(StreamJob):
         return stream.select(*READINGS.columns).dropDuplicates().withColumns(dates)
 
     def write_batch(self, rows: DataFrame, number: int) -> None:
-        if number in self.cleaned.committed():
+        if self.cleaned.is_committed(number):
             advance_state(rows)
         self.cleaned.append(rows, number)
 

@@ -16,9 +16,10 @@ from gridmart.operators.columns import normalize_headers, standardize_date_colum
 from gridmart.operators.components import with_components
 from gridmart.operators.dedup import first_per_key, last_per_key
 from gridmart.operators.history import change_history, lookup_as_of
-from gridmart.operators.joins import lookup, narrowed_to, with_orphan_flag
+from gridmart.operators.joins import lookup, narrowed_to, with_orphan_flag, within_key_ranges
 from gridmart.operators.numbering import number_rows
 from gridmart.operators.quantiles import exact_percentiles
+from gridmart.sources.committed import PartitionedTable
 from tests.support import AS_IF_LARGE, assert_rows, frame, physical_plan, settings
 
 START = date(2024, 1, 1)
@@ -130,6 +131,20 @@ def test_a_batch_of_any_size_filters_a_stored_table_before_it_is_shuffled(spark,
     assert "BroadcastHashJoin" in plan and "hashpartitioning(id" not in plan
 
 
+def test_a_batch_that_spans_a_sorted_table_reads_only_the_pages_of_its_keys(spark, folder):
+    table = PartitionedTable(spark, folder, "id bigint, part string", "part", sort_by=["id"])
+    scrambled = spark.range(1_000_000).selectExpr("id * 7919 % 1000000 AS id", "'a' AS part")
+    table.replace(["a"], scrambled)
+    keys = [(0,), (500_000,), (999_999,)]
+
+    found = within_key_ranges(table.read(), frame(spark, [*keys, (None,)], "id bigint"), "id")
+
+    assert sorted(row[:1] for row in found.collect()) == keys
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 100_000
+    assert within_key_ranges(table.read(), frame(spark, [(None,)], "id bigint"), "id").isEmpty()
+
+
 def test_components_follow_long_chains_and_stars(spark):
     chain = Random(4).sample(range(300), 300)
     links = [*pairwise(chain), *((350, leaf) for leaf in range(300, 390)), (395, 395)]
