@@ -43,9 +43,10 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def map_slices(
-    frame: DataFrame, sized_by: str, convert: Callable[
-        [pa.RecordBatch], pa.RecordBatch
-    ], schema: str
+    frame: DataFrame,
+    sized_by: str,
+    convert: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
 ) -> DataFrame:
     """Apply ``convert`` to runs of rows that hold about ``SLICE_BYTES`` in one column."""
 
