@@ -7,8 +7,9 @@
    threshold. A class is a connected component of those links.
 
 No pairs are shuffled and no bucket is capped. A neighbourhood that is too large for one task is
-cut into slabs, each of which first meets its hub, the most typical text. Only the texts that do
-not join the hub then meet all the others, one pair of slabs to a task.
+cut into slabs, each of which first meets its hub, the most typical text. A text that does not
+join the hub is *loose*, and then visits only the slabs in which it shares a band with another. So
+the work follows the candidates, however far a chain of small buckets stretches a neighbourhood.
 """
 
 from __future__ import annotations
@@ -199,22 +200,43 @@ def _link_within_slabs(nodes: DataFrame, vectors: DataFrame, rule: NearDuplicate
 
 
 def _link_across_slabs(nodes: DataFrame, vectors: DataFrame, rule: NearDuplicateRule) -> DataFrame:
-    """Pairs of connected labels. Each slab of loose nodes meets all slabs of its neighbourhood."""
-    loose = F.col("label") != F.col("hub")
+    """Pairs of connected labels, found one pair of slabs at a time. Loose nodes have their own."""
+    nodes, loose = nodes.withColumn("loose", F.col("label") != F.col("hub")), F.col("loose")
     sizes = nodes.groupBy("hub").agg(
         _slabs_needed(loose, rule).alias("n_loose"), _slabs_needed(~loose, rule).alias("n_joined")
     )
     slab = F.when(loose, F.pmod(F.xxhash64("node"), "n_loose")).otherwise(
         F.col("n_loose") + F.pmod(F.xxhash64("node"), "n_joined")
     )
-    n_partners = F.col("n_loose") + F.when(loose, F.col("n_joined")).otherwise(0)
-    members = (
-        lookup(nodes, sizes, ["hub"], spread_by=["node"])
+    placed = lookup(nodes, sizes, ["hub"], spread_by=["node"]).withColumn("slab", slab)
+    visits = (
+        placed.join(_partner_slabs(placed.join(vectors.select("node", "bands"), "node")), "node")
         .join(vectors, "node")
-        .withColumn("partner", F.explode(_below(n_partners)))
-        .withColumns({"low": F.least(slab, "partner"), "high": F.greatest(slab, "partner")})
+        .withColumn("partner", F.explode("partners"))
+        .withColumns({"low": F.least("slab", "partner"), "high": F.greatest("slab", "partner")})
+    )
+    return _link_tiles(visits.drop("partners"), ["low", "high"], rule).select("label", "merged")
+
+
+def _partner_slabs(members: DataFrame) -> DataFrame:
+    """For each ``node`` that may gain a link, the ``partners``: the slabs of its candidates.
+
+    A bucket whose members have one label is settled, and a node that has joined the hub can only
+    gain a link to a loose one.
+    """
+    entries = members.select("node", "label", "slab", "loose", F.explode("bands").alias("band"))
+    buckets = entries.groupBy("band").agg(
+        F.collect_set("slab").alias("slabs"),
+        F.collect_set(F.when(F.col("loose"), F.col("slab"))).alias("loose_slabs"),
+        (F.min("label") < F.max("label")).alias("unsettled"),
+    )
+    slabs = F.when(F.col("loose"), F.col("slabs")).otherwise(F.col("loose_slabs"))
+    return (
+        lookup(entries, buckets.where("unsettled"), ["band"], spread_by=["node"])
+        .where("unsettled")
+        .groupBy("node")
+        .agg(F.array_distinct(F.flatten(F.collect_list(slabs))).alias("partners"))
     )
-    return _link_tiles(members, ["low", "high"], rule).select("label", "merged")
 
 
 def _slabs_needed(belongs: Column, rule: NearDuplicateRule) -> Column:

@@ -2,10 +2,12 @@ import math
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from gridmart.llm import near_duplicates
 from gridmart.llm.near_duplicates import (
     NearDuplicateRule,
     drop_near_duplicates,
@@ -80,6 +82,18 @@ def test_split_neighbourhoods_and_odd_rows_lose_no_link(spark):
     assert ordered(found) == ordered(brute_force_classes(rows))
 
 
+def test_a_chain_of_overlapping_texts_costs_only_its_candidates(spark):
+    story = words(12_200, 4)
+    rows = [(at, " ".join(story[at : at + 200])) for at in range(0, 12_000, 20)]
+    rule = NearDuplicateRule(slab_texts=4)
+    with patch.object(near_duplicates, "_link_tiles", wraps=near_duplicates._link_tiles) as tiles:
+        found = near_duplicate_classes(documents(spark, rows), rule).collect()
+
+    assert ordered(found) == ordered(brute_force_classes(rows))
+    n_slabs, n_visits = len(rows) / rule.slab_texts, tiles.call_args.args[0].count()
+    assert tiles.call_count == 2 and n_visits < 0.05 * n_slabs * len(rows)
+
+
 def test_one_row_of_each_class_stays_unchanged(spark):
     text = " ".join(words(200, 1))
     kept = [(1, text), (1, "same id, other text"), (None, "no id"), (8, None)]
