@@ -159,6 +159,13 @@ class Page:
             self._depths[self._open.pop().tag].pop()
 
 
+class Skeleton(Page):
+    """A page's ``elements`` alone, which are quicker to read without the blocks."""
+
+    def _add_text(self, text: str) -> None:
+        """Texts open and close no element."""
+
+
 def _decode(text: str) -> str:
     """Decode character references. Python refuses to read a number of thousands of digits."""
     return unescape(_HUGE_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)

@@ -10,7 +10,7 @@ from gridmart.llm.batches import map_slices
 from gridmart.llm.corpus import text_or_empty, url_host
 from gridmart.llm.html_blocks import Page
 from gridmart.llm.html_slots import Outline
-from gridmart.llm.html_templates import deduce_templates
+from gridmart.llm.html_templates import deduce_templates, with_layout
 from gridmart.operators.joins import lookup
 from gridmart.workspace import materialize
 
@@ -31,18 +31,20 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         text_or_empty("html").alias("html"),
     )
     templates = materialize(deduce_templates(rows))
-    matched = lookup(rows, templates, ["host"], spread_by=["page_id", F.spark_partition_id()])
+    spread = ["page_id", F.spark_partition_id()]
+    matched = lookup(with_layout(rows), templates, ["host", "layout"], spread_by=spread)
     return map_slices(matched, "html", _extract, "page_id bigint, url string, text string")
 
 
 def _extract(batch: pa.RecordBatch) -> pa.RecordBatch:
-    known: dict[str, tuple[dict, set]] = {}
+    known: dict[tuple[str, int], tuple[dict, set]] = {}
     texts = []
-    for host, html, template in zip(batch["host"].to_pylist(), batch["html"], batch["template"]):
-        if host not in known:
+    layouts = zip(batch["host"].to_pylist(), batch["layout"].to_pylist())
+    for layout, html, template in zip(layouts, batch["html"], batch["template"]):
+        if layout not in known:
             paths, data_chars, fixed = template.as_py().values() if template.is_valid else [()] * 3
-            known[host] = dict(zip(paths, data_chars)), set(fixed)
-        data_chars, fixed_texts = known[host]
+            known[layout] = dict(zip(paths, data_chars)), set(fixed)
+        data_chars, fixed_texts = known[layout]
         blocks = Outline(Page(html.as_py()), fixed_texts).article(data_chars)
         texts.append("\n".join(block.text for block in blocks))
     return batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))

@@ -1,132 +1,187 @@
-"""The template behind a host's pages, deduced from equivalence classes of their tokens.
+"""The templates behind a host's pages, deduced from equivalence classes of their tokens.
 
 A token is a block element in its role, or a text in such an element. Its occurrence vector says
 how often each page of the host has it. Tokens that one piece of a template writes have equal
 vectors, so frequent classes of equal vectors that nest properly are the template, and the rest is
 data (Arasu and Garcia-Molina, "Extracting Structured Data from Web Pages", 2003).
 
-A vector is compared by a sum of hashes, which adds up before the shuffle. So no task sees all pages
-of a host, and only tokens that are in a tenth of them are gathered: ten pages' worth at most.
+A vector is compared by a sum of hashes, which adds up before the shuffle, and classes are nested by
+joins. Tokens are gathered only by class and by layout, which is the set of elements that a page
+has. Either is about a page's worth, however many pages and layouts the host has.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.llm.batches import map_slices
-from gridmart.llm.html_blocks import Page, token_hash
+from gridmart.llm.html_blocks import Page, Skeleton, token_hash
 from gridmart.llm.html_slots import Outline
 from gridmart.operators.joins import lookup
 from gridmart.workspace import materialize
 
 MIN_PAGES = 3
-MIN_SHARE = 0.1
 # Texts recur in articles too, so they need more evidence than elements to count as template.
 MANY_PAGES = 8
 LARGE_CLASS_ELEMENTS = 3
 
 _ROOT = 0
+_CLASS = ["host", "vector"]
+_ELEMENT = ["host", "token"]
 _TOKEN_COLUMNS = ("token", "parent", "is_text", "n", "chars", "content")
-_TEMPLATE = "struct<paths: array<bigint>, data_chars: array<double>, fixed_texts: array<bigint>>"
-_TEMPLATE_FIELDS = {
-    "paths": pa.list_(pa.int64()),
-    "data_chars": pa.list_(pa.float64()),
-    "fixed_texts": pa.list_(pa.int64()),
-}
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """The ``template`` of each ``host`` that has ``MIN_PAGES`` pages, not all of them alike.
+    """The ``template`` of each ``layout`` of a ``host`` with ``MIN_PAGES`` pages, not all alike.
 
     ``pages`` has a ``host`` and a non-null ``html``. A template holds the ``paths`` of its
     elements, the ``data_chars`` that an average page has below each, and its ``fixed_texts``.
+    The evidence is that of the whole host, so even a layout of one page has a template.
     """
-    schema = ", ".join(["host string", *(f"{name} bigint" for name in _TOKEN_COLUMNS)])
+    counted = materialize(_count_tokens(pages))
+    classes = _valid_classes(_form_classes(counted.where("paths IS NULL").drop("paths")))
+    elements = _without_fixed_chars(classes)
+    layouts = counted.select(
+        "host", F.col("token").alias("layout"), F.explode("paths").alias("token")
+    )
+    slot = F.struct("token", (F.col("chars") / F.col("support")).alias("data_chars"))
+    parts = (
+        lookup(layouts, elements, _ELEMENT, spread_by=["layout"])
+        .dropna(subset="vector")
+        .groupBy(*_CLASS, "layout")
+        .agg(F.collect_list(slot).alias("slots"))
+    )
+    texts = classes.select(*_CLASS, F.col("texts.token").alias("texts"))
+    slots = F.flatten(F.collect_list("slots"))
+    template = F.struct(
+        slots["token"].alias("paths"),
+        slots["data_chars"].alias("data_chars"),
+        F.flatten(F.collect_list("texts")).alias("fixed_texts"),
+    )
+    return (
+        lookup(parts, texts, _CLASS, spread_by=["layout"])
+        .groupBy("host", "layout")
+        .agg(template.alias("template"))
+    )
+
+
+def with_layout(pages: DataFrame) -> DataFrame:
+    """Add the ``layout`` of each page's non-null ``html``, by which it finds its template."""
+
+    def add_layout(batch: pa.RecordBatch) -> pa.RecordBatch:
+        layouts = [_layout(Skeleton(html.as_py()))[0] for html in batch["html"]]
+        return batch.append_column("layout", pa.array(layouts, pa.int64()))
+
+    return map_slices(pages, "html", add_layout, f"{pages.schema.toDDL()}, layout bigint")
+
+
+def _count_tokens(pages: DataFrame) -> DataFrame:
+    """Each host's frequent tokens with their vectors, and its layouts with their ``paths``."""
+    numbers = (f"{name} bigint" for name in _TOKEN_COLUMNS)
+    schema = ", ".join(["host string", *numbers, "paths array<bigint>"])
     entry = F.xxhash64("content", "n")
     vector = F.xxhash64(F.sum(F.shiftright(entry, 36)), F.bit_xor(entry), F.sum("n"))
-    tokens = materialize(
+    is_frequent = (F.col("support") >= MIN_PAGES) & F.col("pages_differ")
+    return (
         map_slices(pages.select("host", "html").where("host != ''"), "html", _tokenize, schema)
-        .groupBy("host", "token", "parent", "is_text")
+        .groupBy("host", "token", "parent", "is_text", "paths")
         .agg(
             F.count("*").alias("support"),
             vector.alias("vector"),
             F.sum("chars").alias("chars"),
             (F.min("content") < F.max("content")).alias("pages_differ"),
         )
-        .where((F.col("support") >= MIN_PAGES) & F.col("pages_differ"))
+        .where(is_frequent | F.col("paths").isNotNull())
     )
-    sizes = tokens.where(F.col("token") == _ROOT).select("host", F.col("support").alias("n_pages"))
-    token = F.struct("token", "parent", "is_text", "support", "vector", "chars")
 
-    @F.arrow_udf(_TEMPLATE)
-    def nest_all(hosts: pa.Array) -> pa.Array:
-        return pa.array([nest_classes(host.as_py()) for host in hosts], pa.struct(_TEMPLATE_FIELDS))
 
+def _form_classes(tokens: DataFrame) -> DataFrame:
+    """The classes whose outermost ``elements`` all lie in those of one class ``around`` them.
+
+    The root's class lies in itself. A class without an element is left out: texts that recur in
+    some pages are data that those pages share. A class has fixed ``texts`` if it is in half the
+    pages, or is a whole layout of its own. On few pages, only a text that always fills its element
+    counts.
+    """
+    vector, support, is_text = F.col("vector"), F.col("support"), F.col("is_text") == 1
+    parents = tokens.where(~is_text).selectExpr("host", "token AS parent", "vector AS around")
+    roots = tokens.where(F.col("token") == _ROOT)
+    roots = roots.selectExpr("host", "vector AS root", "support AS n_pages")
+    member = F.struct("token", "parent", "chars")
+    can_be_fixed = is_text & ((support >= MANY_PAGES) | (F.col("around") == vector))
+    is_outermost = ~is_text & (F.col("around") != vector)
+    classes = (
+        lookup(tokens, parents, ["host", "parent"], spread_by=["token"])
+        .groupBy(*_CLASS)
+        .agg(
+            F.max("support").alias("support"),
+            F.collect_list(F.when(~is_text, member)).alias("elements"),
+            F.collect_list(F.when(can_be_fixed, member)).alias("texts"),
+            F.collect_set(F.when(is_outermost, F.col("around"))).alias("around"),
+        )
+        .where(F.size("elements") > 0)
+    )
+    is_root = vector == F.col("root")
+    is_layout = (support >= MANY_PAGES) & (F.size("elements") >= LARGE_CLASS_ELEMENTS)
+    around = F.when(is_root, vector).otherwise(F.get("around", 0)).alias("around")
+    texts = F.when(is_layout | (2 * support >= F.col("n_pages")), F.col("texts")).alias("texts")
     return (
-        lookup(tokens, sizes, ["host"], spread_by=["token"])
-        .where(F.col("support") >= MIN_SHARE * F.col("n_pages"))
-        .groupBy("host")
-        .agg(F.collect_list(token).alias("tokens"))
-        .select("host", nest_all("tokens").alias("template"))
+        lookup(classes, roots, ["host"], spread_by=["vector"], key_source=parents)
+        .where(is_root | (F.size("around") == 1))
+        .select(*_CLASS, "root", around, "support", "elements", texts)
     )
 
 
-def nest_classes(frequent: Iterable[dict]) -> dict[str, list]:
-    """Group a host's frequent tokens by vector, and nest the valid classes from the root down.
+def _valid_classes(classes: DataFrame) -> DataFrame:
+    """The classes that nest all the way up to the root's. Each pass looks twice as far up."""
+    classes = materialize(classes)
+    while not classes.where("around != root").isEmpty():
+        outer = classes.selectExpr("host", "vector AS around", "around AS beyond")
+        nested = lookup(classes, outer, ["host", "around"], spread_by=["vector"])
+        nested = nested.dropna(subset="beyond").drop("around")
+        classes = materialize(nested.withColumnRenamed("beyond", "around"))
+    return classes
 
-    A class is valid if its outermost elements all lie in those of one class that is valid itself.
-    One without an element is not: texts that recur in some pages are data that those pages share.
-    """
-    tokens = {token["token"]: token for token in frequent}
-    classes = defaultdict(list)
-    for token in tokens.values():
-        classes[token["vector"]].append(token)
-    nested = defaultdict(list)
-    for vector, members in classes.items():
-        parents = (member["parent"] for member in members if not member["is_text"])
-        around = {tokens.get(parent, {}).get("vector") for parent in parents} - {vector}
-        if len(around) == 1:
-            nested[around.pop()].append(vector)
-    valid = [tokens[_ROOT]["vector"]]
-    for vector in valid:
-        valid += [inner for inner in nested[vector] if inner != valid[0]]
-
-    members = [member for vector in valid for member in classes[vector]]
-    data_chars = {member["token"]: member["chars"] for member in members if not member["is_text"]}
-    fixed = [text for vector in valid for text in _fixed_texts(classes[vector], tokens)]
-    for text in fixed:
-        path = text["parent"]
-        while path in data_chars:
-            data_chars[path] -= text["chars"]
-            path = tokens[path]["parent"]
-    return {
-        "paths": list(data_chars),
-        "data_chars": [chars / tokens[path]["support"] for path, chars in data_chars.items()],
-        "fixed_texts": [text["token"] for text in fixed],
-    }
-
-
-def _fixed_texts(members: list[dict], tokens: dict[int, dict]) -> list[dict]:
-    """The texts of a valid class that is in half the pages, or is a whole layout of its own.
-
-    On few pages, only a text that always fills its element counts.
+
+def _without_fixed_chars(classes: DataFrame) -> DataFrame:
+    """The classes' elements, each with the ``chars`` below it that are in no fixed text.
+
+    An element hands the fixed characters that it knows of to an ancestor, which lies twice as far
+    up in each pass. So a deep page costs passes only by the logarithm of its depth.
     """
-    texts = [member for member in members if member["is_text"]]
-    support, vector = members[0]["support"], members[0]["vector"]
-    is_layout = support >= MANY_PAGES and len(members) - len(texts) >= LARGE_CLASS_ELEMENTS
-    if 2 * support < tokens[_ROOT]["support"] and not is_layout:
-        return []
-    return [x for x in texts if support >= MANY_PAGES or tokens[x["parent"]]["vector"] == vector]
+
+    def hand_up(givers: DataFrame, takers: DataFrame) -> DataFrame:
+        amounts = givers.where("fixed > 0").groupBy("host", "parent").agg(F.sum("fixed"))
+        taken = takers.join(amounts.toDF(*_ELEMENT, "more"), _ELEMENT, "left")
+        fixed = F.col("fixed") + F.zeroifnull("more")
+        return materialize(taken.withColumn("fixed", fixed).drop("more"))
+
+    texts = classes.select("host", F.inline("texts")).withColumnRenamed("chars", "fixed")
+    elements = classes.select(*_CLASS, "support", F.inline("elements"), F.lit(0).alias("fixed"))
+    elements = hand_up(texts, elements)
+    while not elements.where("fixed > 0 AND parent >= 0").isEmpty():
+        above = elements.selectExpr("host", "token AS parent", "parent AS beyond")
+        moved = lookup(elements, above, ["host", "parent"], spread_by=["token"])
+        elements = hand_up(elements, moved.drop("parent").withColumnRenamed("beyond", "parent"))
+    return elements.selectExpr(*_ELEMENT, "vector", "support", "chars - fixed AS chars")
+
+
+def _layout(page: Page) -> tuple[int, list[int]]:
+    """A name for the set of the page's elements, and their paths."""
+    paths = sorted({element.path for element in page.elements})
+    return token_hash(_ROOT, str(paths)), paths
 
 
 def _tokenize(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """One row per page and token: its count, the prose below it, and a hash of the page's prose."""
-    rows, owners = [], []
+    """One row per page and token: its count, the prose below it, and a hash of the page's prose.
+
+    One more row per page has the name of its layout for a token, and is the only one with paths.
+    """
+    rows, layouts, owners = [], [], []
     for index, html in enumerate(batch["html"].to_pylist()):
         page = Page(html)
         outline, counts, chars = Outline(page), Counter(), Counter()
@@ -139,7 +194,13 @@ def _tokenize(batch: pa.RecordBatch) -> pa.RecordBatch:
             counts[key] += 1
             chars[key] += len(text) - link_chars
         content = token_hash(_ROOT, "\n".join(block.text for block in outline.blocks))
+        layout, paths = _layout(page)
         rows += [(*key, count, chars[key], content) for key, count in counts.items()]
-        owners += [index] * len(counts)
+        rows.append((layout, -1, 0, 1, 0, content))
+        layouts += [None] * len(counts) + [paths]
+        owners += [index] * (len(counts) + 1)
     columns = (pa.array(column, pa.int64()) for column in zip(*rows))
-    return pa.record_batch([batch["host"].take(owners), *columns], ["host", *_TOKEN_COLUMNS])
+    return pa.record_batch(
+        [batch["host"].take(owners), *columns, pa.array(layouts, pa.list_(pa.int64()))],
+        ["host", *_TOKEN_COLUMNS, "paths"],
+    )

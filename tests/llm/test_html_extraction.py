@@ -6,10 +6,13 @@ import pytest
 from gridmart.llm.html_blocks import Page
 from gridmart.llm.html_extraction import extract_main_text
 from gridmart.llm.html_slots import Outline
+from gridmart.llm.html_templates import deduce_templates
 from gridmart.llm.queries import extract_articles
 from tests.llm.samples import frame, ordered, words
+from tests.support import AS_IF_LARGE, settings
 
 PAGES = "page_id bigint, url string, html string, template string"
+HOSTED = "host string, html string"
 LICENCE = "Shared under the same terms as everything else here."
 
 
@@ -96,6 +99,38 @@ def test_a_notice_that_shifts_the_layout_of_some_pages_misleads_nobody(spark):
     assert [row.text for row in found] == [article for _, article in site]
 
 
+def test_a_layout_that_holds_a_twentieth_of_its_host_keeps_its_template(spark):
+    site = [unlabelled_site(n) for n in range(24)]
+    site += [(f"<article><p>{sentence(30, n)}</article>", sentence(30, n)) for n in range(456)]
+    rows = [(n, "http://site.example/", page, None) for n, (page, _) in enumerate(site)]
+    found = extract_main_text(frame(spark, rows, PAGES)).orderBy("page_id").collect()
+    assert [row.text for row in found] == [article for _, article in site]
+
+
+def test_each_of_a_dozen_equally_common_layouts_keeps_its_template(spark):
+    site = [unlabelled_site(n) for n in range(1, 1 + 12 * 12)]
+    rows = [
+        (n, "http://site.example/", f"<div class={'abcdefghijkl'[n // 12]}>{page}</div>", None)
+        for n, (page, _) in enumerate(site)
+    ]
+    with settings(spark, AS_IF_LARGE):
+        found = extract_main_text(frame(spark, rows, PAGES)).orderBy("page_id").collect()
+    assert [row.text for row in found] == [article for _, article in site]
+
+
+def test_a_template_holds_only_its_own_layout_and_counts_no_fixed_text_as_data(spark):
+    rows = [
+        ("site.example", f"Part {name}<div class={name}>{'<div>' * 5}<h2>Hello</h2><p>{name}{n}")
+        for name in "abcdefghijklmnopqrst"
+        for n in range(8)
+    ]
+    found = [row.template for row in deduce_templates(frame(spark, rows, HOSTED)).collect()]
+    assert len(found) == 20
+    for template in found:
+        assert len(template.paths) == 9 and len(template.fixed_texts) == 2
+        assert sorted(template.data_chars) == [0] + [2] * 8
+
+
 def test_odd_rows_and_copies(spark):
     long = [sentence(50, n) for n in range(3000)]
     cases = [
