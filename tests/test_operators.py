@@ -10,7 +10,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from gridmart.operators import components, similarity
+from gridmart.operators import admission, components, similarity
 from gridmart.operators.admission import admit_in_order
 from gridmart.operators.columns import normalize_headers, standardize_date_columns
 from gridmart.operators.components import with_components
@@ -120,6 +120,39 @@ def test_claimants_are_admitted_as_if_one_by_one_in_few_passes(spark):
     assert passes.call_count <= 11
 
 
+def assert_admitted_one_by_one(spark, wanted):
+    taken, expected = set(), []
+    for claimant, keys in sorted(wanted.items()):
+        if not keys & taken:
+            taken |= keys
+            expected.append((claimant,))
+    pairs = [(key, claimant) for claimant, keys in wanted.items() for key in keys]
+    assert_rows(admit_in_order(frame(spark, pairs, "key bigint, claimant bigint")), expected)
+
+
+def test_no_row_gathers_a_whole_chain_or_all_claimants_of_a_hot_key(spark):
+    wanted = {link: {link, link + 1} for link in range(12_000)}
+    wanted |= {20_000 + n: {-1} for n in range(6000)}
+    # One won and one lost key from the start of the chain are wanted again at its end.
+    for key, claimants in {-2: (10, 11_900), -3: (11, 11_951)}.items():
+        for claimant in claimants:
+            wanted[claimant].add(key)
+    fold = admission._admitted
+
+    def bounded_fold(queue):
+        return F.when(F.size(queue) > 5001, F.raise_error("long queue")).otherwise(fold(queue))
+
+    with patch.object(admission, "_admitted", bounded_fold):
+        assert_admitted_one_by_one(spark, wanted)
+
+
+def test_tangled_claims_get_the_same_verdicts_across_blocks(spark):
+    random = Random(5)
+    wanted = {n: {n, n + 2, -1 - n % 2 - 2 * random.randrange(60)} for n in range(160)}
+    with patch.object(admission, "BLOCK_CLAIMS", 90), settings(spark, AS_IF_LARGE):
+        assert_admitted_one_by_one(spark, wanted)
+
+
 @pytest.mark.parametrize("step", [1_000_000, 7])
 def test_a_batch_of_any_size_filters_a_stored_table_before_it_is_shuffled(spark, step):
     stored, batch = spark.range(1_000_000), spark.range(0, 1_000_000, step).selectExpr("int(id)")
