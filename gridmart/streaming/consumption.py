@@ -11,8 +11,8 @@ from gridmart.plans.feeds import current_rows, customer_labels, typed_rows, with
 from gridmart.schema import CUSTOMERS, DELIVERED, ENERGY_TOTAL, POSITION, READINGS
 from gridmart.sources.committed import UpsertedTable, VersionedTable
 from gridmart.sources.tables import read_feed, read_feeds
-from gridmart.streaming.job import StreamJob
-from gridmart.workspace import checkpoint, materialize
+from gridmart.streaming.job import StreamJob, advance_state
+from gridmart.workspace import materialize
 
 _BOOKING = "struct<estado: string, month: int, kwh: decimal(15,2)>"
 LEDGER_SCHEMA = (
@@ -93,10 +93,11 @@ class MonthlyConsumption(StreamJob):
 class LatestReadings(StreamJob):
     """Keeps each customer's reading with the latest date, and among those the highest position.
 
-    A reading without a date, or dated after its own delivery, is ignored. A batch writes only the
-    customers for whom it has a newer reading.
+    A reading without a date, or dated after its own delivery, is ignored. The stream's state holds
+    each customer's reading, and a batch writes only the customers for whom it has a newer one.
     """
 
+    has_large_state = True
     _BY_RECENCY = (READINGS.date, POSITION, READINGS.id, "consumo_kwh")
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -107,15 +108,20 @@ class LatestReadings(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         typed = typed_rows(stream.dropna(subset=CUSTOMERS.id), READINGS)
-        plausible = F.when(F.col(READINGS.date) <= F.col(DELIVERED), F.struct(*self._BY_RECENCY))
-        return typed.select(CUSTOMERS.id, plausible.alias("reading"))
+        # Spark emits every customer that a batch touches. The batch's time, which a replay keeps,
+        # tells the readings that it brought. Negated, it lets a stored reading beat its repeats.
+        age = -F.unix_micros(F.current_timestamp())
+        reading = F.struct(*self._BY_RECENCY, age.alias("age"))
+        plausible = F.when(F.col(READINGS.date) <= F.col(DELIVERED), reading)
+        readings = typed.select(CUSTOMERS.id, plausible.alias("reading"))
+        newest = readings.groupBy(CUSTOMERS.id).agg(F.max("reading").alias("reading"))
+        return newest.select(CUSTOMERS.id, "reading.*").where(F.col("age") == age).drop("age")
 
     def write_batch(self, rows: DataFrame, number: int) -> None:
-        newest = checkpoint(rows.groupBy(CUSTOMERS.id).agg(F.max("reading").alias("new")).dropna())
-        old = F.struct(*self._BY_RECENCY).alias("old")
-        stored = self.latest.current(matching=newest).select(CUSTOMERS.id, old)
-        changed = newest.join(stored, CUSTOMERS.id, "left").where("old IS NULL OR new > old")
-        self.latest.upsert(changed.select(CUSTOMERS.id, "new.*"), number)
+        if self.latest.is_committed(number):
+            advance_state(rows)
+        else:
+            self.latest.upsert(rows, number)
 
     def result(self) -> DataFrame:
         return self.latest.current()

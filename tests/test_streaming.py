@@ -4,6 +4,7 @@ The cut-off file is made up for the test.
 """
 
 import os
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,16 +86,37 @@ def test_a_stream_job_carries_on_in_its_output_folder(spark, odd_dir, folder):
     assert list(incidents.KeyIncidents(spark, folder).keyed.committed()) == [0, 1, 2]
 
 
+def deliver(job, rows):
+    """Stream the rows through the job as its next batch."""
+    rows.write.parquet(f"{job.folder}/in", "append")
+    inbox = job.spark.readStream.schema(rows.schema).parquet(f"{job.folder}/in")
+    job.start(inbox).awaitTermination()
+
+
+def test_latest_readings_are_judged_by_the_stream_state_without_reading_the_table(spark, folder):
+    days = [(1, "2024-01-05"), (2, "2024-01-05"), (3, "2024-01-05")]
+    days += [(1, "2024-01-06"), (2, "2024-01-04"), (4, None)]
+    rows = raw_feed(spark, READINGS, [(None, customer, day, "1", None) for customer, day in days])
+    job = consumption.LatestReadings(spark, folder)
+    with patch.object(job.latest, "read", wraps=job.latest.read) as reads:
+        deliver(job, rows.where("posicao <= 3"))
+        deliver(job, rows.where("posicao >= 3"))
+
+    assert reads.call_count == 0
+    assert_rows(job.latest.read(only=[1]).select("id_cliente"), [(1,)])
+    assert_rows(job.result().select("id_cliente", "posicao"), [(1, 4), (2, 2), (3, 3)])
+
+
 def test_a_batch_reads_and_writes_only_its_own_keys_until_the_tables_are_compacted(spark, folder):
     rows = [(n, n, "2024-01-05", "1", None) for n in range(500)]
     rows = raw_feed(spark, READINGS, rows + [(n, n, "2024-02-05", "2", None) for n in (7, 8)])
-    latest = consumption.LatestReadings(spark, folder)
+    latest = consumption.LatestReadings(spark, f"{folder}-latest")
     monthly = consumption.MonthlyConsumption(raw_feed(spark, CUSTOMERS, []), folder)
     for job, table in ((latest, latest.latest), (monthly, monthly.ledger)):
         table.compact_every = 2
         with settings(spark, AS_IF_LARGE):
-            job.write_batch(job.transform(rows.where("posicao <= 500")), 0)
-            job.write_batch(job.transform(rows.where("posicao IN (1, 501)")), 1)
+            deliver(job, rows.where("posicao <= 500"))
+            deliver(job, rows.where("posicao IN (1, 501)"))
             assert table.read(only=[1]).count() == 1
             assert table.current(matching=rows.where("posicao IN (1, 500)")).count() == 2
             for _ in range(2):
