@@ -218,8 +218,7 @@ class FinishedRun:
             F.col("output").alias("nome"),
             "feed",
         )
-        parts = read_csv_outputs(good.sparkSession, outputs_root(self.output_dir))
-        return parts.join(good, ["pasta", "nome"])
+        return read_csv_outputs(good, outputs_root(self.output_dir))
 
 
 def written_rows_per_place(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from gridmart.functions.csv_text import join_fields
 from gridmart.functions.text import percent_decode
 from gridmart.operators.joins import lookup
 from gridmart.schema import FILE_ID
-from gridmart.sources import filesystem
-from gridmart.sources.folders import named, path_level, read_files
+from gridmart.sources import filesystem, mounted
+from gridmart.sources.folders import named, path_level, read_files, read_listed
 
 # How a large output is spread over tasks. Readers take all its parts as one file.
 RECORDS_PER_PART = 100_000
@@ -21,6 +21,8 @@ RECORDS_PER_TASK = 2_000_000
 NEIGHBOURING_IDS = 64
 
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The characters that Spark writes as %XX in a partition's folder name.
+_ESCAPED = r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
 
 
 def write_csv_outputs(outputs: DataFrame, records: DataFrame, root: str) -> None:
@@ -70,9 +72,14 @@ def write_csv_outputs(outputs: DataFrame, records: DataFrame, root: str) -> None
         filesystem.move(outputs.sparkSession, unfinished, root)
 
 
-def read_csv_outputs(spark: SparkSession, root: str) -> DataFrame:
-    """Each part that ``write_csv_outputs`` wrote, as a file with its output's folder and name."""
-    return named(read_files(spark, [root], depth=3), _partition_value(3), _partition_value(2))
+def read_csv_outputs(outputs: DataFrame, root: str) -> DataFrame:
+    """Each written part of the outputs, given by ``pasta`` and ``nome``, with their columns."""
+    spark = outputs.sparkSession
+    if disk := mounted.path_of(spark, root):
+        return read_listed(_parts_on_disk(outputs, disk))
+    parts = named(read_files(spark, [root], depth=3), _partition_value(3), _partition_value(2))
+    # The scan has a task for every few files, which all later steps would inherit.
+    return parts.join(outputs, ["pasta", "nome"]).hint("rebalance", FILE_ID)
 
 
 def set_outputs_aside(outputs: DataFrame, root: str, archive: str) -> None:
@@ -86,6 +93,27 @@ def set_outputs_aside(outputs: DataFrame, root: str, archive: str) -> None:
         filesystem.move(spark, f"{root}/{folder}/{name}", f"{archive}/{folder}/{name}")
 
 
+def _parts_on_disk(outputs: DataFrame, root: str) -> DataFrame:
+    cores = outputs.sparkSession.sparkContext.defaultParallelism
+    folders = outputs.withColumn("folder", _output_folder(root))
+    return mounted.list_files(folders.repartition(cores, "folder"))
+
+
+def _output_folder(root: str) -> Column:
+    """The folder of an output, as Spark's partitioned writer names it."""
+
+    def escaped(char: Column) -> Column:
+        code = F.format_string("%%%02X", F.ascii(char))
+        return F.when(char.rlike(_ESCAPED), code).otherwise(char)
+
+    def level(name: str) -> Column:
+        text, coded = F.col(name), F.array_join(F.transform(F.split(name, ""), escaped), "")
+        value = F.when(text.rlike(_ESCAPED), coded).when(text != "", text)
+        return F.concat(F.lit(f"/{name}="), value.otherwise(_EMPTY_PARTITION))
+
+    return F.concat(F.lit(root), level("pasta"), level("nome"))
+
+
 def _partition_value(level: int) -> Column:
     value = percent_decode(F.substring_index(path_level(level), "=", -1))
     return F.when(value != _EMPTY_PARTITION, value).otherwise("")
