@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, VarcharType
 
 from gridmart.functions.conversion import convert, misfit
-from gridmart.operators.joins import lookup, union_all, with_orphan_flag
+from gridmart.operators.dedup import reduce_repeats
+from gridmart.operators.joins import lookup, sparse_lookup, union_all, with_orphan_flag
 from gridmart.operators.numbering import number_rows
 from gridmart.plans.feeds import distinct_rows, with_clean_text, with_types
 from gridmart.plans.locations.dimension import LocationStore, member_order, places_of
@@ -30,7 +31,7 @@ from gridmart.schema import (
 from gridmart.sources.catalog import Namespace
 from gridmart.sources.committed import store_version
 from gridmart.sources.tables import read_feed
-from gridmart.workspace import checkpoint, job_folder, materialize
+from gridmart.workspace import job_folder, materialize
 
 # A row is quarantined under the first of these rules that it breaks.
 RULES = ("bad_value", "null_id", "unknown_customer", "repeated_id")
@@ -52,14 +53,14 @@ def _with_rule(rows: DataFrame, table: Table) -> DataFrame:
 
 def _with_repeated_ids(judged: DataFrame, feed: Feed) -> DataFrame:
     """Of the otherwise sound rows of an id, refuse all but the first."""
-    repeated = checkpoint(
+    repeated = materialize(
         judged.where(F.col("rule").isNull())
         .groupBy(feed.id)
         .agg(F.min(POSITION).alias("first"), F.count("*").alias("n_rows"))
         .where(F.col("n_rows") > 1)
         .drop("n_rows")
     )
-    rows = lookup(judged, repeated, [feed.id], spread_by=[POSITION], table_rows=repeated.count())
+    rows = sparse_lookup(judged, repeated, [feed.id], spread_by=[POSITION])
     rule = F.coalesce("rule", F.when(F.col(POSITION) > F.col("first"), "repeated_id"))
     return rows.withColumn("rule", rule).drop("first")
 
@@ -91,8 +92,9 @@ class FullRefresh:
 
     def _keyed(self, feed: Feed, table: Table) -> DataFrame:
         """The feed's distinct rows with clean text, their location keys and any orphan flag."""
-        raw = self.feeds[feed]
-        rows = with_clean_text(distinct_rows(raw.select(POSITION, *feed.columns), feed), feed)
+        raw = self.feeds[feed].select(POSITION, *feed.columns)
+        distinct = reduce_repeats(raw, feed.id, lambda repeats: distinct_rows(repeats, feed))
+        rows = with_clean_text(distinct, feed)
         if "id_cidade" in table.types:
             rows = self.store.with_keys(rows, raw)
         elif "id_estado" in table.types:

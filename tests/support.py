@@ -132,6 +132,24 @@ def physical_plan(result):
     return explain(result._jdf.queryExecution(), "formatted")
 
 
+def shuffled_rows(result):
+    """Compute the frame and return the number of rows that each of its shuffles wrote."""
+
+    def counts(plan):
+        kind = plan.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            yield plan.metrics().apply("shuffleRecordsWritten").value()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from counts(plan.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from counts(plan.plan())
+        for index in range(plan.children().size()):
+            yield from counts(plan.children().apply(index))
+
+    result.collect()
+    return list(counts(result._jdf.queryExecution().executedPlan()))
+
+
 @contextmanager
 def stored_plans():
     """Gather the plans of what is written or checkpointed, by each thread's ``PLANS_OF``."""
