@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.functions.csv_text import join_fields
+from gridmart.functions.keys import zero_pad
 from gridmart.functions.text import percent_decode
 from gridmart.operators.joins import lookup
 from gridmart.schema import FILE_ID
@@ -28,7 +29,7 @@ _ESCAPED = r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
 def write_csv_outputs(outputs: DataFrame, records: DataFrame, root: str) -> None:
     """Write each output to ``root/pasta=…/nome=…`` as UTF-8 comma CSV parts with its own header.
 
-    All are written by one job and appear when it commits, replacing only outputs of the same name.
+    All are written by one job and appear whole after it, replacing only outputs of the same name.
 
     Args:
         outputs: One row per file: its id, ``pasta``, ``nome``, header ``names`` and ``n_records``.
@@ -56,20 +57,51 @@ def write_csv_outputs(outputs: DataFrame, records: DataFrame, root: str) -> None
     lines = lookup(lines, targets.drop("names"), [FILE_ID], spread_by=["record_no"])
     lines = lines.withColumn("part", F.expr("(record_no - 1) * n_parts DIV n_records"))
     task = (F.col("first_task") + F.col("part")).cast("int")
-    writer = (
-        lines.unionByName(headers.drop("names"))
-        .select("pasta", "nome", "record_no", "line", task.alias("task"))
-        .repartitionById(n_tasks, "task")
-        .sortWithinPartitions("pasta", "nome", "record_no")
-        .select("pasta", "nome", "line")
-        .write.partitionBy("pasta", "nome")
-    )
-    if filesystem.exists(outputs.sparkSession, root):
+    lines = lines.unionByName(headers.drop("names")).withColumn("task", task)
+    lines = lines.select(FILE_ID, "pasta", "nome", "record_no", "line", "task")
+    lines = lines.repartitionById(n_tasks, "task")
+    disk = mounted.path_of(outputs.sparkSession, root)
+    if disk and not _any_written(outputs, disk):
+        _add_on_disk(outputs, lines, disk)
+    else:
+        _overwrite(lines, root)
+
+
+def _any_written(outputs: DataFrame, root: str) -> bool:
+    parts = _parts_on_disk(outputs.select("pasta", "nome"), root)
+    return filesystem.exists(outputs.sparkSession, mounted.SCHEME + root) and parts.count() > 0
+
+
+def _add_on_disk(outputs: DataFrame, lines: DataFrame, root: str) -> None:
+    """Write new outputs beside the root, then rename all at once if it is new too, or else each."""
+    spark, unfinished = outputs.sparkSession, _unfinished(root)
+    is_first = not filesystem.exists(spark, mounted.SCHEME + root)
+    staged = _output_folder(unfinished) if is_first else F.concat(F.lit(f"{unfinished}/"), FILE_ID)
+    path = F.concat(staged, F.lit("/part-"), zero_pad(F.col("task"), 5), F.lit(".txt"))
+    in_order = lines.sortWithinPartitions(FILE_ID, "record_no")
+    mounted.write_lines(in_order.withColumn("path", path), unfinished)
+    if is_first:
+        filesystem.write_text(spark, f"{mounted.SCHEME}{unfinished}/_SUCCESS", "")
+        filesystem.move(spark, mounted.SCHEME + unfinished, mounted.SCHEME + root)
+    else:
+        moves = outputs.select(staged.alias("folder"), _output_folder(root).alias("new_path"))
+        mounted.move_folders(moves)
+
+
+def _overwrite(lines: DataFrame, root: str) -> None:
+    """Write through Spark, which reaches any store and can replace earlier outputs."""
+    in_order = lines.sortWithinPartitions("pasta", "nome", "record_no")
+    writer = in_order.select("pasta", "nome", "line").write.partitionBy("pasta", "nome")
+    if filesystem.exists(lines.sparkSession, root):
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(root)
     else:
         # With nothing to replace, one rename publishes all outputs instead of one each.
-        writer.text(unfinished := f"{root}-unfinished-{uuid.uuid4().hex}")
-        filesystem.move(outputs.sparkSession, unfinished, root)
+        writer.text(unfinished := _unfinished(root))
+        filesystem.move(lines.sparkSession, unfinished, root)
+
+
+def _unfinished(root: str) -> str:
+    return f"{root}-unfinished-{uuid.uuid4().hex}"
 
 
 def read_csv_outputs(outputs: DataFrame, root: str) -> DataFrame:
@@ -87,8 +119,12 @@ def set_outputs_aside(outputs: DataFrame, root: str, archive: str) -> None:
     spark = outputs.sparkSession
     if not filesystem.exists(spark, root) or outputs.isEmpty():
         return
-    names = {"pasta": _partition_value(3), "nome": _partition_value(2)}
-    parts = read_files(spark, [root], depth=3).withColumns(names).join(outputs, list(names), "semi")
+    if disk := mounted.path_of(spark, root):
+        parts = _parts_on_disk(outputs.select("pasta", "nome"), disk)
+    else:
+        names = {"pasta": _partition_value(3), "nome": _partition_value(2)}
+        parts = read_files(spark, [root], depth=3).withColumns(names)
+        parts = parts.join(outputs, list(names), "semi")
     for folder, name in parts.select(path_level(3), path_level(2)).distinct().toLocalIterator():
         filesystem.move(spark, f"{root}/{folder}/{name}", f"{archive}/{folder}/{name}")
 

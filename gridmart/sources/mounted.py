@@ -8,8 +8,12 @@ and each task opens its own. The task functions are nested, so executors need no
 from __future__ import annotations
 
 import os
+import uuid
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmart.sources import filesystem
@@ -59,3 +63,48 @@ def with_contents(files: DataFrame) -> DataFrame:
                     contents, n_bytes = [], 0
 
     return files.mapInArrow(read, f"{files.schema.toDDL()}, conteudo binary")
+
+
+def write_lines(lines: DataFrame, scratch: str) -> None:
+    """Write each ``line`` to its ``path``. A file's lines must follow each other in one task.
+
+    A file is filled in the folder ``scratch`` and then renamed, so a task can safely run twice.
+    """
+
+    def texts(batches):
+        for batch in batches:
+            runs = pc.run_end_encode(batch["path"])
+            grouped = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"])
+            joined = pc.binary_join(grouped, pa.scalar("\n", batch["line"].type))
+            yield from zip(runs.values.to_pylist(), joined)
+
+    def write(batches):
+        os.makedirs(scratch, exist_ok=True)
+        draft = f"{scratch}/.{uuid.uuid4().hex}"
+        for path, pieces in groupby(texts(batches), itemgetter(0)):
+            with open(draft, "wb") as file:
+                for _, text in pieces:
+                    file.writelines([text.as_buffer(), b"\n"])
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            os.replace(draft, path)
+        yield from ()
+
+    lines.select("path", "line").mapInArrow(write, "path string").collect()
+
+
+def move_folders(moves: DataFrame) -> None:
+    """Give each ``folder`` its ``new_path``, unless an earlier attempt of the task has done so."""
+
+    def move(batches):
+        for batch in batches:
+            for folder, new_path in zip(batch["folder"].to_pylist(), batch["new_path"].to_pylist()):
+                os.makedirs(os.path.dirname(new_path), exist_ok=True)
+                try:
+                    os.rename(folder, new_path)
+                except FileNotFoundError:
+                    if not os.path.isdir(new_path):
+                        raise
+        yield from ()
+
+    cores = moves.sparkSession.sparkContext.defaultParallelism
+    moves.repartition(cores, "folder").mapInArrow(move, "path string").collect()

@@ -1,12 +1,15 @@
 """Writing and reading back many outputs at once. All files are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gridmart.plans.landing.folder_run import FinishedRun, FolderRun
 from gridmart.sources import folders, mounted
 from gridmart.sources.csv_outputs import read_csv_outputs, write_csv_outputs
 from gridmart.sources.csv_scan import CsvScan
-from tests.support import assert_rows, file_frame, frame, settings
+from tests.support import assert_rows, file_frame, frame, settings, stop_at_call
 
 ODD_NAMES = ["", "a/b", "..", "100% ação+", "x=[1]{2}*?", "q\"'#:^\\\t", "%41😀"]
 
@@ -47,3 +50,23 @@ def test_outputs_of_any_name_and_size_read_back_from_any_store(spark, folder, mo
         monkeypatch.setattr(mounted, "path_of", lambda *_: None)
 
     assert_rows(read_outputs(outputs, folder), values.items())
+
+
+def test_tasks_add_new_outputs_themselves_and_a_stop_shows_none_by_half(spark, folder, monkeypatch):
+    monkeypatch.delattr(DataFrameWriter, "text")
+    first = write_outputs(spark, folder, {"a": "1"})
+    with stop_at_call(mounted, "write_lines", 1, after=True):
+        write_outputs(spark, folder, {"b": "lost"})
+    assert [path.name for path in Path(folder).glob("*/*")] == ["nome=a"]
+
+    second = write_outputs(spark, folder, {"b": "2", "c": "3"})
+
+    assert_rows(read_outputs(first.union(second), folder), [("a", "1"), ("b", "2"), ("c", "3")])
+
+
+def test_an_output_of_any_name_is_replaced_where_it_lies(spark, folder):
+    write_outputs(spark, folder, dict.fromkeys(ODD_NAMES, "old"))
+    write_outputs(spark, folder, dict.fromkeys(ODD_NAMES, "new"))
+
+    texts = [path.read_text() for path in Path(folder).glob("*/*/part-*")]
+    assert texts == ["v\nnew\n"] * len(ODD_NAMES)
