@@ -12,7 +12,7 @@ from gridmart.functions.dates import MONTH_FIRST_LAYOUTS, is_date_column, standa
 from gridmart.operators.dedup import first_per_key
 from gridmart.operators.joins import lookup
 from gridmart.plans.feeds import CUSTOMER_RULES, PLACE_RULES
-from gridmart.plans.landing.inspection import date_orders
+from gridmart.plans.landing.inspection import month_first_columns
 from gridmart.schema import CLEANED_SUFFIX, CUSTOMERS, FILE_ID, INCIDENTS, LOSSES
 from gridmart.sources.csv_outputs import set_outputs_aside, write_csv_outputs
 from gridmart.sources.csv_scan import CsvScan, cells, feed_name, file_stem, landed_csv_files
@@ -49,8 +49,7 @@ def _with_month_first_columns(rows: DataFrame, scan: CsvScan, date_order: str) -
     if date_order != "detected":
         applies = F.lit(date_order == "month_first")
         return rows.withColumn("month_first", F.when(applies, F.col("names")))
-    swapped = date_orders(scan).where(F.col("date_order") == "month_first").groupBy(FILE_ID)
-    columns = materialize(swapped.agg(F.collect_list("column_name").alias("month_first")))
+    columns = materialize(month_first_columns(scan))
     return lookup(rows, columns, [FILE_ID], spread_by=["record_no"])
 
 

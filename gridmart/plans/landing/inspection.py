@@ -113,6 +113,29 @@ def date_orders(scan: CsvScan) -> DataFrame:
     )
 
 
+def month_first_columns(scan: CsvScan) -> DataFrame:
+    """For each file that has any, the columns whose ``date_orders`` is ``month_first``.
+
+    A date reads in one order only if one of its first two numbers is above 12. So no other value is
+    parsed, and a record without such a date is not even split.
+    """
+    above_twelve = r"(?:1[3-9]|[23]\d)"
+    telling = rf"(?<!\d)(?:{above_twelve}/\d\d?|\d\d?/{above_twelve})/\d{{4}}"
+    records = scan.records(where=F.replace("line", F.lit('"')).rlike(telling))
+    name, value = F.col("column_name"), F.col("value")
+    by_month = F.count(dates.parse_date(value, [dates.MONTH_FIRST]))
+    by_day = F.count(dates.parse_date(value, [dates.DAY_FIRST]))
+    return (
+        cells(records)
+        .where(dates.is_date_column(name) & value.rlike(telling))
+        .groupBy(FILE_ID, name)
+        .agg((by_month > by_day).alias("swapped"))
+        .where("swapped")
+        .groupBy(FILE_ID)
+        .agg(F.collect_list(name).alias("month_first"))
+    )
+
+
 def aligned_customers(scan: CsvScan) -> DataFrame:
     """The records of customer files under one set of columns, matched by standardized name."""
     return scan.records().select(

@@ -92,10 +92,13 @@ class CsvScan:
         first_line = F.substring_index(line, "\n", 1)
         return lines.withColumn("line", F.when(unclosed, first_line).otherwise(line))
 
-    def records(self, with_header: bool = False, with_failed: bool = False) -> DataFrame:
+    def records(
+        self, with_header: bool = False, with_failed: bool = False, where: Column | None = None
+    ) -> DataFrame:
         """Each record of the readable files as ``values``, one for each of the ``names``.
 
         ``with_failed`` gives the other files a header too, so that one pass has a row for each.
+        ``where`` picks records by their ``line``, before it is split.
         """
         stand_in = F.when(F.lit(with_failed) & (F.col("_first") == 0), F.array(F.lit("")))
         readable = F.when(F.col("error").isNull(), F.col("_lines"))
@@ -104,6 +107,7 @@ class CsvScan:
         nulls = self.format.null_tokens
         values = F.zip_with(fields, "names", lambda value, _: F.when(~value.isin(*nulls), value))
         records = lines if with_header else lines.where(F.col("record_no") > 0)
+        records = records if where is None else records.where(where)
         return records.withColumn("values", values).drop("line")
 
     def _exploded(self, numbered_lines: Column) -> DataFrame:

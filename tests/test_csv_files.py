@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridmart.plans.cleaning.feed_jobs import clean_feed
-from gridmart.plans.landing.inspection import scan_files
+from gridmart.plans.landing.inspection import date_orders, month_first_columns, scan_files
 from gridmart.plans.landing.typed_feeds import ingest_files, typed_table
 from gridmart.plans.warehouse.record_checks import LOAD_FORMAT
 from gridmart.sources import csv_outputs, csv_scan, folders
@@ -172,6 +172,23 @@ def test_a_large_output_is_written_in_ordered_parts_with_a_header_each(spark, fo
     assert read_parts(big.with_name("nome=empty.csv")) == (["a,b", "c"], [])
 
 
+def test_the_telling_dates_alone_give_the_order_that_all_dates_give(spark):
+    random = Random(5)
+    numbers = ["0", "1", "02", "4", "12", "13", "19", "20", "29", "30", "31", "32"]
+    forms = ["{}/{}/2024", " {}/{}/2023\xa0", '"{}/"{}/2023', "2023/{}/{}", "{}/{}/20233"]
+
+    def date():
+        return random.choice(forms).format(*random.choices(numbers, k=2))
+
+    records = ("\n".join(f"{date()},{date()},{date()}" for _ in range(4)) for _ in range(300))
+    scan = CsvScan(file_frame(spark, [("f", "a.csv", f"data,date,x\n{text}") for text in records]))
+    swapped = date_orders(scan).where("date_order = 'month_first'")
+    expected = swapped.select("id_arquivo", "column_name").collect()
+
+    assert len(expected) > 50
+    assert_rows(month_first_columns(scan).select("id_arquivo", F.explode("month_first")), expected)
+
+
 def test_files_become_a_typed_feed_that_can_be_cleaned(spark):
     files = [
         ("a", "t.csv", "Cód. Tarifa;Valor;Data Início\n007;1;2024-1-2\n007;1;2024-1-2\n"),
