@@ -57,10 +57,15 @@ def _column_values(scan: CsvScan) -> DataFrame:
     )
 
 
-def narrowest_type(value: Column) -> Column:
-    """As an aggregate, the first of the ``TYPES`` that holds all values; text if there are none."""
-    breadth = F.when(parse_integer(value).isNotNull(), 0).when(is_numeral(value), 1)
-    return F.get(F.lit(TYPES), F.coalesce(F.max(breadth.when(value.isNotNull(), 2)), F.lit(2)))
+def breadth(value: Column) -> Column:
+    """The position of the first of the ``TYPES`` that holds the value; null for null."""
+    numeric = F.when(parse_integer(value).isNotNull(), 0).when(is_numeral(value), 1)
+    return numeric.when(value.isNotNull(), 2)
+
+
+def narrowest_type(breadths: Column) -> Column:
+    """As an aggregate, the first of the ``TYPES`` with that ``breadth``; text if there is none."""
+    return F.get(F.lit(TYPES), F.coalesce(F.max(breadths), F.lit(2)))
 
 
 def schemas(scan: CsvScan) -> DataFrame:
@@ -71,7 +76,7 @@ def schemas(scan: CsvScan) -> DataFrame:
         _column_values(scan)
         .groupBy(*column)
         .agg(
-            narrowest_type(value).alias("inferred_type"),
+            narrowest_type(breadth(value)).alias("inferred_type"),
             F.count(value).alias("n_values"),
             (F.max("n_records") - F.count(value)).alias("n_nulls"),
         )

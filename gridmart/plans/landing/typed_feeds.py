@@ -15,7 +15,7 @@ from gridmart.functions.text import trim
 from gridmart.operators.columns import column_named
 from gridmart.operators.joins import union_all
 from gridmart.operators.numbering import number_rows
-from gridmart.plans.landing.inspection import TYPES, narrowest_type
+from gridmart.plans.landing.inspection import TYPES, breadth, narrowest_type
 from gridmart.schema import FILE_ID, POSITION
 from gridmart.sources.committed import store_version
 from gridmart.sources.csv_scan import CsvScan, csv_files, feed_name, field, landed_csv_files
@@ -33,11 +33,15 @@ CELL_SCHEMA = (
 def column_types(records: DataFrame, feed: Column) -> dict[str, dict[str, str]]:
     """By feed, the type of each column, in order of first appearance. Headers must be included."""
     cell = F.posexplode(F.arrays_zip("names", "values")).alias("index", "cell")
+    value = F.when(F.col("record_no") > 0, F.col("cell.values"))
+    # Cells are first reduced to plain numbers: for the lowest struct, Spark would sort them all.
     found = (
         records.select(feed.alias("feed"), FILE_ID, "record_no", cell)
-        .groupBy("feed", "cell.names")
+        .groupBy("feed", "cell.names", "index")
+        .agg(F.max(breadth(value)).alias("breadth"), F.min(FILE_ID).alias(FILE_ID))
+        .groupBy("feed", "names")
         .agg(
-            narrowest_type(F.when(F.col("record_no") > 0, F.col("cell.values"))),
+            narrowest_type(F.col("breadth")),
             F.min(F.struct(FILE_ID, "index")).alias("first_seen"),
         )
     )

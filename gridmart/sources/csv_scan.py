@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridmart.functions import csv_text
 from gridmart.functions.text import normalize_header
-from gridmart.operators.joins import lookup
+from gridmart.operators.joins import estimated_bytes, lookup
 from gridmart.schema import FILE_ID
 from gridmart.sources.csv_format import RAW_FORMAT, CsvFormat
 from gridmart.sources.csv_splits import SPLIT_PATH, records_of_large_files
@@ -20,6 +20,9 @@ UNCLOSED_QUOTE = "unclosed quote"
 REPEATED_NAME = "two columns have the same name"
 LONG_RECORD = "a record is longer than the header"
 
+# Parsed records take dozens of times the space of their stored, compressed files.
+STORED_BYTES_PER_TASK = 4 * 2**20
+
 
 def csv_files(files: DataFrame) -> DataFrame:
     """The files that end in .csv, in any case, and lie in no subfolder."""
@@ -43,9 +46,11 @@ def field(name: str) -> Column:
 
 
 def spread(files: DataFrame) -> DataFrame:
-    """Give every core some files, if compression has packed them into fewer scan tasks."""
+    """Give every core some of the stored files, and no task more than it can hold once parsed."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, FILE_ID)
+    n_bytes = estimated_bytes(files) if files.inputFiles() else 0
+    n_tasks = max(cores, n_bytes // STORED_BYTES_PER_TASK)
+    return files if files.rdd.getNumPartitions() >= n_tasks else files.repartition(n_tasks, FILE_ID)
 
 
 def landed_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:

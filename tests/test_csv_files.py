@@ -1,5 +1,6 @@
 """Reading and writing of CSV files. The broken files are made up for the tests."""
 
+import re
 from pathlib import Path
 from random import Random
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridmart.plans.cleaning.feed_jobs import clean_feed
 from gridmart.plans.landing.inspection import date_orders, month_first_columns, scan_files
-from gridmart.plans.landing.typed_feeds import ingest_files, typed_table
+from gridmart.plans.landing.typed_feeds import column_types, ingest_files, typed_table
 from gridmart.plans.warehouse.record_checks import LOAD_FORMAT
 from gridmart.sources import csv_outputs, csv_scan, folders
 from gridmart.sources.csv_export import read_export, write_export
@@ -16,7 +17,15 @@ from gridmart.sources.csv_format import RAW_FORMAT
 from gridmart.sources.csv_scan import CsvScan
 from gridmart.sources.folders import read_folders
 from tests import sequential
-from tests.support import assert_rows, file_frame, frame, read_parts, settings, write_files
+from tests.support import (
+    assert_rows,
+    file_frame,
+    frame,
+    physical_plan,
+    read_parts,
+    settings,
+    write_files,
+)
 
 TABLE = [["Cidade", "Nota"], ["São Zé", 'a "b"\r\nc;,|\t'], [" Itu ", "NA"]]
 
@@ -200,6 +209,32 @@ def test_files_become_a_typed_feed_that_can_be_cleaned(spark):
     assert_rows(clean_feed(table), [(1, 7, 1.0, "02/01/2024", ""), (3, None, 2.5, None, "ITU")])
 
 
+def test_types_are_inferred_without_sorting_the_cells(spark, monkeypatch):
+    files = file_frame(spark, [("a", "t.csv", "b,a,c\n1,2,"), ("b", "t.csv", "d,a,b\nx,3,.5")])
+    records = CsvScan(files).records(with_header=True)
+    plans, collect = [], type(records).collect
+
+    def noted(rows):
+        plans.append(physical_plan(rows))
+        return collect(rows)
+
+    monkeypatch.setattr(type(records), "collect", noted)
+    types = column_types(records, F.lit("t"))["t"]
+
+    assert list(types.items()) == list(zip("bacd", ["double", "bigint", "string", "string"]))
+    assert re.search(r"\) (\w+Aggregate)\n", plans[0])[1] == "HashAggregate"
+
+
+def test_more_stored_bytes_are_parsed_by_more_tasks(spark, folder, monkeypatch):
+    file_frame(spark, [("f", "a.csv", "v\n1")]).coalesce(1).write.parquet(folder)
+    (stored,) = Path(folder).glob("part-*")
+    monkeypatch.setattr(csv_scan, "STORED_BYTES_PER_TASK", 4)
+
+    spread = csv_scan.spread(spark.read.parquet(folder))
+
+    assert spread.rdd.getNumPartitions() == stored.stat().st_size // 4
+
+
 def test_typed_feeds_keep_columns_of_any_name(spark, folder):
     files = [("a", "T [1]%.csv", "id_arquivo,,a.`b\n+7,x, 1.\n"), ("a", "cut.csv", '"')]
 
