@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from gridmart.functions.dates import month_number
 from gridmart.operators.dedup import last_per_key
-from gridmart.operators.joins import lookup
+from gridmart.operators.joins import lookup, sparse_lookup
+from gridmart.workspace import materialize
 
 POSITIONS_PER_BLOCK = 20_000
+RECENT_VERSIONS = 31
 
 
 def change_history(
@@ -101,12 +103,13 @@ def lookup_as_of(
 ) -> DataFrame:
     """Add to each fact the version of its key with the highest ``order`` known on its day.
 
-    Joining a fact with all versions of its key would be quadratic in a busy key. Instead the last
-    version is looked up by key, and earlier ones by key and month, which has at most 31.
+    Joining a fact with all versions of its key would be quadratic in a busy key. So only the
+    ``RECENT_VERSIONS`` are looked up by key, in one shuffle of the facts. Any earlier ones are
+    looked up by key and month, which has at most 31.
     """
     values = [name for name in versions.columns if name not in (key, known_from)]
     by_day = Window.partitionBy(key).orderBy(known_from)
-    periods = (
+    periods = materialize(
         last_per_key(versions.dropna(subset=key), [key, known_from], order)
         .withColumn("_highest", F.max(order).over(by_day))
         .where(F.col(order) == F.col("_highest"))
@@ -115,19 +118,24 @@ def lookup_as_of(
             F.struct(*values).alias("_version"),
             F.col(known_from).alias("_first"),
             (F.lead(known_from).over(by_day) - 1).alias("_last"),
+            F.lead(known_from, RECENT_VERSIONS).over(by_day).isNull().alias("_is_recent"),
         )
     )
     day, first, last = F.col(fact_day), F.col("_first"), F.col("_last")
-    latest = periods.where(last.isNull()).drop("_last").toDF(key, "_latest", "_since")
-    months = F.explode(F.sequence(month_number(first), month_number(last)))
-    earlier = periods.withColumn("_month", months)
+    applies = day.between(first, F.coalesce(last, day))
+    recent, earlier = periods.where("_is_recent"), periods.where("NOT _is_recent")
 
-    facts = facts.withColumn("_month", month_number(day))
-    matched = lookup(
-        facts, earlier, [key, "_month"], spread_by=spread_by, where=day.between(first, last)
-    )
+    matched, version = facts, F.col("_version")
+    if not earlier.isEmpty():
+        months = F.explode(F.sequence(month_number(first), month_number(last)))
+        matched = sparse_lookup(
+            facts.withColumn("_month", month_number(day)),
+            materialize(earlier.withColumn("_month", months)),
+            [key, "_month"],
+            spread_by=spread_by,
+            where=applies,
+        ).select(*facts.columns, version.alias("_earlier"))
+        version = F.coalesce(version, "_earlier")
     source = facts if key_source is None else key_source
-    matched = lookup(matched, latest, [key], spread_by=spread_by, key_source=source)
-    version = F.when(day >= F.col("_since"), F.col("_latest")).otherwise(F.col("_version"))
-    own = facts.drop("_month").columns
-    return matched.select(*own, *(version[name].alias(name) for name in values))
+    matched = lookup(matched, recent, [key], spread_by=spread_by, key_source=source, where=applies)
+    return matched.select(*facts.columns, *(version[name].alias(name) for name in values))

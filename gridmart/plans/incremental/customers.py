@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.functions.text import normalize_label
+from gridmart.operators.dedup import last_per_key, reduce_repeats
 from gridmart.operators.history import change_history, lookup_as_of
 from gridmart.plans.deliveries import split_at
-from gridmart.plans.feeds import current_rows, with_clean_places
+from gridmart.plans.feeds import current_rows, typed_rows, with_clean_places
 from gridmart.schema import CUSTOMERS, DELIVERED, PLACE, POSITION, READINGS, frame_schema
 from gridmart.sources.committed import VersionedTable, store_version
 from gridmart.sources.tables import read_feed, read_feeds
@@ -44,7 +45,12 @@ def place_and_type_history(customers: DataFrame) -> DataFrame:
 
 def with_place_as_of_reading(readings: DataFrame, customers: DataFrame) -> DataFrame:
     """Each current reading with the last customer row that had been delivered by its date."""
-    facts = current_rows(readings, READINGS).select(READINGS.id, CUSTOMERS.id, READINGS.date)
+    current = reduce_repeats(
+        readings.dropna(subset=READINGS.id),
+        READINGS.id,
+        lambda repeats: last_per_key(repeats, [READINGS.id], POSITION),
+    )
+    facts = typed_rows(current, READINGS).select(READINGS.id, CUSTOMERS.id, READINGS.date)
     versions = with_clean_places(customers).select(
         CUSTOMERS.id, DELIVERED, F.col(POSITION).alias("customer_posicao"), *PLACE
     )

@@ -1,12 +1,27 @@
 """Merges that are repeated, reordered or stopped."""
 
+from datetime import date, timedelta
+
 import pytest
 
-from gridmart.plans.incremental.customers import customer_table, merge_customers
+from gridmart.plans.incremental.customers import (
+    customer_table,
+    merge_customers,
+    with_place_as_of_reading,
+)
 from gridmart.plans.incremental.readings import MonthlyReadings
 from gridmart.schema import CUSTOMERS, READINGS
 from gridmart.sources.committed import PartitionedTable
-from tests.support import DELIVERY_DAY, assert_rows, frame, raw_feed, stop_at_call
+from tests.support import (
+    AS_IF_LARGE,
+    DELIVERY_DAY,
+    assert_rows,
+    frame,
+    raw_feed,
+    settings,
+    shuffled_rows,
+    stop_at_call,
+)
 
 # Each row is a position, an id and a date.
 DELIVERIES = {
@@ -70,3 +85,20 @@ def test_a_delivered_customer_replaces_the_stored_one_whole(spark, folder):
         merge_customers(table, delivery)
         stored = table.read().select("id_cliente", "tipo_cliente", "action")
         assert_rows(stored, zip([1, 2, 3, 4], [None, None, "y", "z"], actions))
+
+
+def test_readings_find_their_places_in_one_shuffle_however_often_a_customer_moves(spark):
+    def day(number):
+        return date(2023, 1, 1) + timedelta(number)
+
+    moves = [(n, 1, None, f"C{n}", "SP", None, None, day(3 * n)) for n in range(50)]
+    moves.append((50, 2, None, "ITU", "SP", None, None, day(0)))
+    rows = [(n, 1 if n < 160 else 2, str(day(n)), None, None) for n in range(-1, 2000)]
+    readings = raw_feed(spark, READINGS, [(5, 2, None, None, None), *rows])
+
+    with settings(spark, AS_IF_LARGE):
+        placed = with_place_as_of_reading(readings, frame(spark, moves, CUSTOMERS.schema))
+        assert sum(shuffled_rows(placed)) < 1.5 * len(rows)
+
+    cities = [(n, f"C{min(n // 3, 49)}" if n < 160 else "ITU") for n in range(2000)]
+    assert_rows(placed.select("id_medicao", "cidade"), [(-1, None), *cities])
