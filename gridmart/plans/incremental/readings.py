@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.functions.dates import year_month
-from gridmart.operators.joins import narrowed_to, within_key_ranges
+from gridmart.operators.dedup import repeated_keys
+from gridmart.operators.joins import narrowed_to, split_by_match, union_all, within_key_ranges
 from gridmart.plans.deliveries import yearly_deliveries
-from gridmart.plans.feeds import current_rows
+from gridmart.plans.feeds import current_rows, typed_rows
 from gridmart.schema import POSITION, READINGS
 from gridmart.sources.committed import BatchedTable, PartitionedTable
 from gridmart.sources.tables import read_feed
-from gridmart.workspace import checkpoint, job_folder
+from gridmart.workspace import job_folder, materialize
 
 SCHEMA = (
     "id_medicao bigint, posicao bigint, id_cliente bigint, data_medicao date, "
@@ -33,27 +34,33 @@ class MonthlyReadings:
         """Merge a raw delivery, and return the months that it rewrote.
 
         A row replaces the stored one only if its position is higher, so deliveries can be merged
-        in any order and any number of times.
+        in any order and any number of times. A shuffle of the ids alone finds those that are stored
+        or delivered twice; the other rows are inserted without being compared.
         """
         self._set_aside(delivery.where(F.col(READINGS.id).isNull()))
+        delivery, columns = delivery.dropna(subset=READINGS.id), self.table.schema.names
         month = F.coalesce(year_month(F.col(READINGS.date)), F.lit(UNDATED))
         stored = within_key_ranges(self.table.read(), delivery, READINGS.id)
-        stored = narrowed_to(stored, delivery, READINGS.id).select(
+        known_ids = narrowed_to(stored.select(READINGS.id), delivery, READINGS.id)
+        repeated = repeated_keys(delivery.select(READINGS.id).union(known_ids), READINGS.id)
+        contested, new = split_by_match(delivery, repeated, READINGS.id)
+        stored = narrowed_to(stored, repeated, READINGS.id).select(
             READINGS.id, F.col(POSITION).alias("old_position"), F.col("ano_mes").alias("old_month")
         )
-        changes = checkpoint(
-            current_rows(delivery, READINGS)
+        winners = materialize(
+            current_rows(contested, READINGS)
             .join(stored, READINGS.id, "left")
             .where(F.col("old_position").isNull() | (F.col(POSITION) > F.col("old_position")))
-            .withColumn("ano_mes", month)
-            .select(*self.table.schema.names, "old_month")
         )
+        changes = union_all([winners, typed_rows(new, READINGS)]).withColumn("ano_mes", month)
         months = changes.select(F.explode(F.array("ano_mes", "old_month"))).dropna().distinct()
         touched = sorted(month for (month,) in months.collect())
         if touched:
-            corrected = changes.dropna(subset="old_month")
-            kept = self.table.read(only=touched).join(corrected, READINGS.id, "left_anti")
-            self.table.replace(touched, kept.unionByName(changes.drop("old_month")))
+            corrected = winners.select(READINGS.id, "old_month").dropna()
+            suspect, staying = split_by_match(self.table.read(only=touched), corrected, READINGS.id)
+            # Spark would run an anti join before the filter, on all rows of the months.
+            kept = suspect.join(corrected, READINGS.id, "left").where(F.col("old_month").isNull())
+            self.table.replace(touched, union_all([kept, changes]).select(*columns), staying)
         return touched
 
     def _set_aside(self, rows: DataFrame) -> None:

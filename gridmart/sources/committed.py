@@ -211,11 +211,17 @@ class PartitionedTable(_NumberedWrites):
         parts = [self._load(folders, basePath=base) for base, folders in by_write.items()]
         return union_all([self._load([]), *parts])
 
-    def replace(self, partitions: Collection[str], rows: DataFrame) -> None:
-        """Make ``rows`` the content of ``partitions``; one that gets no row ceases to exist."""
+    def replace(
+        self, partitions: Collection[str], rows: DataFrame, staying: DataFrame | None = None
+    ) -> None:
+        """Make ``rows`` the content of ``partitions``; one that gets no row ceases to exist.
+
+        ``staying`` are further rows that were read from those partitions, and so need no shuffle.
+        """
         kept = {value: at for value, at in self.partitions().items() if value not in partitions}
         folder = self._new_folder(None)
         filesystem.write_text(self.spark, f"{folder}/{self._KEPT_LIST}", json.dumps(kept))
         # Rebalancing gives few files per partition and still splits a partition that is too large.
-        rows = rows.hint("rebalance", self.column).sortWithinPartitions(self.column, *self.sort_by)
-        self._save(rows, folder, self.column)
+        rows = rows.hint("rebalance", self.column)
+        rows = rows if staying is None else rows.unionByName(staying)
+        self._save(rows.sortWithinPartitions(self.column, *self.sort_by), folder, self.column)

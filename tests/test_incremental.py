@@ -102,3 +102,21 @@ def test_readings_find_their_places_in_one_shuffle_however_often_a_customer_move
 
     cities = [(n, f"C{min(n // 3, 49)}" if n < 160 else "ITU") for n in range(2000)]
     assert_rows(placed.select("id_medicao", "cidade"), [(-1, None), *cities])
+
+
+def test_a_correction_does_not_shuffle_the_rows_that_stay_in_its_month(spark, folder, monkeypatch):
+    readings, shuffled, save = MonthlyReadings(spark, folder), [], PartitionedTable._save
+    rows = [(n, n, 1, "2024-01-05", "1", None, DELIVERY_DAY) for n in range(1000)]
+    readings.merge(frame(spark, rows, READINGS.schema))
+
+    def noted(table, written, *arguments):
+        shuffled.extend(shuffled_rows(written))
+        save(table, written, *arguments)
+
+    monkeypatch.setattr(PartitionedTable, "_save", noted)
+    with settings(spark, AS_IF_LARGE):
+        readings.merge(frame(spark, [(1000, *rows[7][1:])], READINGS.schema))
+
+    assert 0 < sum(shuffled) < 50
+    expected = [(n, 1000 if n == 7 else n) for n in range(1000)]
+    assert_rows(readings.table.read().select("id_medicao", "posicao"), expected)
